@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.analytics.ticks import days_away, read_closes, with_quote_time
 from quoteloom.functions.money import convert_price
-from quoteloom.functions.numbers import double_to_decimal
+from quoteloom.functions.exact import double_to_decimal
 from quoteloom.functions.times import time_distance
 from quoteloom.operators.nearest import join_nearest
 from quoteloom.plans.rates import rate_timeline, valid_rates
@@ -15,8 +15,7 @@ from quoteloom.sources.inputs import read_input
 
 def with_nearest_rate(quotes: DataFrame, rates: DataFrame) -> DataFrame:
     """Add the rate of any run that is nearest to ``last_updated``; without rates no rows remain."""
-    timeline = rate_timeline(rates).drop("run_id")
-    matched = join_nearest(quotes, timeline, "last_updated", "exchange_rate_date")
+    matched = join_nearest(quotes, rate_timeline(rates), "last_updated", "exchange_rate_date")
     return matched.where(F.col("exchange_rate_date").isNotNull())
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quoteloom.functions.numbers import as_column, is_finite
+from quoteloom.functions.exact import quoted
 
 # Magnitudes and the letters that abbreviate them.
 MAGNITUDES = ((1e12, "T"), (1e9, "B"), (1e6, "M"), (1e3, "K"))
@@ -30,59 +30,50 @@ CURRENCY_NAMES = {
 UNKNOWN_CURRENCY = "Unknown currency"
 
 
-def short_label(amount: Column | str) -> Column:
-    """An amount with two decimals and its magnitude's letter, such as ``1.52B``.
+def short_label(name: str, decimals: int = 2) -> Column:
+    """The amount in a named column with its magnitude's letter, such as ``1.52B``.
 
     The magnitude is chosen before rounding, so 999,999 reads ``1000.00K``. Anything that is not a
     finite number reads ``-``.
     """
-    amount = as_column(amount).try_cast("double")
-    reached = [(F.abs(amount) >= unit, unit, letter) for unit, letter in MAGNITUDES]
-    scaled = amount / F.coalesce(*(F.when(test, unit) for test, unit, _ in reached), F.lit(1.0))
-    suffix = F.coalesce(*(F.when(test, letter) for test, _, letter in reached), F.lit(""))
-    figure = F.when(F.abs(amount) < 1e25, F.replace(F.format_number(scaled, 2), F.lit(",")))
-    figure = figure.when(is_finite(amount), _long_figure(amount / MAGNITUDES[0][0]))
-    return F.coalesce(F.concat(figure, suffix), F.lit(NO_AMOUNT))
-
-
-def _long_figure(value: Column) -> Column:
-    """Every digit of a double of 1e13 or more, where ``format_number`` would pad with zeros.
-
-    The whole part is its leading bits, doubled in groups of 18 digits as often as it takes.
+    amount = f"try_cast({quoted(name)} AS double)"
+    unit = " ".join(f"WHEN abs({amount}) >= {size:e} THEN {size:e}" for size, _ in MAGNITUDES)
+    suffix = " ".join(f"WHEN abs({amount}) >= {size:e} THEN '{mark}'" for size, mark in MAGNITUDES)
+    largest, no_fraction = MAGNITUDES[0][0], f"{0:.{decimals}f}"[1:]
+    figure = f"""CASE
+        WHEN abs({amount}) < {largest * 2**53!r}
+            THEN replace(format_number({amount} / CASE {unit} ELSE 1 END, {decimals}), ',')
+        WHEN abs({amount}) < double('Infinity')
+            THEN {_all_digits(f"({amount} / {largest:e})")} || '{no_fraction}'
+    END"""
+    return F.expr(f"coalesce({figure} || CASE {suffix} ELSE '' END, '{NO_AMOUNT}')")
+
+
+def _all_digits(value: str) -> str:
+    """Every digit of a double of 2**53 or more, where ``format_number`` would pad with zeros.
+
+    The value is its leading bits, doubled in groups of 18 digits as often as it takes.
     """
-    size, group = F.abs(value), 10**18
-    doublings = F.greatest(F.floor(F.log2(size)) - 55, F.lit(0)).cast("int")
-    leading = F.floor(size / F.pow(F.lit(2.0), doublings))
-
-    def doubled(groups: Column, _: Column) -> Column:
-        def carry(index: Column) -> Column:
-            return F.when(F.get(groups, index + 1) >= group // 2, 1).otherwise(0)
-
-        return F.transform(groups, lambda digits, index: digits * 2 % group + carry(index))
-
-    start = F.array_append(F.array_repeat(F.lit(0).cast("long"), 17), leading)
-    groups = F.aggregate(F.array_repeat(F.lit(0), doublings), start, doubled)
-    digits = F.array_join(F.transform(groups, lambda part: F.format_string("%018d", part)), "")
-    return F.format_string(
-        "%s%s.%02d",
-        F.when(value < 0, "-").otherwise(""),
-        F.ltrim(digits, F.lit("0")),
-        F.rint(size % 1 * 100).cast("int"),
-    )
+    doublings, group = f"int(greatest(floor(log2(abs({value}))) - 55, 0))", 10**18
+    return f"""if({value} < 0, '-', '') || trim(LEADING '0' FROM aggregate(
+        array_repeat(0, {doublings}),
+        array_append(array_repeat(0L, 17), bigint(abs({value}) / pow(2, {doublings}))),
+        (_groups, _) -> transform(_groups, (_digits, _at) ->
+            _digits * 2 % {group} + if(get(_groups, _at + 1) >= {group // 2}, 1, 0)),
+        _groups -> array_join(transform(_groups, _digits -> format_string('%018d', _digits)), '')))"""
 
 
-def rank_tier(rank: Column | str = "market_cap_rank") -> Column:
-    """The tier that holds a market-cap rank. Null and out-of-range ranks share the last tier."""
-    rank = as_column(rank)
-    tiers = (F.when(rank.between(low, high), label) for low, high, label in TIERS)
-    return F.coalesce(*tiers, F.lit(OTHER_TIER))
+def rank_tier(name: str = "market_cap_rank") -> Column:
+    """The tier of the rank in a named column. Null and out-of-range ranks share the last tier."""
+    cases = (f"WHEN {quoted(name)} BETWEEN {low} AND {high} THEN '{tier}'" for low, high, tier in TIERS)
+    return F.expr(f"CASE {' '.join(cases)} ELSE '{OTHER_TIER}' END")
 
 
 def currency_name(code: Column | str) -> Column:
     """The name behind a currency code, whatever its case and surrounding white space."""
-    names = F.create_map(*(F.lit(text) for entry in CURRENCY_NAMES.items() for text in entry))
+    entries = ", ".join(f"'{known}', '{name}'" for known, name in CURRENCY_NAMES.items())
     key = F.regexp_replace(F.upper(code), r"(?U)^\s+|\s+\z", "")
-    return F.coalesce(F.try_element_at(names, key), F.lit(UNKNOWN_CURRENCY))
+    return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key), F.lit(UNKNOWN_CURRENCY))
 
 
 def direction(change: Column) -> Column:

@@ -20,9 +20,8 @@ def percent_change(price: Column, base: Column) -> Column:
     change = price_change(price, base)
     # Scaling before dividing keeps two more places. Where the change leaves no room for that,
     # the base is scaled instead.
-    return F.coalesce(
-        F.try_divide(F.try_multiply(change, F.lit(100)), base), F.try_divide(change, base / 100)
-    )
+    scaled = F.try_multiply(change, F.lit(100))
+    return F.when(scaled.isNotNull(), F.try_divide(scaled, base)).otherwise(F.try_divide(change, base / 100))
 
 
 def convert_price(price: Column, rate: Column) -> Column:

@@ -1,20 +1,9 @@
-"""Exact decimals and whole numbers from doubles and from text.
-
-A value that is missing, not finite or too large for its target type gives null.
-"""
+"""Tests and guards for doubles, which may be NaN or infinite."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
-
-from quoteloom.schemas import MONEY
 
 INFINITY = float("inf")
-BIGINT_LIMIT = 2.0**63
-MAX_SCALE = 18
-
-# An optional sign, digits with an optional point, an optional exponent; spaces may pad it.
-NUMBER_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
 def as_column(value: Column | str) -> Column:
@@ -44,85 +33,3 @@ def clamp(value: Column | str, low: float, high: float) -> Column:
     """The value held between two bounds; null stays null."""
     value = as_column(value)
     return F.when(value < low, low).when(value > high, high).otherwise(value)
-
-
-def double_to_whole(value: Column | str) -> Column:
-    """The bigint left after truncating toward zero."""
-    value = as_column(value)
-    return F.when((value >= -BIGINT_LIMIT) & (value < BIGINT_LIMIT), value.cast("long"))
-
-
-def double_to_decimal(value: Column | str, scale: int = MAX_SCALE) -> Column:
-    """The shortest decimal that identifies the double, rounded half-even to ``scale`` places."""
-    if not 0 <= scale <= MAX_SCALE:
-        raise ValueError(f"scale must lie between 0 and {MAX_SCALE}, not {scale}")
-    value = as_column(value)
-    size, target = F.abs(value), f"decimal(38,{scale})"
-    # A double has at most 17 significant digits, so only small ones have any left to round.
-    rounded = F.bround(value.try_cast(f"decimal(38,{scale + 20})"), scale)
-    return (
-        F.when(size < 10.0 ** (16 - scale), rounded.cast(target))
-        .when((size >= 1e16) & (size < 1e20), _shortest_whole(value).cast(target))
-        .otherwise(value.try_cast(target))
-    )
-
-
-def _shortest_whole(value: Column) -> Column:
-    """The roundest whole number that reads back as ``value``.
-
-    Before Java 19 a plain cast writes surplus digits for doubles of 1e16 and more.
-    """
-    low_bits = value % 1024
-    high_bits = ((value - low_bits) / 1024).try_cast("long")
-    exact = high_bits.cast("decimal(19,0)") * 1024 + low_bits.try_cast("long")
-    steps = F.expr("array(100000, 10000, 1000, 100, 10, 1)")
-    candidates = F.transform(steps, lambda step: F.bround(exact / step) * step)
-    return F.get(F.filter(candidates, lambda whole: whole.cast("double") == value), 0)
-
-
-def is_number_text(text: Column | str) -> Column:
-    return as_column(text).rlike(NUMBER_PATTERN)
-
-
-def is_junk_text(text: Column | str) -> Column:
-    """True for text that is neither a number nor a missing value (null or ``NaN``)."""
-    text = as_column(text)
-    return text.isNotNull() & (text != "NaN") & ~is_number_text(text)
-
-
-def text_to_double(text: Column | str) -> Column:
-    """The double nearest to the text; null unless it is a number."""
-    return F.when(is_number_text(text), as_column(text).try_cast("double"))
-
-
-def text_to_decimal(text: Column | str, scale: int = MAX_SCALE) -> Column:
-    """The text's exact value, however many digits it has, rounded half-even once.
-
-    Spark's cast rounds half-up. The two differ only when the last significant digit is a 5 just
-    beyond ``scale`` and follows an even digit, so in that case the 5 is dropped before casting.
-    """
-    text, target = as_column(text), DecimalType(38, scale)
-    digits = F.regexp_replace(text, r"[eE].*|[^0-9]", "")
-    significant = F.rtrim(digits, F.lit("0"))
-    exponent = F.regexp_extract(text, r"[eE]([+-]?[0-9]+)", 1).try_cast("double")
-    last_place = (
-        F.length(F.regexp_extract(text, r"\.([0-9]*)", 1))
-        - (F.length(digits) - F.length(significant))
-        - F.coalesce(exponent, F.lit(0))
-    )
-    tie_goes_down = significant.rlike(r"(^|[02468])5\z") & (last_place == scale + 1)
-    without_five = F.concat(
-        F.regexp_extract(text, r"^ *(-?)", 1),
-        F.regexp_replace(significant, r"5\z", f"0e-{scale + 1}"),
-    )
-    return F.when(tie_goes_down & is_number_text(text), without_five.try_cast(target)).otherwise(
-        round_half_up(text, target)
-    )
-
-
-def round_half_up(value: Column | str, target: DecimalType = MONEY) -> Column:
-    """A number or number text as ``target``, rounding ties away from zero; junk gives null."""
-    text = as_column(value).cast("string")
-    size = F.abs(text_to_double(text))
-    # Extreme exponents are settled here, so that the cast never has to expand them.
-    return F.when(size < 1e-40, F.lit(0).cast(target)).when(size < 1e39, text.try_cast(target))

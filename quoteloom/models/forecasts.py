@@ -81,14 +81,19 @@ def fit_range_model(examples: DataFrame) -> PipelineModel:
 
 def with_move_probability(examples: DataFrame, model: PipelineModel) -> DataFrame:
     """Add ``probability``, that of a large move on the next day."""
-    # A model that never saw a large move knows a single class, so the other is read as the rest.
-    calm = vector_to_array(F.col("probability"))[0]
-    return model.transform(examples).select(*examples.columns, (1 - calm).alias("probability"))
+    return examples.withColumn("probability", 1 / (1 + F.exp(-_linear_score(model))))
 
 
 def with_predicted_range(examples: DataFrame, model: PipelineModel) -> DataFrame:
     """Add ``predicted_range``, the logarithm of the next day's high over its low."""
-    return model.transform(examples).select(*examples.columns, F.exp("prediction").alias("predicted_range"))
+    return examples.withColumn("predicted_range", F.exp(_linear_score(model)))
+
+
+def _linear_score(model: PipelineModel) -> Column:
+    """The fitted line as a plain expression, so that the model need not be sent to the tasks."""
+    line = model.stages[-1]
+    terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, line.coefficients.toArray()))
+    return sum(terms, F.lit(line.intercept))
 
 
 def _fit(learner: Estimator, examples: DataFrame, label: Column) -> PipelineModel:

@@ -40,10 +40,13 @@ def fit_segments(profiles: DataFrame, segments: int = 5, seed: int = 1) -> Pipel
 def asset_behaviour_clusters(
     spark: SparkSession, data_dir: str, model_location: str | None = None
 ) -> DataFrame:
-    """Fit and save five segments; return every asset's profile and segment."""
+    """Fit and save five segments; return every asset's profile and segment.
+
+    If no two assets differ there is nothing to fit, and all share one segment.
+    """
     ticks = read_ticks(spark, data_dir, "market_cap", "total_volume", "price_change_percentage_24h")
     profiles = cut_lineage(asset_profiles(ticks))
-    if profiles.isEmpty():
+    if profiles.select(FEATURES).distinct().limit(2).count() < 2:
         return profiles.withColumn("segment", F.lit(0))
     model = fit_segments(profiles)
     model.save(model_location or scratch_folder(spark, "segment-model"))

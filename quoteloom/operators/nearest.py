@@ -62,7 +62,7 @@ def join_nearest(
     known_by: str | None = None,
     broadcast_marks: int = BROADCAST_MARKS,
 ) -> DataFrame:
-    """Add to every event the columns of the mark nearest in time, or nulls if it has none.
+    """Add to every event the columns it lacks from the mark nearest in time; nulls if it has none.
 
     Mark times must be distinct and not null. A tie goes to the earlier mark, and an event without
     a time takes the latest. ``known_by`` names a run column on both sides: an event then sees only
@@ -71,7 +71,7 @@ def join_nearest(
     Up to ``broadcast_marks`` marks are sent to every task, which spares the events any shuffle.
     Beyond that both sides are partitioned by hour.
     """
-    carried = [name for name in marks.columns if name != known_by]
+    carried = [name for name in marks.columns if name not in events.columns]
     first_run = F.lit(ALL_RUNS.first)
     run = F.coalesce(known_by, first_run) if known_by else first_run
     packed = marks.select(
@@ -109,11 +109,11 @@ def _search_by_hour(probes: DataFrame, marks: DataFrame) -> DataFrame:
 
     # A busy hour is shared out between as many tasks as it needs, each with the hour's marks.
     shares = asked.groupBy("_hour").agg(F.ceil(F.count("*") / PROBES_PER_TASK).alias("_shares"))
-    asked = asked.join(shares, "_hour").withColumn(
-        "_share", F.pmod(F.xxhash64("_at", "_run"), "_shares")
+    asked = asked.join(shares, "_hour").select(
+        "_hour", "_at", "_run", F.pmod(F.xxhash64("_at", "_run"), "_shares").alias("_share")
     )
-    copies = marks.join(shares, "_hour").withColumn(
-        "_share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1))
+    copies = marks.join(shares, "_hour").select(
+        *marks.columns, F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)).alias("_share")
     )
 
     def answer(hour_probes: pa.Table, hour_marks: pa.Table) -> pa.Table:

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, NumericType
 
-from quoteloom.functions import numbers
+from quoteloom.functions import exact
 
 
 def normalize_decimals(
-    rows: DataFrame, columns: Sequence[str] | None = None, scale: int = numbers.MAX_SCALE
+    rows: DataFrame, columns: Sequence[str] | None = None, scale: int = exact.MAX_SCALE
 ) -> DataFrame:
     """Turn number or text columns into ``decimal(38, scale)``, rounding half-even.
 
@@ -27,8 +27,8 @@ def normalize_decimals(
 
     def normalized(name: str) -> Column:
         if types[name] == DoubleType():
-            return numbers.double_to_decimal(name, scale)
-        return _unless_junk(name, numbers.text_to_decimal(F.col(name).cast("string"), scale))
+            return exact.double_to_decimal(name, scale)
+        return _unless_junk(name, exact.text_to_decimal(name, scale))
 
     return rows.withColumns({name: normalized(name) for name in columns})
 
@@ -41,16 +41,15 @@ def normalize_integers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     def normalized(name: str) -> Column:
         if isinstance(rows.schema[name].dataType, NumericType):
-            return numbers.double_to_whole(F.col(name).cast("double"))
-        return _unless_junk(name, numbers.double_to_whole(numbers.text_to_double(name)))
+            return exact.double_to_whole(name)
+        return _unless_junk(name, exact.text_to_whole(name))
 
     return rows.withColumns({name: normalized(name) for name in columns})
 
 
 def _unless_junk(name: str, value: Column) -> Column:
-    text = F.col(name).cast("string")
-    failure = F.raise_error(F.concat(F.lit(f"{name} holds a non-number: "), text))
-    return F.when(numbers.is_junk_text(text), failure).otherwise(value)
+    failure = F.raise_error(F.concat_ws(" holds a non-number: ", F.lit(name), name))
+    return F.when(exact.is_junk_text(name), failure).otherwise(value)
 
 
 def stack_columns(

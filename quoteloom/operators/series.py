@@ -9,14 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quoteloom.functions.times import HOUR, step_number
+from quoteloom.runs import RunRange
 
-RUN_BLOCK_BITS = 21
+_TASK_ROWS_BITS = 21
+_LEAST_BLOCKS_BITS = 8
 
 
 class Running(NamedTuple):
@@ -58,9 +61,16 @@ class Series:
         return cls(tuple(keys), (time,), (lambda instant: step_number(instant, HOUR),))
 
     @classmethod
-    def by_run(cls, keys: Sequence[str], *then: str) -> Series:
-        """Series in run order. However run ids are spaced, a task sees at most 2**22 of them."""
-        blocks = (lambda number: F.shiftright(number, RUN_BLOCK_BITS),) * 2
+    def by_run(cls, keys: Sequence[str], runs: RunRange | None, *then: str) -> Series:
+        """Series in run order, cut into blocks that suit the range of ``runs`` they lie in.
+
+        However the run ids are spaced, a task sees at most about two million runs or blocks.
+        """
+        bits = (runs.last - runs.first).bit_length() if runs else 0
+        shifts = [min(max(bits - _LEAST_BLOCKS_BITS, 0), _TASK_ROWS_BITS)]
+        while bits - sum(shifts) > _TASK_ROWS_BITS:
+            shifts.append(_TASK_ROWS_BITS)
+        blocks = tuple(partial(F.shiftright, numBits=shift) for shift in shifts)
         return cls(tuple(keys), ("run_id", *then), blocks)
 
     def with_earlier(self, rows: DataFrame, **totals: Running) -> DataFrame:
@@ -94,15 +104,36 @@ class Series:
         row = self._packed(rows)
         return self._with_ends(rows, row, row, "previous", "next")
 
-    def with_streak(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Add ``streak``, which counts from 1 and rises whenever one of ``columns`` changes."""
-        same = F.col("previous").isNotNull()
-        for name in columns:
-            same &= F.col(name).eqNullSafe(F.col("previous")[name])
-        flagged = self.with_previous(rows).select(*rows.columns, (~same).cast("long").alias("_new"))
-        counted = self.with_earlier(flagged, _streaks=running_sum("_new"))
-        streak = F.zeroifnull("_streaks") + F.col("_new")
-        return counted.select(*rows.columns, streak.alias("streak"))
+    def with_streak(self, rows: DataFrame, value: str) -> DataFrame:
+        """Add ``streak``, which counts from 1 and rises whenever the non-null ``value`` changes."""
+        counted = self._with_changes(rows, F.col(value), F.col(value), F.lit(0), "streak")
+        return counted.withColumn("streak", F.col("streak") + 1)
+
+    def _with_changes(
+        self, rows: DataFrame, first: Column, last: Column, inner: Column, name: str
+    ) -> DataFrame:
+        """Count changes up to each row, which itself goes from ``first`` to ``last`` in ``inner``."""
+
+        def counted(frame: DataFrame, window: WindowSpec) -> DataFrame:
+            entered = F.zeroifnull((first != F.lag(last).over(window)).cast("long"))
+            so_far = F.sum("_changes").over(window.rowsBetween(Window.unboundedPreceding, 0))
+            return frame.withColumn("_changes", entered + inner).withColumn(name, so_far - inner)
+
+        if not self.blocks:
+            return counted(rows, self._window()).drop("_changes")
+        block, blocked = self._cut(rows)
+        local, position = counted(blocked, self._window(block)), F.struct(*self.order)
+        summaries = local.groupBy(*self.keys, block).agg(
+            F.min_by(first, position).alias("_first"),
+            F.max_by(last, position).alias("_last"),
+            F.sum("_changes").alias("_inner"),
+        )
+        carry = f"{block}_before"
+        before = self._of_blocks(block)._with_changes(
+            summaries, F.col("_first"), F.col("_last"), F.col("_inner"), carry
+        )
+        joined = local.join(before.select(*self.keys, block, carry), [*self.keys, block], "left")
+        return joined.withColumn(name, F.col(name) + F.col(carry)).drop(block, carry, "_changes")
 
     def _with_ends(
         self, rows: DataFrame, first: Column, last: Column, before: str, after: str

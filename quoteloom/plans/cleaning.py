@@ -1,18 +1,16 @@
 """The cleaned layer of the market feed: exact decimals and whole numbers."""
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.functions import numbers
+from quoteloom.functions.exact import BIGINT_LIMIT, is_junk_text, round_money, text_to_double
 from quoteloom.functions.labels import short_label
 from quoteloom.operators.reshape import normalize_decimals, normalize_integers, stack_columns
 from quoteloom.plans.landing import LandingArea
 from quoteloom.runs import only_runs, without_runs
 from quoteloom.schemas import DECIMAL_FIELDS, PRICE, WHOLE_FIELDS
-from quoteloom.sources.inputs import read_input
+from quoteloom.session import side_by_side
+from quoteloom.sources.inputs import read_input, spread_by_day
 
 DECIMAL_LIMIT = 10.0 ** (PRICE.precision - PRICE.scale)
 _ROW = ("run_id", "quote_id")
@@ -26,36 +24,39 @@ def normalize_snapshots(raw_quotes: DataFrame) -> DataFrame:
 
 def oversized_values(raw_quotes: DataFrame) -> DataFrame:
     """One row per value that normalizing turns into null because its type cannot hold it."""
-
-    def too_large(value: Column, is_whole: Column) -> Column:
-        fits = F.when(is_whole, numbers.double_to_whole(value).isNotNull())
-        return value.isNotNull() & ~F.isnan(value) & ~fits.otherwise(F.abs(value) < DECIMAL_LIMIT)
-
-    fields = DECIMAL_FIELDS + WHOLE_FIELDS
-    checks = (too_large(F.col(name), F.lit(name in WHOLE_FIELDS)) for name in fields)
-    values = stack_columns(raw_quotes.where(reduce(or_, checks)), fields, into="value", keep=_ROW)
-    return values.where(too_large(F.col("value"), F.col("field").isin(*WHOLE_FIELDS)))
+    too_large = {name: f"abs({name}) >= {DECIMAL_LIMIT!r}" for name in DECIMAL_FIELDS} | {
+        name: f"{name} >= {BIGINT_LIMIT!r} OR {name} < -{BIGINT_LIMIT!r}" for name in WHOLE_FIELDS
+    }
+    flagged = raw_quotes.selectExpr(
+        *_ROW, *(f"if({test}, nanvl({name}, NULL), NULL) AS {name}" for name, test in too_large.items())
+    )
+    affected = flagged.dropna(how="all", subset=list(too_large))
+    return stack_columns(affected, too_large, into="value", keep=_ROW).dropna(subset="value")
 
 
 def junk_values(text_quotes: DataFrame) -> DataFrame:
     """One row per text that stands in a number field and is no number."""
     decimals, wholes = _number_fields(text_quotes)
     texts = stack_columns(text_quotes, decimals + wholes, into="text", keep=_ROW)
-    return texts.where(numbers.is_junk_text("text"))
+    return texts.where(is_junk_text("text"))
 
 
 def clean_quotes(landing: LandingArea, raw_quotes: DataFrame) -> int:
     """Replace the runs' rows in the cleaned layer and report the values that did not fit."""
-    landing.oversized_values.replace_runs(oversized_values(raw_quotes), runs=raw_quotes)
-    return landing.cleaned_quotes.replace_runs(normalize_snapshots(raw_quotes))
+    cleaned, _ = side_by_side(
+        raw_quotes.sparkSession,
+        lambda: landing.cleaned_quotes.replace_runs(normalize_snapshots(spread_by_day(raw_quotes))),
+        lambda: landing.oversized_values.replace_runs(oversized_values(raw_quotes), runs=raw_quotes),
+    )
+    return cleaned
 
 
 def clean_text_quotes(landing: LandingArea, text_quotes: DataFrame) -> int:
     """Clean snapshots whose numbers came as text. One junk value rejects its whole run."""
     landing.junk_values.replace_runs(junk_values(text_quotes), runs=text_quotes)
     accepted = without_runs(text_quotes, landing.junk_values.read())
-    cleaned = landing.cleaned_quotes
-    return cleaned.replace_runs(normalize_snapshots(cleaned.clustered(accepted)), runs=text_quotes)
+    cleaned = normalize_snapshots(spread_by_day(accepted))
+    return landing.cleaned_quotes.replace_runs(cleaned, runs=text_quotes)
 
 
 def _number_fields(quotes: DataFrame) -> tuple[list[str], list[str]]:
@@ -67,7 +68,7 @@ def _number_fields(quotes: DataFrame) -> tuple[list[str], list[str]]:
 
 def transform_market_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the landed snapshots; return their numbers, read back."""
-    landing = LandingArea.scratch(spark)
+    landing = LandingArea(spark)
     clean_quotes(landing, read_input(spark, data_dir, "market_quotes"))
     cleaned = landing.cleaned_quotes.read()
     return cleaned.select("quote_id", "run_id", "id", *DECIMAL_FIELDS, *WHOLE_FIELDS)
@@ -76,7 +77,7 @@ def transform_market_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_text_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the text snapshots; return every row, with nulls where its run was rejected."""
     text_quotes = read_input(spark, data_dir, "text_quotes")
-    landing = LandingArea.scratch(spark)
+    landing = LandingArea(spark)
     clean_text_quotes(landing, text_quotes)
     decimals, wholes = _number_fields(text_quotes)
     accepted = landing.cleaned_quotes.read().select(
@@ -96,8 +97,8 @@ def format_text_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
         into="raw_text",
         keep=["quote_id"],
     )
-    return texts.withColumn("number", numbers.text_to_double("raw_text")).select(
+    return texts.withColumn("number", text_to_double("raw_text")).select(
         *texts.columns,
-        numbers.round_half_up("raw_text").alias("amount"),
+        round_money("raw_text").alias("amount"),
         short_label("number").alias("label"),
     )

@@ -10,7 +10,7 @@ from quoteloom.plans.loading import Steps, load_steps, replay_steps, run_steps
 from quoteloom.plans.rates import clean_rates
 from quoteloom.plans.warehouse import Warehouse
 from quoteloom.runs import ALL_RUNS, RunRange, without_runs
-from quoteloom.session import scratch_folder
+from quoteloom.session import side_by_side
 from quoteloom.sources.inputs import read_inputs
 
 
@@ -26,31 +26,35 @@ def collect(
     Every stage skips the runs that it already holds, so the call can be repeated after a failure
     or on a schedule. Naming the recent ``runs`` spares it from looking at older ones.
     """
-    inputs = read_inputs(spark, data_dir, "poll_runs", "market_pages", "fx_responses")
-    inputs = [rows.where(runs.condition()) for rows in inputs]
     landing, warehouse = LandingArea(spark, landing_location), Warehouse(spark, warehouse_location)
-    return run_steps(collection_steps(landing, warehouse, *inputs, runs))
+    return run_steps(collection_steps(landing, warehouse, data_dir, runs))
+
+
+def landing_steps(landing: LandingArea, data_dir: str, runs: RunRange = ALL_RUNS) -> Steps:
+    """Land both feeds' responses for ``runs``."""
+    inputs = read_inputs(landing.spark, data_dir, "poll_runs", "market_pages", "fx_responses")
+    poll_runs, pages, rate_responses = (rows.where(runs.condition()) for rows in inputs)
+    landed = side_by_side(
+        landing.spark,
+        lambda: land_rate_responses(landing, rate_responses, poll_runs),
+        lambda: land_market_pages(landing, pages),
+    )
+    yield from zip(("raw_rates", "raw_quotes"), landed)
 
 
 def collection_steps(
-    landing: LandingArea,
-    warehouse: Warehouse,
-    poll_runs: DataFrame,
-    pages: DataFrame,
-    rate_responses: DataFrame,
-    runs: RunRange = ALL_RUNS,
+    landing: LandingArea, warehouse: Warehouse, data_dir: str, runs: RunRange = ALL_RUNS
 ) -> Steps:
     """Land the responses, then clean and load whatever is landed within ``runs``."""
-    yield "raw_rates", land_rate_responses(landing, rate_responses, poll_runs)
-    yield "raw_quotes", land_market_pages(landing, pages)
+    yield from landing_steps(landing, data_dir, runs)
     raw_rates = without_runs(landing.raw_rates.read(runs), landing.cleaned_rates.read(runs))
     raw_rates = without_runs(raw_rates, landing.rejected_rates.read(runs))
-    yield "cleaned_rates", clean_rates(landing, raw_rates)
     raw_quotes = without_runs(landing.raw_quotes.read(runs), landing.cleaned_quotes.read(runs))
-    yield "cleaned_quotes", clean_quotes(landing, raw_quotes)
-    yield from load_steps(
-        warehouse, landing.cleaned_quotes.read(runs), landing.cleaned_rates.read(runs)
+    cleaned = side_by_side(
+        landing.spark, lambda: clean_rates(landing, raw_rates), lambda: clean_quotes(landing, raw_quotes)
     )
+    yield from zip(("cleaned_rates", "cleaned_quotes"), cleaned)
+    yield from load_steps(warehouse, landing.cleaned_quotes.read(runs), landing.cleaned_rates.read(runs))
 
 
 def reprocess(landing: LandingArea, warehouse: Warehouse, run_id: int) -> dict[str, int]:
@@ -64,7 +68,7 @@ def reprocess(landing: LandingArea, warehouse: Warehouse, run_id: int) -> dict[s
 
 def collect_market_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect all responses into an empty warehouse; return its quote facts with asset names."""
-    warehouse = Warehouse.scratch(spark)
-    collect(spark, data_dir, scratch_folder(spark, "landing"), warehouse.location)
+    warehouse = Warehouse(spark)
+    collect(spark, data_dir, LandingArea(spark).location, warehouse.location)
     named = warehouse.fact_quotes.read().join(warehouse.dim_asset.read(), "id")
     return fact_report(named, "symbol", "name")

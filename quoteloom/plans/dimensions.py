@@ -39,7 +39,7 @@ def requested_currencies(runs: DataFrame) -> DataFrame:
 
 def insert_new_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the requested currencies beside the stored ones; return the whole dimension."""
-    warehouse = Warehouse.scratch(spark).take_over(data_dir, "dim_currency")
+    warehouse = Warehouse(spark).take_over(data_dir, "dim_currency")
     before = warehouse.dim_currency.read().select("currency_id", F.lit(False).alias("is_new"))
     add_currencies(warehouse, requested_currencies(read_input(spark, data_dir, "poll_runs")))
     after = warehouse.dim_currency.read().select("currency_id", "currency_name")

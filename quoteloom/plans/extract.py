@@ -4,7 +4,7 @@ A landed run is never landed again, so replaying it later sees what the first lo
 runs of one call land together; a write that breaks off leaves none of them landed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from quoteloom.operators.ranking import first_per
 from quoteloom.operators.series import Series, running_sum
 from quoteloom.plans.landing import LandingArea
-from quoteloom.plans.rates import SOURCE_CURRENCY, TARGET_CURRENCY
 from quoteloom.runs import RunRange, only_runs, without_runs
-from quoteloom.session import cut_lineage
+from quoteloom.schemas import SOURCE_CURRENCY, TARGET_CURRENCY
+from quoteloom.session import cut_lineage, side_by_side
 from quoteloom.sinks.table import Table
 from quoteloom.sources.inputs import read_inputs
 from quoteloom.sources.responses import (
@@ -40,27 +40,31 @@ def land_market_pages(landing: LandingArea, pages: DataFrame) -> int:
     """
     raw = landing.raw_quotes
     pages = _not_landed(pages, raw)
-    chosen = _choose(with_outcome(pages), ["run_id", "page"], landing.failed_pages)
-    if chosen is None:
-        return 0
-    chosen = Series.by_run([], "page").with_earlier(chosen, rows_before=running_sum("records"))
-    records = market_records(_bodies(pages, chosen.select("response_id", "rows_before")))
-    landed_before = raw.note("landed_rows") or 0
-    quote_id = landed_before + F.zeroifnull("rows_before") + F.col("position")
-    draft = raw.write(raw.clustered(records.withColumn("quote_id", quote_id)))
-    raw.publish(add=draft.folders, landed_rows=landed_before + draft.rows)
-    return draft.rows
+
+    def land(verdicts: DataFrame, runs: RunRange) -> int:
+        chosen = first_usable(verdicts, ["run_id", "page"])
+        numbered = Series.by_run([], runs, "page").with_earlier(chosen, before=running_sum("records"))
+        bodies = raw.clustered(_bodies(pages, numbered.select("response_id", "before")))
+        landed_before = raw.note("landed_rows") or 0
+        quote_id = landed_before + F.zeroifnull("before") + F.col("position")
+        draft = raw.write(market_records(bodies).withColumn("quote_id", quote_id))
+        raw.publish(add=draft.folders, landed_rows=landed_before + draft.rows)
+        return draft.rows
+
+    return _land_and_report(with_outcome(pages), land, landing.failed_pages)
 
 
 def land_rate_responses(landing: LandingArea, responses: DataFrame, runs: DataFrame) -> int:
     """Land the rates of those ``runs`` that ask for the supported pair and are not landed yet."""
     supported = only_runs(responses, runs.where(asks_for_supported_pair()))
     responses = _not_landed(supported, landing.raw_rates)
+
+    def land(verdicts: DataFrame, _: RunRange) -> int:
+        chosen = first_usable(verdicts, ["run_id"]).select("response_id")
+        return landing.raw_rates.append(rate_records(_bodies(responses, chosen)))
+
     judged = with_outcome(responses, lone_object=True)
-    chosen = _choose(judged, ["run_id"], landing.failed_rate_responses)
-    if chosen is None:
-        return 0
-    return landing.raw_rates.append(rate_records(_bodies(responses, chosen.select("response_id"))))
+    return _land_and_report(judged, land, landing.failed_rate_responses)
 
 
 def _not_landed(responses: DataFrame, raw: Table) -> DataFrame:
@@ -68,16 +72,23 @@ def _not_landed(responses: DataFrame, raw: Table) -> DataFrame:
     return without_runs(responses, raw.read(runs)) if runs else responses
 
 
-def _choose(judged: DataFrame, request: Sequence[str], failures: Table) -> DataFrame | None:
-    """Report new failures and pick each request's response; None if there is nothing to land.
-
-    Only the verdicts are kept, so that bodies are judged once and are not carried along.
-    """
+def _land_and_report(
+    judged: DataFrame, land: Callable[[DataFrame, RunRange], int], failures: Table
+) -> int:
+    """Judge every body once, then land what is usable and report the failures not yet known."""
     verdicts = cut_lineage(judged.drop("body"))
     failed = verdicts.where(~is_usable()).join(failures.read(), "response_id", "left_anti")
-    if not failed.isEmpty():
-        failures.append(failed.distinct())
-    return None if verdicts.where(is_usable()).isEmpty() else first_usable(verdicts, request)
+
+    def land_usable() -> int:
+        runs = RunRange.of(verdicts.where(is_usable()))
+        return land(verdicts, runs) if runs else 0
+
+    def report() -> None:
+        if not failed.isEmpty():
+            failures.append(failed.distinct())
+
+    landed, _ = side_by_side(judged.sparkSession, land_usable, report)
+    return landed
 
 
 def _bodies(responses: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -87,7 +98,7 @@ def _bodies(responses: DataFrame, chosen: DataFrame) -> DataFrame:
 def extract_market_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the market pages of the runs that ``market_quotes`` lacks; return the new rows."""
     pages, landed = read_inputs(spark, data_dir, "market_pages", "market_quotes")
-    landing = LandingArea.scratch(spark)
+    landing = LandingArea(spark)
     land_market_pages(landing, without_runs(pages, landed))
     return landing.raw_quotes.read().select(
         "run_id", "page", "position", "id", "symbol", "name", "image", "current_price",
@@ -99,7 +110,7 @@ def extract_market_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the rate responses of the runs that ``fx_quotes`` lacks; return the new rows."""
     responses, runs, landed = read_inputs(spark, data_dir, "fx_responses", "poll_runs", "fx_quotes")
-    landing = LandingArea.scratch(spark)
+    landing = LandingArea(spark)
     land_rate_responses(landing, without_runs(responses, landed), runs)
     return landing.raw_rates.read().select(
         "run_id", "position", "moneda", "compra", "venta", "fecha_actualizacion", "origen_mesa",

@@ -12,11 +12,12 @@ from quoteloom.functions.times import time_distance, to_micros
 from quoteloom.operators.nearest import join_nearest
 from quoteloom.operators.series import Series, running_max
 from quoteloom.plans.latest import recency
-from quoteloom.plans.rates import TARGET_CURRENCY, rate_timeline
+from quoteloom.plans.rates import rate_timeline
 from quoteloom.plans.staging import read_staged
 from quoteloom.plans.warehouse import Warehouse, stamped
-from quoteloom.schemas import TIME
-from quoteloom.session import configure
+from quoteloom.runs import RunRange
+from quoteloom.schemas import TARGET_CURRENCY, TIME
+from quoteloom.session import configure, side_by_side
 
 CHANGE = "price_change_since_last_update"
 CHANGE_PERCENTAGE = "price_change_percentage_since_last_update"
@@ -64,19 +65,24 @@ def rated_quotes(staged: DataFrame, rates: DataFrame, *carried: str) -> DataFram
 
 
 def priced_quotes(
-    staged: DataFrame, rates: DataFrame, *carried: str, history: DataFrame | None = None
+    staged: DataFrame,
+    rates: DataFrame,
+    *carried: str,
+    history: DataFrame | None = None,
+    runs: RunRange | None = None,
 ) -> DataFrame:
     """The derived columns of each fact, and the ``carried`` staging columns.
 
     A change is measured from the asset's latest fact among earlier runs and ``history``, even if
-    that is newer than the quote itself.
+    that is newer than the quote itself. ``runs`` is the range of the staged runs, if it is known.
     """
     configure(staged.sparkSession)
     rated = rated_quotes(staged, rates, *carried)
     quotes = rated.withColumn("load_date", F.lit(None).cast(TIME))
     if history is not None:
         quotes = quotes.unionByName(history, allowMissingColumns=True)
-    based = Series.by_run(["id"]).with_earlier(quotes, base=running_max(recency()))
+    series = Series.by_run(["id"], runs or RunRange.of(rates))
+    based = series.with_earlier(quotes, base=running_max(recency()))
     price, base = F.col("current_price_usd"), F.col("base.current_price_usd")
     is_new = F.col("exchange_rate_date").isNotNull()
     return based.where(is_new).select(
@@ -88,17 +94,27 @@ def priced_quotes(
     )
 
 
-def quote_facts(staged: DataFrame, rates: DataFrame, history: DataFrame | None = None) -> DataFrame:
+def quote_facts(
+    staged: DataFrame,
+    rates: DataFrame,
+    history: DataFrame | None = None,
+    runs: RunRange | None = None,
+) -> DataFrame:
     """Whole fact rows. Only a few columns go through the derivation; the rest join at the end."""
-    derived = priced_quotes(staged, rates, history=history)
+    derived = priced_quotes(staged, rates, history=history, runs=runs)
     rest = staged.drop("id", "last_updated", "current_price_usd", "symbol", "name", "image")
-    return stamped(rest.join(derived, ["run_id", "quote_id"]))
+    return stamped(rest.join(derived.hint("merge"), ["run_id", "quote_id"]))
 
 
 def rebuild_quote_facts(warehouse: Warehouse, staged: DataFrame, rates: DataFrame) -> int:
     """Replace the quote facts by those of ``staged``; rows without an id are set aside."""
-    warehouse.unidentified_quotes.overwrite(stamped(staged.where(F.col("id").isNull())))
-    return warehouse.fact_quotes.overwrite(warehouse.fact_quotes.clustered(quote_facts(staged, rates)))
+    facts, set_aside = warehouse.fact_quotes, warehouse.unidentified_quotes
+    rebuilt, _ = side_by_side(
+        warehouse.spark,
+        lambda: facts.overwrite(facts.clustered(quote_facts(staged, rates))),
+        lambda: set_aside.overwrite(stamped(staged.where(F.col("id").isNull()))),
+    )
+    return rebuilt
 
 
 def fact_report(facts: DataFrame, *more: str) -> DataFrame:
@@ -109,6 +125,6 @@ def fact_report(facts: DataFrame, *more: str) -> DataFrame:
 
 def rebuild_quote_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all quote facts from the raw layer; return them, read back."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse(spark)
     rebuild_quote_facts(warehouse, *read_staged(spark, data_dir))
     return fact_report(warehouse.fact_quotes.read())

@@ -1,14 +1,10 @@
 """The landing area: the raw and cleaned layers of both feeds, and the reports beside them."""
 
-from __future__ import annotations
-
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
 from quoteloom import schemas
 from quoteloom.schemas import DOUBLE, INT, LONG, TEXT, schema_of
-from quoteloom.session import configure, scratch_folder
-from quoteloom.sinks.table import Table
+from quoteloom.sinks.table import TableGroup
 
 FAILED_RESPONSES = schema_of(schemas.RUN, response_id=LONG, page=INT, status=INT, outcome=TEXT)
 OVERSIZED_VALUES = schema_of(run_id=LONG, quote_id=LONG, field=TEXT, value=DOUBLE)
@@ -16,25 +12,17 @@ JUNK_VALUES = schema_of(run_id=LONG, quote_id=LONG, field=TEXT, text=TEXT)
 REJECTED_RATES = schema_of(schemas.RUN, outcome=TEXT)
 
 
-class LandingArea:
-    """The tables below ``location`` that runs pass through before the warehouse."""
-
-    def __init__(self, spark: SparkSession, location: str):
-        def table(name: str, schema: StructType, day_of: str | None = None) -> Table:
-            return Table(spark, f"{location}/{name}", schema, day_of)
-
-        configure(spark)
-        self.raw_quotes = table("raw/quotes", schemas.LANDED_QUOTES, "run_ts")
-        self.raw_rates = table("raw/rates", schemas.LANDED_RATES)
-        self.cleaned_quotes = table("cleaned/quotes", schemas.CLEANED_QUOTES, "run_ts")
-        self.cleaned_rates = table("cleaned/rates", schemas.CLEANED_RATES)
-        self.failed_pages = table("reports/failed_pages", FAILED_RESPONSES)
-        self.failed_rate_responses = table("reports/failed_rate_responses", FAILED_RESPONSES)
-        self.oversized_values = table("reports/oversized_values", OVERSIZED_VALUES)
-        self.junk_values = table("reports/junk_values", JUNK_VALUES)
-        self.rejected_rates = table("reports/rejected_rates", REJECTED_RATES)
-
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> LandingArea:
-        """An empty landing area in the shared folder."""
-        return cls(spark, scratch_folder(spark, "landing"))
+class LandingArea(TableGroup):
+    """The tables that runs pass through before the warehouse."""
+
+    def __init__(self, spark: SparkSession, location: str | None = None):
+        super().__init__(spark, location)
+        self.raw_quotes = self.table("raw_quotes", schemas.LANDED_QUOTES, day_of="run_ts")
+        self.raw_rates = self.table("raw_rates", schemas.LANDED_RATES)
+        self.cleaned_quotes = self.table("cleaned_quotes", schemas.CLEANED_QUOTES, day_of="run_ts")
+        self.cleaned_rates = self.table("cleaned_rates", schemas.CLEANED_RATES)
+        self.failed_pages = self.table("failed_pages", FAILED_RESPONSES)
+        self.failed_rate_responses = self.table("failed_rate_responses", FAILED_RESPONSES)
+        self.oversized_values = self.table("oversized_values", OVERSIZED_VALUES)
+        self.junk_values = self.table("junk_values", JUNK_VALUES)
+        self.rejected_rates = self.table("rejected_rates", REJECTED_RATES)

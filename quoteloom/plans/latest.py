@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.functions.numbers import double_to_decimal
+from quoteloom.functions.exact import double_to_decimal
 from quoteloom.functions.times import parse_instant
 from quoteloom.plans.warehouse import Warehouse
 from quoteloom.runs import RunRange, split_runs, without_runs
@@ -73,7 +73,7 @@ def upsert_latest_quotes(spark: SparkSession, data_dir: str, batches: int = 3) -
             "current_price_usd": double_to_decimal("current_price"),
         }
     )
-    table = Warehouse.scratch(spark).latest_quotes
+    table = Warehouse(spark).latest_quotes
     merge_latest(table, stored)
     for runs in split_runs(landed, batches):
         merge_latest(table, quotes.where(runs.condition()))

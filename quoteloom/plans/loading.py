@@ -97,7 +97,7 @@ def rows_per_run(warehouse: Warehouse) -> DataFrame:
 
 def summarize_staged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all valid runs on top of the stored warehouse; return the new quote facts."""
-    warehouse = Warehouse.scratch(spark).take_over(data_dir, "fact_quotes", "fact_fx", "dim_asset")
+    warehouse = Warehouse(spark).take_over(data_dir, "fact_quotes", "fact_fx", "dim_asset")
     run_steps(load_steps(warehouse, *read_cleaned(spark, data_dir)))
     others = [name for name in QUOTE_MEASURES.names if name not in MAIN_FACT_COLUMNS]
     return fact_report(warehouse.fact_quotes.read(ALL_RUNS), *others)
@@ -106,7 +106,7 @@ def summarize_staged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load up to the quote facts, start again from the stored state, and count each run's rows."""
     quotes, rates = read_cleaned(spark, data_dir)
-    stopped = Warehouse.scratch(spark)
+    stopped = Warehouse(spark)
     run_steps(load_steps(stopped, quotes, rates), stop_after="fact_quotes")
     reopened = Warehouse(spark, stopped.location)
     run_steps(load_steps(reopened, quotes, rates))
@@ -116,7 +116,7 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def reprocess_landed_run(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
     """Load all runs, replay one (by default the largest valid one) and return its quote facts."""
     quotes, rates = read_cleaned(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse(spark)
     run_steps(load_steps(warehouse, quotes, rates))
     if run_id is None:
         sizes = only_runs(quotes.groupBy("run_id").count(), rates)

@@ -27,7 +27,7 @@ def restate_prices(warehouse: Warehouse, rates: DataFrame | None = None) -> Data
     ``rates`` default to the warehouse's own. Facts that do not record their rate are left alone.
     """
     table = warehouse.fact_quotes
-    timeline = rate_timeline(warehouse.fact_fx.read() if rates is None else rates).drop("run_id")
+    timeline = rate_timeline(warehouse.fact_fx.read() if rates is None else rates)
     timed = table.read().dropna(subset=["last_updated", "exchange_rate_date"])
     names = {"exchange_rate_date": "rate_date", "exchange_rate": "rate", CONVERTED_PRICE: "price_ars"}
     old = timed.withColumnsRenamed({name: f"old_{short}" for name, short in names.items()})
@@ -91,21 +91,21 @@ def _files_per_day(table: Table, folders: list[Folder]) -> list:
 def restate_converted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the quote facts, then correct their peso prices in hindsight; return the changes."""
     staged, rates = read_staged(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse(spark)
     rebuild_quote_facts(warehouse, staged, rates)
     return restate_prices(warehouse, rates)
 
 
 def dedupe_stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the repeats from a warehouse copy of the stored quotes; return what stays."""
-    warehouse = Warehouse.scratch(spark).take_over(data_dir, "fact_quotes")
+    warehouse = Warehouse(spark).take_over(data_dir, "fact_quotes")
     return dedupe_facts(warehouse).select(*STORED_QUOTES.names, "copies")
 
 
 def compact_raw_layer(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
     """Land the quotes in several loads a day, compact them and describe each compacted day."""
     quotes = read_input(spark, data_dir, "market_quotes")
-    raw = LandingArea.scratch(spark).raw_quotes
+    raw = LandingArea(spark).raw_quotes
     for load in range(loads):
         raw.append(quotes.where(F.floor(F.hour("run_ts") * loads / 24) == load))
     compact(raw)
@@ -121,7 +121,7 @@ def compact_raw_layer(spark: SparkSession, data_dir: str, loads: int = 3) -> Dat
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the six tables, reset the warehouse and describe each table before and after."""
     staged, _ = read_staged(spark, data_dir)
-    warehouse = Warehouse.scratch(spark).take_over(data_dir, *STORED_INPUTS)
+    warehouse = Warehouse(spark).take_over(data_dir, *STORED_INPUTS)
     stage_quotes(warehouse, staged)
     store_tier_facts(warehouse, warehouse.stg_quotes.read())
     before = {name: table.read() for name, table in warehouse.star_tables().items()}

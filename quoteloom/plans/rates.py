@@ -9,10 +9,10 @@ from quoteloom.operators.ranking import first_per
 from quoteloom.plans.dimensions import add_currencies
 from quoteloom.plans.landing import LandingArea
 from quoteloom.plans.warehouse import Warehouse, stamped
-from quoteloom.schemas import RATE
+from quoteloom.schemas import RATE, SOURCE_CURRENCY, TARGET_CURRENCY
+from quoteloom.session import side_by_side
 from quoteloom.sources.inputs import read_input
 
-SOURCE_CURRENCY, TARGET_CURRENCY = "USD", "ARS"
 VALID = "ok"
 
 _NAMED_RATE = (
@@ -78,8 +78,12 @@ def rate_timeline(
 def clean_rates(landing: LandingArea, raw_rates: DataFrame) -> int:
     """Write valid runs to the cleaned layer and the others, with their reason, beside it."""
     judged, valid = judge_rates(raw_rates), F.col("outcome") == VALID
-    landing.rejected_rates.replace_runs(judged.where(~valid), runs=raw_rates)
-    return landing.cleaned_rates.replace_runs(judged.where(valid), runs=raw_rates)
+    cleaned, _ = side_by_side(
+        raw_rates.sparkSession,
+        lambda: landing.cleaned_rates.replace_runs(judged.where(valid), runs=raw_rates),
+        lambda: landing.rejected_rates.replace_runs(judged.where(~valid), runs=raw_rates),
+    )
+    return cleaned
 
 
 def store_rates(warehouse: Warehouse, cleaned_rates: DataFrame) -> int:
@@ -109,7 +113,7 @@ def named_rates(warehouse: Warehouse) -> DataFrame:
 
 def transform_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the landed rates; return every run's outcome, read back."""
-    landing = LandingArea.scratch(spark)
+    landing = LandingArea(spark)
     clean_rates(landing, read_input(spark, data_dir, "fx_quotes"))
     accepted = landing.cleaned_rates.read().withColumn("outcome", F.lit(VALID))
     outcomes = accepted.unionByName(landing.rejected_rates.read(), allowMissingColumns=True)
@@ -118,6 +122,6 @@ def transform_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add every valid run's rate to the stored rates; return the whole rate table."""
-    warehouse = Warehouse.scratch(spark).take_over(data_dir, "fact_fx", "dim_currency")
+    warehouse = Warehouse(spark).take_over(data_dir, "fact_fx", "dim_currency")
     store_rates(warehouse, valid_rates(read_input(spark, data_dir, "fx_quotes")))
     return named_rates(warehouse)

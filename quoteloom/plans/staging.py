@@ -11,7 +11,7 @@ from quoteloom.plans.rates import valid_rates
 from quoteloom.plans.warehouse import Warehouse, stamped
 from quoteloom.runs import only_runs
 from quoteloom.schemas import STG_QUOTES, TIME_FIELDS, conform
-from quoteloom.sources.inputs import read_inputs
+from quoteloom.sources.inputs import read_inputs, spread_by_day
 
 
 def staging_rows(cleaned_quotes: DataFrame, rates: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def stage_quotes(warehouse: Warehouse, rows: DataFrame) -> int:
 def read_cleaned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The landed quotes and the valid runs' rates, cleaned on the fly."""
     raw_quotes, raw_rates = read_inputs(spark, data_dir, "market_quotes", "fx_quotes")
-    return normalize_snapshots(raw_quotes), valid_rates(raw_rates)
+    return normalize_snapshots(spread_by_day(raw_quotes)), valid_rates(raw_rates)
 
 
 def read_staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -48,7 +48,7 @@ def read_staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 def load_quote_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the quotes of all valid runs; return them, read back."""
     staged, _ = read_staged(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse(spark)
     stage_quotes(warehouse, staged)
     return warehouse.stg_quotes.read().select(
         "quote_id", "run_id", "id", "symbol", "name", "image", "current_price_usd", "market_cap",
@@ -60,6 +60,6 @@ def load_quote_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_new_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the assets of all valid runs to the stored ones; return the whole dimension."""
     raw_quotes, raw_rates = read_inputs(spark, data_dir, "market_quotes", "fx_quotes")
-    warehouse = Warehouse.scratch(spark).take_over(data_dir, "dim_asset")
+    warehouse = Warehouse(spark).take_over(data_dir, "dim_asset")
     add_assets(warehouse, only_runs(raw_quotes, valid_rates(raw_rates)))
     return warehouse.dim_asset.read()

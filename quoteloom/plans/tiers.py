@@ -23,6 +23,6 @@ def store_tier_facts(warehouse: Warehouse, staged: DataFrame) -> int:
 def append_tier_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the tier history of all valid runs; return it, read back."""
     staged, _ = read_staged(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse(spark)
     store_tier_facts(warehouse, staged)
     return warehouse.fact_cap_tiers.read().drop("load_date")

@@ -1,14 +1,14 @@
 """The star schema: staging, two dimensions and three fact tables."""
 
-from __future__ import annotations
+from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from quoteloom import schemas
 from quoteloom.functions.times import now
-from quoteloom.session import configure, scratch_folder
-from quoteloom.sinks.table import Table
+from quoteloom.session import side_by_side
+from quoteloom.sinks.table import Table, TableGroup
 from quoteloom.sources.inputs import read_input
 
 STAR_TABLES = ("stg_quotes", "dim_asset", "fact_quotes", "fact_cap_tiers", "fact_fx", "dim_currency")
@@ -22,31 +22,23 @@ STORED_INPUTS = {
 }
 
 
-class Warehouse:
-    """The warehouse tables below ``location``.
+class Warehouse(TableGroup):
+    """The warehouse's tables.
 
     Facts carry the run that loaded them, so a run can be replaced. Facts taken over from an
     earlier warehouse have no run and count as older than every run.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
-        def table(name: str, schema: StructType, day_of: str | None = None) -> Table:
-            return Table(spark, f"{location}/{name}", schema, day_of)
-
-        self.spark, self.location = configure(spark), location
-        self.stg_quotes = table("stg_quotes", schemas.STG_QUOTES)
-        self.dim_asset = table("dim_asset", schemas.DIM_ASSET)
-        self.dim_currency = table("dim_currency", schemas.DIM_CURRENCY)
-        self.fact_quotes = table("fact_quotes", schemas.FACT_QUOTES, "coalesce(run_ts, load_date)")
-        self.fact_fx = table("fact_fx", schemas.FACT_FX)
-        self.fact_cap_tiers = table("fact_cap_tiers", schemas.FACT_CAP_TIERS)
-        self.latest_quotes = table("latest_quotes", schemas.LATEST_QUOTES)
-        self.unidentified_quotes = table("unidentified_quotes", schemas.STG_QUOTES)
-
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the shared folder."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+    def __init__(self, spark: SparkSession, location: str | None = None):
+        super().__init__(spark, location)
+        self.stg_quotes = self.table("stg_quotes", schemas.STG_QUOTES)
+        self.dim_asset = self.table("dim_asset", schemas.DIM_ASSET)
+        self.dim_currency = self.table("dim_currency", schemas.DIM_CURRENCY)
+        self.fact_quotes = self.table("fact_quotes", schemas.FACT_QUOTES, "coalesce(run_ts, load_date)")
+        self.fact_fx = self.table("fact_fx", schemas.FACT_FX)
+        self.fact_cap_tiers = self.table("fact_cap_tiers", schemas.FACT_CAP_TIERS)
+        self.latest_quotes = self.table("latest_quotes", schemas.LATEST_QUOTES)
+        self.unidentified_quotes = self.table("unidentified_quotes", schemas.STG_QUOTES)
 
     def star_tables(self) -> dict[str, Table]:
         return {name: getattr(self, name) for name in STAR_TABLES}
@@ -56,12 +48,15 @@ class Warehouse:
         for table in self.star_tables().values():
             table.create()
 
-    def take_over(self, data_dir: str, *names: str) -> Warehouse:
+    def take_over(self, data_dir: str, *names: str) -> Self:
         """Copy an earlier warehouse's rows into the named tables, once."""
-        for name in names:
-            table = getattr(self, name)
+
+        def copy(name: str) -> None:
+            table = self.tables[name]
             if not table.note("taken_over"):
                 table.append(read_input(self.spark, data_dir, STORED_INPUTS[name]), taken_over=True)
+
+        side_by_side(self.spark, *(partial(copy, name) for name in names))
         return self
 
     def reset(self) -> None:

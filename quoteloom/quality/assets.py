@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quoteloom.functions.numbers import finite_or_null
 from quoteloom.operators.ranking import with_place
 from quoteloom.operators.series import Series
+from quoteloom.runs import RunRange
 from quoteloom.session import scratch_folder
 from quoteloom.sinks.table import Table
 from quoteloom.sources.inputs import read_input
@@ -23,8 +24,8 @@ def attribute_versions(raw_quotes: DataFrame) -> DataFrame:
         .agg(F.min_by(F.struct(*ATTRIBUTES), "quote_id").alias("attributes"))
     )
     versions = (
-        Series.by_run(["id"])
-        .with_streak(polls, ["attributes"])
+        Series.by_run(["id"], RunRange.of(raw_quotes))
+        .with_streak(polls, "attributes")
         .groupBy("id", F.col("streak").cast("int").alias("version"), "attributes")
         .agg(F.min("run_id").alias("valid_from_run"), F.count("*").alias("polls"))
     )

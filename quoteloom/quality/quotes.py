@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteloom.analytics.ticks import TICK_SERIES, read_ticks, timed_quotes, with_quote_time
-from quoteloom.functions.numbers import BIGINT_LIMIT, INFINITY, finite_or_null, is_positive
+from quoteloom.functions.exact import BIGINT_LIMIT
+from quoteloom.functions.numbers import INFINITY, finite_or_null, is_positive
 from quoteloom.functions.times import DAY, HOUR, micros_between, parse_instant, to_micros
 from quoteloom.operators.series import Series, running_max
+from quoteloom.runs import RunRange
 from quoteloom.schemas import WHOLE_FIELDS
 from quoteloom.session import scratch_folder
 from quoteloom.sources.inputs import read_input
@@ -57,7 +59,8 @@ def arrival_audit(raw_quotes: DataFrame) -> DataFrame:
     identified = with_quote_time(raw_quotes.where(F.col("id").isNotNull()))
     arrivals = identified.groupBy("id", "run_id", time).agg(F.count("*").alias("quotes"))
     # A run's own earlier times are below a quote's, so letting them into its mark changes nothing.
-    marked = Series.by_run(["id"], "last_updated").with_earlier(arrivals, mark=running_max(time))
+    series = Series.by_run(["id"], RunRange.of(raw_quotes), "last_updated")
+    marked = series.with_earlier(arrivals, mark=running_max(time))
     kinds = {
         "fresh": time.isNotNull() & (mark.isNull() | (time > mark)),
         "repolled": time == mark,
@@ -76,8 +79,8 @@ def frozen_spells(raw_quotes: DataFrame, min_length: int = HOUR) -> DataFrame:
     polls = timed_quotes(raw_quotes).groupBy("id", "run_id").agg(first)
     polls = polls.select("id", "run_id", "quote.last_updated", "quote.run_ts")
     return (
-        Series.by_run(["id"])
-        .with_streak(polls, ["last_updated"])
+        Series.by_run(["id"], RunRange.of(raw_quotes))
+        .with_streak(polls, "last_updated")
         .groupBy("id", "streak")
         .agg(
             F.min("run_id").alias("first_run_id"),

@@ -41,6 +41,9 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 # Feeds
 
+# The pair that the rate feed prices. Assets are quoted in the source currency.
+SOURCE_CURRENCY, TARGET_CURRENCY = "USD", "ARS"
+
 RUN = schema_of(run_id=LONG, run_ts=TIME)
 POLL_RUNS = schema_of(
     RUN, run_type=TEXT, total_extract=INT, source_currency=TEXT, target_currency=TEXT

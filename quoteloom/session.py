@@ -2,7 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -18,6 +21,12 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the library's results depend on."""
@@ -27,8 +36,8 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session, with the web page off unless ``settings`` turn it on."""
-    settings = {"spark.ui.enabled": "false", **(settings or {})}
+    """Start or reuse a session that is configured for the library."""
+    settings = START_SETTINGS | (settings or {})
     return configure(SparkSession.builder.appName("quoteloom").config(map=settings).getOrCreate())
 
 
@@ -58,3 +67,10 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run independent jobs at once and wait for all; return their results or raise a failure."""
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]

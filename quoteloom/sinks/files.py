@@ -21,7 +21,7 @@ class Files:
 
     def names(self, folder: str, prefix: str = "") -> list[str]:
         """The sorted names in a folder that start with ``prefix``."""
-        entries = self._system.listStatus(self._path(folder))
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if name.startswith(prefix))
 

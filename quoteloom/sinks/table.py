@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from quoteloom.runs import RunRange
 from quoteloom.schemas import TEXT, conform, schema_of
+from quoteloom.session import configure, scratch_folder
 from quoteloom.sinks.files import Files
 
 WRITE, DAY = "write_id", "folder_day"
@@ -294,3 +295,17 @@ class Table:
     @staticmethod
     def _list_name(number: int) -> str:
         return f"_versions/{number:012d}.json"
+
+
+class TableGroup:
+    """Tables that live below one location; without one they start empty in the shared folder."""
+
+    def __init__(self, spark: SparkSession, location: str | None = None):
+        self.spark = configure(spark)
+        self.location = location or scratch_folder(spark, type(self).__name__)
+        self.tables: dict[str, Table] = {}
+
+    def table(self, name: str, schema: StructType, day_of: str | None = None) -> Table:
+        """Declare one of the group's tables."""
+        self.tables[name] = Table(self.spark, f"{self.location}/{name}", schema, day_of)
+        return self.tables[name]

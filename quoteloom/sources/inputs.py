@@ -1,6 +1,7 @@
 """The input tables, each a Parquet file or folder named ``<table>.parquet`` in one location."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quoteloom import schemas
 from quoteloom.session import configure
@@ -28,6 +29,16 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_input(spark, data_dir, name) for name in names]
 
 
+def spread_by_day(rows: DataFrame) -> DataFrame:
+    """Put all cores to work on rows from only a few files, keeping each day's rows together.
+
+    Input that already has a file for every core is not shuffled.
+    """
+    if len(rows.inputFiles()) >= rows.sparkSession.sparkContext.defaultParallelism:
+        return rows
+    return rows.withColumn("_day", F.to_date("run_ts")).hint("rebalance", "_day").drop("_day")
+
+
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quoteloom.analytics.ticks import usable_quotes
 from quoteloom.operators.series import Series, running_max
 from quoteloom.plans.rates import valid_rates
+from quoteloom.runs import RunRange
 from quoteloom.schemas import DOUBLE, LONG, RATE, TEXT, TIME, schema_of
 from quoteloom.sinks.table import Table
 from quoteloom.sources.inputs import read_input, stream_input
@@ -39,7 +40,8 @@ class _AdvancingJob(StreamJob):
         # Of several readings with the newest time, the earliest run's was the one accepted.
         newest = F.struct(time, F.bitwise_not("run_id").alias("earliness"), "run_id", value)
         if is_due(self.events, batch_id):
-            followed = Series.by_run([key]).with_earlier(readings, previous=running_max(newest))
+            series = Series.by_run([key], RunRange.of(batch))
+            followed = series.with_earlier(readings, previous=running_max(newest))
             advances = F.col("previous").isNull() | (F.col(time) > F.col("previous")[time])
             accepted = followed.where(F.col("is_new") & advances)
             self.events.append(self.events_of(accepted), batch=batch_id)

@@ -5,25 +5,19 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from quoteloom.session import configure, scratch_folder
-from quoteloom.sinks.table import Table
+from quoteloom.sinks.table import Table, TableGroup
 
 POLL_TRIGGER = "10 minutes"
 
 
-class StreamJob(ABC):
-    """Keeps the tables below ``location`` current; without one it starts afresh in the shared folder.
+class StreamJob(TableGroup, ABC):
+    """Keeps a group of tables current from a stream.
 
     Spark repeats a batch that a stop cut short. An update that must not happen twice therefore
     stores the batch number with its rows, and ``is_due`` skips it the second time.
     """
 
-    def __init__(self, spark: SparkSession, location: str | None = None):
-        self.spark = configure(spark)
-        self.location = location or scratch_folder(spark, "stream")
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Filter and narrow the stream, so that the scan reads only what the job needs."""
         return stream
@@ -47,9 +41,6 @@ class StreamJob(ABC):
         self.start(stream, every=None).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: StructType, day_of: str | None = None) -> Table:
-        return Table(self.spark, f"{self.location}/{name}", schema, day_of)
-
 
 def is_due(table: Table, batch_id: int) -> bool:
     """False if the table was last written with ``batch=batch_id``."""

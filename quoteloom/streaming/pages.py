@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteloom.functions.labels import rank_tier
-from quoteloom.functions.numbers import double_to_whole
+from quoteloom.functions.exact import double_to_whole
 from quoteloom.functions.times import parse_instant
 from quoteloom.runs import only_runs
 from quoteloom.schemas import INT, LONG, MONEY, TEXT, TIME, schema_of

@@ -8,8 +8,7 @@ from quoteloom.functions.times import POLL_INTERVAL, parse_instant, step_number,
 from quoteloom.operators.nearest import join_nearest
 from quoteloom.operators.ranking import first_per
 from quoteloom.operators.reshape import with_computed
-from quoteloom.plans.rates import SOURCE_CURRENCY
-from quoteloom.schemas import DOUBLE, LONG, TEXT, TIME, schema_of
+from quoteloom.schemas import DOUBLE, LONG, SOURCE_CURRENCY, TEXT, TIME, schema_of
 from quoteloom.sources.inputs import stream_input
 from quoteloom.streaming.job import StreamJob, both_feeds, is_due, split_feeds
 
@@ -63,7 +62,7 @@ def _one_per_instant(rates: DataFrame) -> DataFrame:
 
 
 def _priced(quotes: DataFrame, rates: DataFrame) -> DataFrame:
-    matched = join_nearest(quotes, _one_per_instant(rates).drop("run_id"), "last_updated", "rate_time")
+    matched = join_nearest(quotes, _one_per_instant(rates), "last_updated", "rate_time")
     fresh = time_distance("last_updated", "rate_time") <= FRESHNESS
     rated = matched.withColumns({name: F.when(fresh, F.col(name)) for name in ("rate_time", "rate")})
     return rated.withColumn("price_ars", F.col("current_price") * F.col("rate"))
