@@ -1,15 +1,18 @@
-"""The exchange rate and prices in pesos, with hindsight over the whole rate history."""
+"""The exchange rate, and prices and returns in pesos."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteloom.analytics.ticks import days_away, read_closes, with_quote_time
-from quoteloom.functions.money import convert_price
 from quoteloom.functions.exact import double_to_decimal
-from quoteloom.functions.times import time_distance
+from quoteloom.functions.money import convert_price
+from quoteloom.functions.numbers import is_positive
+from quoteloom.functions.times import HOUR, SECOND, parse_instant, time_distance
 from quoteloom.operators.nearest import join_nearest
+from quoteloom.plans.facts import rated_quotes
 from quoteloom.plans.rates import rate_timeline, valid_rates
-from quoteloom.schemas import RATE
+from quoteloom.plans.staging import read_staged
+from quoteloom.schemas import RATE, SOURCE_CURRENCY
 from quoteloom.sources.inputs import read_input
 
 
@@ -73,6 +76,43 @@ def split_returns(closes: DataFrame, rates: DataFrame) -> DataFrame:
     return rated.select("id", "day", *returns).where(F.col("usd_return").isNotNull())
 
 
+def rate_spreads(raw_rates: DataFrame) -> DataFrame:
+    """Per day, the gap between selling and buying price in percent of the selling price.
+
+    Each distinct pair of prices at an instant counts once, however often it was polled.
+    """
+    priced = (F.col("moneda") == SOURCE_CURRENCY) & is_positive("compra") & is_positive("venta")
+    spread = 100 * (F.col("venta") - F.col("compra")) / F.col("venta")
+    return (
+        raw_rates.where(priced)
+        .select(parse_instant("fecha_actualizacion").alias("set_at"), "compra", "venta")
+        .dropna()
+        .distinct()
+        .groupBy(F.to_date("set_at").alias("day"))
+        .agg(
+            F.count("*").alias("rates"),
+            F.min(spread).alias("low_spread_pct"),
+            F.avg(spread).alias("mean_spread_pct"),
+            F.max(spread).alias("high_spread_pct"),
+        )
+    )
+
+
+def rate_distances(facts: DataFrame, stale_after: int = HOUR) -> DataFrame:
+    """Per day of the quotes, how far in time the facts lie from the rates that priced them."""
+    distance = time_distance("last_updated", "exchange_rate_date")
+    return (
+        facts.dropna(subset=["last_updated", "exchange_rate_date"])
+        .groupBy(F.to_date("last_updated").alias("day"))
+        .agg(
+            F.count("*").alias("facts"),
+            F.count_if(distance > stale_after).alias("stale_facts"),
+            F.avg(distance / SECOND).alias("mean_distance_seconds"),
+            F.max(distance / SECOND).alias("max_distance_seconds"),
+        )
+    )
+
+
 def convert_at_nearest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed quote in pesos, at the rate nearest in time."""
     return converted_quotes(read_input(spark, data_dir, "market_quotes"), _read_rates(spark, data_dir))
@@ -88,5 +128,15 @@ def peso_return_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_returns(read_closes(spark, data_dir), _read_rates(spark, data_dir))
 
 
+def daily_rate_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much less a dollar fetches than the selling price that peso prices use, per day."""
+    return rate_spreads(read_input(spark, data_dir, "fx_quotes"))
+
+
+def stale_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's peso prices rest on a rate more than an hour from their quote."""
+    return rate_distances(rated_quotes(*read_staged(spark, data_dir)))
+
+
 def _read_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_rates(read_input(spark, data_dir, "fx_quotes"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.functions.numbers import is_finite, is_positive
+from quoteloom.operators.joins import join_summary
 from quoteloom.operators.ranking import top_per, with_ranked_totals
 from quoteloom.operators.series import running_sum
 from quoteloom.runs import only_runs, scheduled
@@ -63,7 +64,7 @@ def concentration(members: DataFrame) -> DataFrame:
     totals = members.groupBy("run_id").agg(F.sum(cap).alias("total"))
     share, share_of_larger = cap / F.col("total"), F.zeroifnull("larger") / F.col("total")
     return (
-        ranked.join(totals, "run_id")
+        join_summary(ranked, totals, ["run_id"])
         .groupBy("run_id")
         .agg(
             F.count("*").alias("assets"),
@@ -99,7 +100,7 @@ def capped_weights(members: DataFrame, limit: float = 0.1) -> DataFrame:
         )
         .where(F.col("members") >= needed)
     )
-    return members.join(runs, "run_id").select(
+    return join_summary(members, runs, ["run_id"]).select(
         "run_id",
         "id",
         (cap / F.col("total")).alias("raw_weight"),

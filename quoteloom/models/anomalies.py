@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.functions.numbers import clamp, positive_or_null
+from quoteloom.operators.joins import join_summary
 from quoteloom.session import cut_lineage
 from quoteloom.sources.inputs import read_input
 
@@ -45,7 +46,7 @@ def quote_strays(raw_quotes: DataFrame) -> DataFrame:
     medians = logs.groupBy("id", "week").agg(
         *(F.percentile_approx(name, 0.5, 100).alias(f"usual_{name}") for name in figures)
     )
-    return logs.join(medians, ["id", "week"], "left").select(
+    return join_summary(logs, medians, ["id", "week"], "left").select(
         "quote_id",
         "run_id",
         "id",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.operators.joins import join_summary
 from quoteloom.session import cut_lineage
 
 
@@ -31,12 +32,13 @@ def _least_roots(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's greater neighbours to the least of itself and its neighbours."""
     onward = _least_roots(links).withColumnRenamed("node", "root")
-    return links.join(onward, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    joined = join_summary(links, onward, ["root"], "left")
+    return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its lesser neighbours to the least of them."""
-    joined = links.join(_least_roots(links), "node")
+    joined = join_summary(links, _least_roots(links), ["node"])
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return _downward(joined.select(moved.alias("moved"), "least"), "moved", "least")
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.operators.components import connected_components
+from quoteloom.operators.joins import join_summary
 from quoteloom.session import cut_lineage
 
 _ROUNDING_SLACK = 1e-12
@@ -65,7 +66,7 @@ class CorrelationSearch:
         members = connected_components(summaries.select("id", "leader")).toDF("id", "group_id")
         sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
         links = summaries.groupBy("id").agg(F.sum("links").alias("links"))
-        return members.join(sizes, "group_id").join(links, "id")
+        return join_summary(members, sizes, ["group_id"]).join(links, "id")
 
     def _per_tile(self, series: DataFrame, settle: Callable, schema: str) -> DataFrame:
         points = F.collect_list(F.struct(F.unix_date("day").alias("day"), "value"))

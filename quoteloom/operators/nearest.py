@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from quoteloom.functions.times import HOUR, to_micros
+from quoteloom.operators.joins import join_summary
 from quoteloom.operators.search import MinTree
 from quoteloom.runs import ALL_RUNS
 from quoteloom.session import cut_lineage
@@ -109,7 +110,7 @@ def _search_by_hour(probes: DataFrame, marks: DataFrame) -> DataFrame:
 
     # A busy hour is shared out between as many tasks as it needs, each with the hour's marks.
     shares = asked.groupBy("_hour").agg(F.ceil(F.count("*") / PROBES_PER_TASK).alias("_shares"))
-    asked = asked.join(shares, "_hour").select(
+    asked = join_summary(asked, shares, ["_hour"]).select(
         "_hour", "_at", "_run", F.pmod(F.xxhash64("_at", "_run"), "_shares").alias("_share")
     )
     copies = marks.join(shares, "_hour").select(
@@ -138,8 +139,7 @@ def _search_by_hour(probes: DataFrame, marks: DataFrame) -> DataFrame:
         .groupBy("_at", "_run")
         .agg(F.min_by("_mark", F.struct(F.abs("_offset"), "_offset")).alias("_mark"))
     )
-    # Checkpointed rows are shuffled afresh, which lets adaptive execution split a hot instant.
-    return probes.join(cut_lineage(best), ["_at", "_run"], "left")
+    return join_summary(probes, best, ["_at", "_run"], "left")
 
 
 def _with_hours_to_ask(probes: DataFrame, marks: DataFrame) -> DataFrame:

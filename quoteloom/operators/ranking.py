@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quoteloom.operators.joins import join_summary
 from quoteloom.operators.series import Running, Series, running_sum
 from quoteloom.session import cut_lineage
 
@@ -52,5 +53,5 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     placed = with_place(values, keys, value)
     sizes = values.groupBy(*keys).agg(F.count("*").alias("size"))
     in_the_middle = F.abs(2 * F.col("place") - F.col("size") - 1) <= 1
-    middle = placed.join(sizes, list(keys)).where(in_the_middle)
+    middle = join_summary(placed, sizes, keys).where(in_the_middle)
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"))

@@ -34,9 +34,9 @@ def price_swings(ticks: DataFrame, rise: float = 1.05, fall: float = 0.95) -> Da
         raise ValueError("a swing needs 0 < fall < 1 < rise")
     # Ticks are distinct instants, which bounds the list of an asset's hour.
     tick = F.struct(to_micros("last_updated").alias("at"), "price")
-    hours = ticks.groupBy("id", step_number("last_updated", HOUR).alias("hour")).agg(
-        F.sort_array(F.collect_list(tick)).alias("ticks")
-    )
+    # A key that cannot be null adds no filter to the join, so both readers share one shuffle.
+    hour = F.zeroifnull(step_number("last_updated", HOUR)).alias("hour")
+    hours = ticks.groupBy("id", hour).agg(F.sort_array(F.collect_list(tick)).alias("ticks"))
     entered = (
         hours.mapInArrow(partial(_summarize_hours, rise=rise, fall=fall), _ENTRIES)
         .repartition("id")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.functions.labels import currency_name
+from quoteloom.operators.joins import not_matching
 from quoteloom.operators.ranking import first_per
 from quoteloom.operators.reshape import stack_columns
 from quoteloom.plans.warehouse import Warehouse, stamped
@@ -19,8 +20,8 @@ def first_sightings(quotes: DataFrame) -> DataFrame:
 
 def add_assets(warehouse: Warehouse, quotes: DataFrame) -> int:
     """Insert the assets of ``quotes`` that the dimension lacks."""
-    known = warehouse.dim_asset.read().select("id").distinct()
-    return warehouse.dim_asset.append(first_sightings(quotes).join(known, "id", "left_anti"))
+    dimension = warehouse.dim_asset
+    return dimension.append(not_matching(first_sightings(quotes), dimension.read(), ["id"]))
 
 
 def add_currencies(warehouse: Warehouse, currencies: DataFrame) -> int:

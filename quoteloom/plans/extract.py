@@ -17,13 +17,7 @@ from quoteloom.schemas import SOURCE_CURRENCY, TARGET_CURRENCY
 from quoteloom.session import cut_lineage, side_by_side
 from quoteloom.sinks.table import Table
 from quoteloom.sources.inputs import read_inputs
-from quoteloom.sources.responses import (
-    first_usable,
-    is_usable,
-    market_records,
-    rate_records,
-    with_outcome,
-)
+from quoteloom.sources.responses import first_usable, is_usable, market_records, rate_records, with_outcome
 
 
 def asks_for_supported_pair() -> Column:
@@ -44,10 +38,10 @@ def land_market_pages(landing: LandingArea, pages: DataFrame) -> int:
     def land(verdicts: DataFrame, runs: RunRange) -> int:
         chosen = first_usable(verdicts, ["run_id", "page"])
         numbered = Series.by_run([], runs, "page").with_earlier(chosen, before=running_sum("records"))
-        bodies = raw.clustered(_bodies(pages, numbered.select("response_id", "before")))
+        bodies = _bodies(pages, numbered.select("response_id", "before"))
         landed_before = raw.note("landed_rows") or 0
         quote_id = landed_before + F.zeroifnull("before") + F.col("position")
-        draft = raw.write(market_records(bodies).withColumn("quote_id", quote_id))
+        draft = raw.write(raw.clustered(market_records(bodies).withColumn("quote_id", quote_id)))
         raw.publish(add=draft.folders, landed_rows=landed_before + draft.rows)
         return draft.rows
 

@@ -14,7 +14,7 @@ from quoteloom.plans.dimensions import add_assets
 from quoteloom.plans.facts import MAIN_FACT_COLUMNS, fact_report, quote_facts
 from quoteloom.plans.latest import price_history
 from quoteloom.plans.rates import store_rates
-from quoteloom.plans.staging import read_cleaned, stage_quotes, staging_rows
+from quoteloom.plans.staging import read_cleaned, stage_quotes
 from quoteloom.plans.tiers import store_tier_facts
 from quoteloom.plans.warehouse import Warehouse
 from quoteloom.runs import ALL_RUNS, RunRange, count_per_run, only_runs, without_runs
@@ -51,7 +51,7 @@ def summary_steps(warehouse: Warehouse, runs: RunRange = ALL_RUNS) -> Steps:
     source = f"staging version {staging.version().number}, runs {runs.first} to {runs.last}"
     if facts.note("source") != source:
         history = price_history(warehouse, staged, runs)
-        rows = facts.clustered(quote_facts(staged, warehouse.fact_fx.read(), history))
+        rows = facts.clustered(quote_facts(staged, warehouse.fact_fx.read(), history, runs))
         yield "fact_quotes", facts.replace_runs(rows, runs=staged, source=source)
     yield "fact_cap_tiers", store_tier_facts(warehouse, staged)
     staging.purge(runs)
@@ -70,7 +70,7 @@ def load_steps(warehouse: Warehouse, quotes: DataFrame, rates: DataFrame) -> Ste
         for table in (warehouse.stg_quotes, warehouse.fact_cap_tiers):
             quotes = without_runs(quotes, table.read(runs))
     yield "fact_fx", store_rates(warehouse, new_rates)
-    yield "stg_quotes", stage_quotes(warehouse, staging_rows(quotes, rates))
+    yield "stg_quotes", stage_quotes(warehouse, quotes, rates)
     yield from summary_steps(warehouse)
 
 
@@ -79,7 +79,7 @@ def replay_steps(warehouse: Warehouse, quotes: DataFrame, rates: DataFrame, run_
     run = RunRange(run_id, run_id)
     rate = rates.where(run.condition())
     yield "fact_fx", store_rates(warehouse, rate)
-    yield "stg_quotes", stage_quotes(warehouse, staging_rows(quotes.where(run.condition()), rate))
+    yield "stg_quotes", stage_quotes(warehouse, quotes.where(run.condition()), rate)
     yield from summary_steps(warehouse, run)
 
 

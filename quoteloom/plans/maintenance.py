@@ -10,7 +10,7 @@ from quoteloom.operators.nearest import join_nearest
 from quoteloom.plans.facts import CONVERTED_PRICE, rebuild_quote_facts
 from quoteloom.plans.landing import LandingArea
 from quoteloom.plans.rates import rate_timeline
-from quoteloom.plans.staging import read_staged, stage_quotes
+from quoteloom.plans.staging import read_cleaned, read_staged, stage_quotes
 from quoteloom.plans.tiers import store_tier_facts
 from quoteloom.plans.warehouse import STORED_INPUTS, Warehouse
 from quoteloom.schemas import STORED_QUOTES
@@ -120,9 +120,8 @@ def compact_raw_layer(spark: SparkSession, data_dir: str, loads: int = 3) -> Dat
 
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the six tables, reset the warehouse and describe each table before and after."""
-    staged, _ = read_staged(spark, data_dir)
     warehouse = Warehouse(spark).take_over(data_dir, *STORED_INPUTS)
-    stage_quotes(warehouse, staged)
+    stage_quotes(warehouse, *read_cleaned(spark, data_dir))
     store_tier_facts(warehouse, warehouse.stg_quotes.read())
     before = {name: table.read() for name, table in warehouse.star_tables().items()}
     warehouse.reset()

@@ -26,30 +26,30 @@ def staging_rows(cleaned_quotes: DataFrame, rates: DataFrame) -> DataFrame:
     return conform(typed, STG_QUOTES)
 
 
-def stage_quotes(warehouse: Warehouse, rows: DataFrame) -> int:
-    """Put staging rows in place of whatever their runs had staged before."""
+def stage_quotes(warehouse: Warehouse, cleaned_quotes: DataFrame, rates: DataFrame) -> int:
+    """Stage the quotes of the runs in ``rates``, in place of whatever they had staged before."""
     warehouse.dim_asset.create()
     warehouse.fact_quotes.create()
-    return warehouse.stg_quotes.replace_runs(stamped(rows))
+    return warehouse.stg_quotes.replace_runs(stamped(staging_rows(cleaned_quotes, rates)))
 
 
 def read_cleaned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The landed quotes and the valid runs' rates, cleaned on the fly."""
+    """The landed quotes and the valid runs' rates, cleaned on the fly for a load."""
     raw_quotes, raw_rates = read_inputs(spark, data_dir, "market_quotes", "fx_quotes")
     return normalize_snapshots(spread_by_day(raw_quotes)), valid_rates(raw_rates)
 
 
 def read_staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The staging rows and the rates of all valid runs, without storing either."""
-    quotes, rates = read_cleaned(spark, data_dir)
-    return staging_rows(quotes, rates), rates
+    raw_quotes, raw_rates = read_inputs(spark, data_dir, "market_quotes", "fx_quotes")
+    rates = valid_rates(raw_rates)
+    return staging_rows(normalize_snapshots(raw_quotes), rates), rates
 
 
 def load_quote_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the quotes of all valid runs; return them, read back."""
-    staged, _ = read_staged(spark, data_dir)
     warehouse = Warehouse(spark)
-    stage_quotes(warehouse, staged)
+    stage_quotes(warehouse, *read_cleaned(spark, data_dir))
     return warehouse.stg_quotes.read().select(
         "quote_id", "run_id", "id", "symbol", "name", "image", "current_price_usd", "market_cap",
         "market_cap_short_number", "market_cap_rank", "total_volume", "market_cap_change_24h",

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.functions.numbers import finite_or_null
+from quoteloom.operators.joins import join_summary
 from quoteloom.operators.ranking import with_place
 from quoteloom.operators.series import Series
 from quoteloom.runs import RunRange
-from quoteloom.session import scratch_folder
+from quoteloom.session import cut_lineage, scratch_folder
 from quoteloom.sinks.table import Table
 from quoteloom.sources.inputs import read_input
 
@@ -23,7 +24,7 @@ def attribute_versions(raw_quotes: DataFrame) -> DataFrame:
         .groupBy("id", "run_id")
         .agg(F.min_by(F.struct(*ATTRIBUTES), "quote_id").alias("attributes"))
     )
-    versions = (
+    versions = cut_lineage(
         Series.by_run(["id"], RunRange.of(raw_quotes))
         .with_streak(polls, "attributes")
         .groupBy("id", F.col("streak").cast("int").alias("version"), "attributes")
@@ -49,7 +50,7 @@ def contested_tickers(raw_quotes: DataFrame) -> DataFrame:
         .where(F.col("ticker") != "")
     )
     shared = assets.groupBy("ticker").agg(F.count("*").alias("assets")).where(F.col("assets") > 1)
-    placed = with_place(assets.join(shared, "ticker"), ["ticker"], F.desc("market_cap"), "id")
+    placed = with_place(join_summary(assets, shared, ["ticker"]), ["ticker"], F.desc("market_cap"), "id")
     return placed.select("ticker", "id", "assets", F.col("place").cast("int"), "market_cap")
 
 

@@ -7,6 +7,7 @@ from quoteloom.analytics.ticks import TICK_SERIES, read_ticks, timed_quotes, wit
 from quoteloom.functions.exact import BIGINT_LIMIT
 from quoteloom.functions.numbers import INFINITY, finite_or_null, is_positive
 from quoteloom.functions.times import DAY, HOUR, micros_between, parse_instant, to_micros
+from quoteloom.operators.joins import join_summary
 from quoteloom.operators.series import Series, running_max
 from quoteloom.runs import RunRange
 from quoteloom.schemas import WHOLE_FIELDS
@@ -39,7 +40,7 @@ def with_faults(raw_quotes: DataFrame) -> DataFrame:
         "too_large": any_of(F.abs(name).between(BIGINT_LIMIT, INFINITY) for name in WHOLE_FIELDS),
     }
     reasons = F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
-    checked = raw_quotes.join(repeated, ["run_id", "id"], "left")
+    checked = join_summary(raw_quotes, repeated, ["run_id", "id"], "left")
     return checked.select(*raw_quotes.columns, reasons.alias("reasons"))
 
 

@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteloom.functions.numbers import finite_or_null
 from quoteloom.functions.times import POLL_INTERVAL, floor_to, micros_between, shift
 from quoteloom.operators.series import Series, running_max
 from quoteloom.plans.extract import asks_for_supported_pair
 from quoteloom.plans.facts import rated_quotes
 from quoteloom.plans.rates import valid_rates
 from quoteloom.plans.staging import read_staged
-from quoteloom.runs import count_per_run, scheduled
+from quoteloom.runs import count_per_run, only_runs, scheduled
 from quoteloom.schemas import MONEY
+from quoteloom.session import cut_lineage
 from quoteloom.sources.inputs import read_inputs
-from quoteloom.sources.responses import HTTP_OK
+from quoteloom.sources.responses import HTTP_OK, market_records, usable_pages
 
 
 def stage_counts(
@@ -103,6 +105,39 @@ def tier_excess(staged: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
+def short_snapshots(runs: DataFrame, raw_quotes: DataFrame) -> DataFrame:
+    """The landed runs with fewer distinct assets than they asked for.
+
+    A run lands whatever pages it got and is never fetched again, so such holes are permanent.
+    """
+    landed = raw_quotes.groupBy("run_id").agg(F.count_distinct("id").alias("assets"))
+    missing = F.col("total_extract") - F.col("assets")
+    short = runs.join(landed, "run_id").where(missing > 0)
+    return short.select("run_id", "run_ts", "run_type", "total_extract", "assets", missing.alias("missing"))
+
+
+def refetch_differences(pages: DataFrame, raw_quotes: DataFrame) -> DataFrame:
+    """For landed runs that were fetched again, how their assets and prices would have changed."""
+    fetched = market_records(usable_pages(only_runs(pages, raw_quotes)), ["id", "current_price"])
+
+    def first_prices(rows: DataFrame, side: str, *order: str) -> DataFrame:
+        price = F.min_by(F.struct(finite_or_null("current_price").alias("price")), F.struct(*order))
+        return rows.where(F.col("id").isNotNull()).groupBy("run_id", "id").agg(price.alias(side))
+
+    again = cut_lineage(first_prices(fetched, "fetched", "page", "position"))
+    return (
+        first_prices(only_runs(raw_quotes, again), "landed", "quote_id")
+        .join(again, ["run_id", "id"], "full")
+        .groupBy("run_id")
+        .agg(
+            F.count_if(F.col("landed") == F.col("fetched")).alias("unchanged"),
+            F.count_if(F.col("landed") != F.col("fetched")).alias("repriced"),
+            F.count_if(F.col("fetched").isNull()).alias("only_landed"),
+            F.count_if(F.col("landed").isNull()).alias("only_fetched"),
+        )
+    )
+
+
 def run_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's rows fetched, landed and staged, and its outcome."""
     names = "poll_runs", "market_pages", "market_quotes", "fx_quotes"
@@ -118,3 +153,13 @@ def reconcile_tiers_with_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs whose tier totals differ from their facts through repeated or unusable rows."""
     staged, rates = read_staged(spark, data_dir)
     return tier_excess(staged, rated_quotes(staged, rates, "market_cap"))
+
+
+def incomplete_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that landed fewer assets than they asked for."""
+    return short_snapshots(*read_inputs(spark, data_dir, "poll_runs", "market_quotes"))
+
+
+def refetched_run_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What landing passes over when it ignores fresh responses for a run that is already landed."""
+    return refetch_differences(*read_inputs(spark, data_dir, "market_pages", "market_quotes"))

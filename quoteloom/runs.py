@@ -8,6 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.operators.joins import matching, not_matching
+
 
 class RunRange(NamedTuple):
     """The runs from ``first`` to ``last``, both included."""
@@ -48,12 +50,12 @@ def split_runs(rows: DataFrame, parts: int) -> list[RunRange]:
 
 def only_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """The rows whose run occurs in ``runs``."""
-    return rows.join(runs.select("run_id").distinct(), "run_id", "left_semi")
+    return matching(rows, runs, ["run_id"])
 
 
 def without_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """The rows whose run does not occur in ``runs``."""
-    return rows.join(runs.select("run_id").distinct(), "run_id", "left_anti")
+    return not_matching(rows, runs, ["run_id"])
 
 
 def count_per_run(tables: dict[str, DataFrame]) -> DataFrame:

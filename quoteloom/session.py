@@ -4,12 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Results depend on these, so they are always applied.
 REQUIRED_SETTINGS = {
     # Timestamps carry no zone and mean UTC.
     "spark.sql.session.timeZone": "UTC",
@@ -17,21 +19,33 @@ REQUIRED_SETTINGS = {
     "spark.sql.decimalOperations.allowPrecisionLoss": "false",
     # A key repeated in a JSON object is legal and stands for its last value.
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# These apply unless the session has its own value.
+DEFAULT_SETTINGS = {
     # Split a hot join key even when the next step groups by the same key.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Shuffled rows are narrow and costly to work on, so small partitions are worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
+# These can only be given to a session that is about to start.
 START_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A load generates more classes than the default cache holds, and would recompile them each run.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that the library's results depend on."""
+    """Apply the library's settings to a running session."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    for name, value in DEFAULT_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
 
@@ -53,7 +67,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="quoteloom-")
-    if not in_use:
+    if not in_use or urlparse(folder).path.rstrip("/") not in in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

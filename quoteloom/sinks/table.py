@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quoteloom.operators.joins import matching, not_matching
 from quoteloom.runs import RunRange
 from quoteloom.schemas import TEXT, conform, schema_of
 from quoteloom.session import configure, scratch_folder
@@ -266,13 +267,12 @@ class Table:
         """Copy the candidates that hold any of ``keys``, less those rows; give new and old folders."""
         if not candidates:
             return [], []
-        keys = keys.distinct()
-        hits = self.read_folders(candidates, WRITE, DAY).join(keys, keys.columns, "left_semi")
+        hits = matching(self.read_folders(candidates, WRITE, DAY), keys, keys.columns)
         touched = {tuple(folder) for folder in hits.select(WRITE, DAY).distinct().collect()}
         stale = [folder for folder in candidates if (folder.write_id, folder.day) in touched]
         if not stale:
             return [], []
-        kept = self.read_folders(stale).join(keys, keys.columns, "left_anti")
+        kept = not_matching(self.read_folders(stale), keys, keys.columns)
         return self.write(self.clustered(kept)).folders, stale
 
     def _load(self, number: int) -> Version:

@@ -19,6 +19,8 @@ INPUT_SCHEMAS = {
     "stored_currencies": schemas.DIM_CURRENCY,
 }
 
+UNSPLIT_BYTES = 32 * 2**20
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema, in a session configured for the library."""
@@ -30,11 +32,12 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def spread_by_day(rows: DataFrame) -> DataFrame:
-    """Put all cores to work on rows from only a few files, keeping each day's rows together.
+    """Put all cores to work on input too small for Spark to split, keeping each day together.
 
-    Input that already has a file for every core is not shuffled.
+    Larger input already comes in a split for every core and is not shuffled.
     """
-    if len(rows.inputFiles()) >= rows.sparkSession.sparkContext.defaultParallelism:
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size > UNSPLIT_BYTES:
         return rows
     return rows.withColumn("_day", F.to_date("run_ts")).hint("rebalance", "_day").drop("_day")
 

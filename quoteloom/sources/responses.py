@@ -40,7 +40,7 @@ def with_outcome(responses: DataFrame, lone_object: bool = False) -> DataFrame:
         .when((count == objects) | ((keys > 0) & F.lit(lone_object)), USABLE)
         .otherwise("wrong_shape")
     )
-    judged = parsed.withColumn("_shape", shape).withColumn("outcome", outcome)
+    judged = with_computed(parsed, "_shape", shape).withColumn("outcome", outcome)
     records = F.when(is_usable(), F.coalesce(count, F.lit(1)))
     return judged.withColumn("records", records).drop("_document", "_shape")
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.numbers import is_finite, is_positive
 from quoteloom.functions.times import POLL_INTERVAL, parse_instant, step_number, time_distance
+from quoteloom.operators.joins import matching
 from quoteloom.operators.nearest import join_nearest
 from quoteloom.operators.ranking import first_per
 from quoteloom.operators.reshape import with_computed
@@ -52,9 +53,10 @@ class LivePesoPrices(StreamJob):
 
     def _stored_quotes_near(self, rates: DataFrame) -> DataFrame:
         slot = step_number("rate_time", FRESHNESS)
-        slots = rates.select(F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
-        stored = self.prices.read_near(rates, "rate_time", margin_days=1).select(_QUOTE.names)
-        return stored.join(slots, step_number("last_updated", FRESHNESS) == F.col("slot"), "left_semi")
+        slots = rates.select(F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
+        stored = self.prices.read_near(rates, "rate_time", margin_days=1)
+        slotted = stored.withColumn("slot", step_number("last_updated", FRESHNESS))
+        return matching(slotted, slots, ["slot"]).select(_QUOTE.names)
 
 
 def _one_per_instant(rates: DataFrame) -> DataFrame:

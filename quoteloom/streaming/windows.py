@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quoteloom.analytics.prices import candle_columns
 from quoteloom.analytics.ticks import last_landed, timed_quotes, usable_quotes
 from quoteloom.functions.times import HOUR, MINUTE, POLL_INTERVAL, floor_to, micros_between, shift
+from quoteloom.operators.joins import matching
 from quoteloom.schemas import DOUBLE, LONG, TEXT, TIME, schema_of
 from quoteloom.sources.inputs import stream_input
 from quoteloom.streaming.job import StreamJob, is_due
@@ -34,8 +35,7 @@ class HourlyCandles(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         key = ["id", "hour_start"]
-        earlier = self.quotes.read_near(batch, "hour_start")
-        earlier = earlier.join(batch.select(key).distinct(), key, "left_semi")
+        earlier = matching(self.quotes.read_near(batch, "hour_start"), batch, key)
         ticks = last_landed(batch.unionByName(earlier), "hour_start")
         self.candles.upsert(self.candles.clustered(ticks.groupBy(key).agg(*candle_columns())), key)
         if is_due(self.quotes, batch_id):

@@ -28,7 +28,6 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
         }

@@ -2,7 +2,8 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -27,6 +28,18 @@ def iso(instant: datetime) -> str:
     return instant.isoformat() + "Z"
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[dict | tuple]) -> DataFrame:
     """A DataFrame from tuples, or from dicts that may leave columns out."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

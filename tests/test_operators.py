@@ -20,7 +20,7 @@ from quoteloom.operators.series import Series, running_max, running_min, running
 from quoteloom.operators.swings import price_swings
 from quoteloom.runs import RunRange
 from tests import plain_rules as plain
-from tests.support import assert_rows, at, frame, grouped, rows_of
+from tests.support import assert_rows, at, frame, grouped, rows_of, settings
 
 TICKS = "id string, last_updated timestamp_ntz, price double"
 
@@ -28,15 +28,12 @@ TICKS = "id string, last_updated timestamp_ntz, price double"
 @pytest.fixture(autouse=True)
 def many_small_pieces(spark):
     """Keep shuffle partitions apart and Arrow batches short, so that every seam is crossed."""
-    settings = {
+    small = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
     }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with settings(spark, small):
+        yield
 
 
 @pytest.mark.parametrize("steps", [(1, 2), (1, 2**20, 2**45)], ids=["dense", "sparse"])
