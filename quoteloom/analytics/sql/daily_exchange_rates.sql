@@ -7,8 +7,8 @@ WITH rates AS (
 ), calendar AS (
     SELECT day, (SELECT arg_max(rate, set_at) FROM rates WHERE set_at < day + 1) AS close_rate
     FROM (
-        SELECT CAST(unnest(generate_series(CAST(min(set_at) AS DATE), max(set_at), INTERVAL 1 DAY)) AS DATE) AS day
-        FROM rates
+        SELECT CAST(unnest(generate_series(first_day, last_time, INTERVAL 1 DAY)) AS DATE) AS day
+        FROM (SELECT CAST(min(set_at) AS DATE) AS first_day, max(set_at) AS last_time FROM rates)
     )
 )
 SELECT day, count(rate) AS updates, coalesce(arg_min(rate, set_at), close_rate) AS open_rate,

@@ -80,7 +80,10 @@ class NormalBehaviour:
             for one, weights in zip(scores, self.precision)
             for other, weight in zip(scores, weights)
         )
-        sized = (F.struct(F.abs(score).alias("size"), F.lit(name).alias("name")) for score, name in zip(scores, SIGNALS))
+        sized = [
+            F.struct(F.abs(score).alias("size"), F.lit(name).alias("name"))
+            for score, name in zip(scores, SIGNALS)
+        ]
         measured = sum(F.col(name).isNotNull().cast("int") for name in SIGNALS)
         scored = strays.select(
             "quote_id",

@@ -2,14 +2,13 @@
 
 Each asset's hourly move and volume are first measured against its own usual level, so an hour
 does not look turbulent merely because restless assets were quoted in it. Hours are then pooled
-with their neighbours, since a phase lasts longer than an hour, and a two-part Gaussian mixture
-tells the phases apart.
+with their neighbours, since a phase lasts longer than an hour, and k-means splits them in two.
+The split is relative: a quiet history has its more turbulent hours too.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import GaussianMixture
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import ElementwiseProduct, StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,11 +18,14 @@ from quoteloom.functions.times import HOUR, POLL_INTERVAL, floor_to, micros_betw
 from quoteloom.session import cut_lineage
 from quoteloom.sources.inputs import read_input
 
-FEATURES = ["move_level", "volume_level"]
+# The features and their weights: moves define a phase, volume only supports it.
+FEATURES = {"move_level": 1.0, "volume_level": 0.5}
 CALM, TURBULENT = "calm", "turbulent"
 
-# No single asset counts as more than this many times its usual level, or less than its inverse.
+# No single asset counts as more than this many times its usual level, or less than the inverse.
 _LARGEST_RATIO = 8.0
+# Every pool starts with this many ordinary readings, so that a few quotes cannot make a phase.
+_PRIOR_READINGS = 20
 
 
 def hourly_activity(raw_quotes: DataFrame, pooled_hours: int = 3) -> DataFrame:
@@ -31,63 +33,67 @@ def hourly_activity(raw_quotes: DataFrame, pooled_hours: int = 3) -> DataFrame:
 
     The mean covers ``pooled_hours`` on either side, so it describes the past and predicts nothing.
     """
+    hours = _asset_levels(raw_quotes).groupBy("hour_start").agg(
+        F.count("*").alias("assets"),
+        *(F.sum(name).alias(f"{name}_sum") for name in FEATURES),
+        *(F.count(name).alias(f"{name}_count") for name in FEATURES),
+    )
+
+    def pooled(name: str) -> Column:
+        return F.zeroifnull(F.sum(f"{name}_sum")) / (F.sum(f"{name}_count") + _PRIOR_READINGS)
+
+    return (
+        hours.withColumn("apart", F.explode(F.sequence(F.lit(-pooled_hours), F.lit(pooled_hours))))
+        .groupBy(shift("hour_start", F.col("apart") * HOUR).alias("hour_start"))
+        .agg(
+            F.max(F.when(F.col("apart") == 0, F.col("assets"))).alias("assets"),
+            *(pooled(name).alias(name) for name in FEATURES),
+        )
+        .where(F.col("assets").isNotNull())
+    )
+
+
+def _asset_levels(raw_quotes: DataFrame) -> DataFrame:
+    """The features per asset and hour. With one row an hour, the calendar bounds the windows."""
     quotes = usable_quotes(raw_quotes).withColumn("hour_start", floor_to("last_updated", HOUR))
-    # One row per asset and hour is left, so the windows are bounded by the calendar.
     asset = Window.partitionBy("id")
     before = F.lag(F.struct("last_updated", "price")).over(asset.orderBy("hour_start"))
-    hours_passed = F.greatest(micros_between("before.last_updated", "last_updated"), F.lit(POLL_INTERVAL)) / HOUR
-    move = F.abs(F.log(F.col("price") / F.col("before.price"))) / F.sqrt(hours_passed)
+    waited = F.greatest(micros_between("before.last_updated", "last_updated"), F.lit(POLL_INTERVAL))
+    move = F.abs(F.log(F.col("price") / F.col("before.price"))) / F.sqrt(waited / HOUR)
 
     def level(name: str) -> Column:
         ratio = F.try_divide(name, F.percentile_approx(name, 0.5, 100).over(asset))
         return F.log(clamp(ratio, 1 / _LARGEST_RATIO, _LARGEST_RATIO))
 
-    hours = (
+    return (
         last_tick_per(quotes, "hour_start", "total_volume")
         .withColumn("before", before)
         .withColumns({"move_level": move, "volume_level": positive_or_null("total_volume")})
         .withColumns({name: level(name) for name in FEATURES})
-        .groupBy("hour_start")
-        .agg(
-            F.count("*").alias("assets"),
-            *(F.struct(F.sum(name).alias("sum"), F.count(name).alias("count")).alias(name) for name in FEATURES),
-        )
-    )
-    pooled = (F.zeroifnull(F.try_divide(F.sum(f"{name}.sum"), F.sum(f"{name}.count"))) for name in FEATURES)
-    return (
-        hours.withColumn("apart", F.explode(F.sequence(F.lit(-pooled_hours), F.lit(pooled_hours))))
-        .groupBy(shift("hour_start", F.col("apart") * HOUR).alias("hour_start"))
-        .agg(
-            F.max(F.when(F.col("apart") == 0, F.col("assets"))).alias("assets"),
-            *(value.alias(name) for name, value in zip(FEATURES, pooled)),
-        )
-        .where(F.col("assets").isNotNull())
     )
 
 
 def fit_regimes(activity: DataFrame, seed: int = 1) -> PipelineModel:
-    """A mixture of two Gaussians over the hours' activity."""
+    """Two clusters of hours, by their standardized and weighted activity."""
     stages = [
-        VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        GaussianMixture(k=2, maxIter=30, tol=0.05, seed=seed),
+        VectorAssembler(inputCols=list(FEATURES), outputCol="unscaled"),
+        StandardScaler(inputCol="unscaled", outputCol="scaled", withMean=True),
+        ElementwiseProduct(scalingVec=list(FEATURES.values()), inputCol="scaled", outputCol="features"),
+        KMeans(k=2, tol=0.01, seed=seed),
     ]
     return Pipeline(stages=stages).fit(activity)
 
 
 def with_regime(activity: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add ``turbulence``, the probability of the part with the larger moves, and the ``regime``."""
-    moves = [part.mean[0] for part in model.stages[-1].gaussiansDF.collect()]
-    turbulence = vector_to_array(F.col("probability"))[moves.index(max(moves))]
-    return model.transform(activity).select(
-        *activity.columns,
-        turbulence.alias("turbulence"),
-        F.when(turbulence > 0.5, TURBULENT).otherwise(CALM).alias("regime"),
-    )
+    """Add ``regime``: the cluster with the larger moves is the turbulent one."""
+    moves = [centre[0] for centre in model.stages[-1].clusterCenters()]
+    regime = F.when(F.col("prediction") == moves.index(max(moves)), TURBULENT).otherwise(CALM)
+    return model.transform(activity).select(*activity.columns, regime.alias("regime"))
 
 
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour with ticks as calm or turbulent. Hours that do not differ at all are calm."""
     activity = cut_lineage(hourly_activity(read_input(spark, data_dir, "market_quotes")))
-    if activity.select(FEATURES).distinct().count() < 2:
-        return activity.withColumns({"turbulence": F.lit(0.0), "regime": F.lit(CALM)})
+    if activity.select(*FEATURES).distinct().limit(2).count() < 2:
+        return activity.withColumn("regime", F.lit(CALM))
     return with_regime(activity, fit_regimes(activity))

@@ -1,7 +1,8 @@
 -- uses: dated_quotes
 WITH moments AS (
     SELECT id, last_updated, count(*) AS polls,
-        last_updated > lag(last_updated) OVER (PARTITION BY id ORDER BY last_updated) + INTERVAL 30 MINUTE AS is_new
+        last_updated > lag(last_updated) OVER (PARTITION BY id ORDER BY last_updated)
+            + INTERVAL 30 MINUTE AS is_new
     FROM dated_quotes
     WHERE id IS NOT NULL AND last_updated IS NOT NULL
     GROUP BY id, last_updated

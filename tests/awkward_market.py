@@ -11,7 +11,7 @@ import random
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
-from quoteloom.schemas import MARKET_RECORD
+from quoteloom.schemas import DOUBLE, MARKET_RECORD
 from tests.support import at, iso
 
 NAN, INF = float("nan"), float("inf")
@@ -95,7 +95,8 @@ def _quotes(rng: random.Random, runs: list[dict]) -> list[dict]:
 
 
 def _record(rng: random.Random, asset: str | None, price: float, polled: datetime) -> dict:
-    quoted = polled - timedelta(minutes=_sometimes(rng, rng.choice([0, 0, 5, 10]), [-20, 60, 1440, 2880], 0.1))
+    age = _sometimes(rng, rng.choice([0, 0, 5, 10]), [-20, 60, 1440, 2880], 0.1)
+    quoted = polled - timedelta(minutes=age)
     rank = rng.choice([None, -1, 0, 1, 1, 10, 11, 20, 21, 50, 51, 100] + [101] * 9)
     if asset in ("Hot", "é", "frozen"):
         price = _sometimes(rng, price, [*BAD_NUMBERS[:6], price * 1000], 0.1)
@@ -103,7 +104,7 @@ def _record(rng: random.Random, asset: str | None, price: float, polled: datetim
         # It stays out of the index: a regression on returns of 1e23 leaves only rounding noise.
         quoted, rank = quoted.replace(hour=0, minute=0), 101
         price = _sometimes(rng, price, BAD_NUMBERS[6:], 0.1)
-    numbers = {field.name: rng.uniform(-9, 9) for field in MARKET_RECORD if field.dataType.typeName() == "double"}
+    numbers = {field.name: rng.uniform(-9, 9) for field in MARKET_RECORD if field.dataType == DOUBLE}
     numbers |= {
         "market_cap": rng.choice([999.9, 1625.0, 999997.0, 4e9, 4e9, 4e9, 2.5e12]),
         "total_volume": rng.choice([100.0, 100.0, 150.0, 200.0, 400.0]),

@@ -70,7 +70,7 @@ def test_text_snapshots(spark, data_dir):
         for row in rows:
             values = {name: None if rejected else plain.number_in(row[name]) for name in decimals + wholes}
             row |= {name: plain.fitted(values[name], 18, ROUND_HALF_EVEN) for name in decimals}
-            row |= {name: None if values[name] is None else plain.whole(float(values[name])) for name in wholes}
+            row |= {name: values[name] and plain.whole(float(values[name])) for name in wholes}
             expected.append(row | {"rejected": rejected})
     assert_rows(normalize_text_snapshots(spark, data_dir), expected)
 
@@ -115,7 +115,8 @@ def test_capped_weights_equal_passing_the_excess_on(spark, data_dir):
             factor = (1 - 0.1 * (len(members) - len(free))) / math.fsum(free)
         for member in members:
             cap = member["market_cap"]
-            expected.append(member | {"raw_weight": cap / member["run_cap"], "weight": min(0.1, factor * cap)})
+            weights = {"raw_weight": cap / member["run_cap"], "weight": min(0.1, factor * cap)}
+            expected.append(member | weights)
     assert_rows(capped_index_weights(spark, data_dir), expected)
 
 

@@ -39,8 +39,8 @@ def test_doubles_become_their_shortest_decimal_rounded_half_even(apply):
 
 @pytest.mark.parametrize("scale, expected", [(4, ["0.0002", "0.0004", "2.5"]), (0, ["0", "0", "2"])])
 def test_other_scales_round_half_even_too(apply, scale, expected):
-    values = [0.00025, 0.00035, 2.5]
-    assert apply(lambda x: exact.double_to_decimal(x, scale), "double", values) == list(map(Decimal, expected))
+    rounded = apply(lambda x: exact.double_to_decimal(x, scale), "double", [0.00025, 0.00035, 2.5])
+    assert rounded == list(map(Decimal, expected))
 
 
 def test_doubles_truncate_to_bigint_or_null(apply):
@@ -57,7 +57,8 @@ def test_texts_round_once_however_they_are_spelled(apply):
     spelled = [f"{rng.choice('+- ')}{digits(3)}.{digits(5)}e{rng.randint(-22, -12)}" for _ in range(4000)]
     texts = NUMBER_TEXTS + spelled + [f"{digits(22)}.{digits(21)}" for _ in range(4000)] + ["x25e-19"]
     values = list(map(plain.number_in, texts))
-    assert apply(exact.text_to_decimal, "string", texts) == [plain.fitted(v, 18, ROUND_HALF_EVEN) for v in values]
+    half_even = [plain.fitted(value, 18, ROUND_HALF_EVEN) for value in values]
+    assert apply(exact.text_to_decimal, "string", texts) == half_even
     assert apply(exact.round_money, "string", texts) == [plain.fitted(value, 2) for value in values]
 
 
@@ -78,7 +79,8 @@ def test_labels_show_the_exact_binary_value(apply):
 
 def test_price_arithmetic_is_exact_over_the_whole_range(spark):
     rng = random.Random(3)
-    prices = [plain.fitted(plain.shortest(value), 18) for value in random_doubles(3000) + [9.9e19, -9.9e19] * 50]
+    doubles = random_doubles(3000) + [9.9e19, -9.9e19] * 50
+    prices = [plain.fitted(plain.shortest(value), 18) for value in doubles]
     rates = [None, Decimal(0), Decimal("0.01"), Decimal("-1.50"), Decimal("1010.05"), Decimal("9" * 14)]
     rows = [(rng.choice(prices), rng.choice(prices), rng.choice(rates)) for _ in range(20_000)]
     table = frame(spark, "price decimal(38,18), base decimal(38,18), rate decimal(16,2)", rows)

@@ -73,7 +73,8 @@ def test_segments_explain_half_of_the_variance(spark, sample_dir, tmp_path):
     segments = asset_behaviour_clusters(spark, sample_dir, f"{tmp_path}/model")
     rows = rows_of(segments)
     assert_rows(segments.drop("segment"), stated_rows(sample_dir, "asset_profiles"))
-    points, labels = np.array([[row[name] for name in FEATURES] for row in rows]), [row["segment"] for row in rows]
+    labels = [row["segment"] for row in rows]
+    points = np.array([[row[name] for name in FEATURES] for row in rows])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     groups = [points[np.equal(labels, label)] for label in set(labels)]
     assert set(labels) <= set(range(5))
@@ -132,13 +133,16 @@ def test_every_quote_and_hour_gets_a_score(spark, data_dir):
     hours = {time.replace(minute=0, second=0, microsecond=0) for time in times}
     regimes = rows_of(market_regimes(spark, data_dir))
     assert sorted(row["hour_start"] for row in regimes) == sorted(hours)
-    assert all(0 <= row["turbulence"] <= 1 for row in regimes)
+    phases = sorted(grouped(regimes, "regime").items())
+    assert [name for name, _ in phases] == (["calm", "turbulent"] if hours else [])
+    moves = [np.mean([row["move_level"] for row in rows]) for _, rows in phases]
+    assert moves == sorted(moves)
 
 
 @pytest.mark.parametrize("days", [(20, 21), (19, 20, 21)], ids=["no_training", "one_example"])
 @pytest.mark.parametrize("model", MODELS, ids=lambda model: model.__name__)
 def test_models_cope_with_next_to_no_data(spark, tmp_path, model, days):
-    figures = "current_price", "market_cap", "total_volume", "price_change_percentage_24h", "high_24h", "low_24h"
+    figures = "current_price", "market_cap", "total_volume", *forecasts.CLOSE_COLUMNS
     quotes = [
         {"quote_id": day, "run_id": day, "run_ts": at(days=day), "id": "a", "last_updated": iso(at(days=day))}
         | dict.fromkeys(figures, 1.0)

@@ -41,15 +41,16 @@ def test_series_equal_a_plain_window(spark, steps):
     rng, run_id, rows = random.Random(1), -(2**46), []
     for _ in range(1500):
         run_id += rng.choice(steps)
-        rows.append((rng.choice("aaaabc"), run_id, rng.choice([None, rng.randint(0, 999)]), rng.random() < 0.2))
+        asset, value = rng.choice("aaaabc"), rng.choice([None, rng.randint(0, 999)])
+        rows.append((asset, run_id, value, rng.random() < 0.2))
     table = frame(spark, "id string, run_id long, value long, flag boolean", rows)
     series = Series.by_run(["id"], RunRange.of(table))
     window = Window.partitionBy("id").orderBy("run_id")
 
     totals = {"high": running_max("value"), "low": running_min("value"), "sum": running_sum("value")}
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    expected = table.withColumns({name: total.aggregate("value").over(earlier) for name, total in totals.items()})
-    assert_rows(series.with_earlier(table, **totals), rows_of(expected))
+    windowed = {name: total.aggregate("value").over(earlier) for name, total in totals.items()}
+    assert_rows(series.with_earlier(table, **totals), rows_of(table.withColumns(windowed)))
 
     row = F.struct("run_id", "value", "flag")
     expected = table.withColumns({"previous": F.lag(row).over(window), "next": F.lead(row).over(window)})
@@ -77,7 +78,8 @@ def test_places_and_medians_of_a_hot_group(spark):
 @pytest.mark.parametrize("size", [0, 1, 2, 7, 64, 101])
 def test_min_tree_finds_the_first_value_at_most_a_limit(size):
     rng = np.random.default_rng(size)
-    values, starts, limits = rng.integers(0, 50, size), rng.integers(0, size + 1, 500), rng.integers(-1, 20, 500)
+    values = rng.integers(0, 50, size)
+    starts, limits = rng.integers(0, size + 1, 500), rng.integers(-1, 20, 500)
     expected = [
         next((position for position in range(start, size) if values[position] <= limit), size)
         for start, limit in zip(starts, limits)
@@ -142,10 +144,12 @@ def test_correlation_tiles_find_exactly_the_linked_pairs(spark):
             groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])
     ends = [pair[side] for pair in pairs for side in ("id_a", "id_b")]
     members = [
-        {"id": name, "group_id": min(groups[name]), "group_size": len(groups[name]), "links": ends.count(name)}
-        for name in set(ends)
+        {"id": name, "group_id": min(group), "group_size": len(group), "links": ends.count(name)}
+        for name, group in groups.items()
+        if name in ends
     ]
-    table, search = frame(spark, "id string, day date, value double", rows), CorrelationSearch(ids_per_block=5)
+    table = frame(spark, "id string, day date, value double", rows)
+    search = CorrelationSearch(ids_per_block=5)
     assert len(pairs) > 50
     assert_rows(search.pairs(table), pairs)
     assert_rows(search.groups(table), members)

@@ -44,7 +44,8 @@ def test_quotes_are_scanned_once_and_never_windowed_by_asset_alone(spark, awkwar
     ids=lambda job: job.__name__,
 )
 def test_nothing_is_cross_joined_or_sent_to_python_row_by_row(spark, awkward_dir, job):
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", final_plan(job(spark, awkward_dir)))
+    plan = final_plan(job(spark, awkward_dir))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
 def test_converting_prices_does_not_shuffle_the_quotes(spark, awkward_dir):
@@ -52,7 +53,8 @@ def test_converting_prices_does_not_shuffle_the_quotes(spark, awkward_dir):
 
 
 def test_top_assets_are_cut_before_the_shuffle(spark, awkward_dir):
-    assert re.search("WindowGroupLimit.*Partial", final_plan(snapshots.top_assets_by_market_cap(spark, awkward_dir)))
+    plan = final_plan(snapshots.top_assets_by_market_cap(spark, awkward_dir))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])

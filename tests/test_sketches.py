@@ -61,7 +61,8 @@ def test_large_coverage_is_close_and_ignores_repeats(spark):
     quotes = spark.range(100_000).selectExpr(
         "string(id) AS id", "timestamp_ntz'2025-01-01' AS run_ts", "'2025-01-01T00:00:00Z' AS last_updated"
     )
-    once, twice = (sketches.feed_coverage(rows).first() for rows in (quotes, quotes.union(quotes).repartition(3)))
+    once = sketches.feed_coverage(quotes).first()
+    twice = sketches.feed_coverage(quotes.union(quotes).repartition(3)).first()
     assert abs(once.assets - 100_000) <= 5000
     assert once[2:] == twice[2:]
 

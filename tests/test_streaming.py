@@ -41,7 +41,9 @@ STREAMS = [
 
 
 @pytest.mark.parametrize("job, name, tables, cut", STREAMS, ids=[stream[1] for stream in STREAMS])
-def test_batches_restarts_and_crashes_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, job, name, tables, cut):
+def test_batches_restarts_and_crashes_change_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch, job, name, tables, cut
+):
     parts = {table: cut(input_rows(awkward_dir, table)) for table in tables}
 
     def arrive(number: int) -> None:

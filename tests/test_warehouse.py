@@ -24,7 +24,13 @@ from tests import plain_rules as plain
 from tests.support import assert_rows, at, column_of, frame, input_rows, write_tables
 
 # Run, selling rate, time of the rate. The rate of run 5 prices the wrong currency.
-RATES = [(1, 1000, "09:50"), (2, 1010.005, "10:08"), (3, 1010.005, "10:08"), (4, 1020, "10:28"), (5, 1, "10:38")]
+RATES = [
+    (1, 1000, "09:50"),
+    (2, 1010.005, "10:08"),
+    (3, 1010.005, "10:08"),
+    (4, 1020, "10:28"),
+    (5, 1, "10:38"),
+]
 # Run, asset, price, cap, rank, time of the quote.
 QUOTES = [
     (1, "a", 100, 2e12, 1, "09:59:30"),
@@ -186,8 +192,10 @@ def test_a_landed_run_is_reused_and_a_half_written_one_is_not(spark):
     assert land_market_pages(landing, frame(spark, MARKET_PAGES, [fetched_again])) == 0
     assert set(Path(landing.location).rglob("*")) == files
 
-    assert land_market_pages(landing, frame(spark, MARKET_PAGES, [fetched_again, response(3, records(3))])) == 2
-    assert dict(landing.raw_quotes.read().select("quote_id", "id").collect()) == dict(enumerate("abac", start=1))
+    with_new_run = frame(spark, MARKET_PAGES, [fetched_again, response(3, records(3))])
+    assert land_market_pages(landing, with_new_run) == 2
+    numbered = landing.raw_quotes.read().select("quote_id", "id")
+    assert dict(numbered.collect()) == {1: "a", 2: "b", 3: "a", 4: "c"}
 
 
 def test_cleaning_again_replaces_rows_and_reports(spark):
@@ -210,7 +218,8 @@ def test_a_rejected_text_run_names_its_junk(spark):
     landing = LandingArea(spark)
     rows = [run(1) | {"market_cap": "1,5"}, run(1) | {"market_cap": "2"}, run(2) | {"market_cap": "3"}]
     assert clean_text_quotes(landing, frame(spark, TEXT_QUOTES, rows)) == 1
-    assert tuple(landing.junk_values.read().select("run_id", "field", "text").first()) == (1, "market_cap", "1,5")
+    junk = landing.junk_values.read().select("run_id", "field", "text")
+    assert junk.collect() == [(1, "market_cap", "1,5")]
 
 
 def test_command_line_from_poll_to_export(spark, tmp_path, capsys):
@@ -221,7 +230,8 @@ def test_command_line_from_poll_to_export(spark, tmp_path, capsys):
     set_at = datetime.now(timezone.utc).isoformat()
     (tmp_path / "page1").write_text(json.dumps(records(1)))
     (tmp_path / "rate").write_text(json.dumps({"moneda": "USD", "venta": 2, "fechaActualizacion": set_at}))
-    run_id = command("poll --input {home}/in --market-url {feed}/page{{page}} --rate-url {feed}/rate")["run_id"]
+    urls = "--market-url {feed}/page{{page}} --rate-url {feed}/rate"
+    run_id = command("poll --input {home}/in " + urls)["run_id"]
     landed = command("deliver --input {home}/in --landing {home}/landing --inbox {home}/inbox")
     assert landed == {"raw_rates": 1, "raw_quotes": 2}
     command("stream --inbox {home}/inbox --warehouse {home}/warehouse --until-caught-up")
