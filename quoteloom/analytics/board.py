@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.labels import direction, rank_tier
 from quoteloom.operators.ranking import first_per, with_place
-from quoteloom.plans.dimensions import first_sightings
+from quoteloom.plans.dimensions import first_sightings, with_asset_names
 from quoteloom.plans.facts import CHANGE, CHANGE_PERCENTAGE, CONVERTED_PRICE, priced_quotes
 from quoteloom.plans.staging import read_staged
 
@@ -15,7 +15,7 @@ from quoteloom.plans.staging import read_staged
 def board(facts: DataFrame, assets: DataFrame) -> DataFrame:
     """Each asset's latest fact, with its name and its tier."""
     latest = first_per(facts, ["id"], F.desc("last_updated"), F.desc("run_id"))
-    return latest.join(first_per(assets, ["id"], "symbol", "name"), "id", "left").select(
+    return with_asset_names(latest, assets).select(
         "id",
         "symbol",
         "name",

@@ -63,14 +63,21 @@ def feed_coverage(raw_quotes: DataFrame) -> DataFrame:
 
 
 def frequent_movers(raw_quotes: DataFrame, move_pct: float = 5, share: float = 0.0045) -> DataFrame:
-    """The assets behind about ``share`` or more of the quotes that report a large 24-hour move."""
+    """The assets behind about ``share`` or more of the quotes that report a large 24-hour move.
+
+    Sketches are merged day by day first, so the last task sees one per day and not one per file.
+    """
     large = F.abs(finite_or_null("price_change_percentage_24h")) >= move_pct
+    sketch = F.expr(f"approx_top_k_accumulate(id, {FREQUENT_ITEM_COUNTERS})")
     # Twice as many places as there can be assets with that share.
-    places = F.lit(int(2 / share))
-    top = F.call_function("approx_top_k", F.col("id"), places, F.lit(FREQUENT_ITEM_COUNTERS))
+    merged = f"approx_top_k_combine(sketch, {FREQUENT_ITEM_COUNTERS})"
+    top = F.expr(f"approx_top_k_estimate({merged}, {int(2 / share)})")
     return (
         raw_quotes.where(F.col("id").isNotNull() & large)
-        .agg(top.alias("top"), F.count("*").alias("total_hits"))
+        .groupBy(F.to_date("run_ts"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("hits"))
+        .groupBy(F.lit("all days"))
+        .agg(top.alias("top"), F.sum("hits").alias("total_hits"))
         .select(F.inline("top").alias("id", "hits"), "total_hits")
         .where(F.col("hits") >= share * F.col("total_hits"))
     )

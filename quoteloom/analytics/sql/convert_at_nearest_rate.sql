@@ -13,6 +13,7 @@ WITH rates AS (
 )
 SELECT quote_id, id, last_updated, exchange_rate_date, exchange_rate,
     abs(epoch_us(last_updated) - epoch_us(exchange_rate_date)) AS distance_micros,
-    TRY(CAST(current_price * exchange_rate AS DECIMAL(38, 18))) AS price_ars
+    TRY(CAST(trunc(current_price) * exchange_rate AS DECIMAL(38, 18))
+        + round(current_price % 1 * exchange_rate, 18)) AS price_ars
 FROM candidates JOIN transform_market_snapshots USING (quote_id)
 QUALIFY row_number() OVER (PARTITION BY quote_id ORDER BY distance_micros, exchange_rate_date) = 1

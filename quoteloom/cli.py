@@ -4,14 +4,17 @@ import argparse
 import json
 import pkgutil
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from quoteloom.plans import maintenance
 from quoteloom.plans.cleaning import normalize_snapshots
 from quoteloom.plans.collect import collect, landing_steps, reprocess
+from quoteloom.plans.dimensions import with_asset_names
 from quoteloom.plans.facts import rebuild_quote_facts
 from quoteloom.plans.landing import LandingArea
+from quoteloom.plans.latest import keeping_latest_quotes
 from quoteloom.plans.loading import run_steps
 from quoteloom.plans.rates import valid_rates
 from quoteloom.plans.staging import staging_rows
@@ -19,6 +22,7 @@ from quoteloom.plans.warehouse import Warehouse
 from quoteloom.runs import ALL_RUNS, RunRange
 from quoteloom.session import build_session
 from quoteloom.sinks.csv_export import export_csv
+from quoteloom.sinks.database import Database
 from quoteloom.sources.paged import DEFAULT_ASSET_COUNT
 from quoteloom.sources.web import poll
 from quoteloom.streaming.collection import LANDED_RUNS, MarketCollection
@@ -39,6 +43,8 @@ OPTIONS = {
     "run": {"type": int, "required": True},
     "runs": {"type": int, "nargs": 2, "default": ALL_RUNS, "metavar": ("FIRST", "LAST")},
     "until-caught-up": {"action": "store_true", "help": "stop instead of waiting for more runs"},
+    "connection": {"type": Path, "required": True, "help": "JSON file with a JDBC url and properties"},
+    "table": {"default": "fact_quotes"},
     "job": {"required": True, "help": "module and function, such as analytics.risk.max_drawdowns"},
 }
 
@@ -54,11 +60,11 @@ def _collect(spark: SparkSession, given: Arguments):
 
 
 def _deliver(spark: SparkSession, given: Arguments):
-    """Land responses and hand their runs to the stream."""
-    landing, runs = LandingArea(spark, given.landing), RunRange(*given.runs)
+    """Land one run's responses and hand the run to the stream."""
+    landing, runs = LandingArea(spark, given.landing), RunRange(given.run, given.run)
     counts = run_steps(landing_steps(landing, given.input, runs))
     landed = both_feeds(landing.raw_quotes.read(runs), landing.raw_rates.read(runs))
-    RunInbox(spark, given.inbox, LANDED_RUNS).deliver(landed)
+    RunInbox(spark, given.inbox, LANDED_RUNS).deliver(landed, runs)
     return counts
 
 
@@ -84,7 +90,9 @@ def _rebuild(spark: SparkSession, given: Arguments):
 
 def _restate(spark: SparkSession, given: Arguments):
     """Correct the peso prices for which a closer rate has arrived."""
-    return {"restated": maintenance.restate_prices(Warehouse(spark, given.warehouse)).count()}
+    warehouse = Warehouse(spark, given.warehouse)
+    with keeping_latest_quotes(warehouse):
+        return {"restated": maintenance.restate_prices(warehouse).count()}
 
 
 def _dedupe(spark: SparkSession, given: Arguments):
@@ -94,7 +102,8 @@ def _dedupe(spark: SparkSession, given: Arguments):
 
 def _compact(spark: SparkSession, given: Arguments):
     """Merge the small files of the landing area and the warehouse."""
-    return {name: maintenance.compact(table) for name, table in _tables(spark, given).items()}
+    with keeping_latest_quotes(Warehouse(spark, given.warehouse)):
+        return {name: maintenance.compact(table) for name, table in _tables(spark, given).items()}
 
 
 def _superseded(spark: SparkSession, given: Arguments):
@@ -113,6 +122,13 @@ def _export(spark: SparkSession, given: Arguments):
     return {"written": export_csv(snapshots, given.output)}
 
 
+def _publish(spark: SparkSession, given: Arguments):
+    """Send runs' quote facts, with their assets' names, to a table of a SQL database."""
+    warehouse, properties = Warehouse(spark, given.warehouse), json.loads(given.connection.read_text())
+    facts = with_asset_names(warehouse.fact_quotes.read(RunRange(*given.runs)), warehouse.dim_asset.read())
+    Database(properties.pop("url"), properties).publish_runs(facts, given.table, ["run_id", "quote_id"])
+
+
 def _run(spark: SparkSession, given: Arguments):
     """Run any job over the input tables and write its result as Parquet."""
     pkgutil.resolve_name(f"quoteloom.{given.job}")(spark, given.input).write.parquet(given.output)
@@ -125,7 +141,7 @@ def _tables(spark: SparkSession, given: Arguments) -> dict:
 COMMANDS: dict[str, tuple[Callable, str]] = {
     "poll": (_poll, "input market-url rate-url assets"),
     "collect": (_collect, "input landing warehouse runs"),
-    "deliver": (_deliver, "input landing inbox runs"),
+    "deliver": (_deliver, "input landing inbox run"),
     "stream": (_stream, "inbox warehouse until-caught-up"),
     "reprocess": (_reprocess, "landing warehouse run"),
     "rebuild": (_rebuild, "landing warehouse"),
@@ -135,6 +151,7 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "superseded": (_superseded, "landing warehouse"),
     "reset": (_reset, "warehouse"),
     "export": (_export, "landing output runs"),
+    "publish": (_publish, "warehouse connection table runs"),
     "run": (_run, "job input output"),
 }
 

@@ -102,6 +102,10 @@ def _scores(scales: list[float]) -> list[Column]:
 
 
 def quote_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn what is normal from all landed quotes, and score every one of them."""
+    """Score each quote by how unusually its price, volume, cap and supply go together.
+
+    What is usual is learned from all landed quotes. Returns one row per quote with its score, the
+    signal that strays furthest, and how many signals could be measured.
+    """
     strays = cut_lineage(quote_strays(read_input(spark, data_dir, "market_quotes")))
     return NormalBehaviour.fit(strays).score(strays)

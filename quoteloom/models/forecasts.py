@@ -103,9 +103,10 @@ def _fit(learner: Estimator, examples: DataFrame, label: Column) -> PipelineMode
 def large_move_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, model_location: str | None = None
 ) -> DataFrame:
-    """Train and save a model of large moves; return its forecasts for the held-out days.
+    """Predict which assets will move by five percent or more on the next day.
 
-    With nothing to learn from, every forecast is even odds.
+    Trains on the days before ``cutoff``, saves the model and returns its forecasts for the later days
+    beside what happened. With nothing to learn from, every forecast is even odds.
     """
     examples = daily_examples(read_closes(spark, data_dir, *CLOSE_COLUMNS))
     training, held_out = split_at(examples, "moved", cutoff)
@@ -119,9 +120,10 @@ def large_move_forecast(
 def next_day_range_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, model_location: str | None = None
 ) -> DataFrame:
-    """Train and save a model of the daily range; return its forecasts for the held-out days.
+    """Predict how widely each asset's price will range on the next day, as a measure of risk.
 
-    With nothing to learn from, the forecast is the asset's usual range.
+    Trains on the days before ``cutoff``, saves the model and returns its forecasts for the later days
+    beside what happened. With nothing to learn from, the forecast is the asset's usual range.
     """
     examples = daily_examples(read_closes(spark, data_dir, *CLOSE_COLUMNS))
     training, held_out = split_at(examples, "actual_range", cutoff)

@@ -92,7 +92,11 @@ def with_regime(activity: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hour with ticks as calm or turbulent. Hours that do not differ at all are calm."""
+    """Assign each hour to a calm or a turbulent phase of the market.
+
+    Returns every hour with ticks and the activity behind its phase. Hours that do not differ at all are
+    calm.
+    """
     activity = cut_lineage(hourly_activity(read_input(spark, data_dir, "market_quotes")))
     if activity.select(*FEATURES).distinct().limit(2).count() < 2:
         return activity.withColumn("regime", F.lit(CALM))

@@ -40,9 +40,10 @@ def fit_segments(profiles: DataFrame, segments: int = 5, seed: int = 1) -> Pipel
 def asset_behaviour_clusters(
     spark: SparkSession, data_dir: str, model_location: str | None = None
 ) -> DataFrame:
-    """Fit and save five segments; return every asset's profile and segment.
+    """Sort assets into five segments by size, trading activity and price movement.
 
-    If no two assets differ there is nothing to fit, and all share one segment.
+    Saves the model for scoring new assets and returns each asset's profile and segment. If no two
+    assets differ there is nothing to fit, and all share one segment.
     """
     ticks = read_ticks(spark, data_dir, "market_cap", "total_volume", "price_change_percentage_24h")
     profiles = cut_lineage(asset_profiles(ticks))

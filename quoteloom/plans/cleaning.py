@@ -66,18 +66,25 @@ def _number_fields(quotes: DataFrame) -> tuple[list[str], list[str]]:
     )
 
 
-def transform_market_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the landed snapshots; return their numbers, read back."""
-    landing = LandingArea(spark)
+def transform_market_snapshots(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Turn landed doubles into exact decimals and whole numbers, so that later sums do not drift.
+
+    Writes the cleaned layer at ``location`` and returns its numbers, one row per landed quote.
+    """
+    landing = LandingArea(spark, location)
     clean_quotes(landing, read_input(spark, data_dir, "market_quotes"))
     cleaned = landing.cleaned_quotes.read()
     return cleaned.select("quote_id", "run_id", "id", *DECIMAL_FIELDS, *WHOLE_FIELDS)
 
 
-def normalize_text_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the text snapshots; return every row, with nulls where its run was rejected."""
+def normalize_text_snapshots(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Clean snapshots whose numbers came as text, rejecting any run that holds a non-number.
+
+    Writes accepted runs and the junk report at ``location``. Returns every row; those of rejected runs
+    have no values.
+    """
     text_quotes = read_input(spark, data_dir, "text_quotes")
-    landing = LandingArea(spark)
+    landing = LandingArea(spark, location)
     clean_text_quotes(landing, text_quotes)
     decimals, wholes = _number_fields(text_quotes)
     accepted = landing.cleaned_quotes.read().select(

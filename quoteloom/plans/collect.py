@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.plans.cleaning import clean_quotes
+from quoteloom.plans.dimensions import with_asset_names
 from quoteloom.plans.extract import land_market_pages, land_rate_responses
 from quoteloom.plans.facts import fact_report
 from quoteloom.plans.landing import LandingArea
@@ -66,9 +67,17 @@ def reprocess(landing: LandingArea, warehouse: Warehouse, run_id: int) -> dict[s
     return run_steps(replay_steps(warehouse, quotes, rates, run_id))
 
 
-def collect_market_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collect all responses into an empty warehouse; return its quote facts with asset names."""
-    warehouse = Warehouse(spark)
-    collect(spark, data_dir, LandingArea(spark).location, warehouse.location)
-    named = warehouse.fact_quotes.read().join(warehouse.dim_asset.read(), "id")
+def collect_market_runs(
+    spark: SparkSession,
+    data_dir: str,
+    landing_location: str | None = None,
+    warehouse_location: str | None = None,
+) -> DataFrame:
+    """Take both feeds from JSON responses through every layer into the star schema in one call.
+
+    Returns the quote facts, with the names that the asset dimension gives them.
+    """
+    landing, warehouse = LandingArea(spark, landing_location), Warehouse(spark, warehouse_location)
+    collect(spark, data_dir, landing.location, warehouse.location)
+    named = with_asset_names(warehouse.fact_quotes.read(), warehouse.dim_asset.read())
     return fact_report(named, "symbol", "name")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.functions.labels import currency_name
-from quoteloom.operators.joins import not_matching
+from quoteloom.operators.joins import join_summary, not_matching
 from quoteloom.operators.ranking import first_per
 from quoteloom.operators.reshape import stack_columns
 from quoteloom.plans.warehouse import Warehouse, stamped
@@ -18,6 +18,12 @@ def first_sightings(quotes: DataFrame) -> DataFrame:
     return first.select(*ASSET.names, F.col("run_id").alias("first_run_id"))
 
 
+def with_asset_names(rows: DataFrame, assets: DataFrame) -> DataFrame:
+    """Add ``symbol`` and ``name``, once even where an earlier warehouse stored an asset twice."""
+    names = first_per(assets.select("id", "symbol", "name"), ["id"], "symbol", "name")
+    return join_summary(rows, names, ["id"], "left")
+
+
 def add_assets(warehouse: Warehouse, quotes: DataFrame) -> int:
     """Insert the assets of ``quotes`` that the dimension lacks."""
     dimension = warehouse.dim_asset
@@ -38,9 +44,13 @@ def requested_currencies(runs: DataFrame) -> DataFrame:
     return distinct.withColumn("currency_name", currency_name("currency_id"))
 
 
-def insert_new_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the requested currencies beside the stored ones; return the whole dimension."""
-    warehouse = Warehouse(spark).take_over(data_dir, "dim_currency")
+def insert_new_currencies(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Register every currency code that runs ask for, with its full name.
+
+    The warehouse at ``location`` starts from the stored currencies. Returns its whole dimension, in
+    which ``is_new`` marks the codes that this call added.
+    """
+    warehouse = Warehouse(spark, location).take_over(data_dir, "dim_currency")
     before = warehouse.dim_currency.read().select("currency_id", F.lit(False).alias("is_new"))
     add_currencies(warehouse, requested_currencies(read_input(spark, data_dir, "poll_runs")))
     after = warehouse.dim_currency.read().select("currency_id", "currency_name")

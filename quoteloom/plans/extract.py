@@ -89,10 +89,14 @@ def _bodies(responses: DataFrame, chosen: DataFrame) -> DataFrame:
     return first_per(responses, ["response_id"], "run_id").join(chosen, "response_id")
 
 
-def extract_market_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the market pages of the runs that ``market_quotes`` lacks; return the new rows."""
+def extract_market_snapshots(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Land the market feed's JSON pages in a raw layer from which any run can be replayed.
+
+    Runs that ``market_quotes`` or the landing area at ``location`` already hold are left alone. Returns
+    the rows landed there, one per run, page and position.
+    """
     pages, landed = read_inputs(spark, data_dir, "market_pages", "market_quotes")
-    landing = LandingArea(spark)
+    landing = LandingArea(spark, location)
     land_market_pages(landing, without_runs(pages, landed))
     return landing.raw_quotes.read().select(
         "run_id", "page", "position", "id", "symbol", "name", "image", "current_price",
@@ -101,10 +105,14 @@ def extract_market_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def extract_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the rate responses of the runs that ``fx_quotes`` lacks; return the new rows."""
+def extract_exchange_rates(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Land the rate feed's JSON responses in a raw layer, for runs that ask for the supported pair.
+
+    Runs that ``fx_quotes`` or the landing area at ``location`` already hold are left alone. Returns the
+    rows landed there, unchecked and unrounded.
+    """
     responses, runs, landed = read_inputs(spark, data_dir, "fx_responses", "poll_runs", "fx_quotes")
-    landing = LandingArea(spark)
+    landing = LandingArea(spark, location)
     land_rate_responses(landing, without_runs(responses, landed), runs)
     return landing.raw_rates.read().select(
         "run_id", "position", "moneda", "compra", "venta", "fecha_actualizacion", "origen_mesa",

@@ -123,8 +123,11 @@ def fact_report(facts: DataFrame, *more: str) -> DataFrame:
     return shown.withColumn(CHANGE_PERCENTAGE, F.col(CHANGE_PERCENTAGE).cast("double"))
 
 
-def rebuild_quote_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild all quote facts from the raw layer; return them, read back."""
-    warehouse = Warehouse(spark)
+def rebuild_quote_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Rebuild all quote facts from the raw layer in one pass, as loading run by run would give them.
+
+    Replaces the quote facts of the warehouse at ``location`` and returns them.
+    """
+    warehouse = Warehouse(spark, location)
     rebuild_quote_facts(warehouse, *read_staged(spark, data_dir))
     return fact_report(warehouse.fact_quotes.read())

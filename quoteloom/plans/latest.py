@@ -1,5 +1,8 @@
 """Each asset's latest stored price, kept in a table so that new runs need not scan all history."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +50,14 @@ def refresh_latest_quotes(warehouse: Warehouse) -> DataFrame:
     return latest.read()
 
 
+@contextmanager
+def keeping_latest_quotes(warehouse: Warehouse) -> Iterator[None]:
+    """Wrap a rewrite of the facts that changes no dollar price, so that it causes no full scan."""
+    refresh_latest_quotes(warehouse)
+    yield
+    warehouse.latest_quotes.publish(facts_version=warehouse.fact_quotes.version().number)
+
+
 def price_history(warehouse: Warehouse, staged: DataFrame, runs: RunRange) -> DataFrame | None:
     """The stored facts that can be the base of a price change for ``staged``, which spans ``runs``.
 
@@ -64,8 +75,14 @@ def price_history(warehouse: Warehouse, staged: DataFrame, runs: RunRange) -> Da
     return latest_per_asset(before).unionByName(conform(between, LATEST_QUOTES))
 
 
-def upsert_latest_quotes(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Start from the stored quotes, merge the landed ones in batches and return the table."""
+def upsert_latest_quotes(
+    spark: SparkSession, data_dir: str, location: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Keep each asset's latest price in a table, so that new runs need not scan all history.
+
+    Merges the stored quotes and then the landed ones, batch by batch, into the table at ``location``
+    and returns it.
+    """
     stored, landed = read_inputs(spark, data_dir, "stored_quotes", "market_quotes")
     quotes = landed.withColumns(
         {
@@ -73,7 +90,7 @@ def upsert_latest_quotes(spark: SparkSession, data_dir: str, batches: int = 3) -
             "current_price_usd": double_to_decimal("current_price"),
         }
     )
-    table = Warehouse(spark).latest_quotes
+    table = Warehouse(spark, location).latest_quotes
     merge_latest(table, stored)
     for runs in split_runs(landed, batches):
         merge_latest(table, quotes.where(runs.condition()))

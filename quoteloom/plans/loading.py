@@ -63,14 +63,14 @@ def load_steps(warehouse: Warehouse, quotes: DataFrame, rates: DataFrame) -> Ste
     A run is finished once it has tier facts and has left staging; such runs are not touched.
     """
     warehouse.create()
-    new_rates = rates
-    runs = None if warehouse.fact_fx.run_range() is None else RunRange.of(rates)
+    unrated = unstaged = rates
+    runs = RunRange.of(rates) if warehouse.fact_fx.run_range() else None
     if runs:
-        new_rates = without_runs(rates, warehouse.fact_fx.read(runs))
+        unrated = without_runs(rates, warehouse.fact_fx.read(runs))
         for table in (warehouse.stg_quotes, warehouse.fact_cap_tiers):
-            quotes = without_runs(quotes, table.read(runs))
-    yield "fact_fx", store_rates(warehouse, new_rates)
-    yield "stg_quotes", stage_quotes(warehouse, quotes, rates)
+            unstaged = without_runs(unstaged, table.read(runs))
+    yield "fact_fx", store_rates(warehouse, unrated)
+    yield "stg_quotes", stage_quotes(warehouse, quotes, unstaged)
     yield from summary_steps(warehouse)
 
 
@@ -95,28 +95,42 @@ def rows_per_run(warehouse: Warehouse) -> DataFrame:
     return count_per_run(tables)
 
 
-def summarize_staged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all valid runs on top of the stored warehouse; return the new quote facts."""
-    warehouse = Warehouse(spark).take_over(data_dir, "fact_quotes", "fact_fx", "dim_asset")
+def summarize_staged_runs(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Stage all valid runs and move them into a warehouse that already has history.
+
+    The warehouse at ``location`` starts from the stored quotes, rates and assets, on which the first
+    price changes and peso prices build. Returns the quote facts that runs added.
+    """
+    warehouse = Warehouse(spark, location).take_over(data_dir, "fact_quotes", "fact_fx", "dim_asset")
     run_steps(load_steps(warehouse, *read_cleaned(spark, data_dir)))
     others = [name for name in QUOTE_MEASURES.names if name not in MAIN_FACT_COLUMNS]
     return fact_report(warehouse.fact_quotes.read(ALL_RUNS), *others)
 
 
-def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load up to the quote facts, start again from the stored state, and count each run's rows."""
+def resume_interrupted_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Finish a load that stopped between two table writes, without doubling or losing rows.
+
+    The load stops after the quote facts and starts again from nothing but the warehouse at
+    ``location``. Returns each run's row counts afterwards.
+    """
     quotes, rates = read_cleaned(spark, data_dir)
-    stopped = Warehouse(spark)
+    stopped = Warehouse(spark, location)
     run_steps(load_steps(stopped, quotes, rates), stop_after="fact_quotes")
     reopened = Warehouse(spark, stopped.location)
     run_steps(load_steps(reopened, quotes, rates))
     return rows_per_run(reopened)
 
 
-def reprocess_landed_run(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
-    """Load all runs, replay one (by default the largest valid one) and return its quote facts."""
+def reprocess_landed_run(
+    spark: SparkSession, data_dir: str, location: str | None = None, run_id: int | None = None
+) -> DataFrame:
+    """Replay one past run from its landed rows, replacing only that run's facts.
+
+    First loads the runs that the warehouse at ``location`` lacks. Returns the quote facts of the
+    replayed run, which by default is the largest valid one.
+    """
     quotes, rates = read_cleaned(spark, data_dir)
-    warehouse = Warehouse(spark)
+    warehouse = Warehouse(spark, location)
     run_steps(load_steps(warehouse, quotes, rates))
     if run_id is None:
         sizes = only_runs(quotes.groupBy("run_id").count(), rates)

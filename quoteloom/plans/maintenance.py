@@ -1,6 +1,6 @@
 """Upkeep of stored data: restating prices, removing repeats, compacting files and resetting."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from quoteloom.plans.staging import read_cleaned, read_staged, stage_quotes
 from quoteloom.plans.tiers import store_tier_facts
 from quoteloom.plans.warehouse import STORED_INPUTS, Warehouse
 from quoteloom.schemas import STORED_QUOTES
-from quoteloom.session import cut_lineage
+from quoteloom.session import cut_lineage, side_by_side
 from quoteloom.sinks.table import DAY, Folder, Table
 from quoteloom.sources.inputs import read_input
 
@@ -88,26 +88,39 @@ def _files_per_day(table: Table, folders: list[Folder]) -> list:
     return files.groupBy(DAY).agg(F.count("*").alias("files"), *totals).collect()
 
 
-def restate_converted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the quote facts, then correct their peso prices in hindsight; return the changes."""
+def restate_converted_prices(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Correct the peso prices for which a rate closer in time arrived after their run.
+
+    Builds the quote facts at ``location`` and updates them. Returns the old and new rate and price of
+    each fact that changed.
+    """
     staged, rates = read_staged(spark, data_dir)
-    warehouse = Warehouse(spark)
+    warehouse = Warehouse(spark, location)
     rebuild_quote_facts(warehouse, staged, rates)
     return restate_prices(warehouse, rates)
 
 
-def dedupe_stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove the repeats from a warehouse copy of the stored quotes; return what stays."""
-    warehouse = Warehouse(spark).take_over(data_dir, "fact_quotes")
+def dedupe_stored_facts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Remove the quote facts that retries and re-polls stored more than once.
+
+    Works on a copy of the stored quotes at ``location``. Returns the facts that stay and how many
+    copies each had.
+    """
+    warehouse = Warehouse(spark, location).take_over(data_dir, "fact_quotes")
     return dedupe_facts(warehouse).select(*STORED_QUOTES.names, "copies")
 
 
 def compact_raw_layer(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
-    """Land the quotes in several loads a day, compact them and describe each compacted day."""
+    """Merge the many small files that frequent loads leave in the raw layer into a few per day.
+
+    Works on a copy of the quotes, landed in several ``loads`` a day. Returns each compacted day's
+    counts.
+    """
     quotes = read_input(spark, data_dir, "market_quotes")
     raw = LandingArea(spark).raw_quotes
-    for load in range(loads):
-        raw.append(quotes.where(F.floor(F.hour("run_ts") * loads / 24) == load))
+    parts = (quotes.where(F.floor(F.hour("run_ts") * loads / 24) == load) for load in range(loads))
+    for draft in side_by_side(spark, *(partial(raw.write, part) for part in parts)):
+        raw.publish(add=draft.folders)
     compact(raw)
     return raw.read().groupBy(F.to_date("run_ts").alias("day")).agg(
         F.count("*").alias("quote_rows"),
@@ -119,7 +132,10 @@ def compact_raw_layer(spark: SparkSession, data_dir: str, loads: int = 3) -> Dat
 
 
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the six tables, reset the warehouse and describe each table before and after."""
+    """Clear the warehouse for a fresh load: empty four tables and drop the two currency tables.
+
+    Works on a new warehouse filled from the input tables. Returns each table's state before and after.
+    """
     warehouse = Warehouse(spark).take_over(data_dir, *STORED_INPUTS)
     stage_quotes(warehouse, *read_cleaned(spark, data_dir))
     store_tier_facts(warehouse, warehouse.stg_quotes.read())

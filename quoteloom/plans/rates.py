@@ -111,17 +111,24 @@ def named_rates(warehouse: Warehouse) -> DataFrame:
     return rates.select("run_id", *_NAMED_RATE)
 
 
-def transform_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the landed rates; return every run's outcome, read back."""
-    landing = LandingArea(spark)
+def transform_exchange_rates(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Decide which runs have a valid rate, and round and name that rate.
+
+    Writes the cleaned and the rejected runs at ``location`` and returns both, one row per run.
+    """
+    landing = LandingArea(spark, location)
     clean_rates(landing, read_input(spark, data_dir, "fx_quotes"))
     accepted = landing.cleaned_rates.read().withColumn("outcome", F.lit(VALID))
     outcomes = accepted.unionByName(landing.rejected_rates.read(), allowMissingColumns=True)
     return outcomes.select("run_id", "outcome", *_NAMED_RATE)
 
 
-def load_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add every valid run's rate to the stored rates; return the whole rate table."""
-    warehouse = Warehouse(spark).take_over(data_dir, "fact_fx", "dim_currency")
+def load_exchange_rates(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Add each valid run's rate to the rate history, and its currencies to their dimension.
+
+    The warehouse at ``location`` starts from the stored rates and currencies. Returns all its rate
+    facts.
+    """
+    warehouse = Warehouse(spark, location).take_over(data_dir, "fact_fx", "dim_currency")
     store_rates(warehouse, valid_rates(read_input(spark, data_dir, "fx_quotes")))
     return named_rates(warehouse)

@@ -18,8 +18,8 @@ SELECT fact.*,
     TRY(fact.current_price_usd - base.current_price_usd) AS price_change_since_last_update,
     100 * CAST(price_change_since_last_update AS DOUBLE) / nullif(base.current_price_usd, 0) AS percent,
     if(abs(percent) < 1e20, percent, NULL) AS price_change_percentage_since_last_update,
-    TRY(CAST(fact.current_price_usd * fact.exchange_rate AS DECIMAL(38, 18))) AS current_price_other_currency,
-    base.current_price_usd AS base_price
+    TRY(CAST(trunc(fact.current_price_usd) * fact.exchange_rate AS DECIMAL(38, 18))
+        + round(fact.current_price_usd % 1 * fact.exchange_rate, 18)) AS current_price_other_currency
 FROM rated fact LEFT JOIN rated base ON base.id = fact.id AND base.run_id < fact.run_id
 QUALIFY row_number() OVER (
     PARTITION BY fact.run_id, fact.id ORDER BY base.last_updated DESC, base.run_id DESC

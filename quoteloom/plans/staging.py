@@ -46,9 +46,12 @@ def read_staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return staging_rows(normalize_snapshots(raw_quotes), rates), rates
 
 
-def load_quote_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the quotes of all valid runs; return them, read back."""
-    warehouse = Warehouse(spark)
+def load_quote_staging(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Stage the cleaned quotes of valid runs in the warehouse's types, with a short cap label.
+
+    Returns the staging table of the warehouse at ``location``; repeated and null ids stay.
+    """
+    warehouse = Warehouse(spark, location)
     stage_quotes(warehouse, *read_cleaned(spark, data_dir))
     return warehouse.stg_quotes.read().select(
         "quote_id", "run_id", "id", "symbol", "name", "image", "current_price_usd", "market_cap",
@@ -57,9 +60,12 @@ def load_quote_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def insert_new_assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the assets of all valid runs to the stored ones; return the whole dimension."""
+def insert_new_assets(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Add the assets that valid runs bring for the first time to the asset dimension.
+
+    The warehouse at ``location`` starts from the stored assets. Returns its whole dimension.
+    """
     raw_quotes, raw_rates = read_inputs(spark, data_dir, "market_quotes", "fx_quotes")
-    warehouse = Warehouse(spark).take_over(data_dir, "dim_asset")
+    warehouse = Warehouse(spark, location).take_over(data_dir, "dim_asset")
     add_assets(warehouse, only_runs(raw_quotes, valid_rates(raw_rates)))
     return warehouse.dim_asset.read()

@@ -20,9 +20,12 @@ def store_tier_facts(warehouse: Warehouse, staged: DataFrame) -> int:
     return warehouse.fact_cap_tiers.replace_runs(stamped(tier_totals(staged)))
 
 
-def append_tier_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the tier history of all valid runs; return it, read back."""
+def append_tier_facts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Store each valid run's total market capitalization per rank tier, building the tier history.
+
+    Returns the tier facts of the warehouse at ``location``.
+    """
     staged, _ = read_staged(spark, data_dir)
-    warehouse = Warehouse(spark)
+    warehouse = Warehouse(spark, location)
     store_tier_facts(warehouse, staged)
     return warehouse.fact_cap_tiers.read().drop("load_date")

@@ -54,10 +54,13 @@ def contested_tickers(raw_quotes: DataFrame) -> DataFrame:
     return placed.select("ticker", "id", "assets", F.col("place").cast("int"), "market_cap")
 
 
-def asset_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the versions of each asset's symbol, name and image; return them, read back."""
+def asset_attribute_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Keep the history of each asset's symbol, name and image, which the dimension loses.
+
+    Writes the versions to ``location`` and returns them; the current one has no ``valid_to_run``.
+    """
     versions = attribute_versions(read_input(spark, data_dir, "market_quotes"))
-    table = Table(spark, scratch_folder(spark, "asset-versions"), versions.schema)
+    table = Table(spark, location or scratch_folder(spark, "asset-versions"), versions.schema)
     table.overwrite(versions)
     return table.read()
 

@@ -174,10 +174,13 @@ def day_change_check(ticks: DataFrame, slack: int = HOUR, tolerance_pct: float =
     )
 
 
-def quarantine_bad_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the failing landed quotes aside; return one row per quote and broken rule."""
+def quarantine_bad_quotes(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Set aside the landed quotes that break a limit or a sanity rule, with their reasons.
+
+    Writes passing and failing rows to a new ``location``. Returns one row per quote and broken rule.
+    """
     quotes = read_input(spark, data_dir, "market_quotes")
-    _, failed = quarantine(quotes, scratch_folder(spark, "quarantine"))
+    _, failed = quarantine(quotes, location or scratch_folder(spark, "quarantine"))
     return failed.select("quote_id", F.explode("reasons").alias("reason"), "run_id", "id")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -40,12 +41,13 @@ ALL_RUNS = RunRange(-(2**63), 2**63 - 1)
 
 
 def split_runs(rows: DataFrame, parts: int) -> list[RunRange]:
-    """At most ``parts`` consecutive ranges that cover every run and share ``rows`` about evenly."""
-    shares = [part / parts for part in range(1, parts)]
-    ends = rows.agg(F.percentile_approx("run_id", shares, 100)).first()[0] if shares else None
-    ends = sorted({*(ends or []), ALL_RUNS.last})
-    starts = [ALL_RUNS.first, *(end + 1 for end in ends[:-1])]
-    return [RunRange(start, end) for start, end in zip(starts, ends)]
+    """At most ``parts`` consecutive ranges of runs that share all of ``rows`` about evenly."""
+    shares = [part / parts for part in range(parts)]
+    starts, last = rows.agg(F.percentile_approx("run_id", shares, 100), F.max("run_id")).first()
+    if last is None:
+        return []
+    starts = sorted({ALL_RUNS.first, *(min(start, last) for start in starts[1:])})
+    return [RunRange(start, end - 1) for start, end in pairwise([*starts, last + 1])]
 
 
 def only_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:

@@ -54,10 +54,13 @@ def read_csv_export(spark: SparkSession, location: str, schema: StructType) -> D
     return rows.withColumns({field.name: F.from_json(field.name, field.dataType) for field in nested})
 
 
-def export_snapshot_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export all landed snapshots; return their main columns as read back from the files."""
+def export_snapshot_csv(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Export raw snapshots as dated CSV files that spreadsheets open correctly.
+
+    Writes to a new ``location`` and returns the main columns as read back from the files.
+    """
     snapshots = read_input(spark, data_dir, "market_quotes")
-    location = scratch_folder(spark, "export")
+    location = location or scratch_folder(spark, "export")
     export_csv(snapshots, location)
     return read_csv_export(spark, location, snapshots.schema).select(
         "quote_id", "run_id", "export_day", "id", "symbol", "name", "image", "current_price",

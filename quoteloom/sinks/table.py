@@ -120,7 +120,7 @@ class Table:
 
     def added_since(self, number: int | None) -> list[Folder] | None:
         """The folders appended since a version; None without one, or if rows were also removed."""
-        if number is None:
+        if not number:
             return None
         earlier, current = set(self._load(number).folders), self.folders()
         if not earlier <= set(current):
@@ -232,11 +232,6 @@ class Table:
         write_id = uuid.uuid4().hex
         rows = conform(rows, self.schema)
         has_runs = "run_id" in self.schema.names
-        partitions = [DAY] if self.day_of else []
-        if self.day_of:
-            # Sorted files let Parquet statistics skip to a single run.
-            order = [DAY, "run_id"] if has_runs else [DAY]
-            rows = rows.withColumn(DAY, self._day()).sortWithinPartitions(*order)
         written, run_id = Observation(), F.col("run_id") if has_runs else F.lit(None).cast("long")
         rows = rows.observe(
             written,
@@ -244,6 +239,11 @@ class Table:
             F.min(run_id).alias("first"),
             F.max(run_id).alias("last"),
         )
+        partitions = [DAY] if self.day_of else []
+        if self.day_of:
+            # Sorted files let Parquet statistics skip to a single run.
+            order = [DAY, "run_id"] if has_runs else [DAY]
+            rows = rows.withColumn(DAY, self._day()).sortWithinPartitions(*order)
         rows.write.partitionBy(*partitions).parquet(f"{self.location}/{WRITE}={write_id}")
 
         count, first, last = (written.get[name] for name in ("rows", "first", "last"))

@@ -65,10 +65,13 @@ def _page_size() -> Column:
     return F.least("total_extract", F.lit(MAX_PAGE_SIZE))
 
 
-def read_paged_market_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's assets in ranking order, up to the number it asked for."""
+def read_paged_market_source(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Read the market feed as a ranking that ends at the number of assets each run asks for.
+
+    Rejected runs and failed pages are reported to a new ``location``.
+    """
     source = PagedMarketSource(spark, data_dir, runs=read_input(spark, data_dir, "poll_runs"))
-    source.problems().write.parquet(scratch_folder(spark, "paged-source-problems"))
+    source.problems().write.parquet(location or scratch_folder(spark, "paged-source-problems"))
     return source.records().select(
         "run_id", "place", "id", "symbol", "current_price", "market_cap", "market_cap_rank"
     )

@@ -19,7 +19,7 @@ from quoteloom.streaming.job import StreamJob, is_due
 class _AdvancingJob(StreamJob):
     """Follows a value per key through whole runs in order, accepting only strictly newer readings.
 
-    ``state`` holds each key's last accepted reading, in the columns key, ``run_id``, time and value.
+    ``state`` holds each key's last accepted reading, in three columns: key, time and value.
     """
 
     state: Table
@@ -34,16 +34,18 @@ class _AdvancingJob(StreamJob):
         """The events among accepted readings, each of which has the one before as ``previous``."""
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        key, _, time, value = columns = self.state.schema.names
-        fresh = self.readings(batch).select(*columns, F.lit(True).alias("is_new"))
-        readings = fresh.union(self.state.read().withColumn("is_new", F.lit(False)))
-        # Of several readings with the newest time, the earliest run's was the one accepted.
-        newest = F.struct(time, F.bitwise_not("run_id").alias("earliness"), "run_id", value)
+        key, time, value = self.state.schema.names
+        # The state has no run, which puts it before every run of the batch.
+        fresh = self.readings(batch).select(key, "run_id", time, value)
+        readings = fresh.unionByName(self.state.read(), allowMissingColumns=True)
+        is_old = F.col("run_id").isNull()
+        # Of several readings with the newest time, the first to arrive was the one accepted.
+        newest = F.struct(time, is_old, F.bitwise_not("run_id"), value)
         if is_due(self.events, batch_id):
             series = Series.by_run([key], RunRange.of(batch))
             followed = series.with_earlier(readings, previous=running_max(newest))
             advances = F.col("previous").isNull() | (F.col(time) > F.col("previous")[time])
-            accepted = followed.where(F.col("is_new") & advances)
+            accepted = followed.where(~is_old & advances)
             self.events.append(self.events_of(accepted), batch=batch_id)
         last = readings.groupBy(key).agg(F.max(newest).alias("reading"))
         self.state.overwrite(last.select(key, "reading.*"))
@@ -58,7 +60,7 @@ class PriceAlerts(_AdvancingJob):
     def __init__(self, spark: SparkSession, location: str | None = None, threshold_pct: float = 5):
         super().__init__(spark, location)
         self.threshold_pct = threshold_pct
-        last_price = schema_of(id=TEXT, run_id=LONG, last_updated=TIME, price=DOUBLE)
+        last_price = schema_of(id=TEXT, last_updated=TIME, price=DOUBLE)
         alert = schema_of(
             run_id=LONG,
             id=TEXT,
@@ -93,9 +95,9 @@ class RateChanges(_AdvancingJob):
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         super().__init__(spark, location)
-        rate = schema_of(run_id=LONG, exchange_rate_date=TIME, exchange_rate=RATE)
-        self.state = self.table("last_rate", schema_of(schema_of(target_currency_id=TEXT), rate))
-        self.events = self.table("changes", schema_of(rate, previous_rate=RATE))
+        rate = {"exchange_rate_date": TIME, "exchange_rate": RATE}
+        self.state = self.table("last_rate", schema_of(target_currency_id=TEXT, **rate))
+        self.events = self.table("changes", schema_of(run_id=LONG, **rate, previous_rate=RATE))
 
     def readings(self, batch: DataFrame) -> DataFrame:
         timed = F.col("exchange_rate_date").isNotNull()
@@ -127,18 +129,27 @@ class DistinctQuotes(StreamJob):
         return self.quotes.read()
 
 
-def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all landed runs in order; return the alerts that they raise."""
+def stream_price_alerts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Alert as soon as an asset's price is five percent or more from its last known quote.
+
+    Streams the landed runs in order and returns the alerts stored at ``location``.
+    """
     quotes = read_input(spark, data_dir, "market_quotes")
     needed = quotes.select("run_id", "quote_id", "id", "last_updated", "current_price")
-    return replay_in_order(PriceAlerts(spark), needed)
+    return replay_in_order(PriceAlerts(spark, location), needed)
+
 
+def stream_rate_changes(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Publish the exchange rate only when it really changes.
+
+    Streams the landed rates in order and returns the changes stored at ``location``.
+    """
+    return replay_in_order(RateChanges(spark, location), read_input(spark, data_dir, "fx_quotes"))
 
-def stream_rate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all landed rates in order; return the real changes."""
-    return replay_in_order(RateChanges(spark), read_input(spark, data_dir, "fx_quotes"))
 
+def stream_distinct_quotes(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Turn the polled feed into a change feed that passes each distinct quote on once.
 
-def stream_distinct_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all landed quotes; return each distinct one."""
-    return DistinctQuotes(spark).catch_up(stream_input(spark, data_dir, "market_quotes"))
+    Catches up with ``market_quotes`` and returns the quotes stored at ``location``.
+    """
+    return DistinctQuotes(spark, location).catch_up(stream_input(spark, data_dir, "market_quotes"))

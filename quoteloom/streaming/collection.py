@@ -9,7 +9,7 @@ from quoteloom.plans.loading import load_steps, run_steps
 from quoteloom.plans.rates import valid_rates
 from quoteloom.plans.warehouse import Warehouse
 from quoteloom.schemas import RAW_QUOTES, RAW_RATES, schema_of
-from quoteloom.sources.inputs import read_inputs
+from quoteloom.sources.inputs import read_inputs, spread_by_day
 from quoteloom.streaming.inbox import replay_in_order
 from quoteloom.streaming.job import StreamJob, both_feeds, split_feeds
 
@@ -28,13 +28,17 @@ class MarketCollection(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         quotes, rates = split_feeds(batch)
-        run_steps(load_steps(self.warehouse, normalize_snapshots(quotes), valid_rates(rates)))
+        cleaned = normalize_snapshots(spread_by_day(quotes))
+        run_steps(load_steps(self.warehouse, cleaned, valid_rates(rates)))
 
     def result(self) -> DataFrame:
         return self.warehouse.fact_quotes.read()
 
 
-def stream_market_collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all landed runs into an empty warehouse; return its quote facts."""
+def stream_market_collection(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Keep the warehouse current as runs land, carrying prices and rates across batches and restarts.
+
+    Streams the landed runs in order into the warehouse at ``location`` and returns its quote facts.
+    """
     landed = both_feeds(*read_inputs(spark, data_dir, "market_quotes", "fx_quotes"))
-    return fact_report(replay_in_order(MarketCollection(spark), landed, deliveries=3))
+    return fact_report(replay_in_order(MarketCollection(spark, location), landed, deliveries=3))

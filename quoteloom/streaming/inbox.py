@@ -3,10 +3,10 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quoteloom.runs import split_runs
-from quoteloom.session import scratch_folder
+from quoteloom.runs import RunRange, split_runs
 from quoteloom.sinks.files import Files
 from quoteloom.streaming.job import StreamJob
 
@@ -23,11 +23,16 @@ class RunInbox:
         self._files = Files(spark, location)
         self._files.make_folder("arrived")
 
-    def deliver(self, rows: DataFrame) -> None:
-        """Hand over all rows of some runs, which must be later than those delivered before."""
-        name = uuid.uuid4().hex
-        rows.write.parquet(f"{self.location}/arriving/{name}")
-        self._files.rename(f"arriving/{name}", f"arrived/{name}")
+    def deliver(self, rows: DataFrame, runs: RunRange) -> None:
+        """Hand over the rows of ``runs``, which follow those delivered before. A retry adds nothing."""
+        arriving, arrived = f"arriving/{uuid.uuid4().hex}", f"arrived/runs_{runs.first}_to_{runs.last}"
+        if not self._files.exists(arrived):
+            rows.where(runs.condition()).write.parquet(f"{self.location}/{arriving}")
+            self._files.rename(arriving, arrived)
+
+    def last_run(self) -> int | None:
+        """The end of the latest delivery."""
+        return max((int(name.rpartition("_")[2]) for name in self._files.names("arrived")), default=None)
 
     def stream(self) -> DataFrame:
         """The deliveries as a stream. It has no limit per batch, as that could cut a run in two."""
@@ -36,9 +41,16 @@ class RunInbox:
 
 
 def replay_in_order(job: StreamJob, rows: DataFrame, deliveries: int = 2) -> DataFrame:
-    """Feed stored runs to a job in several deliveries, stopping and restarting it between them."""
-    inbox = RunInbox(job.spark, scratch_folder(job.spark, "inbox"), rows.schema)
+    """Feed a job the runs of ``rows`` that it has not had yet, and return its result.
+
+    The backlog goes in several deliveries, and the job is stopped and restarted between them.
+    """
+    inbox = RunInbox(job.spark, f"{job.location}/inbox", rows.schema)
+    delivered = inbox.last_run()
+    if delivered is not None:
+        job.catch_up(inbox.stream())
+        rows = rows.where(F.col("run_id") > delivered)
     for runs in split_runs(rows, deliveries):
-        inbox.deliver(rows.where(runs.condition()))
+        inbox.deliver(rows, runs)
         job.catch_up(inbox.stream())
     return job.result()

@@ -66,6 +66,9 @@ def _run_totals(responses: DataFrame) -> DataFrame:
     )
 
 
-def stream_page_tier_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all market pages; return the totals of each run and tier."""
-    return PageTierTotals(spark).catch_up(stream_input(spark, data_dir, "market_pages"))
+def stream_page_tier_totals(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Keep tier totals current straight from arriving pages, without waiting for a load.
+
+    Catches up with ``market_pages`` and returns the totals per run and tier stored at ``location``.
+    """
+    return PageTierTotals(spark, location).catch_up(stream_input(spark, data_dir, "market_pages"))

@@ -70,7 +70,10 @@ def _priced(quotes: DataFrame, rates: DataFrame) -> DataFrame:
     return rated.withColumn("price_ars", F.col("current_price") * F.col("rate"))
 
 
-def stream_live_peso_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all landed quotes and rates; return each quote with its fresh peso price, if any."""
+def stream_live_peso_prices(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Price quotes in pesos only at a fresh rate, whichever of the two arrives first.
+
+    Catches up with ``market_quotes`` and ``fx_quotes`` and returns the prices stored at ``location``.
+    """
     streams = (stream_input(spark, data_dir, name) for name in ("market_quotes", "fx_quotes"))
-    return LivePesoPrices(spark).catch_up(both_feeds(*streams))
+    return LivePesoPrices(spark, location).catch_up(both_feeds(*streams))

@@ -143,16 +143,26 @@ class QuoteSessions(StreamJob):
         )
 
 
-def stream_hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all landed quotes; return the hourly candles."""
-    return HourlyCandles(spark).catch_up(stream_input(spark, data_dir, "market_quotes"))
+def stream_hourly_candles(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Keep hourly open, high, low and close prices current as quotes arrive, late ones included.
 
+    Catches up with ``market_quotes`` and returns the candles stored at ``location``.
+    """
+    return HourlyCandles(spark, location).catch_up(stream_input(spark, data_dir, "market_quotes"))
+
+
+def stream_sliding_ranges(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Every ten minutes, flag the assets whose price ranged by two percent or more within an hour.
+
+    Catches up with ``market_quotes`` and returns the flagged windows stored at ``location``.
+    """
+    return SlidingRanges(spark, location).catch_up(stream_input(spark, data_dir, "market_quotes"))
 
-def stream_sliding_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all landed quotes; return the sliding hours with a wide price range."""
-    return SlidingRanges(spark).catch_up(stream_input(spark, data_dir, "market_quotes"))
 
+def stream_quote_sessions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Track the stretches in which each asset is quoted without a break, to see when it goes silent.
 
-def stream_quote_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all landed quotes; return each asset's sessions, open ones included."""
-    return QuoteSessions(spark).catch_up(stream_input(spark, data_dir, "market_quotes"))
+    Catches up with ``market_quotes`` and returns the sessions stored at ``location``, open ones
+    included.
+    """
+    return QuoteSessions(spark, location).catch_up(stream_input(spark, data_dir, "market_quotes"))

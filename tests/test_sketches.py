@@ -84,6 +84,7 @@ def test_frequent_movers_among_more_assets_than_counters(spark):
     quotes = spark.range(300_000).selectExpr(
         "CASE WHEN id % 200 = 0 THEN 'often' WHEN id % 400 = 1 THEN 'seldom' ELSE string(id) END AS id",
         "-5D AS price_change_percentage_24h",
+        "timestamp_seconds(id) AS run_ts",
     )
     ((asset, hits, total),) = sketches.frequent_movers(quotes).collect()
     assert (asset, total) == ("often", 300_000) and abs(hits - 1500) <= 300

@@ -5,17 +5,18 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quoteloom.runs import RunRange
 from quoteloom.schemas import RAW_RATES
 from quoteloom.sinks.files import Files
 from quoteloom.sinks.table import Table
 from quoteloom.sources.inputs import INPUT_SCHEMAS, stream_input
-from quoteloom.streaming.changes import DistinctQuotes, PriceAlerts, RateChanges
+from quoteloom.streaming.changes import DistinctQuotes, PriceAlerts, RateChanges, stream_rate_changes
 from quoteloom.streaming.inbox import RunInbox
 from quoteloom.streaming.job import both_feeds
 from quoteloom.streaming.pages import PageTierTotals
 from quoteloom.streaming.pricing import LivePesoPrices
 from quoteloom.streaming.windows import HourlyCandles, QuoteSessions, SlidingRanges
-from tests.support import assert_rows, frame, grouped, input_rows, stated_rows
+from tests.support import assert_rows, frame, grouped, input_rows, stated_rows, write_tables
 
 
 def shuffled(rows: list[dict]) -> list[list[dict]]:
@@ -81,8 +82,15 @@ def test_a_half_delivered_run_is_not_streamed(spark, tmp_path, monkeypatch):
     rate = {"run_id": 1, "moneda": "USD", "venta": 1.0, "fecha_actualizacion": "2025-01-01T00:00:00Z"}
     with monkeypatch.context() as interrupted:
         interrupted.setattr(Files, "rename", lambda *_: None)
-        inbox.deliver(frame(spark, RAW_RATES, [rate]))
+        inbox.deliver(frame(spark, RAW_RATES, [rate]), RunRange(1, 1))
     job = RateChanges(spark)
     assert job.catch_up(inbox.stream()).count() == 0
-    inbox.deliver(frame(spark, RAW_RATES, [rate]))
+    inbox.deliver(frame(spark, RAW_RATES, [rate]), RunRange(1, 1))
     assert job.catch_up(inbox.stream()).count() == 1
+
+
+def test_a_job_called_again_takes_only_the_new_runs(spark, awkward_dir, tmp_path):
+    earlier = write_tables(tmp_path, fx_quotes=in_run_order(input_rows(awkward_dir, "fx_quotes"))[0])
+    stream_rate_changes(spark, earlier, f"{tmp_path}/job")
+    changes = stream_rate_changes(spark, awkward_dir, f"{tmp_path}/job")
+    assert_rows(changes, stated_rows(awkward_dir, "stream_rate_changes"))

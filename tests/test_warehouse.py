@@ -20,8 +20,9 @@ from quoteloom.plans.staging import read_cleaned
 from quoteloom.plans.warehouse import Warehouse
 from quoteloom.runs import RunRange
 from quoteloom.schemas import MARKET_PAGES, RAW_QUOTES, RAW_RATES, TEXT_QUOTES
+from quoteloom.sinks.database import embedded_database
 from tests import plain_rules as plain
-from tests.support import assert_rows, at, column_of, frame, input_rows, write_tables
+from tests.support import assert_rows, at, column_of, frame, input_rows, rows_of, write_tables
 
 # Run, selling rate, time of the rate. The rate of run 5 prices the wrong currency.
 RATES = [
@@ -232,8 +233,9 @@ def test_command_line_from_poll_to_export(spark, tmp_path, capsys):
     (tmp_path / "rate").write_text(json.dumps({"moneda": "USD", "venta": 2, "fechaActualizacion": set_at}))
     urls = "--market-url {feed}/page{{page}} --rate-url {feed}/rate"
     run_id = command("poll --input {home}/in " + urls)["run_id"]
-    landed = command("deliver --input {home}/in --landing {home}/landing --inbox {home}/inbox")
-    assert landed == {"raw_rates": 1, "raw_quotes": 2}
+    deliver = "deliver --input {home}/in --landing {home}/landing --inbox {home}/inbox --run " + str(run_id)
+    assert command(deliver) == {"raw_rates": 1, "raw_quotes": 2}
+    assert command(deliver) == {"raw_rates": 0, "raw_quotes": 0}
     command("stream --inbox {home}/inbox --warehouse {home}/warehouse --until-caught-up")
     facts = Warehouse(spark, f"{tmp_path}/warehouse").fact_quotes.read(RunRange(run_id, run_id))
     assert dict(facts.select("id", CONVERTED_PRICE).collect()) == {"a": 200, "b": 0}
@@ -244,5 +246,12 @@ def test_command_line_from_poll_to_export(spark, tmp_path, capsys):
     assert not any(command(f"compact {both}").values())
     assert all(Path(folder).is_dir() for folder in command(f"superseded {both}"))
     assert command("export --landing {home}/landing --output {home}/csv") == {"written": True}
+
+    database = embedded_database(spark)
+    (tmp_path / "connection").write_text(json.dumps({"url": database.url}))
+    command("publish --warehouse {home}/warehouse --connection {home}/connection")
+    stored = rows_of(Warehouse(spark, f"{tmp_path}/warehouse").fact_quotes.read())
+    assert_rows(database.read(spark, "fact_quotes", facts.schema), stored)
+
     command("run --job quality.feeds.feed_response_outcomes --input {home}/in --output {home}/report")
     assert column_of(spark.read.parquet(f"{tmp_path}/report").select("outcome")) == ["ok", "ok"]
