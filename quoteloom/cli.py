@@ -18,7 +18,7 @@ from quoteloom.plans.latest import keeping_latest_quotes
 from quoteloom.plans.loading import run_steps
 from quoteloom.plans.rates import valid_rates
 from quoteloom.plans.staging import staging_rows
-from quoteloom.plans.warehouse import Warehouse
+from quoteloom.plans.warehouse import STORED_INPUTS, Warehouse
 from quoteloom.runs import ALL_RUNS, RunRange
 from quoteloom.session import build_session
 from quoteloom.sinks.csv_export import export_csv
@@ -54,6 +54,11 @@ def _poll(spark: SparkSession, given: Arguments):
     return {"run_id": poll(spark, given.input, given.market_url, given.rate_url, given.assets)}
 
 
+def _take_over(spark: SparkSession, given: Arguments):
+    """Start the warehouse from the stored tables of an earlier one."""
+    Warehouse(spark, given.warehouse).take_over(given.input, *STORED_INPUTS)
+
+
 def _collect(spark: SparkSession, given: Arguments):
     """Take new responses through all layers into the warehouse."""
     return collect(spark, given.input, given.landing, given.warehouse, RunRange(*given.runs))
@@ -96,8 +101,9 @@ def _restate(spark: SparkSession, given: Arguments):
 
 
 def _dedupe(spark: SparkSession, given: Arguments):
-    """Remove quote facts that were stored more than once."""
-    return {"fact_quotes": maintenance.dedupe_facts(Warehouse(spark, given.warehouse)).count()}
+    """Remove the quote facts that an earlier warehouse stored more than once."""
+    kept = maintenance.dedupe_facts(Warehouse(spark, given.warehouse))
+    return kept.selectExpr("zeroifnull(sum(copies - 1)) AS removed").first().asDict()
 
 
 def _compact(spark: SparkSession, given: Arguments):
@@ -140,6 +146,7 @@ def _tables(spark: SparkSession, given: Arguments) -> dict:
 
 COMMANDS: dict[str, tuple[Callable, str]] = {
     "poll": (_poll, "input market-url rate-url assets"),
+    "take-over": (_take_over, "input warehouse"),
     "collect": (_collect, "input landing warehouse runs"),
     "deliver": (_deliver, "input landing inbox run"),
     "stream": (_stream, "inbox warehouse until-caught-up"),

@@ -2,7 +2,7 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.functions.money import convert_price
@@ -29,31 +29,43 @@ def restate_prices(warehouse: Warehouse, rates: DataFrame | None = None) -> Data
     table = warehouse.fact_quotes
     timeline = rate_timeline(warehouse.fact_fx.read() if rates is None else rates)
     timed = table.read().dropna(subset=["last_updated", "exchange_rate_date"])
-    names = {"exchange_rate_date": "rate_date", "exchange_rate": "rate", CONVERTED_PRICE: "price_ars"}
-    old = timed.withColumnsRenamed({name: f"old_{short}" for name, short in names.items()})
+    old = timed.withColumnsRenamed(
+        {"exchange_rate_date": "old_rate_date", "exchange_rate": "old_rate", CONVERTED_PRICE: "old_price_ars"}
+    )
     changed = cut_lineage(
         join_nearest(old, timeline, "last_updated", "exchange_rate_date")
         .where(F.col("exchange_rate_date") != F.col("old_rate_date"))
         .withColumn(CONVERTED_PRICE, convert_price(F.col("current_price_usd"), F.col("exchange_rate")))
     )
     table.upsert(changed, ["run_id", "id"])
-    pairs = [(f"old_{short}", F.col(name).alias(f"new_{short}")) for name, short in names.items()]
-    return changed.select("run_id", "id", "last_updated", *(side for pair in pairs for side in pair))
+    return changed.select(
+        "run_id",
+        "id",
+        "last_updated",
+        "old_rate_date",
+        F.col("exchange_rate_date").alias("new_rate_date"),
+        "old_rate",
+        F.col("exchange_rate").alias("new_rate"),
+        "old_price_ars",
+        F.col(CONVERTED_PRICE).alias("new_price_ars"),
+    )
 
 
 def dedupe_facts(warehouse: Warehouse) -> DataFrame:
     """Keep the first loaded of the facts that differ only in ``load_date``.
 
-    Returns the facts that stay, each with the number of ``copies`` it had.
+    Only facts without a run can be such copies, so only their folders are rewritten. Returns the
+    facts that stay in these folders, each with the number of ``copies`` it had.
     """
     table = warehouse.fact_quotes
+    stale = table.folders_holding(table.folders(), lambda facts: facts.where(F.col("run_id").isNull()))
     content = [name for name in table.schema.names if name != "load_date"]
     distinct = cut_lineage(
-        table.read()
+        table.read_folders(stale)
         .groupBy(*content)
         .agg(F.min("load_date").alias("load_date"), F.count("*").alias("copies"))
     )
-    table.overwrite(table.clustered(distinct))
+    table.publish(add=table.write(table.clustered(distinct)).folders, remove=stale)
     return distinct
 
 
@@ -63,29 +75,33 @@ def compact(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> int:
     A table without days is treated as one. The new files replace the old in a single step, and
     only if every day still has the same number of rows.
     """
-    before = _files_per_day(table, table.folders())
     expected = {
-        day[DAY]: day.rows
-        for day in before
-        if day.files > 1 and day.bytes < day.files * small_file_bytes
+        day: size.rows
+        for day, size in _day_sizes(table, table.folders()).items()
+        if size.files > 1 and size.bytes < size.files * small_file_bytes
     }
     if not expected:
         return 0
     stale = table.folders(days=expected)
     draft = table.write(table.clustered(table.read_folders(stale)))
-    if {day[DAY]: day.rows for day in _files_per_day(table, draft.folders)} != expected:
+    if {day: size.rows for day, size in _day_sizes(table, draft.folders).items()} != expected:
         raise RuntimeError(f"compacting {table.location} changed row counts; the old files stay")
     table.publish(add=draft.folders, remove=stale)
     return draft.rows
 
 
-def _files_per_day(table: Table, folders: list[Folder]) -> list:
+def _day_sizes(table: Table, folders: list[Folder]) -> dict[str | None, Row]:
+    """The ``files``, ``rows`` and ``bytes`` of each day in the folders."""
     if not folders:
-        return []
-    rows = table.read_folders(folders, DAY, "_metadata.file_path", "_metadata.file_size")
-    files = rows.groupBy(DAY, "file_path", "file_size").count()
-    totals = F.sum("count").alias("rows"), F.sum("file_size").alias("bytes")
-    return files.groupBy(DAY).agg(F.count("*").alias("files"), *totals).collect()
+        return {}
+    days = (
+        table.read_folders(folders, DAY, "_metadata.file_path", "_metadata.file_size")
+        .groupBy(DAY, "file_path", "file_size")
+        .count()
+        .groupBy(DAY)
+        .agg(F.count("*").alias("files"), F.sum("count").alias("rows"), F.sum("file_size").alias("bytes"))
+    )
+    return {size[DAY]: size for size in days.collect()}
 
 
 def restate_converted_prices(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -98,7 +98,7 @@ class Table:
     def is_empty(self) -> bool:
         return not self.version().folders
 
-    def note(self, name: str):
+    def note(self, name: str) -> Any:
         return self.version().notes.get(name)
 
     def run_range(self) -> RunRange | None:
@@ -118,6 +118,16 @@ class Table:
             if (runs is None or runs.intersect(folder.runs)) and (days is None or folder.day in days)
         ]
 
+    def folders_holding(
+        self, candidates: list[Folder], pick: Callable[[DataFrame], DataFrame]
+    ) -> list[Folder]:
+        """Those of the candidates in which ``pick`` finds any row."""
+        if not candidates:
+            return []
+        found = pick(self.read_folders(candidates, WRITE, DAY)).select(WRITE, DAY).distinct()
+        names = set(map(tuple, found.collect()))
+        return [folder for folder in candidates if (folder.write_id, folder.day) in names]
+
     def added_since(self, number: int | None) -> list[Folder] | None:
         """The folders appended since a version; None without one, or if rows were also removed."""
         if not number:
@@ -140,7 +150,8 @@ class Table:
         wanted = {day + offset for (day,) in days for offset in range(-margin_days, margin_days + 1)}
         return self.read_folders([folder for folder in self.folders() if folder.day_number in wanted])
 
-    def read_folders(self, folders: Sequence[Folder], *extra: Column | str) -> DataFrame:
+    def read_folders(self, folders: Sequence[Folder], *extra: str) -> DataFrame:
+        """The rows of some folders, published or not; ``extra`` columns tell where each one lies."""
         if not folders:
             return conform(self.spark.range(0).limit(0), self.schema)
         reader = self.spark.read.schema(schema_of(self.schema, **{WRITE: TEXT, DAY: TEXT}))
@@ -163,11 +174,13 @@ class Table:
         self.publish()
 
     def append(self, rows: DataFrame, **notes) -> int:
+        """Add ``rows`` to the table."""
         draft = self.write(rows)
         self.publish(add=draft.folders, **notes)
         return draft.rows
 
     def overwrite(self, rows: DataFrame, **notes) -> int:
+        """Make ``rows`` the whole table. They may be derived from its present rows."""
         draft = self.write(rows)
         self.publish(add=draft.folders, remove=self.folders(), **notes)
         return draft.rows
@@ -265,11 +278,7 @@ class Table:
         self, candidates: list[Folder], keys: DataFrame
     ) -> tuple[list[Folder], list[Folder]]:
         """Copy the candidates that hold any of ``keys``, less those rows; give new and old folders."""
-        if not candidates:
-            return [], []
-        hits = matching(self.read_folders(candidates, WRITE, DAY), keys, keys.columns)
-        touched = {tuple(folder) for folder in hits.select(WRITE, DAY).distinct().collect()}
-        stale = [folder for folder in candidates if (folder.write_id, folder.day) in touched]
+        stale = self.folders_holding(candidates, lambda rows: matching(rows, keys, keys.columns))
         if not stale:
             return [], []
         kept = not_matching(self.read_folders(stale), keys, keys.columns)

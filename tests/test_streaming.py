@@ -16,7 +16,7 @@ from quoteloom.streaming.job import both_feeds
 from quoteloom.streaming.pages import PageTierTotals
 from quoteloom.streaming.pricing import LivePesoPrices
 from quoteloom.streaming.windows import HourlyCandles, QuoteSessions, SlidingRanges
-from tests.support import assert_rows, frame, grouped, input_rows, stated_rows, write_tables
+from tests.support import assert_rows, column_of, frame, grouped, input_rows, stated_rows, write_tables
 
 
 def shuffled(rows: list[dict]) -> list[list[dict]]:
@@ -94,3 +94,24 @@ def test_a_job_called_again_takes_only_the_new_runs(spark, awkward_dir, tmp_path
     stream_rate_changes(spark, earlier, f"{tmp_path}/job")
     changes = stream_rate_changes(spark, awkward_dir, f"{tmp_path}/job")
     assert_rows(changes, stated_rows(awkward_dir, "stream_rate_changes"))
+
+
+def test_a_running_job_picks_up_files_as_they_arrive(spark, tmp_path):
+    def arrive(price: float) -> None:
+        quote = {"id": "a", "last_updated": "2025-01-01T00:00:00Z", "current_price": price}
+        rows = frame(spark, INPUT_SCHEMAS["market_quotes"], [quote])
+        rows.write.parquet(f"{tmp_path}/market_quotes.parquet", mode="append")
+
+    arrive(1.0)
+    job = DistinctQuotes(spark)
+    running = job.start(stream_input(spark, str(tmp_path), "market_quotes"), every="200 milliseconds")
+    try:
+        running.processAllAvailable()
+        arrive(1.0)
+        arrive(2.0)
+        # A trigger that had already listed the folder can end the first wait too early.
+        running.processAllAvailable()
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert sorted(column_of(job.result().select("current_price"))) == [1.0, 2.0]

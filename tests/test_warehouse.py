@@ -241,7 +241,8 @@ def test_command_line_from_poll_to_export(spark, tmp_path, capsys):
     assert dict(facts.select("id", CONVERTED_PRICE).collect()) == {"a": 200, "b": 0}
 
     both = "--landing {home}/landing --warehouse {home}/warehouse"
-    assert command(f"rebuild {both}") == command("dedupe --warehouse {home}/warehouse") == {"fact_quotes": 2}
+    assert command(f"rebuild {both}") == {"fact_quotes": 2}
+    assert command("dedupe --warehouse {home}/warehouse") == {"removed": 0}
     assert command("restate --warehouse {home}/warehouse") == {"restated": 0}
     assert not any(command(f"compact {both}").values())
     assert all(Path(folder).is_dir() for folder in command(f"superseded {both}"))
