@@ -88,14 +88,14 @@ def follow_through(
             {"direction": direction(F.col("day_return")), "horizon_days": F.col("horizon").cast("int")}
         )
     )
-    keys = ["direction", "horizon_days"]
-    totals = outcomes.groupBy(*keys).agg(
-        F.count("*").alias("moves"),
+    summary = exact_median(
+        outcomes,
+        ["direction", "horizon_days"],
+        "later_return",
         F.count_if(F.signum("later_return") == F.signum("day_return")).alias("continued"),
         F.avg("later_return").alias("mean_return"),
     )
-    medians = exact_median(outcomes, keys, "later_return")
-    return totals.join(medians.withColumnRenamed("median", "median_return"), keys)
+    return summary.withColumnsRenamed({"size": "moves", "median": "median_return"})
 
 
 def surges(closes: DataFrame, factor: float = 2.0, days: int = 7, min_days: int = 3) -> DataFrame:

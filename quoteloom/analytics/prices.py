@@ -1,17 +1,12 @@
-"""Resampled and averaged prices: candles, the ten-minute grid, trailing ranges and smoothing."""
+"""Resampled and averaged prices: candles, the ten-minute grid and time-weighted means."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteloom.analytics.ticks import TICK_SERIES, last_tick_per, read_ticks, usable_quotes
-from quoteloom.functions.times import DAY, HOUR, POLL_INTERVAL, from_micros, step_number, to_micros
+from quoteloom.functions.times import DAY, HOUR, POLL_INTERVAL, from_micros, to_micros
 from quoteloom.sources.inputs import read_input
 
-# Smoothing sums this many half-lives at a time, which keeps its powers of two small.
-_HALF_LIVES_PER_SPAN = 32
-# After this many spans even the largest double has decayed to exactly zero.
-_SPANS_TO_ZERO = 2100 // _HALF_LIVES_PER_SPAN + 2
-
 
 def candle_columns() -> list[Column]:
     """The aggregates that make a candle of a group of ticks."""
@@ -80,122 +75,6 @@ def time_weighted(ticks: DataFrame) -> DataFrame:
     )
 
 
-def trailing_range(ticks: DataFrame, hours: int = 24) -> DataFrame:
-    """For every tick the high, low and mean of its asset's ticks less than ``hours`` before it.
-
-    A sliding frame would add up the whole window again for every tick. Instead the window is put
-    together from the start of the tick's own hour, the whole hours before, and the end of the
-    oldest hour. Ticks are copied ``hours`` ahead to bring that end into the same partition.
-    """
-    own = ticks.select(
-        "*", to_micros("last_updated").alias("at"), step_number("last_updated", HOUR).alias("hour")
-    )
-    moved = F.col("copy").cast("long") * hours
-    both = own.withColumn("copy", F.explode(F.array(F.lit(False), F.lit(True)))).withColumns(
-        {"at": F.col("at") + moved * HOUR, "hour": F.col("hour") + moved}
-    )
-
-    def so_far(price: Column, order: list[Column]) -> Column:
-        window = Window.partitionBy("id", "hour").orderBy(*order)
-        counted = price.isNotNull().cast("long")
-        return _figures(price, price, price, counted, window.rowsBetween(Window.unboundedPreceding, 0))
-
-    ends = both.withColumns(
-        {
-            "newest": so_far(F.when(~F.col("copy"), F.col("price")), [F.asc("at")]),
-            "oldest": so_far(F.when(F.col("copy"), F.col("price")), [F.desc("at"), F.asc("copy")]),
-        }
-    ).where(~F.col("copy"))
-
-    between = Window.partitionBy("id").orderBy("hour").rangeBetween(1 - hours, -1)
-    hourly = _figures(F.max("price"), F.min("price"), F.sum("price"), F.count("*"), between)
-    whole_hours = own.groupBy("id", "hour").agg(hourly.alias("middle"))
-
-    def parts(figure: str) -> list[Column]:
-        return [F.col(part)[figure] for part in ("oldest", "middle", "newest")]
-
-    total, count = (sum(map(F.zeroifnull, parts(figure))) for figure in ("total", "count"))
-    return ends.join(whole_hours, ["id", "hour"], "left").select(
-        "id",
-        "last_updated",
-        "price",
-        F.greatest(*parts("high")).alias("high_price"),
-        F.least(*parts("low")).alias("low_price"),
-        (total / count).alias("mean_price"),
-        count.alias("ticks"),
-    )
-
-
-def _figures(high: Column, low: Column, total: Column, count: Column, window: WindowSpec) -> Column:
-    return F.struct(
-        F.max(high).over(window).alias("high"),
-        F.min(low).over(window).alias("low"),
-        F.sum(total).over(window).alias("total"),
-        F.sum(count).over(window).alias("count"),
-    )
-
-
-def smoothed(ticks: DataFrame, half_life: int = HOUR) -> DataFrame:
-    """Exponential smoothing of irregularly spaced prices over each asset's whole history.
-
-    Unrolled, the recurrence is a sum in which every tick adds ``(1 - w) * price`` and then decays
-    with its age alone. That is a running sum inside blocks of one half-life, plus the decayed
-    level of the blocks before.
-    """
-    blocked = ticks.withColumn("block", step_number("last_updated", half_life)).repartition("id", "block")
-    in_block = Window.partitionBy("id", "block").orderBy("last_updated")
-    at = to_micros("last_updated")
-
-    def term(price: Column, time: Column, previous_time: Column) -> Column:
-        """What a tick adds, valued at the start of its block."""
-        intake = -F.expm1(F.log(F.lit(0.5)) * (time - previous_time) / half_life)
-        growth = F.pow(F.lit(2.0), (time - F.col("block") * half_life) / half_life)
-        return F.coalesce(intake, F.lit(1.0)) * growth * price
-
-    # A block's first tick needs the time of the tick before it, so the block's own row adds it.
-    previous_at = F.lag(at).over(in_block)
-    terms = blocked.withColumn(
-        "term", F.when(previous_at.isNull(), 0.0).otherwise(term(F.col("price"), at, previous_at))
-    )
-    previous_end = F.lag(F.max(at)).over(Window.partitionBy("id").orderBy("block"))
-    blocks = terms.groupBy("id", "block").agg(
-        term(F.min_by("price", "last_updated"), F.min(at), previous_end).alias("first_term"),
-        F.sum("term").alias("other_terms"),
-    )
-    openings = _with_decayed_level(blocks, F.col("first_term") + F.col("other_terms")).select(
-        "id", "block", (F.col("level") + F.col("first_term")).alias("opening")
-    )
-    summed = terms.withColumn("term", F.sum("term").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
-    decay = F.pow(F.lit(0.5), (at - F.col("block") * half_life) / half_life)
-    return summed.join(openings, ["id", "block"], "left").select(
-        "id", "last_updated", "price", ((F.col("opening") + F.col("term")) * decay).alias("smoothed_price")
-    )
-
-
-def _with_decayed_level(blocks: DataFrame, amount: Column) -> DataFrame:
-    """Add ``level``: the amounts of an asset's earlier blocks, halved once for each block since."""
-    position = F.pmod("block", F.lit(_HALF_LIVES_PER_SPAN))
-    spanned = blocks.withColumns(
-        {"span": F.col("block") - position, "amount": amount * F.pow(F.lit(2.0), position)}
-    ).repartition("id")
-    earlier = Window.partitionBy("id").orderBy("span")
-    earlier = earlier.rangeBetween(-_SPANS_TO_ZERO * _HALF_LIVES_PER_SPAN, -1)
-    history = F.collect_list(F.struct("span", F.sum("amount").alias("amount"))).over(earlier)
-    carried = F.aggregate(
-        "history",
-        F.lit(0.0),
-        lambda level, past: level + past.amount * F.pow(F.lit(0.5), F.col("span") - past.span),
-    )
-    spans = spanned.groupBy("id", "span").agg(history.alias("history"))
-    in_span = Window.partitionBy("id", "span").orderBy("block")
-    before = F.sum("amount").over(in_span.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spanned.withColumn("before", F.zeroifnull(before))
-        .join(spans.select("id", "span", carried.alias("carried")), ["id", "span"], "left")
-        .withColumn("level", (F.col("carried") + F.col("before")) * F.pow(F.lit(0.5), position))
-    )
-
-
 def price_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and weekly open, high, low and close prices per asset."""
     return candles(read_ticks(spark, data_dir))
@@ -209,13 +88,3 @@ def ten_minute_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_weighted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily average prices that bursts of polls do not bias."""
     return time_weighted(read_ticks(spark, data_dir))
-
-
-def trailing_day_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every tick, its asset's high, low and mean over the preceding 24 hours."""
-    return trailing_range(read_ticks(spark, data_dir))
-
-
-def smoothed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every tick's price, smoothed with a half-life of one hour."""
-    return smoothed(read_ticks(spark, data_dir))

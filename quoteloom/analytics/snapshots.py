@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.numbers import is_finite, is_positive
 from quoteloom.operators.joins import join_summary
-from quoteloom.operators.ranking import top_per, with_ranked_totals
+from quoteloom.operators.ranking import ranked_series, top_per
 from quoteloom.operators.series import running_sum
 from quoteloom.runs import only_runs, scheduled
 from quoteloom.sources.inputs import read_input, read_inputs
@@ -58,13 +58,11 @@ def nested_shares(members: DataFrame, sizes: Sequence[int] = (10, 20, 50, 100))
 def concentration(members: DataFrame) -> DataFrame:
     """Per run the leader, the sum of squared shares, and how many assets make up 90 percent."""
     cap = F.col("market_cap")
-    ranked = with_ranked_totals(
-        members.select("run_id", "id", cap), ["run_id"], [cap.desc(), "id"], larger=running_sum(cap)
-    )
-    totals = members.groupBy("run_id").agg(F.sum(cap).alias("total"))
+    series, ranked = ranked_series(members.select("run_id", "id", cap), ["run_id"], cap.desc(), "id")
+    totals = ranked.groupBy("run_id").agg(F.sum(cap).alias("total"))
     share, share_of_larger = cap / F.col("total"), F.zeroifnull("larger") / F.col("total")
     return (
-        join_summary(ranked, totals, ["run_id"])
+        join_summary(series.with_earlier(ranked, larger=running_sum(cap)), totals, ["run_id"])
         .groupBy("run_id")
         .agg(
             F.count("*").alias("assets"),

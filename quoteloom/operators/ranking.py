@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.operators.joins import join_summary
-from quoteloom.operators.series import Running, Series, running_sum
+from quoteloom.operators.series import Series, running_sum
 from quoteloom.session import cut_lineage
 
 # ``monotonically_increasing_id`` counts a partition's rows in its low 33 bits.
@@ -28,30 +28,34 @@ def first_per(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> Dat
     return top_per(rows, keys, 1, *order).drop("place")
 
 
-def with_ranked_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Running
-) -> DataFrame:
-    """Add each aggregate over the rows that rank before a row in its group.
+def ranked_series(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> tuple[Series, DataFrame]:
+    """Each group as a series in the given order, and the rows to use with it.
 
-    A range sort spreads a large group over many tasks, and these become the blocks of a series.
+    A range sort spreads a large group over many tasks, and these become the blocks of the series.
     Its boundaries are sampled, so the sorted rows are checkpointed before anything relies on them.
     """
     ranked = rows.orderBy(*keys, *order).withColumn("_rank", F.monotonically_increasing_id())
     series = Series(tuple(keys), ("_rank",), (lambda rank: F.shiftright(rank, _ROW_BITS),))
-    return series.with_earlier(cut_lineage(ranked), **totals).drop("_rank")
+    return series, cut_lineage(ranked)
 
 
 def with_place(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """Number all rows of each group from 1 in ``place``."""
-    counted = with_ranked_totals(rows, keys, order, place=running_sum(F.lit(1)))
-    return counted.withColumn("place", F.zeroifnull("place") + 1)
+    return _placed(*ranked_series(rows, keys, *order))
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each group's ``median``, without gathering its values in one task as ``F.median`` does."""
-    values = rows.select(*keys, value).where(F.col(value).isNotNull())
-    placed = with_place(values, keys, value)
-    sizes = values.groupBy(*keys).agg(F.count("*").alias("size"))
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str, *more: Column) -> DataFrame:
+    """Each group's ``size``, its ``median`` and ``more`` aggregates, over rows that have a value.
+
+    Unlike ``F.median`` this never gathers a group's values in one task.
+    """
+    series, ranked = ranked_series(rows.where(F.col(value).isNotNull()), keys, value)
+    groups = ranked.groupBy(*keys).agg(F.count("*").alias("size"), *more)
     in_the_middle = F.abs(2 * F.col("place") - F.col("size") - 1) <= 1
-    middle = join_summary(placed, sizes, keys).where(in_the_middle)
-    return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
+    middle = join_summary(_placed(series, ranked), groups, keys).where(in_the_middle)
+    return middle.groupBy(*groups.columns).agg(F.avg(value).alias("median"))
+
+
+def _placed(series: Series, ranked: DataFrame) -> DataFrame:
+    counted = series.with_earlier(ranked, place=running_sum(F.lit(1)))
+    return counted.withColumn("place", F.zeroifnull("place") + 1).drop("_rank")

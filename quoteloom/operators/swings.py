@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from quoteloom.functions.times import HOUR, from_micros, step_number, to_micros
 from quoteloom.operators.search import MinTree
 
+_Batches = Iterator[pa.RecordBatch]
+
+# What the three stages return.
 _ENTRIES = "id string, hour long, entry long, price double, swings long, exit_at long, exit_price double"
 _ENTERED = "id string, hour long, entry long, swings_before long, anchor_at long, anchor_price double"
 _SWINGS = "id string, swing long, start_at long, start_price double, end_at long, end_price double"
@@ -59,32 +62,39 @@ def price_swings(ticks: DataFrame, rise: float = 1.05, fall: float = 0.95) -> Da
 
 
 class _Hours:
-    """A batch of hours with their ticks laid end to end."""
+    """A batch of hours with their ticks laid end to end; ``row`` is each tick's hour in the batch."""
 
     def __init__(self, batch: pa.RecordBatch, rise: float, fall: float):
         ticks, sizes = batch["ticks"].flatten(), batch["ticks"].value_lengths().to_numpy()
         self.times, self.prices = ticks.field("at").to_numpy(), ticks.field("price").to_numpy()
         self.row = np.repeat(np.arange(len(sizes)), sizes)
         self.starts = np.cumsum(sizes) - sizes
+        self._index = np.arange(len(self.prices))
         self._lows, self._highs = MinTree(self.prices), MinTree(-self.prices)
-        self.index = np.arange(len(self.prices))
-        ending = np.minimum(*self.first_beyond(self.index + 1, self.prices * fall, self.prices * rise))
+
+        fallen = self._lows.first_at_most(self._index + 1, self.prices * fall)
+        risen = self._highs.first_at_most(self._index + 1, -(self.prices * rise))
+        ending = np.minimum(fallen, risen)
         self.has_successor = ending < (self.starts + sizes)[self.row]
         # The tick that ends the swing from each tick, or the tick itself if its hour has none.
-        self.successor = np.where(self.has_successor, ending, self.index)
+        self.successor = np.where(self.has_successor, ending, self._index)
 
-    def first_beyond(self, starts, lows, highs) -> tuple[np.ndarray, np.ndarray]:
-        return self._lows.first_at_most(starts, lows), self._highs.first_at_most(starts, -highs)
+    def entries(self) -> np.ndarray:
+        """The ticks that are a new low or high of their hour."""
+        first_as_low = self._lows.first_at_most(self.starts[self.row], self.prices)
+        first_as_high = self._highs.first_at_most(self.starts[self.row], -self.prices)
+        return np.flatnonzero((first_as_low == self._index) | (first_as_high == self._index))
 
 
-def _summarize_hours(batches, rise: float, fall: float) -> Iterator[pa.RecordBatch]:
+def _summarize_hours(batches: _Batches, rise: float, fall: float) -> _Batches:
+    """For each entry tick, the swings that it and its successors end, and the last of them."""
     for batch in batches:
         hours = _Hours(batch, rise, fall)
+        # Every pass doubles the number of swings that ``exits`` skips.
         exits, hops = hours.successor, hours.has_successor.astype(np.int64)
         while hours.has_successor[exits].any():
             exits, hops = exits[exits], hops + hops[exits]
-        as_low, as_high = hours.first_beyond(hours.starts[hours.row], hours.prices, hours.prices)
-        entries = np.flatnonzero((as_low == hours.index) | (as_high == hours.index))
+        entries = hours.entries()
         rows, exits = hours.row[entries], exits[entries]
         yield pa.record_batch(
             {
@@ -99,8 +109,11 @@ def _summarize_hours(batches, rise: float, fall: float) -> Iterator[pa.RecordBat
         )
 
 
-def _enter_hours(batches, rise: float, fall: float) -> Iterator[pa.RecordBatch]:
-    """An asset starts from an anchor of zero, which its first tick ends as swing number 0."""
+def _enter_hours(batches: _Batches, rise: float, fall: float) -> _Batches:
+    """For each hour, the first entry that ends a swing, with the anchor and the count before it.
+
+    An asset starts from an anchor of zero, which its first tick ends as swing number 0.
+    """
     current_asset = None
     for batch in batches:
         names = "id", "hour", "price", "swings", "exit_at", "exit_price"
@@ -120,7 +133,8 @@ def _enter_hours(batches, rise: float, fall: float) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _list_swings(batches, rise: float, fall: float) -> Iterator[pa.RecordBatch]:
+def _list_swings(batches: _Batches, rise: float, fall: float) -> _Batches:
+    """The swings that end in each entered hour: at its entry and at all of the entry's successors."""
     for batch in batches:
         hours = _Hours(batch, rise, fall)
         ends, jump = hours.starts + batch["entry"].to_numpy(), hours.successor

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteloom.operators.joins import join_summary
 from quoteloom.operators.ranking import first_per
 from quoteloom.operators.series import Series, running_sum
 from quoteloom.plans.landing import LandingArea
@@ -26,44 +27,46 @@ def asks_for_supported_pair() -> Column:
     return source.eqNullSafe(SOURCE_CURRENCY) & target.eqNullSafe(TARGET_CURRENCY)
 
 
-def land_market_pages(landing: LandingArea, pages: DataFrame) -> int:
-    """Land the runs of ``pages`` that are not landed yet, and return the number of new rows.
+def land_market_pages(landing: LandingArea, pages: DataFrame, skip: DataFrame | None = None) -> int:
+    """Land the runs of ``pages`` that are neither landed nor in ``skip``; return the number of rows.
 
     A run lands its usable pages and reports the others. Rows are numbered in ``quote_id`` in feed
     order, continuing from the previous call.
     """
     raw = landing.raw_quotes
-    pages = _not_landed(pages, raw)
 
     def land(verdicts: DataFrame, runs: RunRange) -> int:
         chosen = first_usable(verdicts, ["run_id", "page"])
         numbered = Series.by_run([], runs, "page").with_earlier(chosen, before=running_sum("records"))
-        bodies = _bodies(pages, numbered.select("response_id", "before"))
+        bodies = _bodies(pages.where(runs.condition()), numbered.select("response_id", "before"))
         landed_before = raw.note("landed_rows") or 0
         quote_id = landed_before + F.zeroifnull("before") + F.col("position")
         draft = raw.write(raw.clustered(market_records(bodies).withColumn("quote_id", quote_id)))
         raw.publish(add=draft.folders, landed_rows=landed_before + draft.rows)
         return draft.rows
 
-    return _land_and_report(with_outcome(pages), land, landing.failed_pages)
+    return _land_and_report(with_outcome(_waiting(pages, raw, skip)), land, landing.failed_pages)
 
 
-def land_rate_responses(landing: LandingArea, responses: DataFrame, runs: DataFrame) -> int:
-    """Land the rates of those ``runs`` that ask for the supported pair and are not landed yet."""
-    supported = only_runs(responses, runs.where(asks_for_supported_pair()))
-    responses = _not_landed(supported, landing.raw_rates)
+def land_rate_responses(
+    landing: LandingArea, responses: DataFrame, poll_runs: DataFrame, skip: DataFrame | None = None
+) -> int:
+    """Like ``land_market_pages``, for the rates of the runs that ask for the supported pair."""
 
-    def land(verdicts: DataFrame, _: RunRange) -> int:
+    def land(verdicts: DataFrame, runs: RunRange) -> int:
         chosen = first_usable(verdicts, ["run_id"]).select("response_id")
-        return landing.raw_rates.append(rate_records(_bodies(responses, chosen)))
+        return landing.raw_rates.append(rate_records(_bodies(responses.where(runs.condition()), chosen)))
 
-    judged = with_outcome(responses, lone_object=True)
+    supported = only_runs(responses, poll_runs.where(asks_for_supported_pair()))
+    judged = with_outcome(_waiting(supported, landing.raw_rates, skip), lone_object=True)
     return _land_and_report(judged, land, landing.failed_rate_responses)
 
 
-def _not_landed(responses: DataFrame, raw: Table) -> DataFrame:
+def _waiting(responses: DataFrame, raw: Table, skip: DataFrame | None) -> DataFrame:
     runs = None if raw.is_empty() else RunRange.of(responses)
-    return without_runs(responses, raw.read(runs)) if runs else responses
+    if runs:
+        responses = without_runs(responses, raw.read(runs))
+    return responses if skip is None else without_runs(responses, skip)
 
 
 def _land_and_report(
@@ -86,7 +89,8 @@ def _land_and_report(
 
 
 def _bodies(responses: DataFrame, chosen: DataFrame) -> DataFrame:
-    return first_per(responses, ["response_id"], "run_id").join(chosen, "response_id")
+    """The chosen responses, once each however often they were delivered."""
+    return first_per(join_summary(responses, chosen, ["response_id"]), ["response_id"], "run_id")
 
 
 def extract_market_snapshots(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -97,7 +101,7 @@ def extract_market_snapshots(spark: SparkSession, data_dir: str, location: str |
     """
     pages, landed = read_inputs(spark, data_dir, "market_pages", "market_quotes")
     landing = LandingArea(spark, location)
-    land_market_pages(landing, without_runs(pages, landed))
+    land_market_pages(landing, pages, skip=landed)
     return landing.raw_quotes.read().select(
         "run_id", "page", "position", "id", "symbol", "name", "image", "current_price",
         "market_cap", "market_cap_rank", "total_volume", "circulating_supply", "max_supply",
@@ -113,7 +117,7 @@ def extract_exchange_rates(spark: SparkSession, data_dir: str, location: str | N
     """
     responses, runs, landed = read_inputs(spark, data_dir, "fx_responses", "poll_runs", "fx_quotes")
     landing = LandingArea(spark, location)
-    land_rate_responses(landing, without_runs(responses, landed), runs)
+    land_rate_responses(landing, responses, runs, skip=landed)
     return landing.raw_rates.read().select(
         "run_id", "position", "moneda", "compra", "venta", "fecha_actualizacion", "origen_mesa",
         "origen_plazo",

@@ -56,12 +56,12 @@ def quarantine(raw_quotes: DataFrame, location: str) -> tuple[DataFrame, DataFra
 
 def arrival_audit(raw_quotes: DataFrame) -> DataFrame:
     """Per asset, its quotes by whether they are newer than everything that earlier runs brought."""
-    time, mark = F.col("last_updated"), F.col("mark")
+    time, mark = F.col("last_updated"), F.col("newest.last_updated")
     identified = with_quote_time(raw_quotes.where(F.col("id").isNotNull()))
     arrivals = identified.groupBy("id", "run_id", time).agg(F.count("*").alias("quotes"))
     # A run's own earlier times are below a quote's, so letting them into its mark changes nothing.
     series = Series.by_run(["id"], RunRange.of(raw_quotes), "last_updated")
-    marked = series.with_earlier(arrivals, mark=running_max(time))
+    marked = series.with_earlier(arrivals, newest=running_max(F.struct(time, "quotes")))
     kinds = {
         "fresh": time.isNotNull() & (mark.isNull() | (time > mark)),
         "repolled": time == mark,

@@ -27,6 +27,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Shuffled rows are narrow and costly to work on, so small partitions are worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A response body can take 300 KB, and the default batch of 4,096 would take over a gigabyte.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
 }
 
 # These can only be given to a session that is about to start.

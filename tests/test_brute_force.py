@@ -7,7 +7,7 @@ import numpy as np
 
 from quoteloom.analytics.board import large_price_moves
 from quoteloom.analytics.moves import anchored_price_swings
-from quoteloom.analytics.prices import smoothed_prices
+from quoteloom.analytics.smoothing import smoothed_prices
 from quoteloom.analytics.snapshots import capped_index_weights
 from quoteloom.models.factors import market_factor_loadings
 from quoteloom.plans.cleaning import format_text_amounts, normalize_text_snapshots

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quoteloom.analytics.prices import smoothed
+from quoteloom.analytics.smoothing import smoothed
 from quoteloom.operators import nearest
 from quoteloom.operators.components import connected_components
 from quoteloom.operators.correlation import CorrelationSearch
@@ -69,7 +69,7 @@ def test_places_and_medians_of_a_hot_group(spark):
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("value"), "id"))
     assert_rows(with_place(table, ["key"], F.desc("value"), "id"), rows_of(table.withColumn("place", place)))
     medians = [
-        {"key": key, "median": statistics.median(row["value"] for row in group)}
+        {"key": key, "size": len(group), "median": statistics.median(row["value"] for row in group)}
         for key, group in grouped(rows, "key").items()
     ]
     assert_rows(exact_median(table, ["key"], "value"), medians)

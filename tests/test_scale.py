@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from quoteloom.analytics import board, currency, market, moves, prices, risk, snapshots
+from quoteloom.analytics import board, currency, market, moves, prices, risk, smoothing, snapshots, trailing
 from quoteloom.operators.joins import join_summary
 from quoteloom.quality import quotes
 from quoteloom.session import SHARED_FOLDER_SETTING, cut_lineage, scratch_folder, shared_folder
@@ -14,12 +14,13 @@ from tests.support import settings
 TICK_JOBS = [
     moves.anchored_price_swings,
     moves.record_price_breaks,
-    prices.smoothed_prices,
+    smoothing.smoothed_prices,
     prices.time_weighted_prices,
-    prices.trailing_day_price_range,
+    trailing.trailing_day_price_range,
     quotes.check_reported_day_change,
     quotes.frozen_quote_spells,
     quotes.isolated_price_spikes,
+    quotes.quote_arrival_audit,
     quotes.supply_jumps,
     risk.max_drawdowns,
 ]
