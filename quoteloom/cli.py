@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -21,6 +22,7 @@ from quoteloom.plans.staging import staging_rows
 from quoteloom.plans.warehouse import STORED_INPUTS, Warehouse
 from quoteloom.runs import ALL_RUNS, RunRange
 from quoteloom.session import build_session
+from quoteloom.sinks.compaction import compact_all
 from quoteloom.sinks.csv_export import export_csv
 from quoteloom.sinks.database import Database
 from quoteloom.sources.paged import DEFAULT_ASSET_COUNT
@@ -108,13 +110,14 @@ def _dedupe(spark: SparkSession, given: Arguments):
 
 def _compact(spark: SparkSession, given: Arguments):
     """Merge the small files of the landing area and the warehouse."""
-    with keeping_latest_quotes(Warehouse(spark, given.warehouse)):
-        return {name: maintenance.compact(table) for name, table in _tables(spark, given).items()}
+    landing, warehouse = LandingArea(spark, given.landing), Warehouse(spark, given.warehouse)
+    return compact_all(landing) | maintenance.compact_warehouse(warehouse)
 
 
 def _superseded(spark: SparkSession, given: Arguments):
     """List the folders that no table uses any more."""
-    return [folder for table in _tables(spark, given).values() for folder in table.superseded_folders()]
+    tables = LandingArea(spark, given.landing).tables | Warehouse(spark, given.warehouse).tables
+    return [folder for table in tables.values() for folder in table.superseded_folders()]
 
 
 def _reset(spark: SparkSession, given: Arguments):
@@ -140,10 +143,6 @@ def _run(spark: SparkSession, given: Arguments):
     pkgutil.resolve_name(f"quoteloom.{given.job}")(spark, given.input).write.parquet(given.output)
 
 
-def _tables(spark: SparkSession, given: Arguments) -> dict:
-    return LandingArea(spark, given.landing).tables | Warehouse(spark, given.warehouse).tables
-
-
 COMMANDS: dict[str, tuple[Callable, str]] = {
     "poll": (_poll, "input market-url rate-url assets"),
     "take-over": (_take_over, "input warehouse"),
@@ -173,6 +172,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for option in options.split():
             command.add_argument(f"--{option}", **OPTIONS[option])
     given = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("quoteloom").setLevel(logging.INFO)
     report = given.action(build_session(), given)
     if report is not None:
         print(json.dumps(report))

@@ -49,6 +49,8 @@ class Series:
     Keys must not be null, and ``order`` must not tie within a series. The first of ``blocks``
     maps the leading order column to a block number that never falls along the series; each
     further one groups the blocks before it in the same way.
+
+    Without keys Spark warns of a window with no partitions. It holds just one row per block.
     """
 
     keys: tuple[str, ...]

@@ -2,24 +2,24 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.functions.money import convert_price
 from quoteloom.operators.nearest import join_nearest
 from quoteloom.plans.facts import CONVERTED_PRICE, rebuild_quote_facts
 from quoteloom.plans.landing import LandingArea
+from quoteloom.plans.latest import keeping_latest_quotes
 from quoteloom.plans.rates import rate_timeline
 from quoteloom.plans.staging import read_cleaned, read_staged, stage_quotes
 from quoteloom.plans.tiers import store_tier_facts
 from quoteloom.plans.warehouse import STORED_INPUTS, Warehouse
 from quoteloom.schemas import STORED_QUOTES
 from quoteloom.session import cut_lineage, side_by_side
-from quoteloom.sinks.table import DAY, Folder, Table
+from quoteloom.sinks.compaction import compact, compact_all
+from quoteloom.sinks.table import Table
 from quoteloom.sources.inputs import read_input
 
-SMALL_FILE_BYTES = 16 * 2**20
-
 
 def restate_prices(warehouse: Warehouse, rates: DataFrame | None = None) -> DataFrame:
     """Reprice the facts for which a closer rate has become known; return what changed.
@@ -69,39 +69,10 @@ def dedupe_facts(warehouse: Warehouse) -> DataFrame:
     return distinct
 
 
-def compact(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> int:
-    """Rewrite the days whose files are small on average; return the number of rows rewritten.
-
-    A table without days is treated as one. The new files replace the old in a single step, and
-    only if every day still has the same number of rows.
-    """
-    expected = {
-        day: size.rows
-        for day, size in _day_sizes(table, table.folders()).items()
-        if size.files > 1 and size.bytes < size.files * small_file_bytes
-    }
-    if not expected:
-        return 0
-    stale = table.folders(days=expected)
-    draft = table.write(table.clustered(table.read_folders(stale)))
-    if {day: size.rows for day, size in _day_sizes(table, draft.folders).items()} != expected:
-        raise RuntimeError(f"compacting {table.location} changed row counts; the old files stay")
-    table.publish(add=draft.folders, remove=stale)
-    return draft.rows
-
-
-def _day_sizes(table: Table, folders: list[Folder]) -> dict[str | None, Row]:
-    """The ``files``, ``rows`` and ``bytes`` of each day in the folders."""
-    if not folders:
-        return {}
-    days = (
-        table.read_folders(folders, DAY, "_metadata.file_path", "_metadata.file_size")
-        .groupBy(DAY, "file_path", "file_size")
-        .count()
-        .groupBy(DAY)
-        .agg(F.count("*").alias("files"), F.sum("count").alias("rows"), F.sum("file_size").alias("bytes"))
-    )
-    return {size[DAY]: size for size in days.collect()}
+def compact_warehouse(warehouse: Warehouse) -> dict[str, int]:
+    """Compact all warehouse tables; return the rows rewritten in each."""
+    with keeping_latest_quotes(warehouse):
+        return compact_all(warehouse)
 
 
 def restate_converted_prices(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

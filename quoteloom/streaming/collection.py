@@ -6,6 +6,7 @@ from pyspark.sql.types import BooleanType
 from quoteloom.plans.cleaning import normalize_snapshots
 from quoteloom.plans.facts import fact_report
 from quoteloom.plans.loading import load_steps, run_steps
+from quoteloom.plans.maintenance import compact_warehouse
 from quoteloom.plans.rates import valid_rates
 from quoteloom.plans.warehouse import Warehouse
 from quoteloom.schemas import RAW_QUOTES, RAW_RATES, schema_of
@@ -31,6 +32,9 @@ class MarketCollection(StreamJob):
         cleaned = normalize_snapshots(spread_by_day(quotes))
         run_steps(load_steps(self.warehouse, cleaned, valid_rates(rates)))
 
+    def compact(self) -> None:
+        compact_warehouse(self.warehouse)
+
     def result(self) -> DataFrame:
         return self.warehouse.fact_quotes.read()
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quoteloom.sinks.compaction import compact_all
 from quoteloom.sinks.table import Table, TableGroup
 
 POLL_TRIGGER = "10 minutes"
@@ -18,6 +19,9 @@ class StreamJob(TableGroup, ABC):
     stores the batch number with its rows, and ``is_due`` skips it the second time.
     """
 
+    # About once a day at the default trigger.
+    batches_per_compaction = 144
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Filter and narrow the stream, so that the scan reads only what the job needs."""
         return stream
@@ -30,10 +34,14 @@ class StreamJob(TableGroup, ABC):
     def result(self) -> DataFrame:
         """The job's output as it stands."""
 
+    def compact(self) -> None:
+        """Merge the small files of past batches. The job is its tables' only writer, so this is its task."""
+        compact_all(self)
+
     def start(self, stream: DataFrame, every: str | None = POLL_TRIGGER) -> StreamingQuery:
         """Start where the job last stopped; with ``every=None`` it ends once it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.foreachBatch(self.update).trigger(**trigger)
+        writer = self.prepare(stream).writeStream.foreachBatch(self._process).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.location}/_checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -41,6 +49,11 @@ class StreamJob(TableGroup, ABC):
         self.start(stream, every=None).awaitTermination()
         return self.result()
 
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        self.update(batch, batch_id)
+        if (batch_id + 1) % self.batches_per_compaction == 0:
+            self.compact()
+
 
 def is_due(table: Table, batch_id: int) -> bool:
     """False if the table was last written with ``batch=batch_id``."""

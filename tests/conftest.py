@@ -25,7 +25,7 @@ def pytest_generate_tests(metafunc):
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "4",

@@ -5,13 +5,14 @@ import pytest
 from quoteloom.plans.dimensions import insert_new_currencies
 from quoteloom.plans.facts import CONVERTED_PRICE, rebuild_quote_facts
 from quoteloom.plans.latest import keeping_latest_quotes, merge_latest, refresh_latest_quotes
-from quoteloom.plans.maintenance import compact, dedupe_facts, restate_prices
+from quoteloom.plans.maintenance import dedupe_facts, restate_prices
 from quoteloom.plans.rates import load_exchange_rates
 from quoteloom.plans.staging import insert_new_assets, load_quote_staging, read_staged
 from quoteloom.plans.tiers import append_tier_facts
 from quoteloom.plans.warehouse import Warehouse
 from quoteloom.quality.quotes import quarantine
 from quoteloom.schemas import LATEST_QUOTES, STORED_QUOTES
+from quoteloom.sinks.compaction import compact
 from quoteloom.sources.inputs import read_input
 from tests.support import assert_rows, at, column_of, frame, rows_of, stated_rows
 

@@ -6,11 +6,12 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from quoteloom.plans.maintenance import compact
 from quoteloom.runs import RunRange
 from quoteloom.schemas import RAW_QUOTES, RUN, TEXT, schema_of
+from quoteloom.sinks.compaction import compact
 from quoteloom.sinks.csv_export import export_csv
 from quoteloom.sinks.database import Database, embedded_database
 from quoteloom.sinks.table import Table
@@ -78,6 +79,17 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, notes):
     assert (stored(table), table.note("mark")) == (["11a"], "first")
 
 
+def test_tasks_that_die_halfway_neither_lose_nor_double_rows(spark, table):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    rows = spark.range(50_000, numPartitions=2).selectExpr("id AS run_id", "timestamp_seconds(id * 9) run_ts")
+    assert table.append(rows.mapInArrow(die_on_first_attempt, rows.schema)) == 50_000
+    assert table.read().count() == table.read().distinct().count() == 50_000
+
+
 def test_a_second_writer_is_noticed(table, notes):
     table.append(notes("11a"))
     stale = table.folders()

@@ -1,4 +1,4 @@
-"""Streams give the same result however their input is cut, restarted or repeated."""
+"""Streams give the same result however their input is cut, compacted, restarted or repeated."""
 
 import random
 
@@ -45,6 +45,7 @@ STREAMS = [
 def test_batches_restarts_and_crashes_change_nothing(
     spark, awkward_dir, tmp_path, monkeypatch, job, name, tables, cut
 ):
+    monkeypatch.setattr(job, "batches_per_compaction", 2)
     parts = {table: cut(input_rows(awkward_dir, table)) for table in tables}
 
     def arrive(number: int) -> None:
