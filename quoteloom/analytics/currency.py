@@ -71,7 +71,9 @@ def split_returns(closes: DataFrame, rates: DataFrame) -> DataFrame:
     """Each daily return in pesos with its two factors, where both closes have a positive rate."""
     price, rate = F.col("price"), F.col("exchange_rate").cast("double")
     levels = {"usd_return": price, "rate_return": rate, "peso_return": price * rate}
-    returns = ((level / days_away(level, -1) - 1).alias(name) for name, level in levels.items())
+    returns = (
+        (F.try_divide(level, days_away(level, -1)) - 1).alias(name) for name, level in levels.items()
+    )
     rated = with_nearest_rate(closes, rates).where(rate > 0)
     return rated.select("id", "day", *returns).where(F.col("usd_return").isNotNull())
 

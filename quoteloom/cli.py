@@ -32,6 +32,7 @@ from quoteloom.streaming.inbox import RunInbox
 from quoteloom.streaming.job import POLL_TRIGGER, both_feeds
 
 Arguments = argparse.Namespace
+Report = dict | list | None
 
 OPTIONS = {
     "input": {"required": True, "help": "location of the input tables"},
@@ -51,22 +52,22 @@ OPTIONS = {
 }
 
 
-def _poll(spark: SparkSession, given: Arguments):
+def _poll(spark: SparkSession, given: Arguments) -> Report:
     """Fetch both feeds once and append the run to the input tables."""
     return {"run_id": poll(spark, given.input, given.market_url, given.rate_url, given.assets)}
 
 
-def _take_over(spark: SparkSession, given: Arguments):
+def _take_over(spark: SparkSession, given: Arguments) -> Report:
     """Start the warehouse from the stored tables of an earlier one."""
     Warehouse(spark, given.warehouse).take_over(given.input, *STORED_INPUTS)
 
 
-def _collect(spark: SparkSession, given: Arguments):
+def _collect(spark: SparkSession, given: Arguments) -> Report:
     """Take new responses through all layers into the warehouse."""
     return collect(spark, given.input, given.landing, given.warehouse, RunRange(*given.runs))
 
 
-def _deliver(spark: SparkSession, given: Arguments):
+def _deliver(spark: SparkSession, given: Arguments) -> Report:
     """Land one run's responses and hand the run to the stream."""
     landing, runs = LandingArea(spark, given.landing), RunRange(given.run, given.run)
     counts = run_steps(landing_steps(landing, given.input, runs))
@@ -75,19 +76,19 @@ def _deliver(spark: SparkSession, given: Arguments):
     return counts
 
 
-def _stream(spark: SparkSession, given: Arguments):
+def _stream(spark: SparkSession, given: Arguments) -> Report:
     """Keep the warehouse current with the runs delivered to the inbox."""
     runs = RunInbox(spark, given.inbox, LANDED_RUNS).stream()
     every = None if given.until_caught_up else POLL_TRIGGER
     MarketCollection(spark, given.warehouse).start(runs, every).awaitTermination()
 
 
-def _reprocess(spark: SparkSession, given: Arguments):
+def _reprocess(spark: SparkSession, given: Arguments) -> Report:
     """Replay one run from its landed rows."""
     return reprocess(LandingArea(spark, given.landing), Warehouse(spark, given.warehouse), given.run)
 
 
-def _rebuild(spark: SparkSession, given: Arguments):
+def _rebuild(spark: SparkSession, given: Arguments) -> Report:
     """Replace all quote facts by those of the raw layer."""
     landing = LandingArea(spark, given.landing)
     rates = valid_rates(landing.raw_rates.read())
@@ -95,55 +96,56 @@ def _rebuild(spark: SparkSession, given: Arguments):
     return {"fact_quotes": rebuild_quote_facts(Warehouse(spark, given.warehouse), staged, rates)}
 
 
-def _restate(spark: SparkSession, given: Arguments):
+def _restate(spark: SparkSession, given: Arguments) -> Report:
     """Correct the peso prices for which a closer rate has arrived."""
     warehouse = Warehouse(spark, given.warehouse)
     with keeping_latest_quotes(warehouse):
         return {"restated": maintenance.restate_prices(warehouse).count()}
 
 
-def _dedupe(spark: SparkSession, given: Arguments):
+def _dedupe(spark: SparkSession, given: Arguments) -> Report:
     """Remove the quote facts that an earlier warehouse stored more than once."""
     kept = maintenance.dedupe_facts(Warehouse(spark, given.warehouse))
     return kept.selectExpr("zeroifnull(sum(copies - 1)) AS removed").first().asDict()
 
 
-def _compact(spark: SparkSession, given: Arguments):
+def _compact(spark: SparkSession, given: Arguments) -> Report:
     """Merge the small files of the landing area and the warehouse."""
     landing, warehouse = LandingArea(spark, given.landing), Warehouse(spark, given.warehouse)
     return compact_all(landing) | maintenance.compact_warehouse(warehouse)
 
 
-def _superseded(spark: SparkSession, given: Arguments):
+def _superseded(spark: SparkSession, given: Arguments) -> Report:
     """List the folders that no table uses any more."""
     tables = LandingArea(spark, given.landing).tables | Warehouse(spark, given.warehouse).tables
     return [folder for table in tables.values() for folder in table.superseded_folders()]
 
 
-def _reset(spark: SparkSession, given: Arguments):
+def _reset(spark: SparkSession, given: Arguments) -> Report:
     """Empty the asset, quote, staging and tier tables and drop the currency tables."""
     Warehouse(spark, given.warehouse).reset()
 
 
-def _export(spark: SparkSession, given: Arguments):
+def _export(spark: SparkSession, given: Arguments) -> Report:
     """Export raw snapshots as dated CSV files."""
     snapshots = LandingArea(spark, given.landing).raw_quotes.read(RunRange(*given.runs))
     return {"written": export_csv(snapshots, given.output)}
 
 
-def _publish(spark: SparkSession, given: Arguments):
+def _publish(spark: SparkSession, given: Arguments) -> Report:
     """Send runs' quote facts, with their assets' names, to a table of a SQL database."""
     warehouse, properties = Warehouse(spark, given.warehouse), json.loads(given.connection.read_text())
     facts = with_asset_names(warehouse.fact_quotes.read(RunRange(*given.runs)), warehouse.dim_asset.read())
     Database(properties.pop("url"), properties).publish_runs(facts, given.table, ["run_id", "quote_id"])
 
 
-def _run(spark: SparkSession, given: Arguments):
+def _run(spark: SparkSession, given: Arguments) -> Report:
     """Run any job over the input tables and write its result as Parquet."""
     pkgutil.resolve_name(f"quoteloom.{given.job}")(spark, given.input).write.parquet(given.output)
 
 
-COMMANDS: dict[str, tuple[Callable, str]] = {
+# Each command's action and the options that it takes.
+COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], Report], str]] = {
     "poll": (_poll, "input market-url rate-url assets"),
     "take-over": (_take_over, "input warehouse"),
     "collect": (_collect, "input landing warehouse runs"),

@@ -15,6 +15,7 @@ def parse_document(body: Column | str) -> Column:
     body = as_column(body)
     end_mark = F.xxhash64(body).cast("string")
     wrapped = F.concat(F.lit("["), body, F.lit(',"'), end_mark, F.lit('"]'))
+    # Filtering a one-element array tests and returns the parse without running it twice.
     parsed = F.array(F.try_parse_json(wrapped).try_cast("array<variant>"))
     complete = F.filter(
         parsed, lambda parts: (F.size(parts) == 2) & (F.get(parts, 1).cast("string") == end_mark)

@@ -1,4 +1,4 @@
-"""Exact search for strongly correlated series, each pair judged on the days that it shares.
+"""Exact search for strongly correlated series, each pair compared on the days that it shares.
 
 Because every pair has its own days, no fixed embedding can rule pairs out without losing some.
 The correlation matrix is instead cut into tiles of bounded size. A task settles a tile with a few

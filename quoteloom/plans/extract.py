@@ -35,8 +35,8 @@ def land_market_pages(landing: LandingArea, pages: DataFrame, skip: DataFrame |
     """
     raw = landing.raw_quotes
 
-    def land(verdicts: DataFrame, runs: RunRange) -> int:
-        chosen = first_usable(verdicts, ["run_id", "page"])
+    def land(outcomes: DataFrame, runs: RunRange) -> int:
+        chosen = first_usable(outcomes, ["run_id", "page"])
         numbered = Series.by_run([], runs, "page").with_earlier(chosen, before=running_sum("records"))
         bodies = _bodies(pages.where(runs.condition()), numbered.select("response_id", "before"))
         landed_before = raw.note("landed_rows") or 0
@@ -53,13 +53,13 @@ def land_rate_responses(
 ) -> int:
     """Like ``land_market_pages``, for the rates of the runs that ask for the supported pair."""
 
-    def land(verdicts: DataFrame, runs: RunRange) -> int:
-        chosen = first_usable(verdicts, ["run_id"]).select("response_id")
+    def land(outcomes: DataFrame, runs: RunRange) -> int:
+        chosen = first_usable(outcomes, ["run_id"]).select("response_id")
         return landing.raw_rates.append(rate_records(_bodies(responses.where(runs.condition()), chosen)))
 
     supported = only_runs(responses, poll_runs.where(asks_for_supported_pair()))
-    judged = with_outcome(_waiting(supported, landing.raw_rates, skip), lone_object=True)
-    return _land_and_report(judged, land, landing.failed_rate_responses)
+    checked = with_outcome(_waiting(supported, landing.raw_rates, skip), lone_object=True)
+    return _land_and_report(checked, land, landing.failed_rate_responses)
 
 
 def _waiting(responses: DataFrame, raw: Table, skip: DataFrame | None) -> DataFrame:
@@ -70,21 +70,21 @@ def _waiting(responses: DataFrame, raw: Table, skip: DataFrame | None) -> DataFr
 
 
 def _land_and_report(
-    judged: DataFrame, land: Callable[[DataFrame, RunRange], int], failures: Table
+    checked: DataFrame, land: Callable[[DataFrame, RunRange], int], failures: Table
 ) -> int:
-    """Judge every body once, then land what is usable and report the failures not yet known."""
-    verdicts = cut_lineage(judged.drop("body"))
-    failed = verdicts.where(~is_usable()).join(failures.read(), "response_id", "left_anti")
+    """Check every body once, then land what is usable and report the failures not yet known."""
+    outcomes = cut_lineage(checked.drop("body"))
+    failed = outcomes.where(~is_usable()).join(failures.read(), "response_id", "left_anti")
 
     def land_usable() -> int:
-        runs = RunRange.of(verdicts.where(is_usable()))
-        return land(verdicts, runs) if runs else 0
+        runs = RunRange.of(outcomes.where(is_usable()))
+        return land(outcomes, runs) if runs else 0
 
     def report() -> None:
         if not failed.isEmpty():
             failures.append(failed.distinct())
 
-    landed, _ = side_by_side(judged.sparkSession, land_usable, report)
+    landed, _ = side_by_side(checked.sparkSession, land_usable, report)
     return landed
 
 

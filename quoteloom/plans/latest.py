@@ -11,6 +11,7 @@ from quoteloom.functions.times import parse_instant
 from quoteloom.plans.warehouse import Warehouse
 from quoteloom.runs import RunRange, split_runs, without_runs
 from quoteloom.schemas import LATEST_QUOTES, conform
+from quoteloom.session import scratch_folder
 from quoteloom.sinks.table import Table
 from quoteloom.sources.inputs import read_inputs
 
@@ -90,7 +91,7 @@ def upsert_latest_quotes(
             "current_price_usd": double_to_decimal("current_price"),
         }
     )
-    table = Warehouse(spark, location).latest_quotes
+    table = Table(spark, location or scratch_folder(spark, "latest-quotes"), LATEST_QUOTES)
     merge_latest(table, stored)
     for runs in split_runs(landed, batches):
         merge_latest(table, quotes.where(runs.condition()))

@@ -25,7 +25,7 @@ _NAMED_RATE = (
 )
 
 
-def judge_rates(raw_rates: DataFrame) -> DataFrame:
+def validate_rates(raw_rates: DataFrame) -> DataFrame:
     """One row per run with its ``outcome`` and, if that is ``ok``, its cleaned selling rate.
 
     A run must have landed exactly one row, and that row must price the source currency.
@@ -58,7 +58,7 @@ def judge_rates(raw_rates: DataFrame) -> DataFrame:
 
 def valid_rates(raw_rates: DataFrame) -> DataFrame:
     """The cleaned rate of each valid run. Only these runs have their quotes loaded."""
-    return judge_rates(raw_rates).where(F.col("outcome") == VALID).drop("outcome")
+    return validate_rates(raw_rates).where(F.col("outcome") == VALID).drop("outcome")
 
 
 def rate_timeline(
@@ -77,11 +77,11 @@ def rate_timeline(
 
 def clean_rates(landing: LandingArea, raw_rates: DataFrame) -> int:
     """Write valid runs to the cleaned layer and the others, with their reason, beside it."""
-    judged, valid = judge_rates(raw_rates), F.col("outcome") == VALID
+    checked, valid = validate_rates(raw_rates), F.col("outcome") == VALID
     cleaned, _ = side_by_side(
         raw_rates.sparkSession,
-        lambda: landing.cleaned_rates.replace_runs(judged.where(valid), runs=raw_rates),
-        lambda: landing.rejected_rates.replace_runs(judged.where(~valid), runs=raw_rates),
+        lambda: landing.cleaned_rates.replace_runs(checked.where(valid), runs=raw_rates),
+        lambda: landing.rejected_rates.replace_runs(checked.where(~valid), runs=raw_rates),
     )
     return cleaned
 

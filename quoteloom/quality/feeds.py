@@ -11,11 +11,11 @@ from quoteloom.sources.responses import usable_pages, with_outcome
 
 def response_outcomes(pages: DataFrame, rate_responses: DataFrame) -> DataFrame:
     """Per feed, day and outcome: the responses, their runs, and how many came more than once."""
-    judged = {"market": with_outcome(pages), "fx": with_outcome(rate_responses, lone_object=True)}
+    checked = {"market": with_outcome(pages), "fx": with_outcome(rate_responses, lone_object=True)}
     day = F.to_date("run_ts").alias("day")
     market, rates = (
         rows.select(F.lit(feed).alias("feed"), day, "outcome", "run_id", "response_id")
-        for feed, rows in judged.items()
+        for feed, rows in checked.items()
     )
     return (
         market.union(rates)

@@ -45,13 +45,13 @@ def with_faults(raw_quotes: DataFrame) -> DataFrame:
 
 
 def quarantine(raw_quotes: DataFrame, location: str) -> tuple[DataFrame, DataFrame]:
-    """Write each quote whole to ``verdict=passed`` or ``verdict=failed``; return both, read back."""
-    verdict = F.when(F.size("reasons") == 0, "passed").otherwise("failed")
-    judged = with_faults(raw_quotes).withColumn("verdict", verdict)
-    judged.write.partitionBy("verdict").parquet(location)
-    stored = raw_quotes.sparkSession.read.schema(judged.schema).parquet(location)
-    passed, failed = (stored.where(F.col("verdict") == name) for name in ("passed", "failed"))
-    return passed.drop("verdict", "reasons"), failed.drop("verdict")
+    """Write each quote whole to ``result=passed`` or ``result=failed``; return both, read back."""
+    result = F.when(F.size("reasons") == 0, "passed").otherwise("failed")
+    checked = with_faults(raw_quotes).withColumn("result", result)
+    checked.write.partitionBy("result").parquet(location)
+    stored = raw_quotes.sparkSession.read.schema(checked.schema).parquet(location)
+    passed, failed = (stored.where(F.col("result") == name) for name in ("passed", "failed"))
+    return passed.drop("result", "reasons"), failed.drop("result")
 
 
 def arrival_audit(raw_quotes: DataFrame) -> DataFrame:

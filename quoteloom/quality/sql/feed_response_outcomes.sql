@@ -1,5 +1,5 @@
--- uses: judged_responses
+-- uses: classified_responses
 SELECT feed, CAST(run_ts AS DATE) AS day, outcome, count(DISTINCT response_id) AS responses,
     count(DISTINCT run_id) AS runs, count(*) - count(DISTINCT response_id) AS redelivered
-FROM judged_responses
+FROM classified_responses
 GROUP BY ALL

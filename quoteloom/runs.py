@@ -46,7 +46,7 @@ def split_runs(rows: DataFrame, parts: int) -> list[RunRange]:
     starts, last = rows.agg(F.percentile_approx("run_id", shares, 100), F.max("run_id")).first()
     if last is None:
         return []
-    starts = sorted({ALL_RUNS.first, *(min(start, last) for start in starts[1:])})
+    starts = sorted({ALL_RUNS.first, *starts[1:]})
     return [RunRange(start, end - 1) for start, end in pairwise([*starts, last + 1])]
 
 

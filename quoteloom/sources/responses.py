@@ -1,4 +1,4 @@
-"""Judging the feeds' HTTP responses and turning their JSON bodies into rows."""
+"""Classifying the feeds' HTTP responses and turning their JSON bodies into rows."""
 
 from collections.abc import Sequence
 
@@ -40,18 +40,18 @@ def with_outcome(responses: DataFrame, lone_object: bool = False) -> DataFrame:
         .when((count == objects) | ((keys > 0) & F.lit(lone_object)), USABLE)
         .otherwise("wrong_shape")
     )
-    judged = with_computed(parsed, "_shape", shape).withColumn("outcome", outcome)
+    checked = with_computed(parsed, "_shape", shape).withColumn("outcome", outcome)
     records = F.when(is_usable(), F.coalesce(count, F.lit(1)))
-    return judged.withColumn("records", records).drop("_document", "_shape")
+    return checked.withColumn("records", records).drop("_document", "_shape")
 
 
 def is_usable() -> Column:
     return F.col("outcome") == USABLE
 
 
-def first_usable(judged: DataFrame, request: Sequence[str]) -> DataFrame:
+def first_usable(checked: DataFrame, request: Sequence[str]) -> DataFrame:
     """For each request its earliest usable response, once, however often it was delivered."""
-    return first_per(judged.where(is_usable()), request, "response_id")
+    return first_per(checked.where(is_usable()), request, "response_id")
 
 
 def usable_pages(pages: DataFrame) -> DataFrame:

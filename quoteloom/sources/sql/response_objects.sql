@@ -1,8 +1,8 @@
 -- The objects in the first usable response to each request.
--- uses: judged_responses
+-- uses: classified_responses
 WITH chosen AS (
     SELECT *, if(json_type(document) = 'ARRAY', json_extract(document, '$[*]'), [document]) AS objects
-    FROM judged_responses
+    FROM classified_responses
     WHERE outcome = 'ok'
     QUALIFY row_number() OVER (PARTITION BY feed, run_id, page ORDER BY response_id) = 1
 )

@@ -1,4 +1,4 @@
-"""Models are judged on held-out days and on markets with planted structure."""
+"""Models are measured on held-out days and on markets with planted structure."""
 
 import math
 import random

@@ -1,4 +1,4 @@
-"""Judging and parsing responses, paging and fetching. All bodies are made up for the tests."""
+"""Classifying and parsing responses, paging and fetching. All bodies are made up for the tests."""
 
 import io
 import json
@@ -42,7 +42,7 @@ def page(run_id: int, number: int, size: int, status: int = 200) -> dict:
     return keys | {"page": number, "status": status, "body": body}
 
 
-def test_bodies_are_judged_by_strict_json(spark):
+def test_bodies_are_classified_by_strict_json(spark):
     pages = frame(spark, MARKET_PAGES, [{"status": 200, "body": body} for body in OUTCOMES])
     assert dict(with_outcome(pages).select("body", "outcome").collect()) == OUTCOMES
 
