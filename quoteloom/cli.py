@@ -48,6 +48,7 @@ OPTIONS = {
     "until-caught-up": {"action": "store_true", "help": "stop instead of waiting for more runs"},
     "connection": {"type": Path, "required": True, "help": "JSON file with a JDBC url and properties"},
     "table": {"default": "fact_quotes"},
+    "location": {"help": "where a job that keeps tables has them; by default a new shared folder"},
     "job": {"required": True, "help": "module and function, such as analytics.risk.max_drawdowns"},
 }
 
@@ -141,7 +142,9 @@ def _publish(spark: SparkSession, given: Arguments) -> Report:
 
 def _run(spark: SparkSession, given: Arguments) -> Report:
     """Run any job over the input tables and write its result as Parquet."""
-    pkgutil.resolve_name(f"quoteloom.{given.job}")(spark, given.input).write.parquet(given.output)
+    job = pkgutil.resolve_name(f"quoteloom.{given.job}")
+    options = {"location": given.location} if given.location else {}
+    job(spark, given.input, **options).write.parquet(given.output)
 
 
 # Each command's action and the options that it takes.
@@ -160,7 +163,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], Report], str]] = {
     "reset": (_reset, "warehouse"),
     "export": (_export, "landing output runs"),
     "publish": (_publish, "warehouse connection table runs"),
-    "run": (_run, "job input output"),
+    "run": (_run, "job input output location"),
 }
 
 

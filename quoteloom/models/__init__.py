@@ -1 +1 @@
-"""Models fitted with Spark ML: factors, segments, forecasts, anomalies and regimes."""
+"""Fitted models: factors, segments, forecasts, anomalies and regimes."""

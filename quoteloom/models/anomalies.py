@@ -24,7 +24,9 @@ SIGNALS = ("price", "volume", "supply", "cap")
 _NORMAL_SPREAD = 1.645
 # Strays below one percent are routine even for figures that hardly ever move.
 _LEAST_SCALE = 0.01
+# While correlations are learned, no stray counts as more than this many usual sizes.
 _CLIP = 3.0
+# Keeps the correlation matrix invertible when a signal never varies.
 _RIDGE = 0.05
 
 

@@ -59,7 +59,7 @@ def _standardized(returns: DataFrame, min_returns: int) -> DataFrame:
 
 
 def _day_products(assets: DataFrame) -> tuple[list[int], np.ndarray]:
-    """The days and, for each two of them, the sum over all assets of their scores' product."""
+    """The days and, as a lower triangle, the sum over all assets of each two days' scores' product."""
     found = assets.select(F.explode("points.day")).distinct().limit(MAX_DAYS + 1).collect()
     if len(found) > MAX_DAYS:
         raise ValueError(f"a factor is extracted from at most {MAX_DAYS} days at a time")

@@ -69,6 +69,7 @@ class CorrelationSearch:
         return join_summary(members, sizes, ["group_id"]).join(links, "id")
 
     def _per_tile(self, series: DataFrame, settle: Callable, schema: str) -> DataFrame:
+        # An id has one point for each calendar day at most.
         points = F.collect_list(F.struct(F.unix_date("day").alias("day"), "value"))
         vectors = cut_lineage(
             series.groupBy("id")

@@ -9,14 +9,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.operators.joins import join_summary
+from quoteloom.operators.joins import join_summary, not_matching
 from quoteloom.operators.ranking import first_per
 from quoteloom.operators.series import Series, running_sum
 from quoteloom.plans.landing import LandingArea
 from quoteloom.runs import RunRange, only_runs, without_runs
 from quoteloom.schemas import SOURCE_CURRENCY, TARGET_CURRENCY
 from quoteloom.session import cut_lineage, side_by_side
-from quoteloom.sinks.table import Table
+from quoteloom.sinks.table import Draft, Table
 from quoteloom.sources.inputs import read_inputs
 from quoteloom.sources.responses import first_usable, is_usable, market_records, rate_records, with_outcome
 
@@ -35,17 +35,14 @@ def land_market_pages(landing: LandingArea, pages: DataFrame, skip: DataFrame |
     """
     raw = landing.raw_quotes
 
-    def land(outcomes: DataFrame, runs: RunRange) -> int:
+    def records(outcomes: DataFrame, runs: RunRange) -> DataFrame:
         chosen = first_usable(outcomes, ["run_id", "page"])
         numbered = Series.by_run([], runs, "page").with_earlier(chosen, before=running_sum("records"))
         bodies = _bodies(pages.where(runs.condition()), numbered.select("response_id", "before"))
-        landed_before = raw.note("landed_rows") or 0
-        quote_id = landed_before + F.zeroifnull("before") + F.col("position")
-        draft = raw.write(raw.clustered(market_records(bodies).withColumn("quote_id", quote_id)))
-        raw.publish(add=draft.folders, landed_rows=landed_before + draft.rows)
-        return draft.rows
+        quote_id = _landed_rows(raw) + F.zeroifnull("before") + F.col("position")
+        return raw.clustered(market_records(bodies).withColumn("quote_id", quote_id))
 
-    return _land_and_report(with_outcome(_waiting(pages, raw, skip)), land, landing.failed_pages)
+    return _land(with_outcome(_waiting(pages, raw, skip)), records, raw, landing.failed_pages)
 
 
 def land_rate_responses(
@@ -53,13 +50,13 @@ def land_rate_responses(
 ) -> int:
     """Like ``land_market_pages``, for the rates of the runs that ask for the supported pair."""
 
-    def land(outcomes: DataFrame, runs: RunRange) -> int:
+    def records(outcomes: DataFrame, runs: RunRange) -> DataFrame:
         chosen = first_usable(outcomes, ["run_id"]).select("response_id")
-        return landing.raw_rates.append(rate_records(_bodies(responses.where(runs.condition()), chosen)))
+        return rate_records(_bodies(responses.where(runs.condition()), chosen))
 
     supported = only_runs(responses, poll_runs.where(asks_for_supported_pair()))
     checked = with_outcome(_waiting(supported, landing.raw_rates, skip), lone_object=True)
-    return _land_and_report(checked, land, landing.failed_rate_responses)
+    return _land(checked, records, landing.raw_rates, landing.failed_rate_responses)
 
 
 def _waiting(responses: DataFrame, raw: Table, skip: DataFrame | None) -> DataFrame:
@@ -69,23 +66,31 @@ def _waiting(responses: DataFrame, raw: Table, skip: DataFrame | None) -> DataFr
     return responses if skip is None else without_runs(responses, skip)
 
 
-def _land_and_report(
-    checked: DataFrame, land: Callable[[DataFrame, RunRange], int], failures: Table
+def _land(
+    checked: DataFrame, records: Callable[[DataFrame, RunRange], DataFrame], raw: Table, failures: Table
 ) -> int:
-    """Check every body once, then land what is usable and report the failures not yet known."""
+    """Check every body once, report the new failures and land the ``records`` of what is usable."""
     outcomes = cut_lineage(checked.drop("body"))
-    failed = outcomes.where(~is_usable()).join(failures.read(), "response_id", "left_anti")
+    failed = not_matching(outcomes.where(~is_usable()), failures.read(), ["response_id"])
 
-    def land_usable() -> int:
+    def write() -> Draft | None:
         runs = RunRange.of(outcomes.where(is_usable()))
-        return land(outcomes, runs) if runs else 0
+        return raw.write(records(outcomes, runs)) if runs else None
 
     def report() -> None:
         if not failed.isEmpty():
             failures.append(failed.distinct())
 
-    landed, _ = side_by_side(checked.sparkSession, land_usable, report)
-    return landed
+    draft, _ = side_by_side(raw.spark, write, report)
+    if draft is None:
+        return 0
+    # A landed run is not looked at again, so it is published only once its failures are stored.
+    raw.publish(add=draft.folders, landed_rows=_landed_rows(raw) + draft.rows)
+    return draft.rows
+
+
+def _landed_rows(raw: Table) -> int:
+    return raw.note("landed_rows") or 0
 
 
 def _bodies(responses: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from quoteloom.plans.rates import valid_rates
 from quoteloom.plans.warehouse import Warehouse, stamped
 from quoteloom.runs import only_runs
 from quoteloom.schemas import STG_QUOTES, TIME_FIELDS, conform
-from quoteloom.sources.inputs import read_inputs, spread_by_day
+from quoteloom.sources.inputs import read_inputs, spread_if_small
 
 
 def staging_rows(cleaned_quotes: DataFrame, rates: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def stage_quotes(warehouse: Warehouse, cleaned_quotes: DataFrame, rates: DataFra
 def read_cleaned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The landed quotes and the valid runs' rates, cleaned on the fly for a load."""
     raw_quotes, raw_rates = read_inputs(spark, data_dir, "market_quotes", "fx_quotes")
-    return normalize_snapshots(spread_by_day(raw_quotes)), valid_rates(raw_rates)
+    return normalize_snapshots(spread_if_small(raw_quotes)), valid_rates(raw_rates)
 
 
 def read_staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

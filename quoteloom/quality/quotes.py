@@ -59,9 +59,9 @@ def arrival_audit(raw_quotes: DataFrame) -> DataFrame:
     time, mark = F.col("last_updated"), F.col("newest.last_updated")
     identified = with_quote_time(raw_quotes.where(F.col("id").isNotNull()))
     arrivals = identified.groupBy("id", "run_id", time).agg(F.count("*").alias("quotes"))
-    # A run's own earlier times are below a quote's, so letting them into its mark changes nothing.
-    series = Series.by_run(["id"], RunRange.of(raw_quotes), "last_updated")
-    marked = series.with_earlier(arrivals, newest=running_max(F.struct(time, "quotes")))
+    polls = arrivals.groupBy("id", "run_id").agg(F.max(F.struct(time, "quotes")).alias("arrival"))
+    marks = Series.by_run(["id"], RunRange.of(raw_quotes)).with_earlier(polls, newest=running_max("arrival"))
+    marked = join_summary(arrivals, marks, ["id", "run_id"], "left")
     kinds = {
         "fresh": time.isNotNull() & (mark.isNull() | (time > mark)),
         "repolled": time == mark,

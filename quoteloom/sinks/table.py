@@ -185,12 +185,12 @@ class Table:
         self.publish(add=draft.folders, remove=self.folders(), **notes)
         return draft.rows
 
-    def replace_runs(self, rows: DataFrame, runs: DataFrame | None = None, **notes) -> int:
+    def replace_runs(self, rows: DataFrame | Draft, runs: DataFrame | None = None, **notes) -> int:
         """Store ``rows`` in place of the stored rows of their runs, and keep all other runs.
 
         Pass ``runs`` where a run that is being replaced may have no rows any more.
         """
-        draft = self.write(rows)
+        draft = rows if isinstance(rows, Draft) else self.write(rows)
         kept, stale = [], []
         if self.run_range():
             if runs is None:

@@ -1,7 +1,6 @@
 """The input tables, each a Parquet file or folder named ``<table>.parquet`` in one location."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quoteloom import schemas
 from quoteloom.session import configure
@@ -31,15 +30,15 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_input(spark, data_dir, name) for name in names]
 
 
-def spread_by_day(rows: DataFrame) -> DataFrame:
-    """Put all cores to work on input too small for Spark to split, keeping each day together.
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Put all cores to work on quotes too few for Spark to split, keeping them in time order.
 
-    Larger input already comes in a split for every core and is not shuffled.
+    Larger input already comes in many splits and is not shuffled.
     """
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     if size > UNSPLIT_BYTES:
         return rows
-    return rows.withColumn("_day", F.to_date("run_ts")).hint("rebalance", "_day").drop("_day")
+    return rows.repartitionByRange("run_ts", "quote_id")
 
 
 def stream_input(

@@ -10,7 +10,7 @@ from quoteloom.plans.maintenance import compact_warehouse
 from quoteloom.plans.rates import valid_rates
 from quoteloom.plans.warehouse import Warehouse
 from quoteloom.schemas import RAW_QUOTES, RAW_RATES, schema_of
-from quoteloom.sources.inputs import read_inputs, spread_by_day
+from quoteloom.sources.inputs import read_inputs, spread_if_small
 from quoteloom.streaming.inbox import replay_in_order
 from quoteloom.streaming.job import StreamJob, both_feeds, split_feeds
 
@@ -29,7 +29,7 @@ class MarketCollection(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         quotes, rates = split_feeds(batch)
-        cleaned = normalize_snapshots(spread_by_day(quotes))
+        cleaned = normalize_snapshots(spread_if_small(quotes))
         run_steps(load_steps(self.warehouse, cleaned, valid_rates(rates)))
 
     def compact(self) -> None:

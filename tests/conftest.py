@@ -1,4 +1,5 @@
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
@@ -53,8 +54,13 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def locate(awkward_dir, empty_dir) -> Callable[[str], str]:
+    """Turns a name given in ``--tables`` into its folder."""
+    generated = {"awkward": awkward_dir, "empty": empty_dir}
+    return lambda name: generated.get(name) or str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture
-def data_dir(request) -> str:
-    if request.param in ("awkward", "empty"):
-        return request.getfixturevalue(f"{request.param}_dir")
-    return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+def data_dir(request, locate) -> str:
+    return locate(request.param)

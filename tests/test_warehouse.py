@@ -21,6 +21,7 @@ from quoteloom.plans.warehouse import Warehouse
 from quoteloom.runs import RunRange
 from quoteloom.schemas import MARKET_PAGES, RAW_QUOTES, RAW_RATES, TEXT_QUOTES
 from quoteloom.sinks.database import embedded_database
+from quoteloom.sources.inputs import read_input
 from tests import plain_rules as plain
 from tests.support import assert_rows, at, column_of, frame, input_rows, rows_of, write_tables
 
@@ -215,6 +216,19 @@ def test_cleaning_again_replaces_rows_and_reports(spark):
     assert column_of(landing.rejected_rates.read().select("outcome")) == ["row_count"]
 
 
+def test_no_run_lands_or_is_cleaned_without_its_report(spark, inputs, monkeypatch):
+    def fail(rows):
+        raise OSError("disk full")
+
+    landing = LandingArea(spark)
+    monkeypatch.setattr(landing.failed_pages, "write", fail)
+    monkeypatch.setattr(landing.oversized_values, "write", fail)
+    for step, name in ((land_market_pages, "market_pages"), (clean_quotes, "market_quotes")):
+        with pytest.raises(OSError, match="disk full"):
+            step(landing, read_input(spark, inputs, name))
+    assert landing.raw_quotes.is_empty() and landing.cleaned_quotes.is_empty()
+
+
 def test_a_rejected_text_run_names_its_junk(spark):
     landing = LandingArea(spark)
     rows = [run(1) | {"market_cap": "1,5"}, run(1) | {"market_cap": "2"}, run(2) | {"market_cap": "3"}]
@@ -256,3 +270,6 @@ def test_command_line_from_poll_to_export(spark, tmp_path, capsys):
 
     command("run --job quality.feeds.feed_response_outcomes --input {home}/in --output {home}/report")
     assert column_of(spark.read.parquet(f"{tmp_path}/report").select("outcome")) == ["ok", "ok"]
+    job = "--job plans.dimensions.insert_new_currencies --input " + write_tables(tmp_path)
+    command(f"run {job} --location {{home}}/warehouse --output {{home}}/currencies")
+    assert spark.read.parquet(f"{tmp_path}/currencies").count() == 2
