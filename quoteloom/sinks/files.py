@@ -9,7 +9,7 @@ class Files:
     """File operations below one location. None of them removes or overwrites anything."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.location = location.rstrip("/")
+        self.location = str(location).rstrip("/")
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
 

@@ -74,7 +74,7 @@ class Table:
         self, spark: SparkSession, location: str, schema: StructType, day_of: str | None = None
     ):
         self.spark, self.schema, self.day_of = spark, schema, day_of
-        self.location = location.rstrip("/")
+        self.location = str(location).rstrip("/")
         self._files = Files(spark, location)
         self._seen = Version()
 

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom import schemas
 from quoteloom.session import configure
+from quoteloom.sinks.files import Files
+from quoteloom.sinks.table import Table
 
 INPUT_SCHEMAS = {
     "poll_runs": schemas.POLL_RUNS,
@@ -18,12 +20,23 @@ INPUT_SCHEMAS = {
     "stored_currencies": schemas.DIM_CURRENCY,
 }
 
+# The tables of a landing area that hold the same rows as an input table.
+LANDED_TABLES = {"market_quotes": "raw_quotes", "fx_quotes": "raw_rates"}
+
 UNSPLIT_BYTES = 32 * 2**20
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema, in a session configured for the library."""
-    return configure(spark).read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """An input table with its declared schema, in a session configured for the library.
+
+    Where landed rows have no input table, they come from a landing area at the same location.
+    """
+    configure(spark)
+    if name in LANDED_TABLES and not Files(spark, data_dir).exists(f"{name}.parquet"):
+        landed = Table(spark, f"{data_dir}/{LANDED_TABLES[name]}", INPUT_SCHEMAS[name])
+        if landed.exists():
+            return landed.read()
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
