@@ -9,6 +9,13 @@ from tests.awkward_market import awkward_tables
 from tests.support import write_tables
 
 
+def ready_made(name: str) -> str:
+    """The folder of one set of ready-made tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
@@ -40,7 +47,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The ready-made tables at scale 0.01."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return ready_made("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -58,7 +65,7 @@ def empty_dir(tmp_path_factory) -> str:
 def locate(awkward_dir, empty_dir) -> Callable[[str], str]:
     """Turns a name given in ``--tables`` into its folder."""
     generated = {"awkward": awkward_dir, "empty": empty_dir}
-    return lambda name: generated.get(name) or str(Path(os.environ["TEST_DATA_DIR"]) / name)
+    return lambda name: generated.get(name) or ready_made(name)
 
 
 @pytest.fixture

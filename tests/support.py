@@ -59,10 +59,10 @@ def input_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def stated_rows(data_dir: str, name: str) -> list[dict]:
+def stated_rows(data_dir: str, name: str, tables: Iterable[str] = INPUT_SCHEMAS) -> list[dict]:
     """The rows that DuckDB gives for one of the library's SQL statements."""
     with duckdb.connect() as database:
-        for table in INPUT_SCHEMAS:
+        for table in tables:
             database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         return database.sql(statement(name)).to_arrow_table().to_pylist()
 
@@ -75,6 +75,19 @@ def column_of(result: DataFrame) -> list:
     return result.toArrow().column(0).to_pylist()
 
 
+def rows_scanned(collected: DataFrame) -> int:
+    """How many rows the file scans of an already collected result delivered."""
+    rows, nodes = 0, [collected._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName().startswith("Scan parquet"):
+            rows += node.metrics().apply("numOutputRows").value()
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += map(node.children().apply, range(node.children().size()))
+    return rows
+
+
 def grouped(rows: Iterable[dict], *keys: str) -> dict:
     groups = defaultdict(list)
     for row in rows:
