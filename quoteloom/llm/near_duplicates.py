@@ -32,7 +32,9 @@ _SHINGLES_PER_PLACE = 16384
 _TILE = ("bucket", "band", "low", "high")
 
 
-def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 128) -> DataFrame:
+def group_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 128
+) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the least ``doc_id`` reachable over links, the row's own included, and ``kept`` says
@@ -40,13 +42,15 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     with nothing. A null id counts as greater than any other. No task holds more than about twice
     ``block_size`` texts.
     """
-    classes = _classes(docs, similarity, block_size)
-    found = look_up(docs, text_key(), classes.select("key", "n_shingles", F.col("first.id").alias("component_id")))
+    classes = _classes(docs, similarity, block_size).withColumn("component_id", F.col("first.id"))
+    found = look_up(docs, text_key(), classes.drop("first"))
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return found.withColumns({"component_id": component, "kept": component.eqNullSafe(F.col("doc_id"))})
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 128) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 128
+) -> DataFrame:
     """Exactly one row of each group, the one with the least ``doc_id``, with its columns unchanged.
 
     Rows that repeat both id and text come once; a tie between texts under one id is settled by their digest.
@@ -57,17 +61,18 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     firsts = classes.select("key", F.when(F.col("n_shingles") > 0, F.col("first")).alias(first))
     judged = look_up(docs.select(identity.alias(key)), F.col(key)["key"], firsts)
     staying = judged.where(F.col(first).isNull() | (F.col(first) == F.col(key))).select(key).distinct()
-    once = first_per(docs.withColumn(key, identity), [key], "doc_id")
+    once = docs.withColumn(key, identity).dropDuplicates([key])
     return once.join(staying, key, "left_semi").drop(key)
 
 
 def _classes(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
-    """Per distinct text: its ``key``, its ``n_shingles``, and ``id`` and ``key`` of its group's ``first`` row."""
+    """Per distinct text: its ``key``, its ``n_shingles``, and id and key of its group's ``first`` row."""
     with Workspace(docs.sparkSession, "near-duplicates") as work:
         nodes = work.store(_nodes(docs, similarity))
         members = work.store(_bucket_members(nodes, similarity))
         texts = first_per(docs.select(text_key().alias("key"), text_bytes().alias("text")), ["key"], "key")
-        candidates = work.store(texts.join(matching(nodes, members, ["node"]), "key").select("node", "signature", "text"))
+        in_buckets = matching(nodes, members, ["node"])
+        candidates = work.store(texts.join(in_buckets, "key").select("node", "signature", "text"))
 
         links = work.store(_links(_star_tiles(members, block_size), candidates, similarity))
         roots = connected_components(links)
@@ -78,7 +83,8 @@ def _classes(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFr
         rooted = _with_part(nodes, roots)
         first = F.min(F.struct(F.col("id").isNull(), F.struct("id", "key").alias("row")))["row"]
         firsts = rooted.groupBy("part").agg(first.alias("first"))
-        return stored(join_summary(rooted, firsts, ["part"]).select("key", "n_shingles", "first"), "text-classes")
+        classes = join_summary(rooted, firsts, ["part"]).select("key", "n_shingles", "first")
+        return stored(classes, "text-classes")
 
 
 def _nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -92,7 +98,8 @@ def _nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(text_key().alias("key"), "doc_id", text_bytes().alias("text"))
     id_type = texts.schema[1].dataType.simpleString()
     signed = map_rows(texts, sign_texts, f"key binary, id {id_type}, n_shingles long, signature binary")
-    return first_per(signed, ["key"], F.asc_nulls_last("id")).withColumn("node", F.monotonically_increasing_id())
+    distinct = first_per(signed, ["key"], F.asc_nulls_last("id"))
+    return distinct.withColumn("node", F.monotonically_increasing_id())
 
 
 def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -110,7 +117,7 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _star_tiles(members: DataFrame, block_size: int) -> DataFrame:
-    """Tiles in which a bucket's pivot, its member with the most bucket mates in all bands, meets the others."""
+    """Tiles in which a bucket's pivot, the member with the most mates over all bands, meets the others."""
     ranked = join_summary(members, members.groupBy("node").agg(F.sum("size").alias("mates")), ["node"])
     pivots = ranked.groupBy("bucket").agg(F.max(F.struct("mates", "node"))["node"].alias("pivot"))
     led = join_summary(members, pivots, ["bucket"]).where("node != pivot")
@@ -128,7 +135,7 @@ def _star_tiles(members: DataFrame, block_size: int) -> DataFrame:
 
 
 def _undecided(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of buckets that span components, with the places ``inside`` and ``outside`` the ``main`` one."""
+    """The members of buckets that span components, with the places inside and outside the ``main`` one."""
     rooted = _with_part(members, roots)
     parts = rooted.groupBy("bucket", "part").agg(F.sum("places").alias("places"))
     buckets = parts.groupBy("bucket").agg(
@@ -174,7 +181,8 @@ def _survivors(members: list[tuple], test: SequentialTest, similarity: Similarit
     *_, nodes, parts, blocks, packed = zip(*members)
     signatures = np.frombuffer(b"".join(packed), SIGNATURE_TYPE).reshape(len(nodes), -1)
     sides = np.array(nodes if low == high else blocks)
-    pairs = test.survivors(signatures, np.argwhere(np.less.outer(sides, sides) & np.not_equal.outer(parts, parts)))
+    undecided = np.less.outer(sides, sides) & np.not_equal.outer(parts, parts)
+    pairs = test.survivors(signatures, np.argwhere(undecided))
     if band and len(pairs):
         # A pair that shares several buckets is verified in the first of them.
         earlier = signatures.reshape(len(nodes), similarity.bands, -1)[:, :band]
