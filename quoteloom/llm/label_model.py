@@ -10,7 +10,7 @@ import numpy as np
 
 # Every rate is drawn toward a more general one with the weight of this many documents.
 _SMOOTHING = 1.0
-_MAX_ITERATIONS = 200
+_MAX_ITERATIONS = 100
 _TOLERANCE = 1e-6
 
 
@@ -28,31 +28,51 @@ class LabelModel:
         right = self.prior * self.rates[1]
         return right / (right + (1 - self.prior) * self.rates[0])
 
+    def log_likelihoods(self, votes: np.ndarray) -> np.ndarray:
+        """The log-probability of each label together with each row of boolean votes."""
+        logs = np.log([[1 - self.prior], [self.prior]]).repeat(len(votes), axis=1)
+        outcomes = np.log(np.stack([1 - self.conditional_rates, self.conditional_rates], axis=-1))
+        bits = votes.view(np.uint8)
+        for voter, parent in enumerate(self.parents):
+            logs += outcomes[:, bits[:, parent], voter, bits[:, voter]]
+        return logs
+
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance of label 1 for each row of boolean votes."""
-        log_odds = np.full(len(votes), np.log(self.prior / (1 - self.prior)))
-        for voter, parent in enumerate(self.parents):
-            fires = self.conditional_rates[:, :, voter]
-            evidence = np.log([(1 - fires[1]) / (1 - fires[0]), fires[1] / fires[0]])
-            log_odds += evidence[votes[:, voter].astype(int), votes[:, parent].astype(int)]
-        return 1 / (1 + np.exp(-log_odds))
+        negative, positive = self.log_likelihoods(votes)
+        return np.exp(positive - np.logaddexp(negative, positive))
 
 
-def fit_label_model(votes: np.ndarray, negatives: np.ndarray, positives: np.ndarray, unknown: np.ndarray) -> LabelModel:
+def fit_label_model(
+    votes: np.ndarray, negatives: np.ndarray, positives: np.ndarray, unknown: np.ndarray
+) -> LabelModel:
     """Fit to distinct rows of boolean ``votes``, given how many documents of each kind have them.
 
-    Labelled documents keep their label. The others start as positive if any voter fires.
+    Labelled documents keep their label. For the others, each vote at first halves the doubt. Too many
+    dependencies would explain that guess's mistakes as correlations, so their number is chosen by the
+    Bayesian information criterion.
     """
-    belief = (positives + votes.any(axis=1)) / (positives + negatives + 1)
-    for _ in range(_MAX_ITERATIONS):
-        model = _maximise(votes, np.array([negatives + unknown * (1 - belief), positives + unknown * belief]))
-        belief, before = model.posterior(votes), belief
-        if np.abs(belief - before).max(initial=0) < _TOLERANCE:
-            break
-    return model
+    dependency_cost = np.log1p((negatives + positives + unknown).sum())
+
+    def fitted(max_dependencies: int) -> LabelModel:
+        belief = (positives + 1 - 0.5 ** votes.sum(axis=1)) / (positives + negatives + 1)
+        for _ in range(_MAX_ITERATIONS):
+            weights = np.array([negatives + unknown * (1 - belief), positives + unknown * belief])
+            model = _maximise(votes, weights, max_dependencies, dependency_cost)
+            belief, before = model.posterior(votes), belief
+            if unknown @ np.abs(belief - before) <= _TOLERANCE * unknown.sum():
+                break
+        return model
+
+    def merit(model: LabelModel) -> float:
+        negative, positive = model.log_likelihoods(votes)
+        likelihood = negatives @ negative + positives @ positive + unknown @ np.logaddexp(negative, positive)
+        return likelihood - dependency_cost * np.count_nonzero(model.parents != np.arange(votes.shape[1]))
+
+    return max(map(fitted, (0, 1, 2, 4, 8, votes.shape[1])), key=merit)
 
 
-def _maximise(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
+def _maximise(votes: np.ndarray, weights: np.ndarray, max_dependencies: int, least_gain: float) -> LabelModel:
     """The model for rows that count ``weights[label]`` times under each label."""
     voters = np.arange(votes.shape[1])
     totals = weights.sum(axis=1)[:, None]
@@ -66,7 +86,7 @@ def _maximise(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     spreads = np.sqrt(rates * (1 - rates))
     correlations = covariances / (spreads[:, :, None] * spreads[:, None, :])
 
-    parents = _dependence_tree(_shared_information(both, fired, totals), np.log1p(totals.sum()) / 2)
+    parents = _dependence_tree(_shared_information(both, fired, totals), max_dependencies, least_gain)
     together = both[:, voters, parents]
     if_silent = (fired - together + _SMOOTHING * rates) / (totals - fired[:, parents] + _SMOOTHING)
     if_firing = (together + _SMOOTHING * rates) / (fired[:, parents] + _SMOOTHING)
@@ -86,8 +106,8 @@ def _shared_information(both: np.ndarray, fired: np.ndarray, totals: np.ndarray)
     return (joint - entropy_term(one, total - one, other, total - other)).sum(axis=0)
 
 
-def _dependence_tree(gains: np.ndarray, least_gain: float) -> np.ndarray:
-    """Each voter's parent in the spanning forest of greatest gain, by Prim's algorithm."""
+def _dependence_tree(gains: np.ndarray, max_edges: int, least_gain: float) -> np.ndarray:
+    """Each voter's parent along the best edges of the spanning forest of greatest gain (Prim)."""
     parents = np.arange(len(gains))
     best, waiting = np.full(len(gains), least_gain), np.ones(len(gains), bool)
     while waiting.any():
@@ -95,4 +115,6 @@ def _dependence_tree(gains: np.ndarray, least_gain: float) -> np.ndarray:
         waiting[voter] = False
         closer = waiting & (gains[voter] > best)
         parents[closer], best[closer] = voter, gains[voter, closer]
+    weakest = np.argsort(-best, kind="stable")[max_edges:]
+    parents[weakest] = weakest
     return parents
