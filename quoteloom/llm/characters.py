@@ -23,6 +23,9 @@ class Characters:
         table[self._present] = [function(chr(code)) for code in self._present]
         return table[self._codes]
 
+    def lower_case(self) -> np.ndarray:
+        return self.mapped(lambda character: ord(character.lower()[0]), np.uint32)
+
     def text_at(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, positions, side="right") - 1
 

@@ -1,8 +1,8 @@
 """A quality score from the votes of a document's nearest labelled neighbours in a latent-semantic space.
 
 Terms are the corpus's most widespread words and the forms of its tokens: which kinds of character
-a token mixes, and whether it repeats an earlier pair of tokens. Shouting, keyword lists and loops
-thus lie close together whatever their language.
+a token mixes, and whether it repeats its predecessor or an earlier pair. Shouting, keyword lists and
+loops thus lie close together whatever their language.
 """
 
 from collections.abc import Iterator
@@ -17,9 +17,10 @@ from quoteloom.llm.characters import Characters, combined, runs, span_hashes
 from quoteloom.llm.corpus import labelled_sample
 
 # A token's form is the union of these bits.
-_LOWER, _UPPER, _DIGIT, _PAUSE, _EXCLAMATION, _ENCLOSURE, _SYMBOL, _REPEAT = (1 << bit for bit in range(8))
+_LOWER, _UPPER, _DIGIT, _PAUSE, _EXCLAMATION, _ENCLOSURE, _SYMBOL = (1 << bit for bit in range(7))
+_REPEAT, _STUTTER = 128, 256
 # Slot 0 counts documents, the next ones count forms, and the rest hashed words.
-_FORM_SLOTS = 256
+_FORM_SLOTS = 512
 _SLOTS = 2**18
 _BLOCK_ROWS = 256
 
@@ -123,17 +124,18 @@ def _document_frequencies(texts: list[str]) -> np.ndarray:
 def _terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The text and the slot of every occurrence of a term."""
     characters = Characters(texts)
-    kinds = characters.mapped(_kind_of, np.uint8)
-    folded = characters.mapped(lambda character: ord(character.lower()[0]), np.uint64)
+    kinds = characters.mapped(_kind_of, np.uint16)
     tokens, words = runs(kinds > 0), runs(kinds & (_LOWER | _UPPER) > 0)
     starts, stops = np.concatenate([tokens, words], axis=1)
     owners = characters.text_at(starts)
-    token_hashes, word_hashes = np.split(span_hashes(folded, starts, stops), [len(tokens[0])])
+    hashes = span_hashes(characters.lower_case(), starts, stops)
+    token_hashes, word_hashes = np.split(hashes, [len(tokens[0])])
 
     in_text = combined(token_hashes, owners[: len(token_hashes)].astype(np.uint64))
     forms = np.bitwise_or.reduceat(kinds, tokens[0]) | _REPEAT
-    _, first_seen = np.unique(combined(np.roll(in_text, 1), in_text), return_index=True)
+    _, first_seen = np.unique(combined(np.pad(in_text, (1, 0))[:-1], in_text), return_index=True)
     forms[first_seen] ^= _REPEAT
+    forms[1:][in_text[1:] == in_text[:-1]] |= _STUTTER
     word_slots = _FORM_SLOTS + (word_hashes % (_SLOTS - _FORM_SLOTS)).astype(np.int64)
     return owners, np.concatenate([forms, word_slots])
 
