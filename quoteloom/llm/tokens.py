@@ -2,6 +2,7 @@
 
 import base64
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
@@ -14,6 +15,10 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the 50k byte-level vocabularies split a text before merging its bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Merging takes quadratic time in the length of a word, so a text is encoded in bounded stretches. They end
+# before a space, where tokens end anyway, unless there is none for thousands of characters.
+_STRETCH = re.compile(r".{1,4096}\Z|.{1,4095}\S(?= )|.{1,4096}", re.DOTALL)
+
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -26,7 +31,7 @@ class Tokenizer:
     def from_file(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
         """Read lines of a base64 token and its rank; by default, the 50k file in ``TOKENIZER_DIR``."""
         if path is None and "TOKENIZER_DIR" not in os.environ:
-            raise ValueError(f"name a vocabulary file, or set TOKENIZER_DIR to the folder of {DEFAULT_VOCABULARY}")
+            raise ValueError(f"give a path, or set TOKENIZER_DIR to the folder of {DEFAULT_VOCABULARY}")
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         entries = map(bytes.split, file.read_bytes().splitlines())
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
@@ -38,6 +43,14 @@ class Tokenizer:
 
     def encoder(self) -> Callable[[str], np.ndarray]:
         """A function from a text to its ids. Special tokens in the text are ordinary text."""
-        encoding = tiktoken.Encoding("ranks", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={})
+        encoding = tiktoken.Encoding(
+            "byte_bpe", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={}
+        )
         id_type = self.id_type
-        return lambda text: encoding.encode_to_numpy(text, disallowed_special=()).astype(id_type)
+
+        def encode(text: str) -> np.ndarray:
+            parts = _STRETCH.findall(text) or [""]
+            ids = [encoding.encode_to_numpy(part, disallowed_special=()) for part in parts]
+            return np.concatenate(ids).astype(id_type)
+
+        return encode
