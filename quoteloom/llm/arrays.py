@@ -1,14 +1,11 @@
-"""Column expressions over arrays that Spark has no function for."""
+"""Running totals within an array, which Spark has no function for."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once; inside lambdas, Spark would repeat it at every use."""
-    return F.transform(F.array(value), body)[0]
+from quoteloom.functions.arrays import let
 
 
 def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:

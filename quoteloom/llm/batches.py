@@ -76,7 +76,8 @@ def tally(docs: DataFrame, group: Column, count: Callable[[list[str]], np.ndarra
                 sums[name] = sums.get(name, 0) + count([text for _, text in members])
         for name, totals in sums.items():
             slots = np.flatnonzero(totals)
-            yield pa.record_batch({"group": pa.repeat(name, len(slots)), "slot": slots, "total": totals[slots]})
+            names = pa.repeat(name, len(slots))
+            yield pa.record_batch({"group": names, "slot": slots, "total": totals[slots]})
 
     texts = _in_small_batches(docs).select(group.alias("group"), text_bytes().alias("text"))
     partial = texts.mapInArrow(partial_sums, "group string, slot long, total long")

@@ -123,7 +123,7 @@ class _Words:
         scripts[marks] = np.repeat(scripts[first - 1], after - first)
         self.starts, self.stops = runs(scripts)
         self.scripts = scripts[self.starts]
-        self._letters = self.characters.mapped(lambda letter: ord(letter.lower()[0]), np.uint32) * (scripts > 0)
+        self._letters = self.characters.lower_case() * (scripts > 0)
 
     def grams(self) -> tuple[np.ndarray, np.ndarray]:
         """The slots of the n-grams that end in each letter or word end, and each word's first column."""
@@ -191,5 +191,5 @@ def _verdict(
     main = letters.argmax()
     evidence = scores[path == main].sum(axis=0, dtype=np.float64)
     odds = np.exp(evidence - evidence.max())
-    spans = [(model.languages[path[first]], starts[first], stops[end - 1]) for first, end in zip(*runs(path + 1))]
+    spans = [(model.languages[path[at]], starts[at], stops[end - 1]) for at, end in zip(*runs(path + 1))]
     return model.languages[main], letters[main] / letters.sum() * odds[main] / odds.sum(), spans

@@ -16,6 +16,8 @@ from quoteloom.llm.batches import map_rows
 _WORD = re.compile(r"[^\W\d_]+")
 _STEM_LENGTHS = (4, 5, 6, 7)
 _NOMINATIONS_PER_TEXT = 3
+# A candidate stays if this share of the texts that hold it are positive and nominate it.
+_LEAST_SUPPORT = 0.1
 
 
 def matcher(terms: Sequence[str]) -> Callable[[str], list[int]]:
@@ -26,7 +28,7 @@ def matcher(terms: Sequence[str]) -> Callable[[str], list[int]]:
     for position, term in enumerate(terms):
         automaton.add_word(f" {term[:-1]}" if is_stem(term) else f" {term} ", position)
     automaton.make_automaton()
-    return lambda text: sorted({position for _, position in automaton.iter(" ".join(["", *_words(text), ""]))})
+    return lambda text: sorted({found for _, found in automaton.iter(" ".join(["", *_words(text), ""]))})
 
 
 def is_stem(term: str) -> bool:
@@ -38,9 +40,9 @@ def mine_terms(
 ) -> list[str]:
     """At most ``max_terms`` words and stems that mark texts with a high ``label``, the most telling first.
 
-    A candidate's texts have a mean label of ``min_precision``, with a log-likelihood ratio of ``min_evidence``
-    against the base rate. Each text then nominates its best few candidates. That weeds out the harmless
-    words that merely stand in one much-copied positive text.
+    A candidate's texts have a mean label of at least ``min_precision``, with a log-likelihood ratio of
+    ``min_evidence`` against the base rate. Each text then nominates its best few words, and stems of each
+    length. That weeds out the harmless words that merely stand in one much-copied positive text.
     """
 
     def list_terms(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -65,11 +67,11 @@ def mine_terms(
             for position in find(text):
                 family = len(candidates[position]) * is_stem(candidates[position])
                 taken[family] += 1
-                yield position, label, taken[family] <= _NOMINATIONS_PER_TEXT
+                yield position, label if taken[family] <= _NOMINATIONS_PER_TEXT else 0.0
 
-    ballots = map_rows(examples.select("text", "label"), nominate_terms, "position int, label double, named boolean")
-    shares = ballots.groupBy("position").agg(F.avg(F.col("label") * F.col("named").cast("int")).alias("share"))
-    elected = shares.where("share >= 0.1").orderBy("position").limit(max_terms)
+    ballots = map_rows(examples.select("text", "label"), nominate_terms, "position int, support double")
+    shares = ballots.groupBy("position").agg(F.avg("support").alias("share"))
+    elected = shares.where(F.col("share") >= _LEAST_SUPPORT).orderBy("position").limit(max_terms)
     return [candidates[row.position] for row in elected.collect()]
 
 

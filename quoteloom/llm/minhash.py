@@ -68,7 +68,8 @@ class Signer:
         values = shingles.astype(np.uint32)[:, None]
         least = np.full(len(self._multipliers), 2**32 - 1, np.uint32)
         for first in range(0, len(values), _SHINGLES_AT_ONCE):
-            least = np.minimum(least, (values[first : first + _SHINGLES_AT_ONCE] * self._multipliers).min(axis=0))
+            permuted = values[first : first + _SHINGLES_AT_ONCE] * self._multipliers
+            least = np.minimum(least, permuted.min(axis=0))
         return least.astype(SIGNATURE_TYPE)
 
 
@@ -100,9 +101,6 @@ def chance_of_link(compared: int, threshold: float) -> np.ndarray:
 
     A uniform prior gives a beta posterior, whose tail is a binomial distribution function.
     """
-    trials = compared + 1
-    logs = [
-        math.log(math.comb(trials, hits)) + hits * math.log(threshold) + (trials - hits) * math.log1p(-threshold)
-        for hits in range(trials)
-    ]
+    trials, hit, miss = compared + 1, math.log(threshold), math.log1p(-threshold)
+    logs = [math.log(math.comb(trials, hits)) + hits * hit + (trials - hits) * miss for hits in range(trials)]
     return np.cumsum(np.exp(logs))

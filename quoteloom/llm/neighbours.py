@@ -16,7 +16,7 @@ from quoteloom.llm.graph import Graph
 from quoteloom.llm.workspace import stored
 from quoteloom.operators.ranking import top_per
 
-_INDEX_SCHEMA = "dimension int, shard int, node long, vec_ids array<long>, vector array<double>, edges array<int>"
+_NODES = "dimension int, shard int, node long, vec_ids array<long>, vector array<double>, edges array<int>"
 _FOUND = pa.struct([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
 
@@ -50,7 +50,7 @@ def build_index(
     usable = _usable(vectors)
     shards = max(math.ceil(usable.count() / shard_rows), 1)
     dealt = usable.withColumn("shard", F.pmod(F.xxhash64("vec_id"), shards).cast("int"))
-    return stored(dealt.groupBy("dimension", "shard").applyInArrow(build_graph, _INDEX_SCHEMA), "graph-index")
+    return stored(dealt.groupBy("dimension", "shard").applyInArrow(build_graph, _NODES), "graph-index")
 
 
 def nearest_neighbours(
@@ -98,7 +98,8 @@ def _search(nodes: pa.Table, asking: pa.Table, count: int, beam: int) -> list[tu
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
+    vector = F.col("embedding").cast("array<double>")
+    typed = vectors.select(F.col("vec_id").cast("long"), vector.alias("vector"))
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     usable = typed.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
     return usable.withColumn("dimension", F.size("vector"))

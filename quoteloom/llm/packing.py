@@ -12,6 +12,8 @@ from quoteloom.llm.numbering import numbered
 from quoteloom.llm.tokens import Tokenizer
 from quoteloom.llm.workspace import stored
 
+_LAYOUT = "struct<bucket: int, bucket_length: int, batch_size: int, first_batch: long>"
+
 
 def token_sequences(docs: DataFrame, tokenizer: Tokenizer, max_length: int = 2048) -> DataFrame:
     """Each text's tokens in consecutive sequences of at most ``max_length``; nothing is cut off.
@@ -125,8 +127,8 @@ def _bucket_layout(histogram: Mapping[int, int], bucket_lengths: list[int], toke
     entries, first_batch = [], 0
     for bucket, (shorter, length) in enumerate(zip([0, *bucket_lengths], bucket_lengths)):
         batch_size = token_budget // length
-        entries.append(F.struct(*(F.lit(value).cast("long") for value in (bucket, length, batch_size, first_batch))))
+        entries.append(F.struct(*map(F.lit, (bucket, length, batch_size, first_batch))).cast(_LAYOUT))
         members = sum(count for size, count in histogram.items() if shorter < size <= length)
         first_batch += -(-members // batch_size)
-    table = F.array(*entries).cast("array<struct<bucket: int, bucket_length: int, batch_size: int, first_batch: long>>")
+    table = F.array(*entries).cast(f"array<{_LAYOUT}>")
     return F.filter(table, lambda entry: entry["bucket_length"] >= F.col("n_tokens"))[0]

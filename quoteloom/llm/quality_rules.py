@@ -28,7 +28,8 @@ COMPRESSION_BANDS = (
 _LEVEL = 3
 _SCHEMA = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean,
-    kept boolean, reason string, compression_ratio double, repetitive_share double, incompressible_share double
+    kept boolean, reason string,
+    compression_ratio double, repetitive_share double, incompressible_share double
 """
 
 
@@ -52,7 +53,7 @@ class QualityRules:
 
 
 def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Add each text's statistics, the verdict ``kept`` and the first ``reason`` against it, without a shuffle.
+    """Add each text's statistics, the verdict ``kept`` and the first ``reason`` against it. No shuffle.
 
     Words are runs of anything but ASCII white space. ``word_chars`` counts their code points,
     ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words`` the words in
@@ -66,9 +67,12 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
 
 def drop_rejected(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``apply_quality_rules`` keeps, with their own columns unchanged."""
+
+    def verdicts(texts: list[str]) -> Iterator[tuple]:
+        return ((row["kept"],) for row in _judge(texts, rules))
+
     kept = spare_name(docs, "kept")
-    verdicts = annotate(docs, lambda texts: ((row["kept"],) for row in _judge(texts, rules)), f"{kept} boolean")
-    return verdicts.where(kept).drop(kept)
+    return annotate(docs, verdicts, f"{kept} boolean").where(kept).drop(kept)
 
 
 def _judge(texts: list[str], rules: QualityRules) -> Iterator[dict]:

@@ -102,7 +102,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training_labels(spark: SparkSession, data_dir: str, column: str, held_out: Column) -> DataFrame:
-    return read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col(column).alias("label"))
+    labels = read_table(spark, data_dir, "labels")
+    return labels.where(~held_out).select("doc_id", F.col(column).alias("label"))
 
 
 def _decisions(scored: DataFrame, held_out: Column) -> DataFrame:

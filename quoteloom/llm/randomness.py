@@ -13,7 +13,7 @@ from string import ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quoteloom.llm.arrays import let
+from quoteloom.functions.arrays import let, total
 
 
 @dataclass(frozen=True)
@@ -28,7 +28,7 @@ class Encoding:
     drift: float
 
 
-# From the smallest alphabet to the largest. Plain numbers and words look nearly random, hence their low drift.
+# Smaller alphabets come first. Plain numbers and words look nearly random, hence their low drift.
 ENCODINGS = (
     Encoding("decimal", ("01234", "56789"), 0.25),
     Encoding("hex", (digits, "abcdef"), 0.9),
@@ -78,8 +78,8 @@ def random_among(candidates: Column, false_discovery_rate: float) -> Column:
 
     def p_value(tests: Column) -> Column:
         distance = F.sqrt(tests["uniformity"] ** 2 + tests["runs"] ** 2 + tests["serial"] ** 2)
-        chance = F.when(distance < _CLEARLY_NOT_RANDOM, _normal_cdf(distance - tests["expected"])).otherwise(1.0)
-        return F.when(_normal_cdf(-tests["expected"]) <= false_discovery_rate, chance)
+        chance = F.when(distance < _CLEARLY_NOT_RANDOM, _normal_cdf(distance - tests["expected"]))
+        return F.when(_normal_cdf(-tests["expected"]) <= false_discovery_rate, chance.otherwise(1.0))
 
     def cut_off(ascending: Column) -> Column:
         step = false_discovery_rate / F.greatest(F.size(ascending), F.lit(1))
@@ -100,22 +100,22 @@ def _encoding_of(token: Column) -> Column:
         fields = {
             "name": encoding.name,
             "alphabet": alphabet,
-            "classes": "".join(str(number) * len(members) for number, members in enumerate(encoding.classes)),
+            "classes": "".join(str(place) * len(members) for place, members in enumerate(encoding.classes)),
             "drift": encoding.drift,
             "change_mean": 1 - two_alike,
             "change_variance": two_alike * (1 - two_alike) + 2 * (three_alike - two_alike**2),
         }
         return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
-    holding = F.filter(F.array(*map(described, ENCODINGS)), lambda one: F.btrim(token, one["alphabet"]) == "")
-    return F.get(holding, 0)
+    encodings = F.array(*map(described, ENCODINGS))
+    return F.get(F.filter(encodings, lambda one: F.btrim(token, one["alphabet"]) == ""), 0)
 
 
 def _uniformity(token: Column, alphabet: Column) -> Column:
     """Pearson's chi-squared statistic of the symbol counts, made normal by a cube root (Wilson-Hilferty)."""
     length, size = F.length(token), F.length(alphabet)
-    squares = F.transform(F.split(alphabet, ""), lambda symbol: (length - F.length(F.replace(token, symbol))) ** 2)
-    chi_squared = size * _total(squares) / length - length
+    counts = F.transform(F.split(alphabet, ""), lambda symbol: length - F.length(F.replace(token, symbol)))
+    chi_squared = size * total(F.transform(counts, lambda count: count**2)) / length - length
     variance = 2 / (9 * (size - 1))
     return (F.cbrt(chi_squared / (size - 1)) - 1 + variance) / F.sqrt(variance)
 
@@ -139,11 +139,7 @@ def _serial(symbols: Column, size: Column) -> Column:
 def _over_neighbours(symbols: Column, term: Callable[[Column, Column], Column]) -> Column:
     """The sum of ``term`` over all neighbouring pairs, divided by the root of their number."""
     pairs = F.size(symbols) - 1
-    return _total(F.zip_with(F.slice(symbols, 1, pairs), F.slice(symbols, 2, pairs), term)) / F.sqrt(pairs)
-
-
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+    return total(F.zip_with(F.slice(symbols, 1, pairs), F.slice(symbols, 2, pairs), term)) / F.sqrt(pairs)
 
 
 def _normal_cdf(score: Column) -> Column:

@@ -1,22 +1,26 @@
-"""Finding and redacting secrets by pattern and by randomness. Each row is one expression: no Python, no shuffle."""
+"""Finding and redacting secrets by pattern and by randomness, with neither Python nor a shuffle."""
+
+import codecs
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.llm.arrays import let, running
+from quoteloom.functions.arrays import let
+from quoteloom.llm.arrays import running
 from quoteloom.llm.corpus import whole_text
 from quoteloom.llm.randomness import random_among
 
 # Per kind: its pattern, the group at the pattern's end that is the secret, and the secret's least length.
 PATTERNS = {
-    "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    "assign": (
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8
+    ),
     "access": (r"AKIA[A-Z0-9]{12,}", 0, 16),
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
 RANDOM = "random"
 
 _TOKEN_SYMBOL = "[A-Za-z0-9+/_-]"
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
 
 
 def find_secrets(docs: DataFrame, min_length: int = 20, false_discovery_rate: float = 0.05) -> DataFrame:
@@ -33,7 +37,7 @@ def find_secrets(docs: DataFrame, min_length: int = 20, false_discovery_rate: fl
 def redact_secrets(
     docs: DataFrame, mask: str = "[REDACTED]", min_length: int = 20, false_discovery_rate: float = 0.05
 ) -> DataFrame:
-    """Replace each stretch of ``text`` that ``find_secrets`` covers by ``mask``. All else stays, nulls too."""
+    """Replace each stretch of ``text`` that ``find_secrets`` covers by ``mask``. A null text stays null."""
 
     def redacted(secrets: Column) -> Column:
         return F.when(F.size(secrets) > 0, _masked(F.col("text"), secrets, mask)).otherwise(F.col("text"))
@@ -50,14 +54,16 @@ def _secrets(min_length: int, false_discovery_rate: float) -> Column:
 
     def sortable(turn: int, kind: str) -> Column:
         labels = F.lit(turn).alias("turn"), F.lit(kind).alias("kind")
-        return F.transform(by_kind[kind], lambda one: F.struct(_field(one, "start"), *labels, _field(one, "stop")))
+        return F.transform(
+            by_kind[kind], lambda one: F.struct(*_fields(one, "start"), *labels, *_fields(one, "stop"))
+        )
 
     in_order = F.sort_array(F.concat(*(sortable(turn, kind) for turn, kind in enumerate(by_kind))))
-    return F.transform(in_order, lambda one: F.struct(*(_field(one, name) for name in ("kind", "start", "stop"))))
+    return F.transform(in_order, lambda one: F.struct(*_fields(one, "kind", "start", "stop")))
 
 
 def _matches(text: Column, pattern: str, group: int, min_length: int) -> Column:
-    """``start``, ``stop`` and ``value`` of a group. Positions add up the matches and the gaps between them."""
+    """``start``, ``stop`` and ``value`` of a group. Positions add up all matches and gaps."""
 
     def span(stop: Column, value: Column) -> Column:
         return F.struct((stop - F.length(value)).alias("start"), stop.alias("stop"), value.alias("value"))
@@ -74,21 +80,21 @@ def _matches(text: Column, pattern: str, group: int, min_length: int) -> Column:
 
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:
-    """Join the gaps between the spans by ``mask``. In UTF-32 a gap is cut without scanning what precedes it."""
+    """Join the gaps between the spans by ``mask``. In UTF-32, cutting one out takes no scan."""
     starts = F.array_prepend(running(spans["stop"], lambda one, other: F.greatest(one, other)), 0)
     stops = F.array_append(spans["start"], F.length(text))
-    between = F.zip_with(starts, stops, lambda start, stop: F.struct(start.alias("at"), (stop - start).alias("size")))
+    between = F.zip_with(starts, stops, lambda at, stop: F.struct(at.alias("at"), (stop - at).alias("size")))
     gaps = F.filter(between, lambda gap, place: (gap["size"] > 0) | (place == 0) | (place == F.size(spans)))
 
     def joined(wide: Column) -> Column:
         def cut(gap: Column) -> Column:
             part = F.substring(wide, 4 * gap["at"] + 1, 4 * gap["size"])
-            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), part), "UTF-32")
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), part), "UTF-32")
 
         return F.array_join(F.transform(gaps, cut), mask)
 
     return let(F.encode(F.make_valid_utf8(text), "UTF-32"), joined)
 
 
-def _field(struct: Column, name: str) -> Column:
-    return struct[name].alias(name)
+def _fields(struct: Column, *names: str) -> list[Column]:
+    return [struct[name].alias(name) for name in names]

@@ -1,4 +1,4 @@
-"""The suffix array of one shard by two-stage sorting (Itoh and Tanaka, SPIRE 1999), and its common prefixes."""
+"""One shard's suffix array by two-stage sorting (Itoh and Tanaka, SPIRE 1999), and its common prefixes."""
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view

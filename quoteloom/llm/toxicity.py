@@ -57,7 +57,7 @@ class Voters:
         return [*self.lexicons, *self.patterns]
 
     def features(self, texts: list[str], terms: Sequence[str] = ()) -> list[list[int]]:
-        """Per text, the numbers of the voters that fire, then those of its ``terms``, counted on from there."""
+        """Per text, the numbers of the voters that fire and of its ``terms``, which follow the voters'."""
         numbers: dict[str, list[int]] = {term: [number] for number, term in enumerate(terms, len(self.names))}
         for voter, lexicon in enumerate(self.lexicons.values()):
             for term in lexicon:
@@ -96,7 +96,8 @@ def learn_toxicity(
     if len(seeds.names) + _WORD_VOTERS + _STEM_VOTERS > MAX_VOTERS:
         raise ValueError(f"at most {MAX_VOTERS - _WORD_VOTERS - _STEM_VOTERS} seed voters are supported")
     with Workspace(docs.sparkSession, "toxicity") as work:
-        voters = _with_mined(seeds, mine_terms(work.store(labelled_sample(docs, labels, max_examples)), max_terms))
+        given = work.store(labelled_sample(docs, labels, max_examples))
+        voters = _with_mined(seeds, mine_terms(given, max_terms))
         votes = work.store(_votes(docs, labels, voters))
         label_model = _label_model(votes, len(voters.names))
         examples = work.store(labelled_sample(docs, _posterior_labels(votes, label_model), max_examples))
@@ -126,7 +127,8 @@ def _with_mined(seeds: Voters, terms: list[str]) -> Voters:
     words, stems = [term for term in terms if not is_stem(term)], [term for term in terms if is_stem(term)]
     mined = {f"mined_words_{turn}": words[turn::_WORD_VOTERS] for turn in range(_WORD_VOTERS)}
     mined |= {f"mined_stems_{turn}": stems[turn::_STEM_VOTERS] for turn in range(_STEM_VOTERS)}
-    return Voters({**seeds.lexicons, **{name: found for name, found in mined.items() if found}}, seeds.patterns)
+    filled = {name: lexicon for name, lexicon in mined.items() if lexicon}
+    return Voters({**seeds.lexicons, **filled}, seeds.patterns)
 
 
 def _votes(docs: DataFrame, labels: DataFrame, voters: Voters) -> DataFrame:
@@ -168,8 +170,9 @@ def _regression(cases: DataFrame, width: int) -> tuple[np.ndarray, float]:
     if not 0 < toxic < texts:
         return np.zeros(width), float(np.log((toxic + 0.5) / (texts - toxic + 0.5)))
     numbers = F.sequence(F.lit(0), F.lit(width - 1))
+    presence = F.transform(numbers, lambda number: F.array_contains("found", number).cast("double"))
     rows = cases.select(
-        array_to_vector(F.transform(numbers, lambda at: F.array_contains("found", at).cast("double"))).alias("features"),
+        array_to_vector(presence).alias("features"),
         F.posexplode(F.array(F.col("texts") - F.col("toxic"), "toxic")).alias("label", "weight"),
     )
     regression = LogisticRegression(
