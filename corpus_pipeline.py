@@ -35,7 +35,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask all secrets and adjust ``n_chars`` to match. Every row stays, and one without secrets is unchanged."""
+    """Mask all secrets and adjust ``n_chars``. Every row stays, and one without secrets is unchanged."""
     configure(spark)
     before = spare_name(docs, "length")
     redacted = redact_secrets(docs.withColumn(before, F.length("text")))
@@ -53,7 +53,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per token sequence, with its batch. Every copy of a text is packed; empty texts give nothing."""
+    """One row per token sequence, with its batch. Every copy is packed; null or empty texts give nothing."""
     configure(spark)
     return pack_batches(docs, Tokenizer.from_file())
 
