@@ -1,6 +1,7 @@
 """The strongest common factor in daily returns."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,23 +12,26 @@ from quoteloom.analytics.ticks import read_returns
 from quoteloom.operators.correlation import dense_days
 from quoteloom.session import cut_lineage
 
-MAX_DAYS = 5000
+# Each pass over the assets tries this many directions, and the best few times as many are remembered.
+_DIRECTIONS_PER_PASS = 32
+_DIRECTIONS_KEPT = 128
+_TOLERANCE = 1e-12
+_ASSETS_AT_ONCE = 512
 
 
 def first_factor(returns: DataFrame, min_returns: int = 10) -> DataFrame:
     """Each asset's entry in the first principal axis of standardized returns.
 
-    Assets are many and days are few, so the axis is found in the days' space: tasks add up a
-    days-by-days matrix, and its leading eigenvector is projected back onto the assets.
+    Assets are many and days are few, so the axis is found among the days and projected back onto the
+    assets. Only a fixed number of vectors over the calendar is ever held in one place.
     """
     assets = cut_lineage(_standardized(returns, min_returns))
-    days, products = _day_products(assets)
-    if not days:
+    per_day = assets.select(F.inline("points")).groupBy("day").agg(F.sum(F.col("value") ** 2))
+    days, squares = (column.to_numpy() for column in per_day.toArrow().sort_by("day").columns)
+    if not len(days):
         return assets.select("id", F.lit(0.0).alias("loading"), F.lit(0.0).alias("explained_share"))
-    strengths, axes = np.linalg.eigh(products)
-    weights = assets.sparkSession.createDataFrame(
-        pa.table({"day": days, "weight": axes[:, -1] / np.sqrt(strengths[-1])})
-    )
+    strength, axis = _leading_axis(partial(_times_day_products, assets, days), len(days))
+    weights = assets.sparkSession.createDataFrame(pa.table({"day": days, "weight": axis / np.sqrt(strength)}))
     loadings = (
         assets.select("id", F.inline("points"))
         .join(F.broadcast(weights), "day")
@@ -35,7 +39,7 @@ def first_factor(returns: DataFrame, min_returns: int = 10) -> DataFrame:
         .agg(F.sum(F.col("value") * F.col("weight")).alias("loading"))
     )
     sign = loadings.agg(F.when(F.sum("loading") < 0, -1).otherwise(1)).scalar()
-    share = F.lit(float(strengths[-1] / np.trace(products)))
+    share = F.lit(float(strength / squares.sum()))
     return loadings.select("id", (sign * F.col("loading")).alias("loading"), share.alias("explained_share"))
 
 
@@ -58,27 +62,36 @@ def _standardized(returns: DataFrame, min_returns: int) -> DataFrame:
     return usable.select("id", scores.alias("points"))
 
 
-def _day_products(assets: DataFrame) -> tuple[list[int], np.ndarray]:
-    """The days and, as a lower triangle, the sum over all assets of each two days' scores' product."""
-    found = assets.select(F.explode("points.day")).distinct().limit(MAX_DAYS + 1).collect()
-    if len(found) > MAX_DAYS:
-        raise ValueError(f"a factor is extracted from at most {MAX_DAYS} days at a time")
-    days = sorted(day for (day,) in found)
+def _leading_axis(multiply: Callable[[np.ndarray], np.ndarray], size: int) -> tuple[float, np.ndarray]:
+    """The greatest eigenvalue of a symmetric matrix and its vector, by restarted block Lanczos."""
+    basis = images = np.empty((size, 0))
+    directions = np.random.default_rng(0).normal(size=(size, _DIRECTIONS_PER_PASS))
+    while True:
+        fresh = np.linalg.qr(np.hstack([basis, directions])).Q[:, basis.shape[1] :]
+        basis, images = np.hstack([basis, fresh]), np.hstack([images, multiply(fresh)])
+        strengths, rotation = (part[..., -_DIRECTIONS_KEPT:] for part in np.linalg.eigh(basis.T @ images))
+        complete = basis.shape[1] == size
+        basis, images = basis @ rotation, images @ rotation
+        directions = (images - basis * strengths)[:, -_DIRECTIONS_PER_PASS:]
+        if complete or not np.linalg.norm(directions[:, -1]) > _TOLERANCE * strengths[-1]:
+            return strengths[-1], basis[:, -1]
+
+
+def _times_day_products(assets: DataFrame, days: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """The days-by-days matrix of summed score products times ``directions``, without forming that matrix."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(days), len(days)))
+        total = np.zeros(directions.shape)
         for batch in batches:
-            present, scores = dense_days(batch["points"], missing=0.0)
-            at = np.searchsorted(days, present)
-            total[np.ix_(at, at)] += scores.T @ scores
-        cells = np.flatnonzero(np.tril(total))
-        yield pa.record_batch({"cell": cells, "product": total.ravel()[cells]})
-
-    partial = assets.select("points").mapInArrow(add_up, "cell long, product double")
-    cells = partial.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
-    lower_triangle = np.zeros((len(days), len(days)))
-    lower_triangle.flat[cells["cell"].to_numpy()] = cells["product"].to_numpy()
-    return days, lower_triangle
+            for first in range(0, len(batch), _ASSETS_AT_ONCE):
+                present, scores = dense_days(batch["points"].slice(first, _ASSETS_AT_ONCE), missing=0.0)
+                at = np.searchsorted(days, present)
+                total[at] += scores.T @ (scores @ directions[at])
+        yield pa.record_batch({"cell": np.arange(total.size), "product": total.ravel()})
+
+    sums = assets.select("points").mapInArrow(add_up, "cell long, product double")
+    cells = sums.groupBy("cell").agg(F.sum("product").alias("product")).toArrow().sort_by("cell")
+    return cells["product"].to_numpy().reshape(directions.shape)
 
 
 def market_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
