@@ -1,15 +1,16 @@
 """Price swings measured from an anchor that jumps to the tick ending each swing.
 
 Every swing depends on the one before, yet an asset's ticks need not pass through one task. The
-first tick of an hour that ends a swing must be a new high or low of that hour, and what follows in
-the hour depends on that tick alone. So the work has three stages:
+first tick of a period that ends a swing must be a new high or low of that period, and what follows
+in the period depends on that tick alone. So a period is summed up by these entries, each with the
+number of swings that it leads to and the anchor that it leaves.
 
-1. every hour works out, for each such entry tick, the anchor that it would be left with;
-2. each asset steps through those short summaries and learns how each hour is really entered;
-3. every hour that is entered lists its own swings.
+Ticks are composed into hours, hours into days and days into months. An asset's whole history is
+then only the record highs and lows of its months. From its first tick, each level down learns how
+its periods are really entered, until the hours list their swings.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -17,15 +18,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.times import HOUR, from_micros, step_number, to_micros
+from quoteloom.functions.times import DAY, HOUR, from_micros, to_micros
 from quoteloom.operators.search import MinTree
 
 _Batches = Iterator[pa.RecordBatch]
 
-# What the three stages return.
-_ENTRIES = "id string, hour long, entry long, price double, swings long, exit_at long, exit_price double"
-_ENTERED = "id string, hour long, entry long, swings_before long, anchor_at long, anchor_price double"
-_SWINGS = "id string, swing long, start_at long, start_price double, end_at long, end_price double"
+# Each length is a multiple of the one before.
+PERIODS = (HOUR, DAY, 32 * DAY)
+
+# An entry of the period ``part``, and an entry that is really taken.
+_ENTRIES = "id string, at long, part long, price double, swings long, exit_at long, exit_price double"
+_TAKEN = "id string, at long, price double, swings_before long, anchor_at long, anchor_price double"
 
 
 def price_swings(ticks: DataFrame, rise: float = 1.05, fall: float = 0.95) -> DataFrame:
@@ -35,124 +38,110 @@ def price_swings(ticks: DataFrame, rise: float = 1.05, fall: float = 0.95) -> Da
     """
     if not 0 < fall < 1 < rise:
         raise ValueError("a swing needs 0 < fall < 1 < rise")
-    # Ticks are distinct instants, which bounds the list of an asset's hour.
-    tick = F.struct(to_micros("last_updated").alias("at"), "price")
-    # A key that cannot be null adds no filter to the join, so both readers share one shuffle.
-    hour = F.zeroifnull(step_number("last_updated", HOUR)).alias("hour")
-    hours = ticks.groupBy("id", hour).agg(F.sort_array(F.collect_list(tick)).alias("ticks"))
-    entered = (
-        hours.mapInArrow(partial(_summarize_hours, rise=rise, fall=fall), _ENTRIES)
-        .repartition("id")
-        .sortWithinPartitions("id", "hour", "entry")
-        .mapInArrow(partial(_enter_hours, rise=rise, fall=fall), _ENTERED)
-    )
-    swings = hours.join(entered, ["id", "hour"]).mapInArrow(
-        partial(_list_swings, rise=rise, fall=fall), _SWINGS
-    )
-    rose = F.col("end_price") >= F.col("start_price") * rise
-    return swings.where(F.col("swing") > 0).select(
+    # A key that cannot be null adds no filter to a join, so both readers of a level share one shuffle.
+    at, price = F.zeroifnull(to_micros("last_updated")), F.col("price")
+    alone = {"at": at, "part": at, "price": price, "swings": F.lit(1), "exit_at": at, "exit_price": price}
+    entries = ticks.select("id", *(value.alias(name) for name, value in alone.items()))
+    return _taken(entries, PERIODS, rise, fall).where(F.col("swings_before") >= 0).select(
         "id",
-        "swing",
-        F.when(rose, "up").otherwise("down").alias("direction"),
-        from_micros("start_at").alias("start_at"),
-        "start_price",
-        from_micros("end_at").alias("end_at"),
-        "end_price",
+        (F.col("swings_before") + 1).alias("swing"),
+        F.when(price >= F.col("anchor_price") * rise, "up").otherwise("down").alias("direction"),
+        from_micros("anchor_at").alias("start_at"),
+        F.col("anchor_price").alias("start_price"),
+        from_micros("at").alias("end_at"),
+        price.alias("end_price"),
     )
 
 
-class _Hours:
-    """A batch of hours with their ticks laid end to end; ``row`` is each tick's hour in the batch."""
+def _taken(entries: DataFrame, lengths: Sequence[int], rise: float, fall: float) -> DataFrame:
+    """Of each part, the entry that ends a swing first, with the anchor and the count of swings before it."""
+    listed = F.sort_array(F.collect_list(F.struct(*entries.columns[1:]))).alias("entries")
+    if lengths:
+        period = F.zeroifnull(F.col("at") - F.pmod("at", F.lit(lengths[0])))
+        periods = entries.groupBy("id", period.alias("period")).agg(listed)
+        summaries = periods.mapInArrow(partial(_summarize, rise=rise, fall=fall), _ENTRIES)
+        above = _taken(summaries, lengths[1:], rise, fall).withColumn("period", period)
+        entered = periods.join(above, ["id", "period"], "left")
+    else:
+        # The first tick ends a swing number 0, from an anchor that means nothing.
+        start = {"swings_before": F.lit(-1), "anchor_at": F.lit(0), "anchor_price": F.lit(0.0)}
+        entered = entries.groupBy("id").agg(listed).withColumns({"at": F.col("entries")[0]["at"], **start})
+    return entered.mapInArrow(partial(_follow, rise=rise, fall=fall), _TAKEN)
+
+
+class _Periods:
+    """A batch of periods with their parts' entries laid end to end; ``row`` is each entry's period."""
 
     def __init__(self, batch: pa.RecordBatch, rise: float, fall: float):
-        ticks, sizes = batch["ticks"].flatten(), batch["ticks"].value_lengths().to_numpy()
-        self.times, self.prices = ticks.field("at").to_numpy(), ticks.field("price").to_numpy()
+        fields = (field.to_numpy() for field in batch["entries"].flatten().flatten())
+        self.at, parts, self.price, swings, self.exit_at, self.exit_price = fields
+        self.swings = swings.astype(np.int64)
+        sizes = batch["entries"].value_lengths().to_numpy()
         self.row = np.repeat(np.arange(len(sizes)), sizes)
-        self.starts = np.cumsum(sizes) - sizes
-        self._index = np.arange(len(self.prices))
-        self._lows, self._highs = MinTree(self.prices), MinTree(-self.prices)
+        self._index = np.arange(len(self.row))
+        self._lows, self._highs = MinTree(self.price), MinTree(-self.price)
 
-        fallen = self._lows.first_at_most(self._index + 1, self.prices * fall)
-        risen = self._highs.first_at_most(self._index + 1, -(self.prices * rise))
+        part = np.cumsum((np.diff(parts, prepend=0) != 0) | (np.diff(self.row, prepend=0) != 0))
+        next_part = np.searchsorted(part, part, side="right")
+        fallen = self._lows.first_at_most(next_part, self.exit_price * fall)
+        risen = self._highs.first_at_most(next_part, -(self.exit_price * rise))
         ending = np.minimum(fallen, risen)
-        self.has_successor = ending < (self.starts + sizes)[self.row]
-        # The tick that ends the swing from each tick, or the tick itself if its hour has none.
+        self.has_successor = ending < np.cumsum(sizes)[self.row]
+        # The next entry taken after each one, or that entry itself if its period has none.
         self.successor = np.where(self.has_successor, ending, self._index)
 
-    def entries(self) -> np.ndarray:
-        """The ticks that are a new low or high of their hour."""
-        first_as_low = self._lows.first_at_most(self.starts[self.row], self.prices)
-        first_as_high = self._highs.first_at_most(self.starts[self.row], -self.prices)
+    def records(self) -> np.ndarray:
+        """The entries that are a new low or high of their period."""
+        starts = np.searchsorted(self.row, self.row)
+        first_as_low = self._lows.first_at_most(starts, self.price)
+        first_as_high = self._highs.first_at_most(starts, -self.price)
         return np.flatnonzero((first_as_low == self._index) | (first_as_high == self._index))
 
 
-def _summarize_hours(batches: _Batches, rise: float, fall: float) -> _Batches:
-    """For each entry tick, the swings that it and its successors end, and the last of them."""
+def _summarize(batches: _Batches, rise: float, fall: float) -> _Batches:
+    """Each period's own entries, with the swings that they and their successors end, and the last of them."""
     for batch in batches:
-        hours = _Hours(batch, rise, fall)
-        # Every pass doubles the number of swings that ``exits`` skips.
-        exits, hops = hours.successor, hours.has_successor.astype(np.int64)
-        while hours.has_successor[exits].any():
-            exits, hops = exits[exits], hops + hops[exits]
-        entries = hours.entries()
-        rows, exits = hours.row[entries], exits[entries]
+        periods = _Periods(batch, rise, fall)
+        # Every pass doubles the number of parts that ``exits`` skips.
+        exits, skipped = periods.successor, periods.swings * periods.has_successor
+        while periods.has_successor[exits].any():
+            exits, skipped = exits[exits], skipped + skipped[exits]
+        records = periods.records()
+        rows, exits = periods.row[records], exits[records]
         yield pa.record_batch(
             {
                 "id": batch["id"].take(rows),
-                "hour": batch["hour"].take(rows),
-                "entry": entries - hours.starts[rows],
-                "price": hours.prices[entries],
-                "swings": hops[entries] + 1,
-                "exit_at": hours.times[exits],
-                "exit_price": hours.prices[exits],
+                "at": periods.at[records],
+                "part": batch["period"].take(rows),
+                "price": periods.price[records],
+                "swings": skipped[records] + periods.swings[exits],
+                "exit_at": periods.exit_at[exits],
+                "exit_price": periods.exit_price[exits],
             }
         )
 
 
-def _enter_hours(batches: _Batches, rise: float, fall: float) -> _Batches:
-    """For each hour, the first entry that ends a swing, with the anchor and the count before it.
-
-    An asset starts from an anchor of zero, which its first tick ends as swing number 0.
-    """
-    current_asset = None
-    for batch in batches:
-        names = "id", "hour", "price", "swings", "exit_at", "exit_price"
-        entries = zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in names))
-        taken = []
-        for row, (asset, hour, price, swings, exit_at, exit_price) in enumerate(entries):
-            if asset != current_asset:
-                current_asset, done_hour, count, anchor_at, anchor = asset, None, -1, 0, 0.0
-            if hour != done_hour and not anchor * fall < price < anchor * rise:
-                taken.append((row, count, anchor_at, anchor))
-                done_hour, count, anchor_at, anchor = hour, count + swings, exit_at, exit_price
-        if taken:
-            rows, counts, anchor_times, anchors = map(pa.array, zip(*taken))
-            keys = {name: batch[name].take(rows) for name in ("id", "hour", "entry")}
-            yield pa.record_batch(
-                {**keys, "swings_before": counts, "anchor_at": anchor_times, "anchor_price": anchors}
-            )
-
-
-def _list_swings(batches: _Batches, rise: float, fall: float) -> _Batches:
-    """The swings that end in each entered hour: at its entry and at all of the entry's successors."""
-    for batch in batches:
-        hours = _Hours(batch, rise, fall)
-        ends, jump = hours.starts + batch["entry"].to_numpy(), hours.successor
-        while len(more := np.union1d(ends, jump[ends])) > len(ends):
-            ends, jump = more, jump[jump]
-        rows = hours.row[ends]
-        in_hour = np.arange(len(ends)) - np.searchsorted(rows, rows)
-        first, starts = in_hour == 0, np.roll(ends, 1)
+def _follow(batches: _Batches, rise: float, fall: float) -> _Batches:
+    """The entries taken in each period that is entered: the one ``at`` its entry, and all its successors."""
+    for batch in filter(len, (batch.filter(batch["at"].is_valid()) for batch in batches)):
+        periods = _Periods(batch, rise, fall)
+        taken, jump = np.flatnonzero(periods.at == batch["at"].to_numpy()[periods.row]), periods.successor
+        while len(more := np.union1d(taken, jump[taken])) > len(taken):
+            taken, jump = more, jump[jump]
+        rows, previous = periods.row[taken], np.roll(taken, 1)
+        firsts = np.searchsorted(rows, rows)
+        is_first = firsts == np.arange(len(taken))
+        counted = np.cumsum(periods.swings[taken]) - periods.swings[taken]
         before, anchor_at, anchor = (
             batch[name].to_numpy()[rows] for name in ("swings_before", "anchor_at", "anchor_price")
         )
         yield pa.record_batch(
             {
                 "id": batch["id"].take(rows),
-                "swing": before + in_hour + 1,
-                "start_at": np.where(first, anchor_at, hours.times[starts]),
-                "start_price": np.where(first, anchor, hours.prices[starts]),
-                "end_at": hours.times[ends],
-                "end_price": hours.prices[ends],
+                "at": periods.at[taken],
+                "price": periods.price[taken],
+                "swings_before": before + counted - counted[firsts],
+                "anchor_at": np.where(is_first, anchor_at, periods.exit_at[previous]),
+                "anchor_price": np.where(is_first, anchor, periods.exit_price[previous]),
             }
         )
