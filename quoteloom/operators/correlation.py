@@ -1,25 +1,30 @@
 """Exact search for strongly correlated series, each pair compared on the days that it shares.
 
-Because every pair has its own days, no fixed embedding can rule pairs out without losing some.
-The correlation matrix is instead cut into tiles of bounded size. A task settles a tile with a few
-matrix products, and only what reaches the threshold leaves it, so pairs are never shuffled.
+The correlation matrix is cut into tiles of bounded size. A task settles a tile with a few matrix
+products, and only what reaches the threshold leaves it, so pairs are never shuffled.
+
+Series are sorted into blocks by the days that they cover and then by shape. A tile is skipped if its
+two blocks cannot share enough days, or if all their series have the same days and lie too far apart.
+Both tests are bounds, so no pair is lost. Blocks of mixed days that overlap must all be compared.
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.functions.arrays import let, total
 from quoteloom.operators.components import connected_components
 from quoteloom.operators.joins import join_summary
 from quoteloom.session import cut_lineage
 
 _ROUNDING_SLACK = 1e-12
+_DISTANCE_SLACK = 1e-6
 _CELLS_PER_CHECK = 2_000_000
+_TILE = ("row", "column")
 
 
 @dataclass(frozen=True)
@@ -42,7 +47,7 @@ class CorrelationSearch:
             return pa.table({**ids, "shared_days": days, "correlation": correlation})
 
         schema = "one string, other string, shared_days long, correlation double"
-        return self._per_tile(series, list_pairs, schema).select(
+        return self.tiles(self.vectors(series)).groupBy(*_TILE).applyInArrow(list_pairs, schema).select(
             F.least("one", "other").alias("id_a"),
             F.greatest("one", "other").alias("id_b"),
             "shared_days",
@@ -52,40 +57,66 @@ class CorrelationSearch:
     def groups(self, series: DataFrame) -> DataFrame:
         """Each linked id with the least id it is chained to, the group's size and its own links.
 
-        A tile reports one row per id, so a large group of copies never turns into all its pairs.
+        Equal series are compared as one, and a tile reports one row per id, so a large group of copies
+        costs no more than a single series.
         """
 
         def summarize(key: tuple, tile: pa.Table) -> pa.Table:
             one, other, _, _ = self._links(key, tile)
-            links = np.bincount(np.concatenate([one, other]), minlength=len(tile))
+            reached = tile["copies"].to_numpy()[np.concatenate([other, one])]
+            links = np.bincount(np.concatenate([one, other]), reached, len(tile)).astype(np.int64)
             linked, leaders = np.flatnonzero(links), _leaders(len(tile), one, other)
             ids = {"id": tile["id"].take(linked), "leader": tile["id"].take(leaders[linked])}
             return pa.table({**ids, "links": links[linked]})
 
-        summaries = cut_lineage(self._per_tile(series, summarize, "id string, leader string, links long"))
-        members = connected_components(summaries.select("id", "leader")).toDF("id", "group_id")
-        sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-        links = summaries.groupBy("id").agg(F.sum("links").alias("links"))
-        return join_summary(members, sizes, ["group_id"]).join(links, "id")
-
-    def _per_tile(self, series: DataFrame, settle: Callable, schema: str) -> DataFrame:
-        # An id has one point for each calendar day at most.
-        points = F.collect_list(F.struct(F.unix_date("day").alias("day"), "value"))
-        vectors = cut_lineage(
+        vectors = self.vectors(series)
+        distinct = cut_lineage(
+            vectors.groupBy("points").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+        )
+        schema = "id string, leader string, links long"
+        across = self.tiles(distinct).groupBy(*_TILE).applyInArrow(summarize, schema)
+        among_copies = distinct.where("copies > 1").select("id", "id", F.col("copies") - 1)
+        summaries = cut_lineage(across.union(among_copies))
+        roots = connected_components(summaries.select("id", "leader")).toDF("id", "root")
+        linked = summaries.groupBy("id").agg(F.sum("links").alias("links")).join(roots, "id", "left")
+        grouped = linked.join(distinct, "id").withColumn("group_id", F.coalesce("root", "id"))
+        sizes = grouped.groupBy("group_id").agg(F.sum("copies").alias("group_size"))
+        members = vectors.join(join_summary(grouped, sizes, ["group_id"]).drop("id"), "points")
+        return members.select("id", "group_id", "group_size", "links")
+
+    def vectors(self, series: DataFrame) -> DataFrame:
+        """The ``points`` of each id that can have a link, at most one for each calendar day."""
+        points = F.sort_array(F.collect_list(F.struct(F.unix_date("day").alias("day"), "value")))
+        return cut_lineage(
             series.groupBy("id")
             .agg(points.alias("points"), (F.min("value") < F.max("value")).alias("varies"))
             .where(F.col("varies") & (F.size("points") >= self.min_days))
             .drop("varies")
         )
-        blocks = max(1, math.ceil(vectors.count() / self.ids_per_block))
-        copies = vectors.withColumns(
-            {
-                "block": F.pmod(F.xxhash64("id"), F.lit(blocks)),
-                "facing": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))),
-            }
-        )
-        tile = F.least("block", "facing").alias("row"), F.greatest("block", "facing").alias("column")
-        return copies.groupBy(*tile).applyInArrow(settle, schema)
+
+    def tiles(self, vectors: DataFrame) -> DataFrame:
+        """Each vector with its ``block``, once per ``row`` and ``column`` where it may have a link."""
+        count = max(1, math.ceil(vectors.count() / self.ids_per_block))
+        shape = F.transform(_unit_vector(), lambda value: value > 0)
+        in_order = vectors.repartitionByRange(count, "points.day", shape, "id")
+        blocked = cut_lineage(in_order.withColumn("block", F.spark_partition_id()))
+        outlines = _outlines(blocked)
+        onward = F.explode(F.sequence("row", F.lit(count - 1)))
+        rows = outlines.toDF("row", "one").withColumn("column", onward)
+        needed = rows.join(outlines.toDF("column", "other"), "column").where(self._may_link())
+        sides = needed.select(*_TILE, F.explode(F.array_distinct(F.array(*_TILE))).alias("block"))
+        return blocked.join(sides, "block")
+
+    def _may_link(self) -> Column:
+        """On equal days, a correlation r is a squared distance of 2 - 2r between centred unit vectors."""
+
+        def squared_gap(one: Column, other: Column) -> Column:
+            return F.greatest(one["low"] - other["high"], other["low"] - one["high"], F.lit(0.0)) ** 2
+
+        distance = F.nanvl(total(F.zip_with("one.box", "other.box", squared_gap)), F.lit(0.0))
+        same_days = F.col("one.full") & F.col("other.full") & (F.col("one.box.day") == F.col("other.box.day"))
+        far_apart = same_days & (distance > 2 - 2 * self.threshold + _DISTANCE_SLACK)
+        return (F.size(F.array_intersect("one.box.day", "other.box.day")) >= self.min_days) & ~far_apart
 
     def _links(self, key: tuple, tile: pa.Table) -> tuple[np.ndarray, ...]:
         """A tile's linked pairs as two positions in it, their shared days and their correlation."""
@@ -116,6 +147,32 @@ class CorrelationSearch:
         return (days >= self.min_days) & ~(together < self.threshold * np.sqrt(spread_x * spread_y))
 
 
+def _unit_vector() -> Column:
+    """A vector's values, centred and scaled to length 1."""
+
+    def less(values: Column, amount: Column) -> Column:
+        return let(amount, lambda taken: F.transform(values, lambda value: value - taken))
+
+    def scaled(values: Column) -> Column:
+        length = F.sqrt(total(F.transform(values, lambda value: value * value)))
+        return let(length, lambda divisor: F.transform(values, lambda value: F.try_divide(value, divisor)))
+
+    raised = less(F.col("points.value"), F.array_min("points.value"))
+    return let(let(raised, lambda values: less(values, total(values) / F.size(values))), scaled)
+
+
+def _outlines(blocked: DataFrame) -> DataFrame:
+    """Per block, the ``box`` around its unit vectors day by day, and whether all have the ``full`` days."""
+    cells = blocked.select(
+        "block", F.size("points").alias("days"), F.explode(F.map_from_arrays("points.day", _unit_vector()))
+    )
+    sides = cells.groupBy("block", F.col("key").alias("day")).agg(
+        F.min("value").alias("low"), F.max("value").alias("high"), F.min("days").alias("days")
+    )
+    box = F.sort_array(F.collect_list(F.struct("day", "low", "high"))).alias("box")
+    return sides.groupBy("block").agg(F.struct(box, (F.min("days") == F.count("*")).alias("full")))
+
+
 def dense_days(points: pa.ListArray, missing: float) -> tuple[np.ndarray, np.ndarray]:
     """Lists of ``day`` and ``value`` as their days and a matrix with one row for each list."""
     flat = points.flatten()
