@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteloom.analytics.ticks import read_ticks
+from quoteloom.functions.numbers import clamp
 from quoteloom.functions.times import HOUR, step_number, to_micros
 
 # Blocks are summed this many at a time, which keeps the powers of two small.
@@ -39,25 +40,34 @@ def smoothed(ticks: DataFrame, half_life: int = HOUR) -> DataFrame:
         .withColumn("previous_at", F.lag(at).over(in_block))
         .withColumn("term", F.when(follows, intake(at - F.col("previous_at")) * price * growth(at)))
     )
+    by_block = Window.partitionBy("id").orderBy("block")
+    blocks_before = by_block.rowsBetween(Window.unboundedPreceding, -1)
     # A block's first tick follows a tick of another block, so the block's row supplies its term.
     blocks = terms.groupBy("id", "block").agg(
         F.min(at).alias("first_at"),
         F.min_by(price, at).alias("first_price"),
         F.zeroifnull(F.sum("term")).alias("later_terms"),
-        F.lag(F.max(at)).over(Window.partitionBy("id").orderBy("block")).alias("last_before"),
+        F.lag(F.max(at)).over(by_block).alias("last_before"),
+        F.min(F.min(price)).over(blocks_before).alias("low_before"),
+        F.max(F.max(price)).over(blocks_before).alias("high_before"),
     )
     first_at = F.col("first_at")
     first_term = intake(first_at - F.col("last_before")) * F.col("first_price") * growth(first_at)
     levels = _with_decayed_level(blocks, first_term + F.col("later_terms"))
-    levels = levels.select("id", "block", "level", "last_before", first_term.alias("first_term"))
+    levels = levels.select(
+        "id", "block", "level", "last_before", "low_before", "high_before", first_term.alias("first_term")
+    )
 
     between = F.sum("term").over(in_block.rowsBetween(Window.unboundedPreceding, -1))
     earlier = F.col("level") + F.when(follows, F.col("first_term") + F.col("between")).otherwise(0.0)
     own = intake(at - F.coalesce("previous_at", "last_before")) * price
+    # Rounding could otherwise take the level just outside the prices so far.
+    level = clamp(earlier / growth(at) + own, F.least("low", "low_before"), F.greatest("high", "high_before"))
+    extremes = {"low": F.min(price).over(in_block), "high": F.max(price).over(in_block)}
     return (
-        terms.withColumn("between", F.zeroifnull(between))
+        terms.withColumns({"between": F.zeroifnull(between), **extremes})
         .join(levels, ["id", "block"], "left")
-        .select("id", "last_updated", price, (earlier / growth(at) + own).alias("smoothed_price"))
+        .select("id", "last_updated", price, level.alias("smoothed_price"))
     )
 
 

@@ -29,7 +29,7 @@ def positive_or_null(value: Column | str) -> Column:
     return F.when(is_positive(value), as_column(value))
 
 
-def clamp(value: Column | str, low: float, high: float) -> Column:
+def clamp(value: Column | str, low: Column | float, high: Column | float) -> Column:
     """The value held between two bounds; null stays null."""
     value = as_column(value)
     return F.when(value < low, low).when(value > high, high).otherwise(value)

@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quoteloom.analytics.smoothing import smoothed
-from quoteloom.operators import nearest
+from quoteloom.operators import nearest, swings
 from quoteloom.operators.components import connected_components
 from quoteloom.operators.correlation import CorrelationSearch
 from quoteloom.operators.ranking import exact_median, with_place
@@ -125,12 +125,24 @@ def test_components_follow_long_chains_and_big_stars(spark):
     assert_rows(connected_components(frame(spark, "a long, b long", edges)), expected)
 
 
-def test_correlation_tiles_find_exactly_the_linked_pairs(spark):
-    rng = np.random.default_rng(5)
+def series_with_gaps(rng) -> tuple[dict, dict]:
     sectors = rng.normal(size=(3, 24))
     series = {f"asset {n}": sectors[n % 3] + rng.normal(0, 0.35, 24) for n in range(40)}
     series |= {"offset": 1e7 + sectors[0], "constant": np.full(24, 0.1), "once": np.r_[np.full(23, 0.1), 9.0]}
-    known = {name: rng.random(24) < 0.82 for name in series}
+    return series, {name: rng.random(24) < 0.82 for name in series}
+
+
+def series_of_three_eras(rng) -> tuple[dict, dict]:
+    """Two of the eras overlap. Every other sector consists of exact copies."""
+    sectors, days = rng.normal(size=(4, 60)), np.arange(60)
+    series = {f"asset {n}": sectors[n % 4] + n % 2 * rng.normal(0, 0.3, 60) for n in range(120)}
+    eras = days < 20, (days >= 20) & (days < 40), days >= 26
+    return series, {name: eras[n % 3] for n, name in enumerate(series)}
+
+
+@pytest.mark.parametrize("market, most_tiles", [(series_with_gaps, 45), (series_of_three_eras, 300 // 2)])
+def test_correlation_tiles_find_exactly_the_linked_pairs(spark, market, most_tiles):
+    series, known = market(np.random.default_rng(5))
     rows = [
         (name, date(2025, 1, 1) + timedelta(days=int(day)), float(values[day]))
         for name, values in series.items()
@@ -151,6 +163,7 @@ def test_correlation_tiles_find_exactly_the_linked_pairs(spark):
     table = frame(spark, "id string, day date, value double", rows)
     search = CorrelationSearch(ids_per_block=5)
     assert len(pairs) > 50
+    assert search.tiles(search.vectors(table)).select("row", "column").distinct().count() <= most_tiles
     assert_rows(search.pairs(table), pairs)
     assert_rows(search.groups(table), members)
 
@@ -176,3 +189,17 @@ def test_swings_of_dense_series(spark):
 def test_smoothing_of_dense_series(spark):
     ticks = dense_ticks()
     assert_rows(smoothed(frame(spark, TICKS, ticks)), plain.smoothed(ticks))
+
+
+def test_the_pass_per_asset_sees_only_the_records_of_its_months(spark, monkeypatch):
+    levels, taken = [], swings._taken
+    monkeypatch.setattr(swings, "_taken", lambda *given: levels.append(given[0]) or taken(*given))
+    prices = np.exp(np.random.default_rng(7).normal(0, 0.01, 8000).cumsum())
+    ticks = [{"id": "hot", "last_updated": at(minutes=10 * n), "price": p} for n, p in enumerate(prices)]
+    assert_rows(price_swings(frame(spark, TICKS, ticks)), plain.swings(ticks))
+    assert levels[-1].count() < 0.06 * len(ticks)
+
+
+def test_a_constant_price_is_smoothed_to_exactly_itself(spark):
+    ticks = [{"id": "peg", "last_updated": at(minutes=7 * n), "price": 1.0} for n in range(200)]
+    assert {row["smoothed_price"] for row in rows_of(smoothed(frame(spark, TICKS, ticks)))} == {1.0}
