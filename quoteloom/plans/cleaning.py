@@ -10,7 +10,7 @@ from quoteloom.plans.landing import LandingArea
 from quoteloom.runs import only_runs, without_runs
 from quoteloom.schemas import DECIMAL_FIELDS, PRICE, WHOLE_FIELDS
 from quoteloom.session import side_by_side
-from quoteloom.sources.inputs import read_input, spread_if_small
+from quoteloom.sources.inputs import read_input
 
 DECIMAL_LIMIT = 10.0 ** (PRICE.precision - PRICE.scale)
 _ROW = ("run_id", "quote_id")
@@ -45,7 +45,7 @@ def clean_quotes(landing: LandingArea, raw_quotes: DataFrame) -> int:
     """Replace the runs' rows in the cleaned layer and report the values that did not fit."""
     draft, _ = side_by_side(
         raw_quotes.sparkSession,
-        lambda: landing.cleaned_quotes.write(normalize_snapshots(spread_if_small(raw_quotes))),
+        lambda: landing.cleaned_quotes.write(normalize_snapshots(raw_quotes)),
         lambda: landing.oversized_values.replace_runs(oversized_values(raw_quotes), runs=raw_quotes),
     )
     # Published last, so that a run which counts as cleaned always has its report.
@@ -56,8 +56,7 @@ def clean_text_quotes(landing: LandingArea, text_quotes: DataFrame) -> int:
     """Clean snapshots whose numbers came as text. One junk value rejects its whole run."""
     landing.junk_values.replace_runs(junk_values(text_quotes), runs=text_quotes)
     accepted = without_runs(text_quotes, landing.junk_values.read())
-    cleaned = normalize_snapshots(spread_if_small(accepted))
-    return landing.cleaned_quotes.replace_runs(cleaned, runs=text_quotes)
+    return landing.cleaned_quotes.replace_runs(normalize_snapshots(accepted), runs=text_quotes)
 
 
 def _number_fields(quotes: DataFrame) -> tuple[list[str], list[str]]:

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.plans.cleaning import clean_quotes
 from quoteloom.plans.dimensions import with_asset_names
-from quoteloom.plans.extract import land_market_pages, land_rate_responses
+from quoteloom.plans.extract import for_supported_pair, land_market_pages, land_rate_responses
 from quoteloom.plans.facts import fact_report
 from quoteloom.plans.landing import LandingArea
 from quoteloom.plans.loading import Steps, load_steps, replay_steps, run_steps
 from quoteloom.plans.rates import clean_rates
 from quoteloom.plans.warehouse import Warehouse
-from quoteloom.runs import ALL_RUNS, RunRange, without_runs
+from quoteloom.runs import ALL_RUNS, RunRange, count_per_run, without_runs
+from quoteloom.schemas import COLLECTED_RUNS
 from quoteloom.session import side_by_side
 from quoteloom.sources.inputs import read_inputs
 
@@ -24,11 +25,28 @@ def collect(
 ) -> dict[str, int]:
     """Take the responses at ``data_dir`` into the warehouse; return the new rows of each stage.
 
-    Every stage skips the runs that it already holds, so the call can be repeated after a failure
-    or on a schedule. Naming the recent ``runs`` spares it from looking at older ones.
+    Only the range of the runs with something new is looked at, and without any the result is empty.
+    Within it every stage skips the runs that it holds, so the call can be repeated after a failure.
+    Naming the recent ``runs`` even spares it from counting the responses of older ones.
     """
     landing, warehouse = LandingArea(spark, landing_location), Warehouse(spark, warehouse_location)
-    return run_steps(collection_steps(landing, warehouse, data_dir, runs))
+    warehouse.create()
+    record = warehouse.collected_runs
+    pending = record.write(_pending_runs(landing, warehouse, data_dir, runs))
+    if pending.runs is None:
+        return {}
+    counts = run_steps(collection_steps(landing, warehouse, data_dir, pending.runs))
+    record.publish(add=pending.folders)
+    return counts
+
+
+def _pending_runs(landing: LandingArea, warehouse: Warehouse, data_dir: str, runs: RunRange) -> DataFrame:
+    """The unfinished runs that were never collected with as many input rows as they have now."""
+    names = COLLECTED_RUNS.names[1:]
+    inputs = dict(zip(names, read_inputs(landing.spark, data_dir, *names)))
+    offered = count_per_run(inputs | {"landed": landing.raw_rates.read(runs)}).where(runs.condition())
+    unfinished = without_runs(offered, warehouse.finished_runs.read(runs))
+    return unfinished.join(warehouse.collected_runs.read(runs), COLLECTED_RUNS.names, "left_anti")
 
 
 def landing_steps(landing: LandingArea, data_dir: str, runs: RunRange = ALL_RUNS) -> Steps:
@@ -37,7 +55,7 @@ def landing_steps(landing: LandingArea, data_dir: str, runs: RunRange = ALL_RUNS
     poll_runs, pages, rate_responses = (rows.where(runs.condition()) for rows in inputs)
     landed = side_by_side(
         landing.spark,
-        lambda: land_rate_responses(landing, rate_responses, poll_runs),
+        lambda: land_rate_responses(landing, for_supported_pair(rate_responses, poll_runs)),
         lambda: land_market_pages(landing, pages),
     )
     yield from zip(("raw_rates", "raw_quotes"), landed)

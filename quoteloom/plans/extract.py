@@ -27,6 +27,11 @@ def asks_for_supported_pair() -> Column:
     return source.eqNullSafe(SOURCE_CURRENCY) & target.eqNullSafe(TARGET_CURRENCY)
 
 
+def for_supported_pair(responses: DataFrame, poll_runs: DataFrame) -> DataFrame:
+    """The responses of the runs that ask for the supported pair; no other rate may land."""
+    return only_runs(responses, poll_runs.where(asks_for_supported_pair()))
+
+
 def land_market_pages(landing: LandingArea, pages: DataFrame, skip: DataFrame | None = None) -> int:
     """Land the runs of ``pages`` that are neither landed nor in ``skip``; return the number of rows.
 
@@ -45,17 +50,14 @@ def land_market_pages(landing: LandingArea, pages: DataFrame, skip: DataFrame |
     return _land(with_outcome(_waiting(pages, raw, skip)), records, raw, landing.failed_pages)
 
 
-def land_rate_responses(
-    landing: LandingArea, responses: DataFrame, poll_runs: DataFrame, skip: DataFrame | None = None
-) -> int:
-    """Like ``land_market_pages``, for the rates of the runs that ask for the supported pair."""
+def land_rate_responses(landing: LandingArea, responses: DataFrame, skip: DataFrame | None = None) -> int:
+    """Like ``land_market_pages``, for the rate feed."""
 
     def records(outcomes: DataFrame, runs: RunRange) -> DataFrame:
         chosen = first_usable(outcomes, ["run_id"]).select("response_id")
         return rate_records(_bodies(responses.where(runs.condition()), chosen))
 
-    supported = only_runs(responses, poll_runs.where(asks_for_supported_pair()))
-    checked = with_outcome(_waiting(supported, landing.raw_rates, skip), lone_object=True)
+    checked = with_outcome(_waiting(responses, landing.raw_rates, skip), lone_object=True)
     return _land(checked, records, landing.raw_rates, landing.failed_rate_responses)
 
 
@@ -102,12 +104,13 @@ def extract_market_snapshots(spark: SparkSession, data_dir: str, location: str |
     """Land the market feed's JSON pages in a raw layer from which any run can be replayed.
 
     Runs that ``market_quotes`` or the landing area at ``location`` already hold are left alone. Returns
-    the rows landed there, one per run, page and position.
+    the rows that this call landed, one per run, page and position.
     """
     pages, landed = read_inputs(spark, data_dir, "market_pages", "market_quotes")
     landing = LandingArea(spark, location)
+    before = landing.raw_quotes.version()
     land_market_pages(landing, pages, skip=landed)
-    return landing.raw_quotes.read().select(
+    return landing.raw_quotes.read_added(before).select(
         "run_id", "page", "position", "id", "symbol", "name", "image", "current_price",
         "market_cap", "market_cap_rank", "total_volume", "circulating_supply", "max_supply",
         "last_updated",
@@ -118,12 +121,13 @@ def extract_exchange_rates(spark: SparkSession, data_dir: str, location: str | N
     """Land the rate feed's JSON responses in a raw layer, for runs that ask for the supported pair.
 
     Runs that ``fx_quotes`` or the landing area at ``location`` already hold are left alone. Returns the
-    rows landed there, unchecked and unrounded.
+    rows that this call landed, unchecked and unrounded.
     """
     responses, runs, landed = read_inputs(spark, data_dir, "fx_responses", "poll_runs", "fx_quotes")
     landing = LandingArea(spark, location)
-    land_rate_responses(landing, responses, runs, skip=landed)
-    return landing.raw_rates.read().select(
+    before = landing.raw_rates.version()
+    land_rate_responses(landing, for_supported_pair(responses, runs), skip=landed)
+    return landing.raw_rates.read_added(before).select(
         "run_id", "position", "moneda", "compra", "venta", "fecha_actualizacion", "origen_mesa",
         "origen_plazo",
     )

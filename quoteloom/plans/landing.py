@@ -7,6 +7,7 @@ from quoteloom.schemas import DOUBLE, INT, LONG, TEXT, schema_of
 from quoteloom.sinks.table import TableGroup
 
 FAILED_RESPONSES = schema_of(schemas.RUN, response_id=LONG, page=INT, status=INT, outcome=TEXT)
+RECORDED_RESPONSES = schema_of(schemas.MARKET_PAGES, feed=TEXT, attempt=INT)
 OVERSIZED_VALUES = schema_of(run_id=LONG, quote_id=LONG, field=TEXT, value=DOUBLE)
 JUNK_VALUES = schema_of(run_id=LONG, quote_id=LONG, field=TEXT, text=TEXT)
 REJECTED_RATES = schema_of(schemas.RUN, outcome=TEXT)
@@ -17,6 +18,7 @@ class LandingArea(TableGroup):
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         super().__init__(spark, location)
+        self.responses = self.table("responses", RECORDED_RESPONSES)
         self.raw_quotes = self.table("raw_quotes", schemas.LANDED_QUOTES, day_of="run_ts")
         self.raw_rates = self.table("raw_rates", schemas.LANDED_RATES)
         self.cleaned_quotes = self.table("cleaned_quotes", schemas.CLEANED_QUOTES, day_of="run_ts")

@@ -1,7 +1,8 @@
 """Loading runs into the warehouse, in steps that survive a stop between any two.
 
 Rates go first, then quotes are staged, then staging is summarized into assets, quote facts and
-tier facts, and purged last. Each write is atomic, so the tables alone tell how far a run got.
+tier facts. Last, the runs are recorded as finished and purged from staging. Each write is atomic, so
+the tables alone tell how far a run got.
 """
 
 import logging
@@ -54,21 +55,25 @@ def summary_steps(warehouse: Warehouse, runs: RunRange = ALL_RUNS) -> Steps:
         rows = facts.clustered(quote_facts(staged, warehouse.fact_fx.read(), history, runs))
         yield "fact_quotes", facts.replace_runs(rows, runs=staged, source=source)
     yield "fact_cap_tiers", store_tier_facts(warehouse, staged)
+    finished = warehouse.finished_runs
+    finished.append(without_runs(staged.select("run_id").distinct(), finished.read(runs)))
     staging.purge(runs)
 
 
 def load_steps(warehouse: Warehouse, quotes: DataFrame, rates: DataFrame) -> Steps:
     """Load the unfinished runs among cleaned ``quotes`` and valid ``rates``.
 
-    A run is finished once it has tier facts and has left staging; such runs are not touched.
+    Finished runs are not touched, and of their quotes nothing but the run id is read.
     """
     warehouse.create()
+    staging, finished = warehouse.stg_quotes, warehouse.finished_runs
     unrated = unstaged = rates
     runs = RunRange.of(rates) if warehouse.fact_fx.run_range() else None
     if runs:
         unrated = without_runs(rates, warehouse.fact_fx.read(runs))
-        for table in (warehouse.stg_quotes, warehouse.fact_cap_tiers):
-            unstaged = without_runs(unstaged, table.read(runs))
+        unstaged = without_runs(without_runs(rates, finished.read(runs)), staging.read(runs))
+        waiting = RunRange.of(only_runs(quotes.where(runs.condition()), unstaged))
+        quotes = quotes.where(waiting.condition()) if waiting else quotes.limit(0)
     yield "fact_fx", store_rates(warehouse, unrated)
     yield "stg_quotes", stage_quotes(warehouse, quotes, unstaged)
     yield from summary_steps(warehouse)
@@ -121,22 +126,32 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str, location: str |
     return rows_per_run(reopened)
 
 
-def reprocess_landed_run(
-    spark: SparkSession, data_dir: str, location: str | None = None, run_id: int | None = None
-) -> DataFrame:
-    """Replay one past run from its landed rows, replacing only that run's facts.
+def load_and_replay(warehouse: Warehouse, data_dir: str, run_id: int | None = None) -> RunRange | None:
+    """Load the landed runs that the warehouse lacks, then replay one, by default the largest valid one.
 
-    First loads the runs that the warehouse at ``location`` lacks. Returns the quote facts of the
-    replayed run, which by default is the largest valid one.
+    Returns the replayed run, or None if no valid run has quotes.
     """
-    quotes, rates = read_cleaned(spark, data_dir)
-    warehouse = Warehouse(spark, location)
+    quotes, rates = read_cleaned(warehouse.spark, data_dir)
     run_steps(load_steps(warehouse, quotes, rates))
     if run_id is None:
         sizes = only_runs(quotes.groupBy("run_id").count(), rates)
         largest = sizes.orderBy(F.desc("count"), "run_id").first()
         if largest is None:
-            return fact_report(warehouse.fact_quotes.read())
+            return None
         run_id = largest.run_id
     run_steps(replay_steps(warehouse, quotes, rates, run_id))
-    return fact_report(warehouse.fact_quotes.read(RunRange(run_id, run_id)))
+    return RunRange(run_id, run_id)
+
+
+def reprocess_landed_run(
+    spark: SparkSession, data_dir: str, location: str | None = None, run_id: int | None = None
+) -> DataFrame:
+    """Replay one past run from its landed rows, replacing only that run's facts.
+
+    First loads the runs that the warehouse at ``location`` lacks. Returns the quote facts of the
+    replayed run, which by default is the largest valid one.
+    """
+    warehouse = Warehouse(spark, location)
+    replayed = load_and_replay(warehouse, data_dir, run_id)
+    facts = warehouse.fact_quotes
+    return fact_report(facts.read(replayed) if replayed else facts.read_folders([]))

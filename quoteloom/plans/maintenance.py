@@ -78,13 +78,14 @@ def compact_warehouse(warehouse: Warehouse) -> dict[str, int]:
 def restate_converted_prices(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Correct the peso prices for which a rate closer in time arrived after their run.
 
-    Builds the quote facts at ``location`` and updates them. Returns the old and new rate and price of
-    each fact that changed.
+    Updates the quote facts stored at ``location``, which are built first if there are none. Landed and
+    stored rates are both candidates. Returns the old and new rate and price of each fact that changed.
     """
     staged, rates = read_staged(spark, data_dir)
     warehouse = Warehouse(spark, location)
-    rebuild_quote_facts(warehouse, staged, rates)
-    return restate_prices(warehouse, rates)
+    if warehouse.fact_quotes.is_empty():
+        rebuild_quote_facts(warehouse, staged, rates)
+    return restate_prices(warehouse, rates.unionByName(warehouse.fact_fx.read(), allowMissingColumns=True))
 
 
 def dedupe_stored_facts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

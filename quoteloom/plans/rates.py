@@ -96,7 +96,7 @@ def store_rates(warehouse: Warehouse, cleaned_rates: DataFrame) -> int:
         for side in ("source", "target")
     ]
     add_currencies(warehouse, cleaned_rates.select(F.inline(F.array(*sides))))
-    return warehouse.fact_fx.replace_runs(stamped(cleaned_rates))
+    return warehouse.fact_fx.replace_runs(warehouse.fact_fx.clustered(stamped(cleaned_rates)))
 
 
 def named_rates(warehouse: Warehouse) -> DataFrame:

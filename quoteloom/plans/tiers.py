@@ -1,6 +1,6 @@
 """Total market capitalization per run and rank tier."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.functions.labels import rank_tier
@@ -8,16 +8,17 @@ from quoteloom.plans.staging import read_staged
 from quoteloom.plans.warehouse import Warehouse, stamped
 
 
-def tier_totals(staged: DataFrame) -> DataFrame:
+def tier_totals(staged: DataFrame, *more: Column) -> DataFrame:
     """One row per run and occupied tier. Every staged row counts, repeated and null ids too."""
     return staged.groupBy("run_id", rank_tier().alias("ranking")).agg(
-        F.max("last_updated").alias("rank_date"), F.sum("market_cap").alias("total_market_cap")
+        F.max("last_updated").alias("rank_date"), F.sum("market_cap").alias("total_market_cap"), *more
     )
 
 
 def store_tier_facts(warehouse: Warehouse, staged: DataFrame) -> int:
     """Store the tier totals of the staged runs in place of any they had."""
-    return warehouse.fact_cap_tiers.replace_runs(stamped(tier_totals(staged)))
+    tiers, totals = warehouse.fact_cap_tiers, tier_totals(staged, F.min("run_ts").alias("run_ts"))
+    return tiers.replace_runs(tiers.clustered(stamped(totals)))
 
 
 def append_tier_facts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -28,4 +29,4 @@ def append_tier_facts(spark: SparkSession, data_dir: str, location: str | None =
     staged, _ = read_staged(spark, data_dir)
     warehouse = Warehouse(spark, location)
     store_tier_facts(warehouse, staged)
-    return warehouse.fact_cap_tiers.read().drop("load_date")
+    return warehouse.fact_cap_tiers.read().drop("run_ts", "load_date")

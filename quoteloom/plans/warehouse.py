@@ -1,5 +1,6 @@
 """The star schema: staging, two dimensions and three fact tables."""
 
+import threading
 from functools import partial
 from typing import Self
 
@@ -21,6 +22,10 @@ STORED_INPUTS = {
     "dim_currency": "stored_currencies",
 }
 
+_FACT_DAY = "coalesce(run_ts, load_date)"
+# A session has one set of table names, so only one warehouse at a time may bind them.
+_NAMES_IN_USE = threading.Lock()
+
 
 class Warehouse(TableGroup):
     """The warehouse's tables.
@@ -34,11 +39,13 @@ class Warehouse(TableGroup):
         self.stg_quotes = self.table("stg_quotes", schemas.STG_QUOTES)
         self.dim_asset = self.table("dim_asset", schemas.DIM_ASSET)
         self.dim_currency = self.table("dim_currency", schemas.DIM_CURRENCY)
-        self.fact_quotes = self.table("fact_quotes", schemas.FACT_QUOTES, "coalesce(run_ts, load_date)")
-        self.fact_fx = self.table("fact_fx", schemas.FACT_FX)
-        self.fact_cap_tiers = self.table("fact_cap_tiers", schemas.FACT_CAP_TIERS)
+        self.fact_quotes = self.table("fact_quotes", schemas.FACT_QUOTES, _FACT_DAY)
+        self.fact_fx = self.table("fact_fx", schemas.FACT_FX, _FACT_DAY)
+        self.fact_cap_tiers = self.table("fact_cap_tiers", schemas.FACT_CAP_TIERS, _FACT_DAY)
         self.latest_quotes = self.table("latest_quotes", schemas.LATEST_QUOTES)
         self.unidentified_quotes = self.table("unidentified_quotes", schemas.STG_QUOTES)
+        self.finished_runs = self.table("finished_runs", schemas.FINISHED_RUNS)
+        self.collected_runs = self.table("collected_runs", schemas.COLLECTED_RUNS)
 
     def star_tables(self) -> dict[str, Table]:
         return {name: getattr(self, name) for name in STAR_TABLES}
@@ -48,6 +55,17 @@ class Warehouse(TableGroup):
         for table in self.star_tables().values():
             table.create()
 
+    def expose(self) -> None:
+        """Give the six tables their names in the session's SQL; see ``Table.expose``."""
+        for table in self.star_tables().values():
+            table.expose()
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL on the six tables as they are now, whichever session changed them last."""
+        with _NAMES_IN_USE:
+            self.expose()
+            return self.spark.sql(statement)
+
     def take_over(self, data_dir: str, *names: str) -> Self:
         """Copy an earlier warehouse's rows into the named tables, once."""
 
@@ -62,6 +80,8 @@ class Warehouse(TableGroup):
     def reset(self) -> None:
         """Empty the asset, quote, staging and tier tables, and drop the currency tables."""
         for table in (
+            self.collected_runs,
+            self.finished_runs,
             self.stg_quotes,
             self.dim_asset,
             self.fact_quotes,

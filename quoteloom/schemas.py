@@ -119,6 +119,15 @@ LANDED_QUOTES = schema_of(RAW_QUOTES, page=INT, position=INT)
 CLEANED_QUOTES = schema_of(
     LANDED_QUOTES, **dict.fromkeys(DECIMAL_FIELDS, PRICE), **dict.fromkeys(WHOLE_FIELDS, LONG)
 )
+ARCHIVED_QUOTES = schema_of(
+    QUOTE_KEY,
+    id=TEXT,
+    current_price=DOUBLE,
+    market_cap=DOUBLE,
+    market_cap_rank=INT,
+    total_volume=DOUBLE,
+    last_updated=TEXT,
+)
 TEXT_QUOTES = schema_of(
     QUOTE_KEY,
     id=TEXT,
@@ -176,14 +185,14 @@ FACT_QUOTES = schema_of(
     load_date=TIME,
 )
 FACT_FX = schema_of(RUN, EXCHANGE_RATE, load_date=TIME)
-FACT_CAP_TIERS = schema_of(
-    run_id=LONG, ranking=TEXT, rank_date=TIME, total_market_cap=MONEY, load_date=TIME
-)
+FACT_CAP_TIERS = schema_of(RUN, ranking=TEXT, rank_date=TIME, total_market_cap=MONEY, load_date=TIME)
 DIM_ASSET = schema_of(ASSET, first_run_id=LONG)
 DIM_CURRENCY = schema_of(currency_id=TEXT, currency_name=TEXT, created_date=TIME)
 LATEST_QUOTES = schema_of(
     id=TEXT, run_id=LONG, quote_id=LONG, last_updated=TIME, current_price_usd=PRICE, load_date=TIME
 )
+FINISHED_RUNS = schema_of(run_id=LONG)
+COLLECTED_RUNS = schema_of(run_id=LONG, poll_runs=LONG, market_pages=LONG, fx_responses=LONG)
 
 # Extracts of an earlier warehouse, whose facts carry no run id
 

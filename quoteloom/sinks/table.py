@@ -29,7 +29,7 @@ WRITE, DAY = "write_id", "folder_day"
 
 
 class Folder(NamedTuple):
-    """The files of one write, or of one day of it, and the range of runs that the write held."""
+    """The files of one write, or of one day of it, and the range of the runs that they hold."""
 
     write_id: str
     day: str | None
@@ -75,6 +75,8 @@ class Table:
     ):
         self.spark, self.schema, self.day_of = spark, schema, day_of
         self.location = str(location).rstrip("/")
+        self.name = self.location.rpartition("/")[2]
+        self._view_setting = f"quoteloom.view.{self.name}"
         self._files = Files(spark, location)
         self._seen = Version()
 
@@ -137,19 +139,16 @@ class Table:
             return None
         return [folder for folder in current if folder not in earlier]
 
+    def read_added(self, earlier: Version) -> DataFrame:
+        """The rows of the folders that an earlier state of the table did not have."""
+        known = set(earlier.folders)
+        return self.read_folders([folder for folder in self.folders() if folder not in known])
+
     def read(self, runs: RunRange | None = None) -> DataFrame:
         """The rows as they are now, or only those of ``runs``; later changes do not affect them."""
         rows = self.read_folders(self.folders(runs))
         return rows.where(runs.condition()) if runs else rows
 
-    def read_near(self, rows: DataFrame, time: str, margin_days: int = 0) -> DataFrame:
-        """The stored rows of the days on which ``rows`` lie, and of a margin around them."""
-        if self.is_empty():
-            return self.read()
-        days = rows.select(F.unix_date(F.to_date(time))).distinct().collect()
-        wanted = {day + offset for (day,) in days for offset in range(-margin_days, margin_days + 1)}
-        return self.read_folders([folder for folder in self.folders() if folder.day_number in wanted])
-
     def read_folders(self, folders: Sequence[Folder], *extra: str) -> DataFrame:
         """The rows of some folders, published or not; ``extra`` columns tell where each one lies."""
         if not folders:
@@ -159,6 +158,17 @@ class Table:
         rows = reader.option("basePath", self.location).parquet(*paths)
         return rows.select(*self.schema.names, *extra) if extra else rows.drop(WRITE, DAY)
 
+    def expose(self) -> None:
+        """Show the rows to SQL in a temporary view named like the table, or remove it if there is no table.
+
+        The session remembers this, and the view follows every later change that is made in the session.
+        """
+        self.spark.conf.set(self._view_setting, self.location)
+        if self.exists():
+            self.read().createOrReplaceTempView(self.name)
+        else:
+            self.spark.catalog.dropTempView(self.name)
+
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses. Ask only while no job is writing to it."""
         stored = self._files.names("", WRITE)
@@ -254,9 +264,9 @@ class Table:
         )
         partitions = [DAY] if self.day_of else []
         if self.day_of:
-            # Sorted files let Parquet statistics skip to a single run.
-            order = [DAY, "run_id"] if has_runs else [DAY]
-            rows = rows.withColumn(DAY, self._day()).sortWithinPartitions(*order)
+            # Sorted files let Parquet statistics skip to a single run or time.
+            order = "run_id" if has_runs else F.expr(self.day_of)
+            rows = rows.withColumn(DAY, self._day()).sortWithinPartitions(DAY, order)
         rows.write.partitionBy(*partitions).parquet(f"{self.location}/{WRITE}={write_id}")
 
         count, first, last = (written.get[name] for name in ("rows", "first", "last"))
@@ -264,7 +274,8 @@ class Table:
         days = [None] if count else []
         if self.day_of:
             days = [name.partition("=")[2] for name in self._files.names(f"{WRITE}={write_id}", DAY)]
-        return Draft([Folder(write_id, day, runs) for day in days], count, runs)
+        folders = [Folder(write_id, day, runs) for day in days]
+        return Draft(self._with_own_runs(folders) if runs and len(folders) > 1 else folders, count, runs)
 
     def publish(self, add: Sequence[Folder] = (), remove: Sequence[Folder] = (), **notes) -> None:
         """Swap folders in and out of the table in one step."""
@@ -274,6 +285,12 @@ class Table:
         folders = [folder for folder in current.folders if folder not in stale]
         self._save(True, folders + list(add), current.notes | notes)
 
+    def _with_own_runs(self, folders: list[Folder]) -> list[Folder]:
+        """The days of one write, each with its own range of runs in place of the whole write's."""
+        days = self.read_folders(folders, DAY).groupBy(DAY).agg(F.min("run_id"), F.max("run_id"))
+        ranges = {day: RunRange(first, last) for day, first, last in days.dropna().collect()}
+        return [folder._replace(runs=ranges.get(folder.day)) for folder in folders]
+
     def _rewrite_without(
         self, candidates: list[Folder], keys: DataFrame
     ) -> tuple[list[Folder], list[Folder]]:
@@ -297,6 +314,8 @@ class Table:
             columns = self.schema.simpleString()
             saved = {"exists": exists, "columns": columns, "folders": folders, "notes": notes}
             self._files.create_text(self._list_name(current.number + 1), json.dumps(saved))
+            if self.spark.conf.get(self._view_setting, None) == self.location:
+                self.expose()
 
     def _day(self) -> Column:
         return F.to_date(F.expr(self.day_of))

@@ -1,5 +1,6 @@
 """The input tables, each a Parquet file or folder named ``<table>.parquet`` in one location."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom import schemas
@@ -11,6 +12,7 @@ INPUT_SCHEMAS = {
     "poll_runs": schemas.POLL_RUNS,
     "market_pages": schemas.MARKET_PAGES,
     "market_quotes": schemas.RAW_QUOTES,
+    "archived_quotes": schemas.ARCHIVED_QUOTES,
     "text_quotes": schemas.TEXT_QUOTES,
     "fx_responses": schemas.RATE_RESPONSES,
     "fx_quotes": schemas.RAW_RATES,
@@ -23,8 +25,6 @@ INPUT_SCHEMAS = {
 # The tables of a landing area that hold the same rows as an input table.
 LANDED_TABLES = {"market_quotes": "raw_quotes", "fx_quotes": "raw_rates"}
 
-UNSPLIT_BYTES = 32 * 2**20
-
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema, in a session configured for the library.
@@ -39,19 +39,18 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_input(spark, data_dir, name) for name in names]
-
+def read_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_input``, but without rows where nothing has been written yet."""
+    try:
+        return read_input(spark, data_dir, name)
+    except AnalysisException as failure:
+        if failure.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return schemas.conform(spark.range(0), INPUT_SCHEMAS[name])
 
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Put all cores to work on quotes too few for Spark to split, keeping them in time order.
 
-    Larger input already comes in many splits and is not shuffled.
-    """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if size > UNSPLIT_BYTES:
-        return rows
-    return rows.repartitionByRange("run_ts", "quote_id")
+def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_input(spark, data_dir, name) for name in names]
 
 
 def stream_input(

@@ -14,6 +14,7 @@ from quoteloom.sinks.table import Table
 from quoteloom.sources.inputs import read_input, stream_input
 from quoteloom.streaming.inbox import replay_in_order
 from quoteloom.streaming.job import StreamJob, is_due
+from quoteloom.streaming.state import stretches_of
 
 
 class _AdvancingJob(StreamJob):
@@ -115,15 +116,14 @@ class DistinctQuotes(StreamJob):
     def __init__(self, spark: SparkSession, location: str | None = None):
         super().__init__(spark, location)
         quote = schema_of(id=TEXT, last_updated=TIME, current_price=DOUBLE)
-        self.quotes = self.table("quotes", quote, day_of="last_updated")
+        self.quotes = self.timed_state("quotes", quote, "last_updated")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable_quotes(stream).select("id", "last_updated", F.col("price").alias("current_price"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self.quotes.read_near(batch, "last_updated")
-        unseen = batch.distinct().join(seen, batch.columns, "left_anti")
-        self.quotes.append(self.quotes.clustered(unseen))
+        seen = self.quotes.during(stretches_of(batch, "last_updated"))
+        self.quotes.record(batch.distinct().join(seen, batch.columns, "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
         return self.quotes.read()

@@ -10,7 +10,7 @@ from quoteloom.plans.maintenance import compact_warehouse
 from quoteloom.plans.rates import valid_rates
 from quoteloom.plans.warehouse import Warehouse
 from quoteloom.schemas import RAW_QUOTES, RAW_RATES, schema_of
-from quoteloom.sources.inputs import read_inputs, spread_if_small
+from quoteloom.sources.inputs import read_inputs
 from quoteloom.streaming.inbox import replay_in_order
 from quoteloom.streaming.job import StreamJob, both_feeds, split_feeds
 
@@ -23,14 +23,15 @@ class MarketCollection(StreamJob):
     The warehouse is the only state. Loading skips finished runs, so a repeated batch is harmless.
     """
 
+    caches_batch = False
+
     def __init__(self, spark: SparkSession, location: str | None = None):
         super().__init__(spark, location)
         self.warehouse = Warehouse(spark, self.location)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         quotes, rates = split_feeds(batch)
-        cleaned = normalize_snapshots(spread_if_small(quotes))
-        run_steps(load_steps(self.warehouse, cleaned, valid_rates(rates)))
+        run_steps(load_steps(self.warehouse, normalize_snapshots(quotes), valid_rates(rates)))
 
     def compact(self) -> None:
         compact_warehouse(self.warehouse)

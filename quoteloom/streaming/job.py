@@ -2,12 +2,14 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from quoteloom.sinks.compaction import compact_all
 from quoteloom.sinks.table import Table, TableGroup
+from quoteloom.streaming.state import TimedState
 
 POLL_TRIGGER = "10 minutes"
 
@@ -21,6 +23,17 @@ class StreamJob(TableGroup, ABC):
 
     # About once a day at the default trigger.
     batches_per_compaction = 144
+    # A batch is read several times. Only wide ones, of which each reader needs little, are not worth keeping.
+    caches_batch = True
+
+    def __init__(self, spark: SparkSession, location: str | None = None):
+        super().__init__(spark, location)
+        self._states: list[TimedState] = []
+
+    def timed_state(self, name: str, schema: StructType, time: str, **options) -> TimedState:
+        """Declare a table that the job looks up by time; ``options`` are those of ``TimedState``."""
+        self._states.append(TimedState(self, name, schema, time, **options))
+        return self._states[-1]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Filter and narrow the stream, so that the scan reads only what the job needs."""
@@ -36,6 +49,8 @@ class StreamJob(TableGroup, ABC):
 
     def compact(self) -> None:
         """Merge the small files of past batches. The job is its tables' only writer, so this is its task."""
+        for state in self._states:
+            state.fold()
         compact_all(self)
 
     def start(self, stream: DataFrame, every: str | None = POLL_TRIGGER) -> StreamingQuery:
@@ -50,7 +65,10 @@ class StreamJob(TableGroup, ABC):
         return self.result()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        self.update(batch, batch_id)
+        try:
+            self.update(batch.persist() if self.caches_batch else batch, batch_id)
+        finally:
+            batch.unpersist()
         if (batch_id + 1) % self.batches_per_compaction == 0:
             self.compact()
 

@@ -20,6 +20,8 @@ class PageTierTotals(StreamJob):
     place of a later one that arrived first.
     """
 
+    caches_batch = False
+
     def __init__(self, spark: SparkSession, location: str | None = None):
         super().__init__(spark, location)
         total = schema_of(run_id=LONG, ranking=TEXT, records=LONG, rank_date=TIME, total_market_cap=MONEY)

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.functions.numbers import is_finite, is_positive
-from quoteloom.functions.times import POLL_INTERVAL, parse_instant, step_number, time_distance
-from quoteloom.operators.joins import matching
+from quoteloom.functions.times import POLL_INTERVAL, parse_instant, time_distance
 from quoteloom.operators.nearest import join_nearest
 from quoteloom.operators.ranking import first_per
 from quoteloom.operators.reshape import with_computed
 from quoteloom.schemas import DOUBLE, LONG, SOURCE_CURRENCY, TEXT, TIME, schema_of
 from quoteloom.sources.inputs import stream_input
-from quoteloom.streaming.job import StreamJob, both_feeds, is_due, split_feeds
+from quoteloom.streaming.job import StreamJob, both_feeds, split_feeds
+from quoteloom.streaming.state import stretches_of
 
 FRESHNESS = POLL_INTERVAL
 _QUOTE = schema_of(quote_id=LONG, id=TEXT, last_updated=TIME, current_price=DOUBLE)
@@ -27,8 +27,9 @@ class LivePesoPrices(StreamJob):
     def __init__(self, spark: SparkSession, location: str | None = None):
         super().__init__(spark, location)
         rate = schema_of(rate_time=TIME, rate=DOUBLE)
-        self.rates = self.table("rates", schema_of(rate, run_id=LONG), day_of="rate_time")
-        self.prices = self.table("prices", schema_of(_QUOTE, rate, price_ars=DOUBLE), "last_updated")
+        self.rates = self.timed_state("rates", schema_of(rate, run_id=LONG), "rate_time")
+        price = schema_of(_QUOTE, rate, price_ars=DOUBLE)
+        self.prices = self.timed_state("prices", price, "last_updated", keys=["quote_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         is_rate = F.col("is_rate")
@@ -41,23 +42,17 @@ class LivePesoPrices(StreamJob):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         quotes, rates = split_feeds(batch)
         rates = rates.select("run_id", F.col("last_updated").alias("rate_time"), F.col("venta").alias("rate"))
-        if is_due(self.rates, batch_id):
-            self.rates.append(self.rates.clustered(_one_per_instant(rates)), batch=batch_id)
-        quotes = quotes.select(_QUOTE.names)
-        revisited = self._stored_quotes_near(rates).join(quotes, "quote_id", "left_anti")
-        known = self.rates.read_near(batch, "last_updated", margin_days=1)
-        self.prices.upsert(_priced(quotes.unionByName(revisited), known), ["quote_id"])
+        self.rates.record(_one_per_instant(rates), batch_id)
+        # A new rate reaches stored quotes, which in turn reach stored rates.
+        reached = self.prices.during(stretches_of(rates, "rate_time", FRESHNESS))
+        known = self.rates.during(stretches_of(batch, "last_updated", 2 * FRESHNESS))
+        revisited = reached.join(quotes, "quote_id", "left_anti")
+        priced = _priced(quotes.select(_QUOTE.names).union(revisited.select(_QUOTE.names)), known)
+        self.prices.record(priced.select(reached.columns).subtract(reached), batch_id)
 
     def result(self) -> DataFrame:
         return self.prices.read().drop("current_price")
 
-    def _stored_quotes_near(self, rates: DataFrame) -> DataFrame:
-        slot = step_number("rate_time", FRESHNESS)
-        slots = rates.select(F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
-        stored = self.prices.read_near(rates, "rate_time", margin_days=1)
-        slotted = stored.withColumn("slot", step_number("last_updated", FRESHNESS))
-        return matching(slotted, slots, ["slot"]).select(_QUOTE.names)
-
 
 def _one_per_instant(rates: DataFrame) -> DataFrame:
     return first_per(rates, ["rate_time"], "run_id", "rate")

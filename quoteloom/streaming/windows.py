@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from quoteloom.analytics.prices import candle_columns
 from quoteloom.analytics.ticks import last_landed, timed_quotes, usable_quotes
-from quoteloom.functions.times import HOUR, MINUTE, POLL_INTERVAL, floor_to, micros_between, shift
-from quoteloom.operators.joins import matching
+from quoteloom.functions.times import HOUR, MINUTE, POLL_INTERVAL, floor_to, micros_between
 from quoteloom.schemas import DOUBLE, LONG, TEXT, TIME, schema_of
 from quoteloom.sources.inputs import stream_input
-from quoteloom.streaming.job import StreamJob, is_due
+from quoteloom.streaming.job import StreamJob
+from quoteloom.streaming.state import stretches_of
 
 
 class HourlyCandles(StreamJob):
@@ -26,8 +26,8 @@ class HourlyCandles(StreamJob):
         candle = schema_of(
             hour, open_price=DOUBLE, high_price=DOUBLE, low_price=DOUBLE, close_price=DOUBLE, ticks=LONG
         )
-        self.quotes = self.table("quotes", quote, day_of="hour_start")
-        self.candles = self.table("candles", candle, day_of="hour_start")
+        self.quotes = self.timed_state("quotes", quote, "hour_start")
+        self.candles = self.timed_state("candles", candle, "hour_start", keys=hour.names)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         quotes = usable_quotes(stream).withColumn("hour_start", floor_to("last_updated", HOUR))
@@ -35,11 +35,10 @@ class HourlyCandles(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         key = ["id", "hour_start"]
-        earlier = matching(self.quotes.read_near(batch, "hour_start"), batch, key)
+        earlier = self.quotes.during(stretches_of(batch, "hour_start"), like=batch.select(key))
         ticks = last_landed(batch.unionByName(earlier), "hour_start")
-        self.candles.upsert(self.candles.clustered(ticks.groupBy(key).agg(*candle_columns())), key)
-        if is_due(self.quotes, batch_id):
-            self.quotes.append(batch, batch=batch_id)
+        self.candles.record(ticks.groupBy(key).agg(*candle_columns()), batch_id)
+        self.quotes.record(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.candles.read()
@@ -58,8 +57,8 @@ class SlidingRanges(StreamJob):
         extremes = {"high_price": DOUBLE, "low_price": DOUBLE}
         slot = schema_of(id=TEXT, slot=TIME, **extremes)
         window = schema_of(id=TEXT, window_start=TIME, **extremes, range_pct=DOUBLE)
-        self.slots = self.table("slots", slot, day_of="slot")
-        self.flagged = self.table("flagged", window, day_of="window_start")
+        self.slots = self.timed_state("slots", slot, "slot")
+        self.flagged = self.timed_state("flagged", window, "window_start", keys=["id", "window_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         slot = floor_to("last_updated", POLL_INTERVAL).alias("slot")
@@ -67,7 +66,8 @@ class SlidingRanges(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         slots = batch.groupBy("id", "slot").agg(*self._extremes("price", "price"))
-        earlier = self.slots.read_near(batch, "slot", margin_days=1)
+        in_same_windows = stretches_of(batch, "slot", HOUR - POLL_INTERVAL)
+        earlier = self.slots.during(in_same_windows, like=batch.select("id"))
         ranges = (
             slots.withColumn("is_new", F.lit(True))
             .union(earlier.withColumn("is_new", F.lit(False)))
@@ -76,9 +76,8 @@ class SlidingRanges(StreamJob):
             .withColumn("range_pct", 100 * (F.col("high_price") / F.col("low_price") - 1))
         )
         wide = ranges.where(F.col("touched") & (F.col("range_pct") >= self.threshold_pct))
-        self.flagged.upsert(self.flagged.clustered(wide), ["id", "window_start"])
-        if is_due(self.slots, batch_id):
-            self.slots.append(self.slots.clustered(slots), batch=batch_id)
+        self.flagged.record(wide, batch_id)
+        self.slots.record(slots, batch_id)
 
     def result(self) -> DataFrame:
         return self.flagged.read()
@@ -99,35 +98,26 @@ class QuoteSessions(StreamJob):
         super().__init__(spark, location)
         self.gap = gap
         session = schema_of(id=TEXT, first_quote=TIME, last_quote=TIME, polls=LONG)
-        self.sessions = self.table("sessions", session, day_of="last_quote")
+        self.sessions = self.timed_state(
+            "sessions", session, "last_quote", keys=["id", "last_quote"], start="first_quote"
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return timed_quotes(stream).select("id", "last_updated")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        if not is_due(self.sessions, batch_id):
-            return
         blocks = batch.groupBy("id", floor_to("last_updated", self.gap).alias("block")).agg(
             F.min("last_updated").alias("first_quote"),
             F.max("last_updated").alias("last_quote"),
             F.count("*").alias("polls"),
         )
-        reachable = self._folders_within_reach(batch)
-        merged = self._merge(blocks.drop("block").union(self.sessions.read_folders(reachable)))
-        draft = self.sessions.write(self.sessions.clustered(merged))
-        self.sessions.publish(add=draft.folders, remove=reachable, batch=batch_id)
+        reached = self.sessions.during(stretches_of(batch, "last_updated", self.gap), like=batch.select("id"))
+        merged = self._merge(blocks.drop("block").union(reached)).select(reached.columns)
+        self.sessions.record(merged.subtract(reached), batch_id, withdrawn=reached.subtract(merged))
 
     def result(self) -> DataFrame:
         return self.sessions.read()
 
-    def _folders_within_reach(self, batch: DataFrame) -> list:
-        """Sessions that ended more than a gap before the batch's earliest quote cannot change."""
-        if self.sessions.is_empty():
-            return []
-        (day,) = batch.agg(F.unix_date(F.to_date(shift(F.min("last_updated"), -self.gap)))).first()
-        stored = self.sessions.folders()
-        return [] if day is None else [folder for folder in stored if folder.day_number >= day]
-
     def _merge(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("id").orderBy("first_quote", "last_quote")
         reach = F.max("last_quote").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

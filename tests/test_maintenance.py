@@ -1,11 +1,15 @@
 """What the upkeep jobs leave in their tables, beyond the reports that they return."""
 
+from functools import partial
+
 import pytest
 
+from quoteloom.operators.nearest import join_nearest
 from quoteloom.plans.dimensions import insert_new_currencies
-from quoteloom.plans.facts import CONVERTED_PRICE, rebuild_quote_facts
+from quoteloom.plans.facts import CONVERTED_PRICE, rebuild_quote_facts, rebuild_quote_history
 from quoteloom.plans.latest import keeping_latest_quotes, merge_latest, refresh_latest_quotes
-from quoteloom.plans.maintenance import dedupe_facts, restate_prices
+from quoteloom.plans.loading import summarize_staged_runs
+from quoteloom.plans.maintenance import dedupe_facts, restate_converted_prices, restate_prices
 from quoteloom.plans.rates import load_exchange_rates
 from quoteloom.plans.staging import insert_new_assets, load_quote_staging, read_staged
 from quoteloom.plans.tiers import append_tier_facts
@@ -36,6 +40,24 @@ def test_restating_changes_only_the_rate_and_the_converted_price(spark, awkward_
     assert restate_prices(warehouse, rates).isEmpty()
 
 
+def test_restating_a_loaded_warehouse_keeps_its_history(spark, awkward_dir, tmp_path):
+    summarize_staged_runs(spark, awkward_dir, str(tmp_path))
+    facts = Warehouse(spark, str(tmp_path)).fact_quotes
+    before = rows_of(facts.read())
+    changes = rows_of(restate_converted_prices(spark, awkward_dir, str(tmp_path)))
+    assert changes and any(fact["run_id"] is None for fact in before)
+    for row in changes:
+        old, new = (abs(row[name] - row["last_updated"]) for name in ("old_rate_date", "new_rate_date"))
+        assert new <= old
+    assert_rows(facts.read().drop("exchange_rate", "exchange_rate_date", CONVERTED_PRICE), before)
+    assert restate_converted_prices(spark, awkward_dir, str(tmp_path)).isEmpty()
+
+
+def test_a_rebuild_is_the_same_when_the_rates_are_too_many_to_broadcast(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("quoteloom.plans.facts.join_nearest", partial(join_nearest, broadcast_marks=0))
+    assert_rows(rebuild_quote_history(spark, awkward_dir), stated_rows(awkward_dir, "rebuild_quote_history"))
+
+
 def test_removing_repeats_rewrites_the_table_once(spark, awkward_dir):
     warehouse = Warehouse(spark).take_over(awkward_dir, "fact_quotes")
     assert max(column_of(dedupe_facts(warehouse).select("copies"))) > 1

@@ -1,6 +1,8 @@
 """Streams give the same result however their input is cut, compacted, restarted or repeated."""
 
 import random
+from collections.abc import Iterable
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,8 +17,20 @@ from quoteloom.streaming.inbox import RunInbox
 from quoteloom.streaming.job import both_feeds
 from quoteloom.streaming.pages import PageTierTotals
 from quoteloom.streaming.pricing import LivePesoPrices
+from quoteloom.streaming.state import stretches_of
 from quoteloom.streaming.windows import HourlyCandles, QuoteSessions, SlidingRanges
-from tests.support import assert_rows, column_of, frame, grouped, input_rows, stated_rows, write_tables
+from tests.support import (
+    assert_rows,
+    at,
+    column_of,
+    frame,
+    grouped,
+    input_rows,
+    iso,
+    rows_scanned,
+    stated_rows,
+    write_tables,
+)
 
 
 def shuffled(rows: list[dict]) -> list[list[dict]]:
@@ -78,6 +92,48 @@ def test_batches_restarts_and_crashes_change_nothing(
     assert_rows(restart(), stated_rows(awkward_dir, name))
 
 
+@pytest.mark.parametrize("job", [HourlyCandles, SlidingRanges, QuoteSessions, LivePesoPrices])
+def test_a_batch_on_a_month_of_state_costs_only_its_own_days_and_rows(spark, monkeypatch, job):
+    def batch(hours: Iterable[float], assets: int):
+        times = [iso(at(hours=hour)) for hour in hours]
+        quotes = [
+            {"quote_id": number, "id": str(asset), "last_updated": time, "current_price": number}
+            for time in times
+            for asset, number in zip(range(assets), numbers)
+        ]
+        rates = [{"run_id": 1, "moneda": "USD", "venta": 2, "fecha_actualizacion": time} for time in times]
+        feeds = frame(spark, INPUT_SCHEMAS["market_quotes"], quotes), frame(spark, RAW_RATES, rates)
+        return running.prepare(both_feeds(*feeds))
+
+    running, numbers, read_folders = job(spark), count(1), Table.read_folders
+    running.update(batch(range(28 * 24), assets=20), 0)
+    for batch_id, hour, assets in ((1, 28 * 24 - 2.9, 20), (2, 12.1, 1)):
+        before, opened = {table: table.version() for table in running.tables.values()}, []
+        with monkeypatch.context() as noting:
+            noting.setattr(Table, "read_folders", lambda *args: opened.extend(args[1]) or read_folders(*args))
+            running.update(batch([hour], assets), batch_id)
+        # A session that began on the batch's day can end on any later one; statistics rule those files out.
+        assert job is QuoteSessions or {folder.day for folder in opened} == {str(at(hours=hour).date())}
+        assert all(set(version.folders) <= set(table.folders()) for table, version in before.items())
+        assert 0 < sum(table.read_added(version).count() for table, version in before.items()) <= 22 * assets
+
+
+def test_a_late_quote_reads_no_later_sessions_and_compaction_folds_what_it_replaced(spark):
+    def arrive(batch_id: int, minutes: Iterable[int]) -> None:
+        quotes = [("a", at(minutes=minute)) for minute in minutes]
+        job.update(frame(spark, "id string, last_updated timestamp_ntz", quotes), batch_id)
+
+    job = QuoteSessions(spark)
+    arrive(0, range(0, 28 * 24 * 60, 60))
+    early = frame(spark, "time timestamp_ntz", [(at(minutes=30),)])
+    reached = job.sessions.during(stretches_of(early, "time", job.gap))
+    assert len(reached.collect()) == 2 and rows_scanned(reached) == 24
+    arrive(1, [30])
+    assert (job.result().count(), job.sessions.table.read().count()) == (671, 675)
+    job.compact()
+    assert job.result().count() == job.sessions.table.read().count() == 671
+
+
 def test_a_half_delivered_run_is_not_streamed(spark, tmp_path, monkeypatch):
     inbox = RunInbox(spark, str(tmp_path), RAW_RATES)
     rate = {"run_id": 1, "moneda": "USD", "venta": 1.0, "fecha_actualizacion": "2025-01-01T00:00:00Z"}

@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from quoteloom.plans.cleaning import clean_quotes, clean_text_quotes
 from quoteloom.plans.collect import collect, reprocess
-from quoteloom.plans.extract import land_market_pages
+from quoteloom.plans.extract import extract_exchange_rates, extract_market_snapshots, land_market_pages
 from quoteloom.plans.facts import CHANGE, CHANGE_PERCENTAGE, CONVERTED_PRICE
 from quoteloom.plans.landing import LandingArea
-from quoteloom.plans.loading import load_steps, run_steps, summary_steps
-from quoteloom.plans.rates import clean_rates
+from quoteloom.plans.loading import load_steps, replay_steps, run_steps, summarize_staged_runs, summary_steps
+from quoteloom.plans.rates import clean_rates, load_exchange_rates
 from quoteloom.plans.staging import read_cleaned
-from quoteloom.plans.warehouse import Warehouse
+from quoteloom.plans.tiers import append_tier_facts
+from quoteloom.plans.warehouse import STAR_TABLES, Warehouse
 from quoteloom.runs import RunRange
 from quoteloom.schemas import MARKET_PAGES, RAW_QUOTES, RAW_RATES, TEXT_QUOTES
+from quoteloom.sinks.table import Table
 from quoteloom.sources.inputs import read_input
 from tests import plain_rules as plain
 from tests.support import assert_rows, at, column_of, frame, input_rows, write_tables
@@ -232,3 +234,66 @@ def test_a_rejected_text_run_names_its_junk(spark):
     assert clean_text_quotes(landing, frame(spark, TEXT_QUOTES, rows)) == 1
     junk = landing.junk_values.read().select("run_id", "field", "text")
     assert junk.collect() == [(1, "market_cap", "1,5")]
+
+
+def test_runs_that_have_only_rate_and_tier_facts_are_not_finished(spark, inputs, tmp_path):
+    for job in (load_exchange_rates, append_tier_facts, summarize_staged_runs):
+        job(spark, inputs, str(tmp_path))
+    assert_fully_loaded(Warehouse(spark, str(tmp_path)))
+
+
+def test_collecting_opens_only_the_quotes_of_runs_with_something_new(spark, inputs, tmp_path, monkeypatch):
+    locations = f"{tmp_path}/landing", f"{tmp_path}/warehouse"
+    opened, read_folders = set(), Table.read_folders
+
+    def collect_with(pages: set[int]) -> dict:
+        tables = {name: input_rows(inputs, name) for name in ("poll_runs", "fx_responses", "market_pages")}
+        tables["market_pages"] = [page for page in tables["market_pages"] if page["run_id"] in pages]
+        opened.clear()
+        return collect(spark, write_tables(tmp_path, **tables), *locations)
+
+    def noting(table, folders, *extra):
+        if table.name in ("raw_quotes", "cleaned_quotes", "stg_quotes"):
+            opened.update(folder.runs for folder in folders)
+        return read_folders(table, folders, *extra)
+
+    monkeypatch.setattr(Table, "read_folders", noting)
+    assert collect_with({1, 2, 3})["fact_quotes"] == 6
+    assert collect_with({1, 2, 3}) == {} and not opened
+    assert collect_with({1, 2, 3, 4})["fact_quotes"] == 1 and opened == {RunRange(4, 4)}
+    assert_fully_loaded(Warehouse(spark, locations[1]))
+
+
+def test_a_replay_rewrites_one_day_and_sql_names_follow_every_change(spark, awkward_dir):
+    warehouse, cleaned = Warehouse(spark), read_cleaned(spark, awkward_dir)
+    Warehouse(spark, warehouse.location).expose()
+
+    def rows_by_name() -> dict:
+        return {name: spark.table(name).count() for name in STAR_TABLES if spark.catalog.tableExists(name)}
+
+    run_steps(load_steps(warehouse, *cleaned))
+    loaded = rows_by_name()
+    assert loaded == {name: table.read().count() for name, table in warehouse.star_tables().items()}
+    assert [name for name, rows in loaded.items() if not rows] == ["stg_quotes"]
+
+    run_id = warehouse.fact_quotes.read().agg(F.max("run_id")).first()[0]
+    facts = warehouse.fact_quotes, warehouse.fact_fx, warehouse.fact_cap_tiers
+    before = [set(table.folders()) for table in facts]
+    run_steps(replay_steps(warehouse, *cleaned, run_id))
+    for table, earlier in zip(facts, before):
+        (day,) = {folder.day for folder in table.folders(RunRange(run_id, run_id))}
+        assert {folder.day for folder in earlier ^ set(table.folders())} == {day} and len(earlier) > 5
+    assert rows_by_name() == loaded
+    reopened = Warehouse(spark.newSession(), warehouse.location).sql("SELECT * FROM fact_fx")
+    assert (reopened.count(), reopened.schema) == (loaded["fact_fx"], warehouse.fact_fx.schema)
+
+    warehouse.reset()
+    assert rows_by_name() == dict.fromkeys(STAR_TABLES[:4], 0)
+
+
+@pytest.mark.parametrize("job", [extract_market_snapshots, extract_exchange_rates], ids=["market", "rates"])
+def test_an_extract_returns_only_what_it_landed(spark, inputs, tmp_path, job):
+    for runs, new in (({1, 2}, {1, 2}), ({1, 2}, set()), ({1, 2, 3}, {3})):
+        names = "poll_runs", "market_pages", "fx_responses"
+        tables = {name: [row for row in input_rows(inputs, name) if row["run_id"] in runs] for name in names}
+        assert set(column_of(job(spark, write_tables(tmp_path, **tables), f"{tmp_path}/landing"))) == new
