@@ -3,9 +3,11 @@
 Each asset's hourly move and volume are first measured against its own usual level, so an hour
 does not look turbulent merely because restless assets were quoted in it. Hours are then pooled
 with their neighbours, since a phase lasts longer than an hour, and k-means splits them in two.
-The split is relative: a quiet history has its more turbulent hours too.
+Noise can always be split, so the second phase counts only if its moves are clearly larger.
 """
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import ElementwiseProduct, StandardScaler, VectorAssembler
@@ -84,20 +86,49 @@ def fit_regimes(activity: DataFrame, seed: int = 1) -> PipelineModel:
     return Pipeline(stages=stages).fit(activity)
 
 
-def with_regime(activity: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add ``regime``: the cluster with the larger moves is the turbulent one."""
-    moves = [centre[0] for centre in model.stages[-1].clusterCenters()]
+def with_regime(activity: DataFrame, model: PipelineModel, min_contrast: float = 1.3) -> DataFrame:
+    """Add ``regime``: a cluster is turbulent if its moves are ``min_contrast`` times those of the other."""
+    _, scaler, _, clusters = model.stages
+    moves = [centre[0] / FEATURES["move_level"] * scaler.std[0] for centre in clusters.clusterCenters()]
+    if max(moves) - min(moves) < math.log(min_contrast):
+        return activity.withColumn("regime", F.lit(CALM))
     regime = F.when(F.col("prediction") == moves.index(max(moves)), TURBULENT).otherwise(CALM)
     return model.transform(activity).select(*activity.columns, regime.alias("regime"))
 
 
+def hourly_regimes(raw_quotes: DataFrame) -> DataFrame:
+    """Every hour with ticks, its activity and its ``regime``. A market without phases is calm throughout."""
+    activity = cut_lineage(hourly_activity(raw_quotes))
+    if activity.select(*FEATURES).distinct().limit(2).count() < 2:
+        return activity.withColumn("regime", F.lit(CALM))
+    return with_regime(activity, fit_regimes(activity))
+
+
+def phases_of(regimes: DataFrame) -> DataFrame:
+    """The stretches of one regime, numbered from 1. Hours without ticks do not end one."""
+    # The window has no partitions because its input is one row per hour.
+    in_order = Window.orderBy("hour_start")
+    return (
+        regimes.withColumn("changed", F.col("regime") != F.lag("regime").over(in_order))
+        .withColumn("phase", F.count_if("changed").over(in_order) + 1)
+        .groupBy("phase", "regime")
+        .agg(
+            F.min("hour_start").alias("first_hour"),
+            F.max("hour_start").alias("last_hour"),
+            F.count("*").alias("hours"),
+            F.exp(F.avg("move_level")).alias("move_ratio"),
+        )
+    )
+
+
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each hour to a calm or a turbulent phase of the market.
 
-    Returns every hour with ticks and the activity behind its phase. Hours that do not differ at all are
-    calm.
+    Returns every hour with ticks and the activity behind its phase.
     """
-    activity = cut_lineage(hourly_activity(read_input(spark, data_dir, "market_quotes")))
-    if activity.select(*FEATURES).distinct().limit(2).count() < 2:
-        return activity.withColumn("regime", F.lit(CALM))
-    return with_regime(activity, fit_regimes(activity))
+    return hourly_regimes(read_input(spark, data_dir, "market_quotes"))
+
+
+def archived_market_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calm and turbulent phases of the archived quotes, with how large moves were against the usual."""
+    return phases_of(hourly_regimes(read_input(spark, data_dir, "archived_quotes")))

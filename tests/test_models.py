@@ -11,9 +11,10 @@ from pyspark.ml import PipelineModel
 from quoteloom.analytics.ticks import read_closes
 from quoteloom.models import forecasts
 from quoteloom.models.anomalies import quote_anomaly_scores
-from quoteloom.models.regimes import market_regimes
+from quoteloom.models.factors import first_factor
+from quoteloom.models.regimes import archived_market_phases, market_regimes
 from quoteloom.models.segments import FEATURES, asset_behaviour_clusters
-from tests.support import assert_rows, at, grouped, input_rows, iso, rows_of, stated_rows, write_tables
+from tests.support import assert_rows, at, frame, grouped, input_rows, iso, rows_of, stated_rows, write_tables
 
 FIRST_HELD_OUT = date(2025, 1, 21)
 MODELS = [
@@ -125,6 +126,35 @@ def test_planted_regimes_are_found(spark, planted_dir):
     assert len(regimes) == 300 and right >= 280
 
 
+def test_a_market_of_constant_volatility_is_calm(spark, tmp_path):
+    prices = np.exp(np.random.default_rng(2).normal(0, 0.004, (300, 20)).cumsum(axis=0))
+    quotes = [
+        {"quote_id": hour, "id": str(asset), "last_updated": iso(at(hours=hour)), "current_price": price}
+        for (hour, asset), price in np.ndenumerate(prices)
+    ]
+    regimes = market_regimes(spark, write_tables(tmp_path, market_quotes=quotes))
+    assert dict(regimes.groupBy("regime").count().collect()) == {"calm": 300}
+
+
+def test_the_archive_has_long_turbulent_phases_with_much_larger_moves(spark, sample_dir):
+    phases = sorted(rows_of(archived_market_phases(spark, sample_dir)), key=lambda row: row["phase"])
+    assert all(one["regime"] != other["regime"] for one, other in zip(phases, phases[1:]))
+    lasting = grouped([phase for phase in phases if phase["hours"] >= 24], "regime")
+    assert sum(phase["hours"] for own in lasting.values() for phase in own) > 600
+    calm, turbulent = ([phase["move_ratio"] for phase in lasting[name]] for name in ("calm", "turbulent"))
+    assert max(calm) < 1 < min(turbulent) and np.mean(turbulent) > 1.8 * np.mean(calm)
+
+
+def test_the_factor_of_more_than_five_thousand_days_equals_a_singular_value_decomposition(spark):
+    rng = np.random.default_rng(3)
+    returns = rng.normal(size=(5200, 1)) * rng.uniform(0.5, 1, 40) + rng.normal(size=(5200, 40))
+    rows = [(str(asset), at(days=day).date(), value) for (day, asset), value in np.ndenumerate(returns)]
+    _, strengths, axes = np.linalg.svd((returns - returns.mean(0)) / returns.std(0), full_matrices=False)
+    share = strengths[0] ** 2 / (strengths**2).sum()
+    expected = [{"id": str(n), "loading": abs(x), "explained_share": share} for n, x in enumerate(axes[0])]
+    assert_rows(first_factor(frame(spark, "id string, day date, day_return double", rows)), expected)
+
+
 def test_every_quote_and_hour_gets_a_score(spark, data_dir):
     scores = rows_of(quote_anomaly_scores(spark, data_dir))
     assert len(grouped(scores, "quote_id")) == len(scores) == len(input_rows(data_dir, "market_quotes"))
@@ -134,7 +164,7 @@ def test_every_quote_and_hour_gets_a_score(spark, data_dir):
     regimes = rows_of(market_regimes(spark, data_dir))
     assert sorted(row["hour_start"] for row in regimes) == sorted(hours)
     phases = sorted(grouped(regimes, "regime").items())
-    assert [name for name, _ in phases] == (["calm", "turbulent"] if hours else [])
+    assert [name for name, _ in phases] == ["calm", "turbulent"][: len(phases)]
     moves = [np.mean([row["move_level"] for row in rows]) for _, rows in phases]
     assert moves == sorted(moves)
 
