@@ -15,7 +15,7 @@ HTTP_OK = 200
 USABLE = "ok"
 
 
-def with_outcome(responses: DataFrame, lone_object: bool = False) -> DataFrame:
+def with_outcome(responses: DataFrame, lone_object: Column | bool = False) -> DataFrame:
     """Add each response's ``outcome`` and, if it is usable, its number of ``records``.
 
     A usable response has status 200 and holds a non-empty array of objects or, where the feed may

@@ -16,9 +16,9 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from quoteloom.functions.times import SECOND, from_micros
 from quoteloom.schemas import SOURCE_CURRENCY, TARGET_CURRENCY, conform
 from quoteloom.session import configure
-from quoteloom.sources.inputs import INPUT_SCHEMAS
+from quoteloom.sources.inputs import INPUT_SCHEMAS, read_if_present
 from quoteloom.sources.paged import DEFAULT_ASSET_COUNT, MAX_PAGE_SIZE
-from quoteloom.sources.responses import HTTP_OK
+from quoteloom.sources.responses import HTTP_OK, is_usable, with_outcome
 
 # The request that makes the market feed list assets in dollars, largest first.
 MARKET_QUERY = (
@@ -96,38 +96,43 @@ def poll(
     market_url: str,
     rate_url: str,
     asset_count: int = DEFAULT_ASSET_COUNT,
+    pair: tuple[str, str] = (SOURCE_CURRENCY, TARGET_CURRENCY),
     run_type: str = "scheduled",
     started: datetime | None = None,
 ) -> int:
     """Fetch both feeds once and append the run to the input tables; return its id.
 
-    The id is the run's start in seconds since 1970. A ``market_url`` without a ``{page}``
-    placeholder gets the standard query added.
+    The id is the run's start in seconds since 1970, so the same ``started`` retries a run. A feed that has
+    landed or given a usable answer for the run is not asked again, and other answers get new, higher ids.
+    The rate is fetched only for the supported ``pair``. A ``market_url`` without a ``{page}`` placeholder
+    gets the standard query added.
     """
     configure(spark).dataSource.register(FeedSource)
     run_id = int((started or datetime.now(timezone.utc)).timestamp())
-    run = {"run_id": F.lit(run_id), "run_ts": from_micros(F.lit(run_id * SECOND))}
     if "{page}" not in market_url:
         market_url += ("&" if "?" in market_url else "?") + MARKET_QUERY
 
-    def responses(url: str, count: int) -> DataFrame:
-        fetched = spark.read.format(FeedSource.name()).options(url=url, asset_count=count).load()
-        return fetched.withColumn("response_id", run_id * _RESPONSES_PER_RUN + F.col("page"))
+    def stored(name: str) -> DataFrame:
+        return read_if_present(spark, data_dir, name).where(F.col("run_id") == run_id)
 
-    options = spark.range(1, numPartitions=1).select(
-        F.lit(run_type).alias("run_type"),
-        F.lit(asset_count).alias("total_extract"),
-        F.lit(SOURCE_CURRENCY).alias("source_currency"),
-        F.lit(TARGET_CURRENCY).alias("target_currency"),
-    )
+    def append(name: str, rows: DataFrame) -> None:
+        of_run = rows.withColumns({"run_id": F.lit(run_id), "run_ts": from_micros(F.lit(run_id * SECOND))})
+        conform(of_run, INPUT_SCHEMAS[name]).write.parquet(f"{data_dir}/{name}.parquet", mode="append")
+
+    def attempt(name: str, landed: str, url: str, count: int) -> None:
+        earlier = with_outcome(stored(name), lone_object=name == "fx_responses")
+        last_id, answered = earlier.agg(F.max("response_id"), F.bool_or(is_usable())).first()
+        if not answered and stored(landed).isEmpty():
+            fetched = spark.read.format(FeedSource.name()).options(url=url, asset_count=count).load()
+            issued = F.lit(last_id or run_id * _RESPONSES_PER_RUN).cast("long")
+            append(name, fetched.withColumn("response_id", issued + F.col("page")))
+
+    attempt("market_pages", "market_quotes", market_url, asset_count)
+    if tuple(pair) == (SOURCE_CURRENCY, TARGET_CURRENCY):
+        attempt("fx_responses", "fx_quotes", rate_url, 1)
     # The run itself is recorded last; until then its rate does not land and nothing of it loads.
-    tables = {
-        "market_pages": responses(market_url, asset_count),
-        "fx_responses": responses(rate_url, 1),
-        "poll_runs": options,
-    }
-    for name, rows in tables.items():
-        conform(rows.withColumns(run), INPUT_SCHEMAS[name]).write.parquet(
-            f"{data_dir}/{name}.parquet", mode="append"
-        )
+    if stored("poll_runs").isEmpty():
+        names = "run_type", "total_extract", "source_currency", "target_currency"
+        options = (F.lit(value).alias(name) for name, value in zip(names, (run_type, asset_count, *pair)))
+        append("poll_runs", spark.range(1, numPartitions=1).select(*options))
     return run_id

@@ -5,14 +5,17 @@ import json
 import time
 import urllib.error
 import urllib.request
+from datetime import datetime, timezone
 
 import pytest
 
-from quoteloom.schemas import MARKET_PAGES
+from quoteloom.plans import polling
+from quoteloom.plans.landing import LandingArea
+from quoteloom.schemas import MARKET_PAGES, RUN
 from quoteloom.sources.paged import PagedMarketSource
 from quoteloom.sources.responses import market_records, with_outcome
-from quoteloom.sources.web import FeedSource, fetch
-from tests.support import at, column_of, frame, write_tables
+from quoteloom.sources.web import FeedSource, fetch, poll
+from tests.support import at, column_of, frame, input_rows, write_tables
 
 OUTCOMES = {
     '[{"id": "a"}]': "ok",
@@ -92,3 +95,33 @@ def test_a_refusal_keeps_its_status_and_body(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     assert fetch("https://feed.invalid", 1) == (429, "slow down")
+
+
+def test_a_retried_poll_fetches_only_what_it_lacks_under_new_ids(spark, tmp_path):
+    def recorded(name: str) -> list[tuple]:
+        return sorted((row["response_id"], row["body"]) for row in input_rows(data, name))
+
+    data, urls = f"{tmp_path}/data", [f"{tmp_path.as_uri()}/{name}" for name in ("page{page}", "rate")]
+    for attempt in range(3):
+        (tmp_path / "rate").write_text(f'{{"venta": {attempt}}}')
+        poll(spark, data, *urls, started=datetime.fromtimestamp(1, timezone.utc))
+        (tmp_path / "page1").write_text(f'[{{"id": "{attempt}"}}]')
+    assert recorded("market_pages") == [(100_001, None), (100_002, '[{"id": "0"}]')]
+    poll(spark, data, *urls, pair=("EUR", "ARS"))
+    assert recorded("fx_responses") == [(100_001, '{"venta": 0}')]
+    assert sorted(run["source_currency"] for run in input_rows(data, "poll_runs")) == ["EUR", "USD"]
+
+
+def test_answers_recorded_before_a_crash_land_without_being_fetched_again(spark, tmp_path, monkeypatch):
+    retried = [page(2, 1, 3, status=500), page(2, 1, 3) | {"response_id": 99}]
+    feed = write_tables(tmp_path, market_pages=[page(1, 1, 2), *retried], fx_responses=[page(1, 1, 1)])
+    feeds = polling.recorded_feeds(spark, f"{feed}/market_pages.parquet", f"{feed}/fx_responses.parquet")
+    landing, runs = LandingArea(spark), frame(spark, RUN, [(1, at()), (2, at())])
+    with monkeypatch.context() as interrupted, pytest.raises(TypeError):
+        interrupted.setattr(polling, "land_market_pages", None)
+        polling.Poller(landing, feeds).poll(runs)
+    assert polling.Poller(landing, feeds).poll(runs) == 2
+    assert polling.Poller(landing, feeds, pair=("usd", "ARS")).poll(runs) == 0
+    assert sorted(column_of(landing.responses.read().select("response_id"))) == [1, 2, 3, 4, 5, 6]
+    assert sorted(column_of(landing.raw_quotes.read())) == [1, 1, 2, 2, 2]
+    assert column_of(landing.raw_rates.read()) == [1]
