@@ -5,6 +5,7 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,7 @@ from quoteloom.plans.rates import valid_rates
 from quoteloom.plans.staging import staging_rows
 from quoteloom.plans.warehouse import STORED_INPUTS, Warehouse
 from quoteloom.runs import ALL_RUNS, RunRange
+from quoteloom.schemas import SOURCE_CURRENCY, TARGET_CURRENCY
 from quoteloom.session import build_session
 from quoteloom.sinks.compaction import compact_all
 from quoteloom.sinks.csv_export import export_csv
@@ -43,6 +45,9 @@ OPTIONS = {
     "market-url": {"required": True},
     "rate-url": {"required": True},
     "assets": {"type": int, "default": DEFAULT_ASSET_COUNT, "help": "how many assets to ask for"},
+    "pair": {"nargs": 2, "default": (SOURCE_CURRENCY, TARGET_CURRENCY), "metavar": ("SOURCE", "TARGET")},
+    "retry": {"type": int, "metavar": "RUN", "help": "fetch only what this earlier run lacks"},
+    "statement": {"required": True, "help": "Spark SQL over the six warehouse tables"},
     "run": {"type": int, "required": True},
     "runs": {"type": int, "nargs": 2, "default": ALL_RUNS, "metavar": ("FIRST", "LAST")},
     "until-caught-up": {"action": "store_true", "help": "stop instead of waiting for more runs"},
@@ -55,7 +60,9 @@ OPTIONS = {
 
 def _poll(spark: SparkSession, given: Arguments) -> Report:
     """Fetch both feeds once and append the run to the input tables."""
-    return {"run_id": poll(spark, given.input, given.market_url, given.rate_url, given.assets)}
+    started = given.retry and datetime.fromtimestamp(given.retry, timezone.utc)
+    urls = given.market_url, given.rate_url
+    return {"run_id": poll(spark, given.input, *urls, given.assets, given.pair, started=started)}
 
 
 def _take_over(spark: SparkSession, given: Arguments) -> Report:
@@ -140,6 +147,11 @@ def _publish(spark: SparkSession, given: Arguments) -> Report:
     Database(properties.pop("url"), properties).publish_runs(facts, given.table, ["run_id", "quote_id"])
 
 
+def _sql(spark: SparkSession, given: Arguments) -> Report:
+    """Run SQL over the warehouse's tables by name and write its result as Parquet."""
+    Warehouse(spark, given.warehouse).sql(given.statement).write.parquet(given.output)
+
+
 def _run(spark: SparkSession, given: Arguments) -> Report:
     """Run any job over the input tables and write its result as Parquet."""
     job = pkgutil.resolve_name(f"quoteloom.{given.job}")
@@ -149,7 +161,7 @@ def _run(spark: SparkSession, given: Arguments) -> Report:
 
 # Each command's action and the options that it takes.
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], Report], str]] = {
-    "poll": (_poll, "input market-url rate-url assets"),
+    "poll": (_poll, "input market-url rate-url assets pair retry"),
     "take-over": (_take_over, "input warehouse"),
     "collect": (_collect, "input landing warehouse runs"),
     "deliver": (_deliver, "input landing inbox run"),
@@ -163,6 +175,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], Report], str]] = {
     "reset": (_reset, "warehouse"),
     "export": (_export, "landing output runs"),
     "publish": (_publish, "warehouse connection table runs"),
+    "sql": (_sql, "warehouse statement output"),
     "run": (_run, "job input output location"),
 }
 

@@ -97,3 +97,9 @@ def test_jobs_run_on_what_was_collected(spark, home, tmp_path):
 def test_other_streams_can_read_the_inbox(spark, home):
     quotes, _ = split_feeds(RunInbox(spark, f"{home}/inbox", LANDED_RUNS).stream())
     assert column_of(DistinctQuotes(spark).catch_up(quotes)) == ["a"]
+
+
+def test_sql_reaches_the_warehouse_by_table_name(spark, home, tmp_path):
+    options = "--warehouse", f"{home}/warehouse", "--output", f"{tmp_path}/ids"
+    main(["sql", *options, "--statement", "SELECT id FROM fact_quotes JOIN dim_asset USING (id)"])
+    assert sorted(column_of(spark.read.parquet(f"{tmp_path}/ids"))) == ["a", "b"]
