@@ -47,7 +47,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 2**18)
     texts = long_enough.select(text_key().alias("unit"), F.lit(1).alias("copies"), text_bytes().alias("data"))
     with Workspace(docs.sparkSession, "repeats") as work:
         spans = _repeated_spans(texts, length, anchor_lengths, shard_bytes, work)
-        removed = stored(_merged(spans), "repeated-spans")
+        listed = F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("removed")
+        removed = stored(spans.groupBy("unit").agg(listed), "repeated-spans")
     marked = look_up(docs, text_key(), removed).withColumn("removed", F.coalesce("removed", F.array()))
     return marked.withColumn("kept_bytes", _without(text_bytes(), F.col("removed")))
 
@@ -55,7 +56,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 2**18)
 def _repeated_spans(
     units: DataFrame, length: int, anchor_lengths: Sequence[int], shard_bytes: int, work: Workspace
 ) -> DataFrame:
-    """The spans that repeated windows cover in each ``unit``: a text, or a piece that is cut again."""
+    """The maximal spans that repeated windows cover in each ``unit``: a text, or a piece cut again."""
     anchor_length, *longer = anchor_lengths
     places = work.store(_places(units, length, anchor_length))
     shared = places.groupBy("anchor").agg(F.sum(F.col("copies") + F.col("recurs").cast("int")).alias("seen"))
@@ -70,7 +71,8 @@ def _repeated_spans(
     else:
         found = _sorted_shards(pieces, length, shard_bytes)
     everywhere = places.join(found.withColumnRenamed("unit", "piece"), "piece")
-    return everywhere.select("unit", *((F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop")))
+    shifted = ((F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop"))
+    return _merged(everywhere.select("unit", *shifted))
 
 
 def _places(units: DataFrame, length: int, anchor_length: int) -> DataFrame:
@@ -118,7 +120,8 @@ def _distinct_pieces(units: DataFrame, places: DataFrame) -> DataFrame:
     )
     loads = pieces.groupBy("anchor").agg(F.sum("size").alias("anchor_bytes"))
     order = F.struct("anchor", "anchor_bytes", "piece", "copies", "source.offset", "size")
-    orders = join_summary(pieces, loads, ["anchor"]).groupBy("source.unit").agg(F.collect_list(order).alias("cuts"))
+    weighed = join_summary(pieces, loads, ["anchor"])
+    orders = weighed.groupBy("source.unit").agg(F.collect_list(order).alias("cuts"))
 
     def cut_out(cut: Column) -> Column:
         return cut.withField("data", F.substring("data", cut["offset"] + 1, cut["size"]))
@@ -163,17 +166,16 @@ def _repeats_in(shard: list[tuple], length: int) -> Iterator[tuple]:
 
 
 def _merged(spans: DataFrame) -> DataFrame:
-    """Each unit's spans as one sorted array, with those that touch or overlap joined."""
+    """Each unit's spans, with those that touch or overlap joined."""
     in_order = Window.partitionBy("unit").orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     flagged = spans.distinct().withColumn("opens", F.col("start") > reached)
     joined = flagged.withColumn("run", F.count_if("opens").over(in_order)).groupBy("unit", "run")
-    maximal = joined.agg(F.struct(F.min("start").alias("start"), F.max("stop").alias("stop")).alias("span"))
-    return maximal.groupBy("unit").agg(F.sort_array(F.collect_list("span")).alias("removed"))
+    return joined.agg(F.min("start").alias("start"), F.max("stop").alias("stop")).drop("run")
 
 
 def _without(data: Column, spans: Column) -> Column:
     starts, stops = F.array_prepend(spans["stop"], 0), F.array_append(spans["start"], F.length(data))
     # Casts between binary and string keep the bytes as they are, and only strings can be joined.
-    gaps = F.zip_with(starts, stops, lambda start, stop: F.substring(data, start + 1, stop - start).cast("string"))
-    return F.array_join(gaps, "").cast("binary")
+    gaps = F.zip_with(starts, stops, lambda start, stop: F.substring(data, start + 1, stop - start))
+    return F.array_join(gaps.cast("array<string>"), "").cast("binary")
