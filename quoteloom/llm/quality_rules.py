@@ -1,14 +1,20 @@
-"""Quality rules: word statistics, and bands of zstandard ratios that depend on a text's length."""
+"""Quality rules: word statistics, and bands of zstandard ratios that depend on a text's length.
 
+The fixed bands are wide enough for prose of any kind, and so catch only gross junk. Calibrated on a corpus,
+they narrow to what is usual there, which also catches keyword lists and words padded with symbols.
+"""
+
+import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quoteloom.llm.batches import annotate
+from quoteloom.llm.batches import annotate, tally
 from quoteloom.llm.corpus import spare_name
 
 SYMBOLS = "#*$%&|<>"
@@ -26,6 +32,9 @@ COMPRESSION_BANDS = (
 )
 
 _LEVEL = 3
+# Texts are compared with those of the same quarter octave of length and the same bytes per character.
+_LENGTH_CLASSES, _WIDTH_CLASSES = 128, 4
+_LOG_RATIOS = np.arange(-2.5, 0.25, 0.005)
 _SCHEMA = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean,
     kept boolean, reason string,
@@ -42,6 +51,7 @@ class QualityRules:
     bands: Sequence[tuple[int, float, float]] = COMPRESSION_BANDS
     chunk_bytes: int = 1024
     max_odd_chunk_share: float = 0.3
+    usual_ratios: Mapping[int, tuple[float, float]] = field(default_factory=dict)
 
     def band(self, n_bytes: int) -> tuple[float, float]:
         """The least and greatest ratio for this length; below the first band, any ratio passes."""
@@ -52,6 +62,39 @@ class QualityRules:
         return np.interp(place, places, least), np.interp(place, places, greatest)
 
 
+def calibrate_rules(
+    docs: DataFrame,
+    rules: QualityRules = QualityRules(),
+    quartile_ranges: float = 3.0,
+    always_usual: tuple[float, float] = (0.91, 1.3),
+) -> QualityRules:
+    """Add limits for each class of length and script, from a histogram of all texts inside the fixed bands.
+
+    They lie ``quartile_ranges`` from the class's median log ratio, but never nearer than the factors
+    ``always_usual``, which a large group of copies would bring about. They widen for classes with few texts.
+    """
+    shape = _LENGTH_CLASSES * _WIDTH_CLASSES, len(_LOG_RATIOS)
+
+    def count_ratios(texts: list[str]) -> np.ndarray:
+        ratio_of, counts = _ratio_meter(), np.zeros(shape, np.int64)
+        for text in filter(None, texts):
+            data = text.encode()
+            ratio, (least, greatest) = ratio_of(data), rules.band(len(data))
+            if least <= ratio <= greatest:
+                counts[_class_of(text, data), np.abs(_LOG_RATIOS - math.log(ratio)).argmin()] += 1
+        return counts.ravel()
+
+    totals, histograms = tally(docs, F.lit("all"), count_ratios).toArrow(), np.zeros(shape)
+    histograms.flat[totals["slot"].to_numpy()] = totals["total"].to_numpy()
+    usual = {}
+    for number in np.flatnonzero(histograms.any(axis=1)).tolist():
+        up_to = np.cumsum(histograms[number])
+        lower, median, upper = _LOG_RATIOS[np.searchsorted(up_to / up_to[-1], [0.25, 0.5, 0.75])]
+        reach = np.maximum(np.abs(np.log(always_usual)), quartile_ranges * (upper - lower))
+        usual[number] = tuple(np.exp(median + reach * (1 + 4 / up_to[-1]) * [-1, 1]).tolist())
+    return replace(rules, usual_ratios=usual)
+
+
 def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add each text's statistics, the verdict ``kept`` and the first ``reason`` against it. No shuffle.
 
@@ -76,15 +119,14 @@ def drop_rejected(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 
 def _judge(texts: list[str], rules: QualityRules) -> Iterator[dict]:
-    compressor = zstandard.ZstdCompressor(level=_LEVEL, write_content_size=False)
+    ratio_of = _ratio_meter()
     chunk_least, chunk_greatest = rules.band(rules.chunk_bytes)
     for text in texts:
         data = text.encode()
         counts = _word_statistics(text, data)
-        size = len(compressor.compress(data))
-        ratio = size / max(len(data), 1)
-        least, greatest = rules.band(len(data))
-        ratios = [len(compressor.compress(chunk)) / len(chunk) for chunk in _chunks(data, rules.chunk_bytes)]
+        ratio, fixed = ratio_of(data), rules.band(len(data))
+        least, greatest = np.clip(rules.usual_ratios.get(_class_of(text, data), fixed), *fixed)
+        ratios = list(map(ratio_of, _chunks(data, rules.chunk_bytes)))
         low = sum(chunk < chunk_least for chunk in ratios) / max(len(ratios), 1)
         high = sum(chunk > chunk_greatest for chunk in ratios) / max(len(ratios), 1)
         patchy = low + high > rules.max_odd_chunk_share
@@ -105,6 +147,17 @@ def _judge(texts: list[str], rules: QualityRules) -> Iterator[dict]:
         }
 
 
+def _ratio_meter() -> Callable[[bytes], float]:
+    compressor = zstandard.ZstdCompressor(level=_LEVEL, write_content_size=False)
+    return lambda data: len(compressor.compress(data)) / max(len(data), 1)
+
+
+def _class_of(text: str, data: bytes) -> int:
+    if not text:
+        return 0
+    return (round(len(data) / len(text)) - 1) * _LENGTH_CLASSES + int(4 * math.log2(len(data)))
+
+
 def _word_statistics(text: str, data: bytes) -> dict[str, int]:
     words = data.split()
     lines = [line for line in data.split(b"\n") if line.strip()]

@@ -11,7 +11,7 @@ from quoteloom.llm.near_duplicates import group_near_duplicates
 from quoteloom.llm.neighbours import build_index, nearest_neighbours
 from quoteloom.llm.packing import pack_batches
 from quoteloom.llm.quality_classifier import learn_quality, score_quality
-from quoteloom.llm.quality_rules import apply_quality_rules
+from quoteloom.llm.quality_rules import apply_quality_rules, calibrate_rules
 from quoteloom.llm.repeats import remove_repeats
 from quoteloom.llm.secret_scan import PATTERNS, RANDOM, find_secrets
 from quoteloom.llm.tokens import Tokenizer
@@ -72,7 +72,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word statistics and compression ratios, and whether the quality rules keep it."""
-    return apply_quality_rules(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return apply_quality_rules(docs, calibrate_rules(docs)).drop("text")
 
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:

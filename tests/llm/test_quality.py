@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from quoteloom.llm.quality_classifier import learn_quality, score_quality, vote
-from quoteloom.llm.quality_rules import QualityRules, apply_quality_rules, drop_rejected
+from quoteloom.llm.quality_rules import QualityRules, apply_quality_rules, calibrate_rules, drop_rejected
 from tests.llm.support import by_id, corpus, odd_corpus, odd_rows, passed_through, prose
 from tests.support import frame, rows_of
 
@@ -70,6 +70,20 @@ def test_compression_rejects_what_the_word_rules_miss(spark):
     assert [row["kept"] for row in rows] == [False] * 3 + [True] * 4
 
 
+def test_calibration_catches_padded_words_but_spares_another_script_and_survives_copies(spark):
+    clean = [prose(number, 900)[:3000] for number in range(60)]
+    other_script = prose(1, 900, "абвгдежзиклмнопрстуфхцчшщы")[:1650]
+    padded = " ".join(f"{word}######" for word in prose("padded", 900).split())[:3000]
+    docs = odd_corpus(spark, enumerate([padded, other_script, *clean, *clean[:1] * 200]))
+
+    def rejected(rules: QualityRules) -> list:
+        judged = apply_quality_rules(docs, rules)
+        return judged.where("NOT kept AND NOT base_failed").select("doc_id").collect()
+
+    assert rejected(calibrate_rules(corpus(spark, []))) == []
+    assert rejected(calibrate_rules(docs)) == [(0,)]
+
+
 def test_a_ratio_that_suits_a_short_text_is_too_high_for_a_long_one():
     assert QualityRules().band(100_000)[1] < 0.7 < QualityRules().band(500)[1]
 
