@@ -12,7 +12,7 @@ from quoteloom.llm.corpus import read_table, spare_name
 from quoteloom.llm.mixing import mix_sources
 from quoteloom.llm.near_duplicates import drop_near_duplicates
 from quoteloom.llm.packing import pack_batches
-from quoteloom.llm.quality_rules import drop_rejected
+from quoteloom.llm.quality_rules import calibrate_rules, drop_rejected
 from quoteloom.llm.secret_scan import redact_secrets
 from quoteloom.llm.tokens import Tokenizer
 from quoteloom.llm.workspace import stored
@@ -22,7 +22,7 @@ from quoteloom.session import configure
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short, repetitive and incompressible texts, null and empty ones too. Repeated rows fare alike."""
     configure(spark)
-    return drop_rejected(docs)
+    return drop_rejected(docs, calibrate_rules(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
