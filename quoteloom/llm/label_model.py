@@ -86,7 +86,9 @@ def _maximise(votes: np.ndarray, weights: np.ndarray, max_dependencies: int, lea
     spreads = np.sqrt(rates * (1 - rates))
     correlations = covariances / (spreads[:, :, None] * spreads[:, None, :])
 
-    parents = _dependence_tree(_shared_information(both, fired, totals), max_dependencies, least_gain)
+    # Voters that share evidence agree even among positive documents. Only such pairs may be linked.
+    gains = np.where(correlations[1] > 0, _shared_information(both, fired, totals), 0)
+    parents = _dependence_tree(gains, max_dependencies, least_gain)
     together = both[:, voters, parents]
     if_silent = (fired - together + _SMOOTHING * rates) / (totals - fired[:, parents] + _SMOOTHING)
     if_firing = (together + _SMOOTHING * rates) / (fired[:, parents] + _SMOOTHING)

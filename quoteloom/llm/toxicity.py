@@ -103,7 +103,8 @@ def learn_toxicity(
         examples = work.store(labelled_sample(docs, _posterior_labels(votes, label_model), max_examples))
         terms = mine_terms(examples, max_terms)
         described = annotate(examples, lambda texts: zip(voters.features(texts, terms)), "found array<int>")
-        cases = described.groupBy("found").agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
+        toxic = F.sum(F.col("label").cast("decimal(10,9)")).cast("double")
+        cases = described.groupBy("found").agg(F.count("*").alias("texts"), toxic.alias("toxic"))
         weights, intercept = _regression(work.store(cases), len(voters.names) + len(terms))
     return ToxicityModel(voters, label_model, terms, weights, intercept)
 
@@ -171,7 +172,8 @@ def _regression(cases: DataFrame, width: int) -> tuple[np.ndarray, float]:
         return np.zeros(width), float(np.log((toxic + 0.5) / (texts - toxic + 0.5)))
     numbers = F.sequence(F.lit(0), F.lit(width - 1))
     presence = F.transform(numbers, lambda number: F.array_contains("found", number).cast("double"))
-    rows = cases.select(
+    # There are no more cases than examples. Summing them in one fixed order makes reruns agree.
+    rows = cases.repartition(1).sortWithinPartitions("found").select(
         array_to_vector(presence).alias("features"),
         F.posexplode(F.array(F.col("texts") - F.col("toxic"), "toxic")).alias("label", "weight"),
     )
@@ -183,6 +185,5 @@ def _regression(cases: DataFrame, width: int) -> tuple[np.ndarray, float]:
         maxIter=60,
         tol=1e-5,
     )
-    tasks = cases.sparkSession.sparkContext.defaultParallelism
-    fitted = regression.fit(rows.where("weight > 0").coalesce(tasks))
+    fitted = regression.fit(rows.where("weight > 0"))
     return fitted.coefficients.toArray(), fitted.intercept
