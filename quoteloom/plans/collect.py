@@ -7,7 +7,7 @@ from quoteloom.plans.dimensions import with_asset_names
 from quoteloom.plans.extract import for_supported_pair, land_market_pages, land_rate_responses
 from quoteloom.plans.facts import fact_report
 from quoteloom.plans.landing import LandingArea
-from quoteloom.plans.loading import Steps, load_steps, replay_steps, run_steps
+from quoteloom.plans.loading import Steps, load_steps, replay_steps, run_steps, summary_steps
 from quoteloom.plans.rates import clean_rates
 from quoteloom.plans.warehouse import Warehouse
 from quoteloom.runs import ALL_RUNS, RunRange, count_per_run, without_runs
@@ -31,12 +31,14 @@ def collect(
     """
     landing, warehouse = LandingArea(spark, landing_location), Warehouse(spark, warehouse_location)
     warehouse.create()
-    record = warehouse.collected_runs
-    pending = record.write(_pending_runs(landing, warehouse, data_dir, runs))
-    if pending.runs is None:
-        return {}
-    counts = run_steps(collection_steps(landing, warehouse, data_dir, pending.runs))
-    record.publish(add=pending.folders)
+    record, pending = warehouse.collected_runs, _pending_runs(landing, warehouse, data_dir, runs)
+    span = RunRange.of(pending)
+    if span is None:
+        # Staging is empty here, unless a load stopped just before its purge.
+        return run_steps(summary_steps(warehouse))
+    steps = collection_steps(landing, warehouse, data_dir, span)
+    counts, collected = side_by_side(spark, lambda: run_steps(steps), lambda: record.write(pending))
+    record.publish(add=collected.folders)
     return counts
 
 

@@ -1,8 +1,9 @@
 """Loading runs into the warehouse, in steps that survive a stop between any two.
 
 Rates go first, then quotes are staged, then staging is summarized into assets, quote facts and
-tier facts. Last, the runs are recorded as finished and purged from staging. Each write is atomic, so
-the tables alone tell how far a run got.
+tier facts. Last, the runs are recorded as finished and purged from staging. Steps that do not depend on
+each other write their files at the same time, but publish them in this order and atomically, so the
+tables alone tell how far a run got.
 """
 
 import logging
@@ -15,11 +16,13 @@ from quoteloom.plans.dimensions import add_assets
 from quoteloom.plans.facts import MAIN_FACT_COLUMNS, fact_report, quote_facts
 from quoteloom.plans.latest import price_history
 from quoteloom.plans.rates import store_rates
-from quoteloom.plans.staging import read_cleaned, stage_quotes
-from quoteloom.plans.tiers import store_tier_facts
-from quoteloom.plans.warehouse import Warehouse
+from quoteloom.plans.staging import read_cleaned, staging_rows
+from quoteloom.plans.tiers import draft_tier_facts
+from quoteloom.plans.warehouse import Warehouse, stamped
 from quoteloom.runs import ALL_RUNS, RunRange, count_per_run, only_runs, without_runs
 from quoteloom.schemas import QUOTE_MEASURES
+from quoteloom.session import side_by_side
+from quoteloom.sinks.table import Draft
 
 log = logging.getLogger(__name__)
 
@@ -40,23 +43,34 @@ def run_steps(steps: Iterable[tuple[str, int]], stop_after: str | None = None) -
 
 def summary_steps(warehouse: Warehouse, runs: RunRange = ALL_RUNS) -> Steps:
     """Move the staged runs within ``runs`` into the star schema; other runs stay staged."""
-    staging, facts = warehouse.stg_quotes, warehouse.fact_quotes
-    warehouse.fact_cap_tiers.create()
+    staging, finished = warehouse.stg_quotes, warehouse.finished_runs
+    facts, tiers = warehouse.fact_quotes, warehouse.fact_cap_tiers
+    tiers.create()
     runs = runs.intersect(staging.run_range())
     if runs is None:
         return
     staged = staging.read(runs)
-    yield "dim_asset", add_assets(warehouse, staged)
-
     # The facts note which staged rows they came from, so a restart does not derive them again.
     source = f"staging version {staging.version().number}, runs {runs.first} to {runs.last}"
-    if facts.note("source") != source:
+
+    def draft_quote_facts() -> Draft | None:
+        if facts.note("source") == source:
+            return None
         history = price_history(warehouse, staged, runs)
-        rows = facts.clustered(quote_facts(staged, warehouse.fact_fx.read(), history, runs))
-        yield "fact_quotes", facts.replace_runs(rows, runs=staged, source=source)
-    yield "fact_cap_tiers", store_tier_facts(warehouse, staged)
-    finished = warehouse.finished_runs
-    finished.append(without_runs(staged.select("run_id").distinct(), finished.read(runs)))
+        return facts.write(facts.clustered(quote_facts(staged, warehouse.fact_fx.read(), history, runs)))
+
+    new_assets, quote_draft, tier_draft, finished_draft = side_by_side(
+        warehouse.spark,
+        lambda: add_assets(warehouse, staged),
+        draft_quote_facts,
+        lambda: draft_tier_facts(warehouse, staged),
+        lambda: finished.write(without_runs(staged.select("run_id").distinct(), finished.read(runs))),
+    )
+    yield "dim_asset", new_assets
+    if quote_draft:
+        yield "fact_quotes", facts.replace_runs(quote_draft, runs=staged, source=source)
+    yield "fact_cap_tiers", tiers.replace_runs(tier_draft)
+    finished.publish(add=finished_draft.folders)
     staging.purge(runs)
 
 
@@ -74,8 +88,7 @@ def load_steps(warehouse: Warehouse, quotes: DataFrame, rates: DataFrame) -> Ste
         unstaged = without_runs(without_runs(rates, finished.read(runs)), staging.read(runs))
         waiting = RunRange.of(only_runs(quotes.where(runs.condition()), unstaged))
         quotes = quotes.where(waiting.condition()) if waiting else quotes.limit(0)
-    yield "fact_fx", store_rates(warehouse, unrated)
-    yield "stg_quotes", stage_quotes(warehouse, quotes, unstaged)
+    yield from _intake_steps(warehouse, unrated, staging_rows(quotes, unstaged))
     yield from summary_steps(warehouse)
 
 
@@ -83,11 +96,20 @@ def replay_steps(warehouse: Warehouse, quotes: DataFrame, rates: DataFrame, run_
     """Load one run again from cleaned ``quotes`` and valid ``rates``, replacing only its rows."""
     run = RunRange(run_id, run_id)
     rate = rates.where(run.condition())
-    yield "fact_fx", store_rates(warehouse, rate)
-    yield "stg_quotes", stage_quotes(warehouse, quotes.where(run.condition()), rate)
+    warehouse.create()
+    yield from _intake_steps(warehouse, rate, staging_rows(quotes.where(run.condition()), rate))
     yield from summary_steps(warehouse, run)
 
 
+def _intake_steps(warehouse: Warehouse, rates: DataFrame, staged: DataFrame) -> Steps:
+    staging = warehouse.stg_quotes
+    rate_rows, draft = side_by_side(
+        warehouse.spark, lambda: store_rates(warehouse, rates), lambda: staging.write(stamped(staged))
+    )
+    yield "fact_fx", rate_rows
+    yield "stg_quotes", staging.replace_runs(draft)
+
+
 def rows_per_run(warehouse: Warehouse) -> DataFrame:
     """How many rows each run has in each warehouse table."""
     tables = {

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quoteloom.functions.labels import rank_tier
 from quoteloom.plans.staging import read_staged
 from quoteloom.plans.warehouse import Warehouse, stamped
+from quoteloom.sinks.table import Draft
 
 
 def tier_totals(staged: DataFrame, *more: Column) -> DataFrame:
@@ -15,10 +16,15 @@ def tier_totals(staged: DataFrame, *more: Column) -> DataFrame:
     )
 
 
+def draft_tier_facts(warehouse: Warehouse, staged: DataFrame) -> Draft:
+    """Write the tier totals of the staged runs, without publishing them."""
+    tiers, totals = warehouse.fact_cap_tiers, tier_totals(staged, F.min("run_ts").alias("run_ts"))
+    return tiers.write(tiers.clustered(stamped(totals)))
+
+
 def store_tier_facts(warehouse: Warehouse, staged: DataFrame) -> int:
     """Store the tier totals of the staged runs in place of any they had."""
-    tiers, totals = warehouse.fact_cap_tiers, tier_totals(staged, F.min("run_ts").alias("run_ts"))
-    return tiers.replace_runs(tiers.clustered(stamped(totals)))
+    return warehouse.fact_cap_tiers.replace_runs(draft_tier_facts(warehouse, staged))
 
 
 def append_tier_facts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -242,6 +242,16 @@ def test_runs_that_have_only_rate_and_tier_facts_are_not_finished(spark, inputs,
     assert_fully_loaded(Warehouse(spark, str(tmp_path)))
 
 
+def test_collecting_finishes_a_load_that_stopped_just_before_its_purge(spark, inputs, monkeypatch):
+    landing, warehouse = LandingArea(spark), Warehouse(spark)
+    with monkeypatch.context() as interrupted, pytest.raises(TypeError):
+        interrupted.setattr(Table, "purge", None)
+        collect(spark, inputs, landing.location, warehouse.location)
+    collect(spark, inputs, landing.location, warehouse.location)
+    assert_fully_loaded(warehouse)
+    assert sorted(column_of(warehouse.finished_runs.read())) == [1, 2, 3, 4]
+
+
 def test_collecting_opens_only_the_quotes_of_runs_with_something_new(spark, inputs, tmp_path, monkeypatch):
     locations = f"{tmp_path}/landing", f"{tmp_path}/warehouse"
     opened, read_folders = set(), Table.read_folders
