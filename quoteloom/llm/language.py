@@ -82,7 +82,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     Spans give a ``lang`` with its ``start`` and exclusive ``stop`` in code points. ``lang_pred`` is the
     language with the most letters in them, and ``score`` its share of the letters times the confidence
     in it. Ties, and scripts that no language is written in, go to the language learned from the most text.
-    A text without letters, like any text when nothing was learned, gives ``und``, 0 and no spans.
+    A null or letterless text, like any if nothing was learned, gives ``und``, 0 and no spans.
+
+    Each row is labelled whole and on its own, so repeated rows fare alike and no rows give none.
+    Input columns stay, except those named like a result.
     """
     return annotate(
         docs,

@@ -41,6 +41,7 @@ def plan_mixture(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     target by less than its longest document, and no document is taken more than ``max_epochs`` times.
     A null source is a source like any other; one without words gives nothing. Repeated rows are sampled
     each on its own. The same rows and seed give the same result, however they are partitioned.
+    A null text has no words, other columns are ignored, and no rows give none.
     """
     sized = docs.select("doc_id", "source", word_count().alias("size"), F.xxhash64("text").alias("content"))
     sampled = _sampled(sized, "size", F.col("content"), "sample", mixture)

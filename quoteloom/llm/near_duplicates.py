@@ -39,8 +39,10 @@ def group_near_duplicates(
 
     ``component_id`` is the least ``doc_id`` reachable over links, the row's own included, and ``kept`` says
     whether that is the row's own. Equal texts are always linked, except that a text without words is linked
-    with nothing. A null id counts as greater than any other. No task holds more than about twice
-    ``block_size`` texts.
+    with nothing, and a null text has none. A null id counts as greater than any other.
+
+    One row comes back for each row, repeated ones too, so no rows give none. Input columns stay, except
+    those named like a result. Texts count whole, and a task holds at most about twice ``block_size`` of them.
     """
     classes = _classes(docs, similarity, block_size).withColumn("component_id", F.col("first.id"))
     found = look_up(docs, text_key(), classes.drop("first"))

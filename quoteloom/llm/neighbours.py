@@ -60,7 +60,8 @@ def nearest_neighbours(
 
     Each block of about ``block_rows`` queries searches each shard. ``score`` is the exact distance in double
     precision, and ties go to the smaller id. A query never finds its own id. An id that stands on several
-    rows, of the queries or of the index, counts once, at its least distance.
+    rows, of the queries or of the index, counts once, at its least distance. With fewer candidates than
+    ``count``, a query gets them all; an empty index gives no rows.
     """
 
     def search_graph(nodes: pa.Table, asking: pa.Table) -> pa.Table:

@@ -47,7 +47,8 @@ def pack_batches(
     the best for the histogram of the whole corpus. Batches, numbered from 0 in ``batch_id``, hold one
     bucket each, count padding against the budget, and are full but for each bucket's last. Sequences are
     dealt in a random order fixed by ``seed``. Repeated rows are packed as often as they come, each
-    copy in a random place of its own. Other input columns are left out.
+    copy in a random place of its own. Long texts are split, and null or empty ones give nothing, as does
+    an empty table. ``doc_id`` is carried as it is, null or not; other input columns are left out.
     """
     if not 1 <= max_length <= token_budget or buckets < 1:
         raise ValueError("need 1 <= max_length <= token_budget and at least one bucket")

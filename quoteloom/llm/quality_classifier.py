@@ -77,7 +77,10 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 15) ->
     """Add ``score``: the mean label of the nearest examples, weighted by cosine similarity. No shuffle.
 
     Every text is compared with every example, and examples that tie for the last place all vote.
-    A text that resembles none, such as an empty one, gets the mean label, or 0.5 if there are no examples.
+    A text that resembles none, such as a null or empty one, gets the mean label, or 0.5 without examples.
+
+    Each row is scored whole and on its own, so repeated rows fare alike and no rows give none.
+    Input columns stay, except one named ``score``.
     """
     vocabulary, axes = model.vocabulary, model.axes
     voters = docs.sparkSession.sparkContext.broadcast((model.examples, model.labels))

@@ -104,6 +104,9 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     Other texts are ``repetitive`` or ``incompressible`` if their whole ratio leaves the band of their
     length, or if too many fixed chunks leave theirs; chunks catch junk whose parts average out.
     A null or empty text has zeros, no ratio, and is ``too_short``.
+
+    Each row is judged whole and on its own, so repeated rows fare alike and no rows give none.
+    Input columns stay, except those named like a result.
     """
     return annotate(docs, lambda texts: _judge(texts, rules), _SCHEMA)
 

@@ -38,7 +38,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 2**18)
     Adds ``removed``, the maximal removed runs as ``start`` and exclusive ``stop`` in UTF-8 bytes, and
     ``kept_bytes``, the rest, which may end or resume inside a character. Matches never cross
     documents, may overlap and may lie in one document. No occurrence is spared: a text of ``length``
-    bytes or more that stands on two rows goes from both. Shorter texts always stay.
+    bytes or more that stands on two rows goes from both. Shorter texts always stay, and a null one is empty.
+
+    One row comes back for each row, whatever its id and however long its text, so no rows give none.
+    Input columns stay, except those named like a result.
     """
     if length < 2:
         raise ValueError("length must be at least 2")

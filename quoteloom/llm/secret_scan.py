@@ -30,6 +30,9 @@ def find_secrets(docs: DataFrame, min_length: int = 20, false_discovery_rate: fl
     short is dropped. Every run of ``min_length`` or more key-like symbols is also tested for randomness, and
     is ``random`` if it is a discovery among the candidates of its own document. Findings of different
     kinds may overlap. They are ordered by start, then by kind. Null and empty texts have none.
+
+    Each row is scanned whole and on its own, so repeated rows fare alike and no rows give none.
+    Input columns stay, except one named ``secrets``.
     """
     return docs.withColumn("secrets", _secrets(min_length, false_discovery_rate))
 

@@ -113,7 +113,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, from the text alone and without a shuffle.
 
     Each cue counts once and none counts in a text's favour, so harmless text around an insult does not
-    dilute it. Texts without any cue, empty ones included, share the lowest score.
+    dilute it. Texts without any cue, null and empty ones included, share the lowest score.
+
+    Each row is scored whole and on its own, so repeated rows fare alike and no rows give none.
+    Input columns stay, except one named ``score``.
     """
 
     def scores(texts: list[str]) -> Iterator[tuple]:
