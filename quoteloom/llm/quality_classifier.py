@@ -24,6 +24,9 @@ _FORM_SLOTS = 512
 _SLOTS = 2**18
 _BLOCK_ROWS = 256
 
+# A vote weighs its similarity to this power, so that a few close examples outvote many distant ones.
+SHARPNESS = 6
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -101,7 +104,7 @@ def vote(vectors: np.ndarray, examples: np.ndarray, labels: np.ndarray, neighbou
     last = max(len(labels) - neighbours, 0)
     least = np.maximum(np.partition(similarities, last, axis=1)[:, [last]], 1e-6)
     rows, columns = np.nonzero(similarities >= least)
-    weights = similarities[rows, columns].astype(np.float64)
+    weights = similarities[rows, columns].astype(np.float64) ** SHARPNESS
     totals = np.bincount(rows, weights, len(vectors))
     votes = np.bincount(rows, weights * labels[columns], len(vectors))
     return np.divide(votes, totals, out=np.full(len(vectors), labels.mean()), where=totals > 0)

@@ -5,7 +5,7 @@ import re
 import numpy as np
 import pytest
 
-from quoteloom.llm.quality_classifier import learn_quality, score_quality, vote
+from quoteloom.llm.quality_classifier import SHARPNESS, learn_quality, score_quality, vote
 from quoteloom.llm.quality_rules import QualityRules, apply_quality_rules, calibrate_rules, drop_rejected
 from tests.llm.support import by_id, corpus, odd_corpus, odd_rows, passed_through, prose
 from tests.support import frame, rows_of
@@ -95,7 +95,8 @@ def test_votes_equal_sorting_all_examples():
     asked, examples, labels = vectors[:10], vectors[10:], rng.integers(0, 2, 50)
     for vector, score in zip(asked, vote(asked, examples, labels, 4)):
         nearest = np.argsort(examples @ vector)[-4:]
-        assert score == pytest.approx(np.average(labels[nearest], weights=examples[nearest] @ vector))
+        weights = (examples[nearest] @ vector) ** SHARPNESS
+        assert score == pytest.approx(np.average(labels[nearest], weights=weights))
     assert vote(asked[:1], asked[[0, 0, 0, 0]], np.array([1, 0, 0, 0]), 2) == [0.25]
 
 
