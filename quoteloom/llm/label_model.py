@@ -48,18 +48,21 @@ def fit_label_model(
 ) -> LabelModel:
     """Fit to distinct rows of boolean ``votes``, given how many documents of each kind have them.
 
-    Labelled documents keep their label. For the others, each vote at first halves the doubt. Too many
-    dependencies would explain that guess's mistakes as correlations, so their number is chosen by the
-    Bayesian information criterion.
+    Labelled documents keep their label, and draw those with the same votes toward it. For the others,
+    each vote at first halves the doubt. Too many dependencies would explain that guess's mistakes as
+    correlations, so their number is chosen by the Bayesian information criterion.
     """
     dependency_cost = np.log1p((negatives + positives + unknown).sum())
 
+    def anchored(chances: np.ndarray) -> np.ndarray:
+        return (positives + _SMOOTHING * chances) / (positives + negatives + _SMOOTHING)
+
     def fitted(max_dependencies: int) -> LabelModel:
-        belief = (positives + 1 - 0.5 ** votes.sum(axis=1)) / (positives + negatives + 1)
+        belief = anchored(1 - 0.5 ** votes.sum(axis=1))
         for _ in range(_MAX_ITERATIONS):
             weights = np.array([negatives + unknown * (1 - belief), positives + unknown * belief])
             model = _maximise(votes, weights, max_dependencies, dependency_cost)
-            belief, before = model.posterior(votes), belief
+            belief, before = anchored(model.posterior(votes)), belief
             if unknown @ np.abs(belief - before) <= _TOLERANCE * unknown.sum():
                 break
         return model
@@ -93,6 +96,8 @@ def _maximise(votes: np.ndarray, weights: np.ndarray, max_dependencies: int, lea
     if_silent = (fired - together + _SMOOTHING * rates) / (totals - fired[:, parents] + _SMOOTHING)
     if_firing = (together + _SMOOTHING * rates) / (fired[:, parents] + _SMOOTHING)
     conditional = np.where(parents == voters, rates[:, None], np.stack([if_silent, if_firing], axis=1))
+    # No voter is worse than chance, whatever its parent says.
+    conditional[0] = conditional.min(axis=0)
     prior = (totals[1, 0] + _SMOOTHING / 2) / (totals.sum() + _SMOOTHING)
     return LabelModel(float(prior), rates, correlations, parents, conditional)
 

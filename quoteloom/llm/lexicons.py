@@ -1,6 +1,7 @@
 """Lexicons of words, phrases and stems: matching them, and mining them from labelled texts.
 
-Terms are lower-case letters. A stem ends in ``*`` and matches every word that begins with it.
+Terms are lower-case letters. A stem ends in ``*`` and matches any word that begins with it. With ``**``
+it takes two different such words, which sets a family of insults apart from one innocent look-alike.
 """
 
 import re
@@ -15,6 +16,10 @@ from quoteloom.llm.batches import map_rows
 
 _WORD = re.compile(r"[^\W\d_]+")
 _STEM_LENGTHS = (4, 5, 6, 7)
+# A text with more different words than this holds many terms by chance, and counts for less.
+_FULL_WEIGHT_WORDS = 256
+# One text counts as evidence for a stem once per different word, up to this many times.
+_MOST_WORDS_PER_STEM = 4
 _NOMINATIONS_PER_TEXT = 3
 # A candidate stays if this share of the texts that hold it are positive and nominate it.
 _LEAST_SUPPORT = 0.1
@@ -26,9 +31,21 @@ def matcher(terms: Sequence[str]) -> Callable[[str], list[int]]:
         return lambda text: []
     automaton = ahocorasick.Automaton()
     for position, term in enumerate(terms):
-        automaton.add_word(f" {term[:-1]}" if is_stem(term) else f" {term} ", position)
+        pattern = f" {term.rstrip('*')}" if is_stem(term) else f" {term} "
+        automaton.add_word(pattern, [*automaton.get(pattern, []), position])
     automaton.make_automaton()
-    return lambda text: sorted({found for _, found in automaton.iter(" ".join(["", *_words(text), ""]))})
+
+    def find(text: str) -> list[int]:
+        spaced = " ".join(["", *_words(text), ""])
+        endings = {
+            (position, spaced[end : spaced.index(" ", end)])
+            for end, positions in automaton.iter(spaced)
+            for position in positions
+        }
+        words = Counter(position for position, _ in endings)
+        return sorted(position for position, count in words.items() if count >= terms[position].count("*"))
+
+    return find
 
 
 def is_stem(term: str) -> bool:
@@ -48,15 +65,23 @@ def mine_terms(
     def list_terms(rows: Iterator[tuple]) -> Iterator[tuple]:
         for text, label in rows:
             words = set(_words(text))
-            stems = {f"{word[:length]}*" for length in _STEM_LENGTHS for word in words if len(word) > length}
-            yield from ((term, label) for term in words | stems)
+            weight = _FULL_WEIGHT_WORDS / max(len(words), _FULL_WEIGHT_WORDS)
+            yield from ((word, label, weight) for word in words)
+            stems = Counter(word[:length] for length in _STEM_LENGTHS for word in words if len(word) > length)
+            for stem, count in stems.items():
+                yield f"{stem}*", label, weight
+                if count > 1:
+                    yield f"{stem}**", label, weight * min(count, _MOST_WORDS_PER_STEM)
 
     base_rate = examples.agg((F.sum("label") + 0.5) / (F.count("*") + 1)).first()[0] or 0.5
-    occurrences = map_rows(examples.select("text", "label"), list_terms, "term string, label double")
-    counts = occurrences.groupBy("term").agg(F.count("*").alias("texts"), F.avg("label").alias("precision"))
+    found = map_rows(examples.select("text", "label"), list_terms, "term string, label double, weight float")
+    counts = found.groupBy("term").agg(
+        F.count("*").alias("texts"), F.sum("weight").alias("weight"), F.avg("label").alias("precision")
+    )
     precision = F.col("precision")
-    evidence = F.col("texts") * (_surprise(precision, base_rate) + _surprise(1 - precision, 1 - base_rate))
-    telling = counts.where((precision >= max(min_precision, base_rate)) & (evidence >= min_evidence))
+    evidence = F.col("weight") * (_surprise(precision, base_rate) + _surprise(1 - precision, 1 - base_rate))
+    precise = counts.where((F.col("texts") > 1) & (precision >= max(min_precision, base_rate)))
+    telling = precise.where(evidence >= min_evidence)
     ranked = telling.orderBy(F.round(evidence, 6).desc(), "term").limit(16 * max_terms)
     candidates = [row.term for row in ranked.collect()]
 
@@ -65,7 +90,8 @@ def mine_terms(
         for text, label in rows:
             taken = Counter()
             for position in find(text):
-                family = len(candidates[position]) * is_stem(candidates[position])
+                term = candidates[position]
+                family = is_stem(term) and (len(term), term.count("*"))
                 taken[family] += 1
                 yield position, label if taken[family] <= _NOMINATIONS_PER_TEXT else 0.0
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quoteloom.llm.batches import annotate
 from quoteloom.llm.corpus import labelled_sample
 from quoteloom.llm.label_model import LabelModel, fit_label_model
-from quoteloom.llm.lexicons import is_stem, matcher, mine_terms
+from quoteloom.llm.lexicons import matcher, mine_terms
 from quoteloom.llm.workspace import Workspace
 from quoteloom.operators.joins import join_summary
 
@@ -43,7 +43,8 @@ SEED_PATTERNS = {
 
 # The counts of all distinct rows of votes are collected, and there can be 2 ** voters of them.
 MAX_VOTERS = 20
-_WORD_VOTERS, _STEM_VOTERS = 6, 3
+# Mined terms by their number of stars, and how many voters share each kind.
+_MINED_VOTERS = (("words", 5), ("stems", 2), ("stem_families", 2))
 _NOTHING_KNOWN_LOG_ODDS = -4.0
 
 
@@ -75,8 +76,9 @@ class Voters:
 class ToxicityModel:
     voters: Voters
     label_model: LabelModel
+    seeds: Voters
     terms: list[str]
-    weights: np.ndarray  # of the voters, then of the terms
+    weights: np.ndarray  # of the seeds, then of the terms
     intercept: float
 
 
@@ -93,20 +95,22 @@ def learn_toxicity(
     given label, and the classifier is fitted on as many with a posterior one (see ``labelled_sample``).
     Without labels, only the ``seeds`` vote.
     """
-    if len(seeds.names) + _WORD_VOTERS + _STEM_VOTERS > MAX_VOTERS:
-        raise ValueError(f"at most {MAX_VOTERS - _WORD_VOTERS - _STEM_VOTERS} seed voters are supported")
+    room = MAX_VOTERS - sum(count for _, count in _MINED_VOTERS)
+    if not 1 <= len(seeds.names) <= room:
+        raise ValueError(f"there must be 1 to {room} seed voters")
     with Workspace(docs.sparkSession, "toxicity") as work:
         given = work.store(labelled_sample(docs, labels, max_examples))
-        voters = _with_mined(seeds, mine_terms(given, max_terms))
+        mined = mine_terms(given, max_terms)
+        voters = _with_mined(seeds, mined)
         votes = work.store(_votes(docs, labels, voters))
         label_model = _label_model(votes, len(voters.names))
         examples = work.store(labelled_sample(docs, _posterior_labels(votes, label_model), max_examples))
-        terms = mine_terms(examples, max_terms)
-        described = annotate(examples, lambda texts: zip(voters.features(texts, terms)), "found array<int>")
+        terms = sorted({*mined, *mine_terms(examples, max_terms)})
+        described = annotate(examples, lambda texts: zip(seeds.features(texts, terms)), "found array<int>")
         toxic = F.sum(F.col("label").cast("decimal(10,9)")).cast("double")
         cases = described.groupBy("found").agg(F.count("*").alias("texts"), toxic.alias("toxic"))
-        weights, intercept = _regression(work.store(cases), len(voters.names) + len(terms))
-    return ToxicityModel(voters, label_model, terms, weights, intercept)
+        weights, intercept = _regression(work.store(cases), len(seeds.names) + len(terms))
+    return ToxicityModel(voters, label_model, seeds, terms, weights, intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -120,7 +124,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def scores(texts: list[str]) -> Iterator[tuple]:
-        sums = [model.weights[found].sum() for found in model.voters.features(texts, model.terms)]
+        sums = [model.weights[found].sum() for found in model.seeds.features(texts, model.terms)]
         return zip(1 / (1 + np.exp(-model.intercept - np.array(sums))))
 
     return annotate(docs, scores, "score double")
@@ -128,9 +132,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _with_mined(seeds: Voters, terms: list[str]) -> Voters:
     """Deal the terms to several voters, whose agreement then shows how far each can be trusted."""
-    words, stems = [term for term in terms if not is_stem(term)], [term for term in terms if is_stem(term)]
-    mined = {f"mined_words_{turn}": words[turn::_WORD_VOTERS] for turn in range(_WORD_VOTERS)}
-    mined |= {f"mined_stems_{turn}": stems[turn::_STEM_VOTERS] for turn in range(_STEM_VOTERS)}
+    mined = {
+        f"mined_{kind}_{turn}": [term for term in terms if term.count("*") == stars][turn::count]
+        for stars, (kind, count) in enumerate(_MINED_VOTERS)
+        for turn in range(count)
+    }
     filled = {name: lexicon for name, lexicon in mined.items() if lexicon}
     return Voters({**seeds.lexicons, **filled}, seeds.patterns)
 

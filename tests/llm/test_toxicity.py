@@ -39,6 +39,8 @@ def test_the_label_model_recovers_accuracies_and_correlations_without_labels():
 def test_terms_match_whole_words_stems_and_phrases():
     find = matcher(["scum", "idiot*", "shut up"])
     assert [find(text) for text in ("SCUM!!", "scumble; nonidiot", "Idiotic. Shut\nup")] == [[0], [], [1, 2]]
+    family = matcher(["idiot**", "idiot*"])
+    assert [family(text) for text in ("idiots, idiots", "idiots, idiotic")] == [[1], [0, 1]]
     seeds = Voters(SEED_LEXICONS, SEED_PATTERNS)
     (firing,) = seeds.features(["People like you are sh*t"])
     assert [seeds.names[voter] for voter in firing] == ["exclusion", "masked_word"]
