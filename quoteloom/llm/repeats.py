@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quoteloom.functions.arrays import let
 from quoteloom.llm.batches import map_groups, map_rows
 from quoteloom.llm.characters import combined, runs
 from quoteloom.llm.corpus import look_up, text_bytes, text_key
@@ -53,7 +54,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 2**18)
         listed = F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("removed")
         removed = stored(spans.groupBy("unit").agg(listed), "repeated-spans")
     marked = look_up(docs, text_key(), removed).withColumn("removed", F.coalesce("removed", F.array()))
-    return marked.withColumn("kept_bytes", _without(text_bytes(), F.col("removed")))
+    return marked.withColumn("kept_bytes", let(text_bytes(), lambda data: _without(data, F.col("removed"))))
 
 
 def _repeated_spans(
@@ -126,11 +127,14 @@ def _distinct_pieces(units: DataFrame, places: DataFrame) -> DataFrame:
     weighed = join_summary(pieces, loads, ["anchor"])
     orders = weighed.groupBy("source.unit").agg(F.collect_list(order).alias("cuts"))
 
-    def cut_out(cut: Column) -> Column:
-        return cut.withField("data", F.substring("data", cut["offset"] + 1, cut["size"]))
+    def cut_from(data: Column) -> Column:
+        return F.transform(
+            "cuts", lambda cut: cut.withField("data", F.substring(data, cut["offset"] + 1, cut["size"]))
+        )
 
     sources = first_per(units, ["unit"], "copies").join(orders, "unit")
-    cut = sources.select(F.inline(F.transform("cuts", cut_out)))
+    # Each use of a binary column copies it, which for every piece of a long text would take quadratic time.
+    cut = sources.select(F.inline(let(F.col("data"), cut_from)))
     return cut.select("anchor", "anchor_bytes", F.col("piece").alias("unit"), "copies", "data")
 
 
