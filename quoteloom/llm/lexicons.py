@@ -67,7 +67,7 @@ def mine_terms(
             words = set(_words(text))
             weight = _FULL_WEIGHT_WORDS / max(len(words), _FULL_WEIGHT_WORDS)
             yield from ((word, label, weight) for word in words)
-            stems = Counter(word[:length] for length in _STEM_LENGTHS for word in words if len(word) > length)
+            stems = Counter(word[:size] for size in _STEM_LENGTHS for word in words if len(word) >= size)
             for stem, count in stems.items():
                 yield f"{stem}*", label, weight
                 if count > 1:

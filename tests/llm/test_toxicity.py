@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from quoteloom.llm.label_model import fit_label_model
-from quoteloom.llm.lexicons import matcher
+from quoteloom.llm.lexicons import matcher, mine_terms
 from quoteloom.llm.toxicity import SEED_LEXICONS, SEED_PATTERNS, Voters, learn_toxicity, score_toxicity
 from tests.llm.support import by_id, corpus, odd_corpus, odd_rows, passed_through, prose
 from tests.support import frame
@@ -46,6 +46,12 @@ def test_terms_match_whole_words_stems_and_phrases():
     assert [seeds.names[voter] for voter in firing] == ["exclusion", "masked_word"]
 
 
+def test_a_stem_that_is_an_innocent_word_is_not_mined(spark):
+    examples = [(f"{prose(n, 20)} {'path' if n % 5 else 'pathetic'}", float(n % 5 == 0)) for n in range(100)]
+    terms = mine_terms(frame(spark, "text string, label double", examples), max_terms=4)
+    assert terms == ["pathe*", "pathet*", "patheti*", "pathetic"]
+
+
 def test_insults_of_an_unknown_language_are_learned_from_a_few_labels(spark):
     texts = [prose(n, 60) if n % 5 else insulting(n, INVENTED) for n in range(500)]
     docs = odd_corpus(spark, [*enumerate(texts), (500, insulting(500, INVENTED, words=30_000))])
