@@ -70,7 +70,7 @@ def _repeated_spans(
     crowded = F.col("anchor_bytes") > shard_bytes
     if longer and not pieces.where(crowded).isEmpty():
         cut_again = pieces.where(crowded).select("unit", "copies", "data")
-        found = _repeated_spans(cut_again, length, longer, shard_bytes, work)
+        found = work.store(_repeated_spans(cut_again, length, longer, shard_bytes, work))
         found = found.union(_sorted_shards(pieces.where(~crowded), length, shard_bytes))
     else:
         found = _sorted_shards(pieces, length, shard_bytes)
