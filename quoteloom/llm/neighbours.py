@@ -9,7 +9,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.llm.graph import Graph
@@ -25,8 +25,8 @@ def build_index(
 ) -> DataFrame:
     """A stored table of graph nodes that holds every usable row, to be searched any number of times.
 
-    Rows are dealt into shards of about ``shard_rows`` by a hash of their id, so clusters and copies
-    cannot crowd one. Equal vectors in a shard share a node. Larger shards make searches cheaper.
+    Distinct rows are dealt by their hash into shards of about ``shard_rows``, so no cluster, copy or id
+    can crowd one. Equal vectors in a shard share a node. Larger shards make searches cheaper.
     """
 
     def build_graph(key: tuple, rows: pa.Table) -> pa.Table:
@@ -49,7 +49,7 @@ def build_index(
 
     usable = _usable(vectors)
     shards = max(math.ceil(usable.count() / shard_rows), 1)
-    dealt = usable.withColumn("shard", F.pmod(F.xxhash64("vec_id"), shards).cast("int"))
+    dealt = usable.distinct().withColumn("shard", _one_of(shards))
     return stored(dealt.groupBy("dimension", "shard").applyInArrow(build_graph, _NODES), "graph-index")
 
 
@@ -68,10 +68,10 @@ def nearest_neighbours(
         found = _search(nodes.sort_by("node"), asking, count, beam) if len(nodes) and len(asking) else []
         return pa.Table.from_struct_array(pa.array(found, _FOUND))
 
-    usable = _usable(queries).distinct()
+    usable = _usable(queries)
     blocks = max(math.ceil(usable.count() / block_rows), 1)
     last_shard = index.agg(F.max("shard")).first()[0] or 0
-    probes = usable.withColumn("block", F.pmod(F.xxhash64("vec_id", "vector"), blocks).cast("int"))
+    probes = usable.distinct().withColumn("block", _one_of(blocks))
     probes = probes.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(last_shard))))
     graphs = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     keys = "dimension", "shard", "block"
@@ -106,5 +106,9 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return usable.withColumn("dimension", F.size("vector"))
 
 
+def _one_of(groups: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id", "vector"), groups).cast("int")
+
+
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
