@@ -43,39 +43,42 @@ def plan_mixture(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     each on its own. The same rows and seed give the same result, however they are partitioned.
     A null text has no words, other columns are ignored, and no rows give none.
     """
-    sized = docs.select("doc_id", "source", word_count().alias("size"), F.xxhash64("text").alias("content"))
-    sampled = _sampled(sized, "size", F.col("content"), "sample", mixture)
-    return sampled.select("doc_id", "source", "size", "sample.*")
+    sampled = _sampled(docs.select("doc_id", "source", *_measures()), mixture)
+    return sampled.select("doc_id", "source", "size", "source_size", "target", "copies")
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """The mix itself: each row, with its columns unchanged, as often as ``plan_mixture`` takes it."""
-    size, sample, copy = (spare_name(docs, stem) for stem in ("size", "sample", "copy"))
-    sampled = _sampled(docs.withColumn(size, word_count()), size, F.xxhash64("text"), sample, mixture)
-    repeated = sampled.withColumn(copy, F.explode(F.array_repeat(F.lit(True), F.col(sample)["copies"])))
-    return repeated.drop(size, sample, copy)
+    """The mix itself: each row, with all its columns unchanged, as often as ``plan_mixture`` takes it."""
+    row, measures, copy = (spare_name(docs, stem) for stem in ("row", "measures", "copy"))
+    identified = docs.withColumns({row: F.monotonically_increasing_id(), measures: F.struct(*_measures())})
+    rows = stored(identified, "mixed-rows")
+    # Texts stay out of the sort by size, which would hand all the longest to one task.
+    sampled = _sampled(rows.select(row, "doc_id", "source", f"{measures}.*"), mixture)
+    taken = sampled.select(row, F.explode(F.array_repeat(F.lit(True), F.col("copies"))).alias(copy))
+    return rows.join(taken, row).drop(row, measures, copy)
 
 
-def _sampled(rows: DataFrame, size: str, content: Column, result: str, mixture: Mixture) -> DataFrame:
+def _measures() -> tuple[Column, Column]:
+    return word_count().alias("size"), F.xxhash64("text").alias("content")
+
+
+def _sampled(sized: DataFrame, mixture: Mixture) -> DataFrame:
     """Lay a source's documents on a line, each as long as its expected copies, and take one per integer.
 
     Ordering them by size makes the rounding errors of long and short documents cancel.
     """
-    place, quota = spare_name(rows, "place"), spare_name(rows, "quota")
     seed = F.lit(mixture.seed)
-    placed = numbered(rows, place, "source", size, F.xxhash64(seed, "doc_id", content), "doc_id")
-    sources = placed.groupBy("source").agg(F.sum(size).alias("source_size"))
-    quotas = _targets(sources, mixture).select(
-        F.struct("source").alias("key"), F.struct("source_size", "target").alias(quota)
-    )
-    joined = look_up(placed, F.struct("source"), stored(quotas, "source-targets"))
-
-    expected = F.zeroifnull(F.try_divide(F.col(quota)["target"], F.col(quota)["source_size"])).cast(_COPIES)
+    placed = numbered(sized, "place", "source", "size", F.xxhash64(seed, "doc_id", "content"), "doc_id")
+    sources = _targets(placed.groupBy("source").agg(F.sum("size").alias("source_size")), mixture)
+    # Inside a struct, the null source finds its own row.
+    quotas = stored(sources.select(F.struct("source").alias("key"), "source_size", "target"), "targets")
+
+    expected = F.zeroifnull(F.try_divide("target", "source_size")).cast(_COPIES)
     offset = (F.pmod(F.xxhash64(seed, "source"), _OFFSET_STEPS) / _OFFSET_STEPS).cast(_COPIES)
     # All documents of a source expect the same, so their prefix sum is a multiple of it.
-    before = offset + F.col(place).cast("decimal(18,0)") * expected
-    copies = (F.floor(before + expected) - F.floor(before)).cast("int")
-    return joined.withColumn(result, F.col(quota).withField("copies", copies)).drop(place, quota)
+    before = offset + F.col("place").cast("decimal(18,0)") * expected
+    copies = F.floor(before + expected) - F.floor(before)
+    return look_up(placed, F.struct("source"), quotas).withColumn("copies", copies.cast("int"))
 
 
 def _targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
