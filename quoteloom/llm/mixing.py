@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.llm.corpus import look_up, spare_name, word_count
 from quoteloom.llm.numbering import numbered
-from quoteloom.llm.workspace import stored
+from quoteloom.llm.workspace import never_broadcast, stored
 
 # Expected copies are summed as decimals: rounding can then never give a document one copy too many.
 _COPIES = "decimal(16,12)"
@@ -55,7 +55,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     # Texts stay out of the sort by size, which would hand all the longest to one task.
     sampled = _sampled(rows.select(row, "doc_id", "source", f"{measures}.*"), mixture)
     taken = sampled.select(row, F.explode(F.array_repeat(F.lit(True), F.col("copies"))).alias(copy))
-    return rows.join(taken, row).drop(row, measures, copy)
+    return never_broadcast(rows).join(taken, row).drop(row, measures, copy)
 
 
 def _measures() -> tuple[Column, Column]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from quoteloom.llm.batches import map_groups, map_rows
 from quoteloom.llm.corpus import look_up, spare_name, text_bytes, text_key
 from quoteloom.llm.minhash import SIGNATURE_TYPE, SequentialTest, Signer, Similarity
-from quoteloom.llm.workspace import Workspace, stored
+from quoteloom.llm.workspace import Workspace, never_broadcast, stored
 from quoteloom.operators.components import connected_components
 from quoteloom.operators.joins import join_summary, matching
 from quoteloom.operators.ranking import first_per
@@ -170,6 +170,7 @@ def _links(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> D
         for members in groups:
             yield from _spanning_links(members, similarity)
 
+    candidates = never_broadcast(candidates)
     signed = tiles.join(candidates, "node").select(*_TILE, "node", "part", "block", "signature")
     schema = "bucket long, band int, low long, high long, node long, part long, partners array<long>"
     survivors = map_groups(signed, _TILE, prune_candidates, schema)

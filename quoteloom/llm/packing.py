@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quoteloom.llm.batches import annotate
 from quoteloom.llm.numbering import numbered
 from quoteloom.llm.tokens import Tokenizer
-from quoteloom.llm.workspace import stored
+from quoteloom.llm.workspace import never_broadcast, stored
 
 _LAYOUT = "struct<bucket: int, bucket_length: int, batch_size: int, first_batch: long>"
 
@@ -72,7 +72,7 @@ def pack_batches(
         F.expr("first_batch + place div batch_size").alias("batch_id"),
         (F.col("place") % F.col("batch_size")).cast("int").alias("slot"),
     )
-    return sequences.join(slots, "row").select(
+    return never_broadcast(sequences).join(slots, "row").select(
         "doc_id",
         "token_offset",
         "n_tokens",

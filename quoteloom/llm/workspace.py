@@ -17,6 +17,11 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return _written(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+def never_broadcast(texts: DataFrame) -> DataFrame:
+    """Mark a side of a join. Spark goes by file size, and stored copies can shrink a hundredfold."""
+    return texts.hint("merge")
+
+
 class Workspace:
     """A new folder for the tables that one call needs only while it runs. It is removed on exit."""
 
