@@ -23,7 +23,7 @@ from quoteloom.llm.corpus import look_up, spare_name, text_bytes, text_key
 from quoteloom.llm.minhash import SIGNATURE_TYPE, SequentialTest, Signer, Similarity
 from quoteloom.llm.workspace import Workspace, never_broadcast, stored
 from quoteloom.operators.components import connected_components
-from quoteloom.operators.joins import join_summary, matching
+from quoteloom.operators.joins import join_summary, matching, not_matching
 from quoteloom.operators.ranking import first_per
 
 # A long text takes one more place in a block for every so many shingles.
@@ -79,7 +79,7 @@ def _classes(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFr
         links = work.store(_links(_star_tiles(members, block_size), candidates, similarity))
         roots = connected_components(links)
         undecided = work.store(_undecided(members, roots))
-        links = work.store(_links(_cross_tiles(undecided, block_size), candidates, similarity))
+        links = work.store(_links(_cross_tiles(_pooled(undecided), block_size), candidates, similarity))
         roots = connected_components(roots.union(links))
 
         rooted = _with_part(nodes, roots)
@@ -148,6 +148,25 @@ def _undecided(members: DataFrame, roots: DataFrame) -> DataFrame:
     return join_summary(rooted, buckets.where("outside > 0"), ["bucket"])
 
 
+def _pooled(undecided: DataFrame) -> DataFrame:
+    """Make one bucket, without a band, of those with the same main component, where that saves comparisons.
+
+    Texts on the fringe of a group share many buckets with it, and would meet it again in each.
+    """
+    places, inside, outside = map(F.col, ("places", "inside", "outside"))
+    in_main = F.col("part") == F.col("main")
+    met = F.sum(F.when(in_main, outside).otherwise(outside + inside))
+    nodes = undecided.groupBy("main", "node", "part", "places").agg(met.alias("met"))
+    pools = nodes.groupBy("main").agg(
+        F.sum(F.when(in_main, places)).alias("inside"),
+        F.sum(F.when(~in_main, places)).alias("outside"),
+        F.sum(places.cast("double") * F.col("met")).alias("meetings_apart"),
+    )
+    cheaper = pools.where(outside * (outside + 2.0 * inside) < F.col("meetings_apart"))
+    pooled = join_summary(nodes, cheaper, ["main"]).withColumn("bucket", F.col("main"))
+    return not_matching(undecided, cheaper, ["main"]).unionByName(pooled, allowMissingColumns=True)
+
+
 def _cross_tiles(undecided: DataFrame, block_size: int) -> DataFrame:
     """Tiles for each two blocks of a bucket, unless both lie in its main component."""
     outer, inner = F.ceil(F.col("outside") / block_size), F.ceil(F.col("inside") / block_size)
