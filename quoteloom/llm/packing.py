@@ -23,7 +23,7 @@ def token_sequences(docs: DataFrame, tokenizer: Tokenizer, max_length: int = 204
     """
 
     def split_tokens(texts: list[str]) -> Iterator[tuple]:
-        for ids in map(tokenizer.encoder(), texts):
+        for ids in map(tokenizer.encode, texts):
             parts = ((offset, ids[offset : offset + max_length]) for offset in range(0, len(ids), max_length))
             yield ([(offset, len(part), part.tobytes()) for offset, part in parts],)
 

@@ -3,8 +3,8 @@
 import base64
 import os
 import re
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +17,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Merging takes quadratic time in the length of a word, so a text is encoded in bounded stretches. They end
 # before a space, where tokens end anyway, unless there is none for thousands of characters.
-_STRETCH = re.compile(r".{1,4096}\Z|.{1,4095}\S(?= )|.{1,4096}", re.DOTALL)
+_STRETCH = re.compile(r".{1,4096}+\Z|.{1,4095}\S(?= )|.{1,4096}", re.DOTALL)
 
 
 @dataclass(frozen=True)
@@ -36,21 +36,17 @@ class Tokenizer:
         entries = map(bytes.split, file.read_bytes().splitlines())
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
-    @property
+    @cached_property
     def id_type(self) -> np.dtype:
         """Little-endian and unsigned: two bytes where the vocabulary allows it, else four."""
         return np.dtype("<u2" if max(self.ranks.values()) < 2**16 else "<u4")
 
-    def encoder(self) -> Callable[[str], np.ndarray]:
-        """A function from a text to its ids. Special tokens in the text are ordinary text."""
-        encoding = tiktoken.Encoding(
-            "byte_bpe", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={}
-        )
-        id_type = self.id_type
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text. Special tokens in it are ordinary text."""
+        parts = _STRETCH.findall(text) or [""]
+        ids = [self._encoding.encode_to_numpy(part, disallowed_special=()) for part in parts]
+        return np.concatenate(ids).astype(self.id_type)
 
-        def encode(text: str) -> np.ndarray:
-            parts = _STRETCH.findall(text) or [""]
-            ids = [encoding.encode_to_numpy(part, disallowed_special=()) for part in parts]
-            return np.concatenate(ids).astype(id_type)
-
-        return encode
+    @cached_property
+    def _encoding(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("bpe", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={})

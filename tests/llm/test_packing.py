@@ -41,7 +41,7 @@ def test_batches_hold_every_token_once_and_keep_their_budget(spark):
 
     expected = Counter()
     for doc_id, text, *_ in odd_rows() + more:
-        ids = TOKENIZER.encoder()(text or "")
+        ids = TOKENIZER.encode(text or "")
         assert b"".join(TOKENS[token] for token in ids) == (text or "").encode()
         for offset in range(0, len(ids), 128):
             expected[doc_id, offset, b"".join(TOKENS[token] for token in ids[offset : offset + 128])] += 1

@@ -34,7 +34,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, monkeypatch)
     assert changed["n_chars"] == len(changed["text"])
     assert mixed.count(changed) == 2
 
-    encode, tokens = Tokenizer.from_file().encoder(), Counter()
+    encode, tokens = Tokenizer.from_file().encode, Counter()
     for row in mixed:
         tokens[row["doc_id"]] += len(encode(row["text"]))
     packed = grouped(batches, "doc_id")
