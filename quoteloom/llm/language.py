@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.llm.batches import annotate, tally
 from quoteloom.llm.characters import Characters, runs
+from quoteloom.llm.viterbi import best_paths
 
 UNDETERMINED = "und"
 
@@ -94,27 +95,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     )
 
 
-def best_paths(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:
-    """Viterbi for consecutive sequences of ``lengths`` rows at once: the best state of every row."""
-    order = np.argsort(-lengths)
-    firsts = (np.cumsum(lengths) - lengths)[order]
-    unfinished = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0))).tolist()
-    behind_leader = np.empty_like(scores)
-    state = np.zeros((len(lengths), scores.shape[1]), scores.dtype)
-    for step, count in enumerate(unfinished):
-        rows = firsts[:count] + step
-        state = np.maximum(state[:count], -penalty) + scores[rows]
-        state -= state.max(axis=1, keepdims=True)
-        behind_leader[rows] = state
-    path = behind_leader.argmax(axis=1)
-    worth_staying = behind_leader >= -penalty
-    for step in range(len(unfinished) - 1, 0, -1):
-        rows = firsts[: unfinished[step]] + (step - 1)
-        following = path[rows + 1]
-        path[rows] = np.where(worth_staying[rows, following], following, path[rows])
-    return path
-
-
 class _Words:
     """The runs of letters of one script in some texts."""
 

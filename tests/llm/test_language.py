@@ -3,7 +3,8 @@ from itertools import product
 import numpy as np
 import pytest
 
-from quoteloom.llm.language import best_paths, identify_languages, learn_languages
+from quoteloom.llm.language import identify_languages, learn_languages
+from quoteloom.llm.viterbi import best_paths
 from tests.llm.support import by_id, corpus, odd_corpus, odd_rows, passed_through, prose
 
 LETTERS = {"aa": "abcdefghijklmnopqrstuvwxyz", "bb": "aeiouäöklmnst", "cc": "абвгдежзиклмноп"}
@@ -30,6 +31,31 @@ def test_viterbi_finds_the_best_of_all_paths():
         assert worth(rows, path) == pytest.approx(best)
 
 
+@pytest.mark.parametrize("evidence", [0.0, 0.01, 0.5, 4.0])
+@pytest.mark.parametrize("piece_rows", [1, 3, 32])
+def test_decoding_in_pieces_changes_no_label_however_slowly_a_guess_is_forgotten(evidence, piece_rows):
+    rng = np.random.default_rng(1)
+    lengths = np.array([0, 700, 1, 0, 32, 33, 257, 0])
+    scores = (evidence * rng.integers(-2, 3, (lengths.sum(), 4))).astype(np.float32)
+    scores[::311, 0] = -np.inf
+    uncut = best_paths(scores, lengths, 6.0, piece_rows=lengths.max())
+    assert best_paths(scores, lengths, 6.0, piece_rows).tolist() == uncut.tolist()
+
+
+def test_a_long_text_is_not_decoded_word_by_word():
+    reads = []
+
+    class Watched(np.ndarray):
+        def __getitem__(self, rows):
+            reads.append(len(rows))
+            return np.asarray(self)[rows]
+
+    labels = np.repeat(np.arange(200) % 3, 1000)
+    scores = np.where(labels[:, None] == np.arange(3), 0.0, -4.0)
+    assert best_paths(scores.view(Watched), np.array([len(labels)]), 12.0).tolist() == labels.tolist()
+    assert len(reads) < 500 and sum(reads) < 2 * len(labels)
+
+
 def test_mixed_text_is_cut_into_spans(spark, model):
     parts = [prose("mixed", words, LETTERS[lang]) for lang, words in (("aa", 30), ("bb", 80), ("cc", 1))]
     stray = f"{prose(50, 30)} {prose(51, 1, LETTERS['bb'])} {prose(52, 30)}"
