@@ -34,6 +34,8 @@ COMPRESSION_BANDS = (
 _LEVEL = 3
 # Texts are compared with those of the same quarter octave of length and the same bytes per character.
 _LENGTH_CLASSES, _WIDTH_CLASSES = 128, 4
+# A group of copies fills one or two classes, so a class and this many on either side outvote it.
+_NEARBY_CLASSES = 2
 _LOG_RATIOS = np.arange(-2.5, 0.25, 0.005)
 _SCHEMA = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean,
@@ -70,8 +72,9 @@ def calibrate_rules(
 ) -> QualityRules:
     """Add limits for each class of length and script, from a histogram of all texts inside the fixed bands.
 
-    They lie ``quartile_ranges`` from the class's median log ratio, but never nearer than the factors
-    ``always_usual``, which a large group of copies would bring about. They widen for classes with few texts.
+    They lie ``quartile_ranges`` from the median log ratio, but never nearer than the factors
+    ``always_usual``, and widen for classes with few texts. Median and range are settled together with the
+    classes of nearby lengths, so that a large group of copies cannot make its own ratio the usual one.
     """
     shape = _LENGTH_CLASSES * _WIDTH_CLASSES, len(_LOG_RATIOS)
 
@@ -87,11 +90,9 @@ def calibrate_rules(
     totals, histograms = tally(docs, F.lit("all"), count_ratios).toArrow(), np.zeros(shape)
     histograms.flat[totals["slot"].to_numpy()] = totals["total"].to_numpy()
     usual = {}
-    for number in np.flatnonzero(histograms.any(axis=1)).tolist():
-        up_to = np.cumsum(histograms[number])
-        lower, median, upper = _LOG_RATIOS[np.searchsorted(up_to / up_to[-1], [0.25, 0.5, 0.75])]
-        reach = np.maximum(np.abs(np.log(always_usual)), quartile_ranges * (upper - lower))
-        usual[number] = tuple(np.exp(median + reach * (1 + 4 / up_to[-1]) * [-1, 1]).tolist())
+    for number, median, spread, texts in _usual_log_ratios(histograms, rules):
+        reach = np.maximum(np.abs(np.log(always_usual)), quartile_ranges * spread)
+        usual[number] = tuple(np.exp(median + reach * (1 + 4 / texts) * [-1, 1]).tolist())
     return replace(rules, usual_ratios=usual)
 
 
@@ -121,6 +122,25 @@ def drop_rejected(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     return annotate(docs, verdicts, f"{kept} boolean").where(kept).drop(kept)
 
 
+def _usual_log_ratios(histograms: np.ndarray, rules: QualityRules) -> Iterator[tuple]:
+    """Each filled class with the median and quartile range around it, and the number of texts it counts as.
+
+    No class weighs more than the middle one in size. Medians are compared along the slope of the fixed bands.
+    """
+    numbers = np.flatnonzero(histograms.any(axis=1))
+    up_to = np.cumsum(histograms[numbers], axis=1)
+    sizes, (widths, lengths) = up_to[:, -1], np.divmod(numbers, _LENGTH_CLASSES)
+    lower, median, upper = (_LOG_RATIOS[(up_to.T < share * sizes).sum(axis=0)] for share in (0.25, 0.5, 0.75))
+    band_bytes, least, greatest = np.array(rules.bands).T
+    trend = np.interp(lengths + 0.5, 4 * np.log2(band_bytes), np.log(least + greatest))
+    for own, number in enumerate(numbers.tolist()):
+        near = (widths == widths[own]) & (np.abs(lengths - lengths[own]) <= _NEARBY_CLASSES)
+        weights = np.minimum(sizes, np.median(sizes[near]))
+        figures = np.column_stack([median - trend + trend[own], upper - lower])[near]
+        settled = np.quantile(figures, 0.5, axis=0, weights=weights[near], method="inverted_cdf")
+        yield number, *settled, weights[own]
+
+
 def _judge(texts: list[str], rules: QualityRules) -> Iterator[dict]:
     ratio_of = _ratio_meter()
     chunk_least, chunk_greatest = rules.band(rules.chunk_bytes)

@@ -84,6 +84,18 @@ def test_calibration_catches_padded_words_but_spares_another_script_and_survives
     assert rejected(calibrate_rules(docs)) == [(0,)]
 
 
+@pytest.mark.parametrize("kind", ["padded", "varied"])
+def test_a_flood_of_near_copies_does_not_move_the_band_of_its_length(spark, kind):
+    clean = [prose(number, 1500)[: round(2048 * 2 ** (number / 96))] for number in range(120)]
+    padded = " ".join(f"{word}######" for word in prose("padded", 900).split())
+    alphabets = "abcdefghijklm", "nopqrstuvwxyz", "ABCDEFGHIJKLM", "NOPQRSTUVWXYZ"
+    varied = " ".join(prose(letters, 110, letters) for letters in alphabets)
+    flooding = {"padded": padded, "varied": varied + prose(0, 900)}[kind][:3100]
+    docs = corpus(spark, [*clean, padded[:3100], *(f"{flooding} {number}" for number in range(300))])
+    kept = {row.doc_id for row in drop_rejected(docs, calibrate_rules(docs)).collect()}
+    assert kept >= set(range(len(clean))) and len(clean) not in kept
+
+
 def test_a_ratio_that_suits_a_short_text_is_too_high_for_a_long_one():
     assert QualityRules().band(100_000)[1] < 0.7 < QualityRules().band(500)[1]
 
