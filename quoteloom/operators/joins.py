@@ -2,7 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+ROWS_PER_SHARE = 500_000
 
 _ANY_NUMBER = 2**31 - 1
 
@@ -17,6 +20,25 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(summary.coalesce(_ANY_NUMBER), list(keys), how)
 
 
+def join_by_day(rows: DataFrame, others: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """An inner join that leaves each day's rows together, which spares their writer another shuffle.
+
+    Matching rows must have the same ``time``, which may be null. A busy day is dealt by ``keys`` into shares
+    of about ``ROWS_PER_SHARE`` rows. Only the number of shares is broadcast: 366 rows per year of history.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    day = F.zeroifnull(F.unix_date(F.to_date(time)))
+    shares = rows.groupBy(day.alias("_day")).agg(F.ceil(F.count("*") / ROWS_PER_SHARE).alias("_shares"))
+    share = F.col("_day") * F.col("_shares") + F.pmod(F.xxhash64(*keys), "_shares")
+
+    def dealt(side: DataFrame) -> DataFrame:
+        counted = side.withColumn("_day", day).join(F.broadcast(shares), "_day")
+        placed = counted.select(*side.columns, F.pmod(share, partitions).cast("int").alias("_partition"))
+        return placed.repartitionById(partitions, "_partition")
+
+    return dealt(rows).join(dealt(others).drop(time).hint("merge"), [*keys, "_partition"]).drop("_partition")
+
+
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose ``keys`` occur in ``others``."""
     return join_summary(rows, others.select(*keys).distinct(), keys, "left_semi")

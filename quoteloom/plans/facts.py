@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.money import convert_price, percent_change, price_change
 from quoteloom.functions.times import time_distance, to_micros
+from quoteloom.operators.joins import join_by_day
 from quoteloom.operators.nearest import join_nearest
 from quoteloom.operators.series import Series, running_max
 from quoteloom.plans.latest import recency
@@ -100,10 +101,13 @@ def quote_facts(
     history: DataFrame | None = None,
     runs: RunRange | None = None,
 ) -> DataFrame:
-    """Whole fact rows. Only a few columns go through the derivation; the rest join at the end."""
-    derived = priced_quotes(staged, rates, history=history, runs=runs)
+    """Whole fact rows, brought together by the day of their run so that they make few files.
+
+    Only a few columns go through the derivation. The rest are shuffled once, to join at the end.
+    """
+    derived = priced_quotes(staged, rates, "run_ts", history=history, runs=runs)
     rest = staged.drop("id", "last_updated", "current_price_usd", "symbol", "name", "image")
-    return stamped(rest.join(derived.hint("merge"), ["run_id", "quote_id"]))
+    return stamped(join_by_day(rest, derived, ["run_id", "quote_id"], "run_ts"))
 
 
 def rebuild_quote_facts(warehouse: Warehouse, staged: DataFrame, rates: DataFrame) -> int:
@@ -111,7 +115,7 @@ def rebuild_quote_facts(warehouse: Warehouse, staged: DataFrame, rates: DataFram
     facts, set_aside = warehouse.fact_quotes, warehouse.unidentified_quotes
     rebuilt, _ = side_by_side(
         warehouse.spark,
-        lambda: facts.overwrite(facts.clustered(quote_facts(staged, rates))),
+        lambda: facts.overwrite(quote_facts(staged, rates)),
         lambda: set_aside.overwrite(stamped(staged.where(F.col("id").isNull()))),
     )
     return rebuilt

@@ -57,7 +57,7 @@ def summary_steps(warehouse: Warehouse, runs: RunRange = ALL_RUNS) -> Steps:
         if facts.note("source") == source:
             return None
         history = price_history(warehouse, staged, runs)
-        return facts.write(facts.clustered(quote_facts(staged, warehouse.fact_fx.read(), history, runs)))
+        return facts.write(quote_facts(staged, warehouse.fact_fx.read(), history, runs))
 
     new_assets, quote_draft, tier_draft, finished_draft = side_by_side(
         warehouse.spark,

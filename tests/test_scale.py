@@ -1,12 +1,17 @@
 """Properties of the plans that small data would never reveal through results or timings."""
 
 import re
+from pathlib import PurePosixPath
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quoteloom.analytics import board, currency, market, moves, prices, risk, smoothing, snapshots, trailing
-from quoteloom.operators.joins import join_summary
+from quoteloom.operators import joins
+from quoteloom.operators.joins import join_by_day, join_summary
+from quoteloom.plans.facts import quote_facts, rebuild_quote_history
+from quoteloom.plans.staging import read_staged
 from quoteloom.quality import quotes
 from quoteloom.session import SHARED_FOLDER_SETTING, cut_lineage, scratch_folder, shared_folder
 from tests.support import settings
@@ -53,6 +58,25 @@ def test_converting_prices_does_not_shuffle_the_quotes(spark, awkward_dir):
     assert "Exchange" not in final_plan(currency.convert_at_nearest_rate(spark, awkward_dir))
 
 
+def test_a_join_by_day_keeps_quiet_days_whole_and_shares_out_a_busy_one(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SHARE", 200)
+    day = "CASE WHEN id < 600 THEN 9 ELSE nullif(id % 5 - 2, 1) END"
+    rows = spark.range(1000).selectExpr("id", f"{day} AS day", f"timestamp_seconds(86400 * {day} + id) AS at")
+    joined = join_by_day(rows, rows.where("id % 2 = 0").selectExpr("id", "at", "-id AS other"), ["id"], "at")
+    assert joined.columns == ["id", "day", "at", "other"]
+    assert sorted(joined.select("id", "other").collect()) == [(even, -even) for even in range(0, 1000, 2)]
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("day").agg(F.count_distinct("task"))
+    assert dict(tasks.collect()) == {-2: 1, -1: 1, 0: 1, None: 1, 2: 1, 9: 3}
+
+
+def test_wide_fact_rows_are_shuffled_once_and_still_make_one_file_a_day(spark, awkward_dir):
+    plan = final_plan(quote_facts(*read_staged(spark, awkward_dir)))
+    down_to_the_wide_scan = plan[: plan.index("FileScan")]
+    assert re.findall(r" Exchange (\w+)", down_to_the_wide_scan) == ["shufflepartitionidpassthrough"]
+    days = [PurePosixPath(file).parent for file in rebuild_quote_history(spark, awkward_dir).inputFiles()]
+    assert len(days) == len(set(days)) > 1
+
+
 def test_top_assets_are_cut_before_the_shuffle(spark, awkward_dir):
     plan = final_plan(snapshots.top_assets_by_market_cap(spark, awkward_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)
