@@ -61,7 +61,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         entries = F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["stop"]))
         return F.array_join(entries, ",")
 
-    return find_secrets(read_table(spark, data_dir, "documents")).select(
+    return find_secrets(read_table(spark, data_dir, "documents"), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(listed(of_kind(*PATTERNS)), 256).alias("base_sha256"),

@@ -1,5 +1,6 @@
 """Every key and password here is made up for the tests."""
 
+import hashlib
 import math
 import random
 import re
@@ -10,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quoteloom.llm.queries import secret_findings
 from quoteloom.llm.randomness import ENCODINGS, randomness_tests
 from quoteloom.llm.secret_scan import find_secrets, redact_secrets
 from tests.llm.support import corpus, odd_corpus, odd_rows, passed_through
@@ -71,6 +73,23 @@ def test_pattern_findings_equal_plain_matching_and_redaction_masks_all_findings(
     assert {secret["kind"] for row in rows for secret in row["secrets"]} >= {"assign", "access", "hex"}
 
 
+def test_the_report_lists_whole_matches_and_redaction_keeps_the_name(spark, tmp_path):
+    expected = {
+        "\U0001f600 Token = 'abcdefgh' passwd=abcdefg": (1, 0, 0, "assign:2:19"),
+        "api_key:AKIA" + "A" * 12: (1, 1, 0, "assign:0:24,access:8:24"),
+        "0" * 31 + "apikey=" + "1" * 32: (1, 0, 2, "hex:0:32,assign:31:70,hex:38:70"),
+        None: (0, 0, 0, ""),
+    }
+    docs = corpus(spark, expected)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = rows_of(secret_findings(spark, str(tmp_path)))
+    rows.sort(key=lambda row: row["doc_id"])
+    for row, wanted in zip(rows, expected.values(), strict=True):
+        assert (row["n_assign"], row["n_access"], row["n_hex"], row["spans"]) == wanted
+        assert row["base_sha256"] == hashlib.sha256(wanted[-1].encode()).hexdigest()
+    assert redact_secrets(docs, mask="¤").first().text == "\U0001f600 Token = '¤' passwd=abcdefg"
+
+
 def test_scores_of_random_strings_are_standard_normal_in_every_encoding(spark):
     made = [(0, key, one.name) for one in ENCODINGS for key in keys("".join(one.classes), 400, 150)]
     tested = corpus(spark, made).select("text", "lang", randomness_tests(F.col("text")).alias("tests"))
