@@ -75,6 +75,13 @@ class Series:
         blocks = tuple(partial(F.shiftright, numBits=shift) for shift in shifts)
         return cls(tuple(keys), ("run_id", *then), blocks)
 
+    def in_blocks(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows to their blocks ahead of a calculation, so that a step before it shares that shuffle.
+
+        Adds a column for the block. That step must keep it, and the calculation drops it.
+        """
+        return self._cut(rows)[1]
+
     def with_earlier(self, rows: DataFrame, **totals: Running) -> DataFrame:
         """Add each aggregate over the strictly earlier rows of the series; null for the first."""
         if not self.blocks:
@@ -164,6 +171,8 @@ class Series:
     def _cut(self, rows: DataFrame) -> tuple[str, DataFrame]:
         """Shuffle rows to their blocks; the window, the summary and the join all build on that."""
         block = f"_block{len(self.blocks)}"
+        if block in rows.columns:
+            return block, rows
         numbered = rows.withColumn(block, self.blocks[0](F.col(self.order[0])))
         return block, numbered.repartition(*self.keys, block)
 

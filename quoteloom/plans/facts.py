@@ -4,6 +4,8 @@ Any number of runs is derived in one pass, and each run sees only what was loade
 result is therefore the same whether runs are loaded one by one or all at once.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,31 +40,39 @@ MAIN_FACT_COLUMNS = (
     "market_cap_rank",
 )
 
+_QUOTE = ("quote_id", "last_updated", "current_price_usd")
+_RATE = ("exchange_rate_date", "exchange_rate")
+
 
-def rated_quotes(staged: DataFrame, rates: DataFrame, *carried: str) -> DataFrame:
+def rated_quotes(
+    staged: DataFrame,
+    rates: DataFrame,
+    *carried: str,
+    gather: Callable[[DataFrame], DataFrame] = lambda quotes: quotes,
+) -> DataFrame:
     """The quote that becomes each run and asset's fact, with the nearest rate known by that run.
 
     Of an asset repeated in a run, the quote closest to its rate stays, then the latest, then the
     first received. Until a rate with a time is known, runs have no facts.
+
+    ``gather`` may shuffle the quotes for a later step before they are compared, by columns that it adds.
     """
-    kept = ("quote_id", "last_updated", "current_price_usd", *carried)
+    kept = (*_QUOTE, *carried)
     quotes = staged.where(F.col("id").isNotNull()).select("run_id", "id", *kept)
     rated = join_nearest(
         quotes, rate_timeline(rates), "last_updated", "exchange_rate_date", known_by="run_id"
     )
-    kept += ("exchange_rate_date", "exchange_rate")
+    kept += _RATE
     preference = F.struct(
         F.col("last_updated").isNull(),
         time_distance("last_updated", "exchange_rate_date"),
         -to_micros("last_updated"),
         *kept,
     )
-    return (
-        rated.where(F.col("exchange_rate_date").isNotNull())
-        .groupBy("run_id", "id")
-        .agg(F.min(preference).alias("best"))
-        .select("run_id", "id", *(f"best.{name}" for name in kept))
-    )
+    candidates = gather(rated.where(F.col("exchange_rate_date").isNotNull()))
+    keys = [name for name in candidates.columns if name not in kept]
+    best = candidates.groupBy(*keys).agg(F.min(preference).alias("best"))
+    return best.select(*keys, *(f"best.{name}" for name in kept))
 
 
 def priced_quotes(
@@ -76,18 +86,27 @@ def priced_quotes(
 
     A change is measured from the asset's latest fact among earlier runs and ``history``, even if
     that is newer than the quote itself. ``runs`` is the range of the staged runs, if it is known.
+    Like all facts, those of ``history`` come once per run and asset.
     """
     configure(staged.sparkSession)
-    rated = rated_quotes(staged, rates, *carried)
-    quotes = rated.withColumn("load_date", F.lit(None).cast(TIME))
-    if history is not None:
-        quotes = quotes.unionByName(history, allowMissingColumns=True)
     series = Series.by_run(["id"], runs or RunRange.of(rates))
-    based = series.with_earlier(quotes, base=running_max(recency()))
+
+    def with_history_in_blocks(quotes: DataFrame) -> DataFrame:
+        quotes = quotes.withColumn("load_date", F.lit(None).cast(TIME))
+        if history is not None:
+            quotes = quotes.unionByName(history.where(F.col("id").isNotNull()), allowMissingColumns=True)
+        return series.in_blocks(quotes)
+
+    rated = rated_quotes(staged, rates, *carried, gather=with_history_in_blocks)
+    based = series.with_earlier(rated, base=running_max(recency()))
     price, base = F.col("current_price_usd"), F.col("base.current_price_usd")
     is_new = F.col("exchange_rate_date").isNotNull()
     return based.where(is_new).select(
-        *rated.columns,
+        "run_id",
+        "id",
+        *_QUOTE,
+        *carried,
+        *_RATE,
         price_change(price, base).alias(CHANGE),
         percent_change(price, base).alias(CHANGE_PERCENTAGE),
         convert_price(price, F.col("exchange_rate")).alias(CONVERTED_PRICE),

@@ -9,14 +9,14 @@ from quoteloom.plans.cleaning import normalize_snapshots
 from quoteloom.plans.dimensions import add_assets
 from quoteloom.plans.rates import valid_rates
 from quoteloom.plans.warehouse import Warehouse, stamped
-from quoteloom.runs import only_runs
+from quoteloom.runs import only_runs, only_runs_in_place
 from quoteloom.schemas import STG_QUOTES, TIME_FIELDS, conform
 from quoteloom.sources.inputs import read_inputs
 
 
 def staging_rows(cleaned_quotes: DataFrame, rates: DataFrame) -> DataFrame:
     """The rows to stage: those of the runs in ``rates``, with instants and a short cap label."""
-    typed = only_runs(cleaned_quotes, rates).withColumns(
+    typed = only_runs_in_place(cleaned_quotes, rates).withColumns(
         {
             "current_price_usd": F.col("current_price"),
             "market_cap_short_number": short_label("market_cap"),

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from quoteloom.runs import RunRange, split_runs
 from quoteloom.sinks.files import Files
+from quoteloom.sinks.table import COMPRESSION
 from quoteloom.streaming.job import StreamJob
 
 
@@ -27,7 +28,7 @@ class RunInbox:
         """Hand over the rows of ``runs``, which follow those delivered before. A retry adds nothing."""
         arriving, arrived = f"arriving/{uuid.uuid4().hex}", f"arrived/runs_{runs.first}_to_{runs.last}"
         if not self._files.exists(arrived):
-            rows.where(runs.condition()).write.parquet(f"{self.location}/{arriving}")
+            rows.where(runs.condition()).write.parquet(f"{self.location}/{arriving}", compression=COMPRESSION)
             self._files.rename(arriving, arrived)
 
     def last_run(self) -> int | None:

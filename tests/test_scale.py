@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from quoteloom.analytics import board, currency, market, moves, prices, risk, smoothing, snapshots, trailing
 from quoteloom.operators import joins
 from quoteloom.operators.joins import join_by_day, join_summary
-from quoteloom.plans.facts import quote_facts, rebuild_quote_history
-from quoteloom.plans.staging import read_staged
+from quoteloom.plans.facts import priced_quotes, quote_facts, rebuild_quote_history
+from quoteloom.plans.staging import read_staged, staging_rows
 from quoteloom.quality import quotes
+from quoteloom.schemas import CLEANED_QUOTES, LATEST_QUOTES, conform
 from quoteloom.session import SHARED_FOLDER_SETTING, cut_lineage, scratch_folder, shared_folder
-from tests.support import settings
+from tests.support import at, column_of, frame, settings
 
 TICK_JOBS = [
     moves.anchored_price_swings,
@@ -77,6 +78,27 @@ def test_wide_fact_rows_are_shuffled_once_and_still_make_one_file_a_day(spark, a
     assert len(days) == len(set(days)) > 1
 
 
+@pytest.mark.parametrize("rated_runs, shuffled", [(3, False), (17, False), (10, True)])
+def test_staging_shuffles_quotes_only_if_many_runs_stay_and_many_go(spark, monkeypatch, rated_runs, shuffled):
+    monkeypatch.setattr("quoteloom.runs.BROADCAST_RUNS", 5)
+    landed = spark.range(42).selectExpr("id AS quote_id", "nullif(id % 21, 20) AS run_id")
+    rates = spark.range(rated_runs).toDF("run_id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        staged = staging_rows(conform(landed, CLEANED_QUOTES), rates)
+        plan = final_plan(staged)
+    assert ("Exchange" in plan[: plan.index("Range (0, 42")]) == shuffled
+    assert sorted(column_of(staged.select("quote_id"))) == [one for one in range(42) if one % 21 < rated_runs]
+
+
+def test_choosing_and_pricing_quotes_share_one_shuffle(spark, awkward_dir):
+    history = frame(spark, LATEST_QUOTES, [{"id": "a", "load_date": at()}, {"load_date": at()}])
+    plan = final_plan(priced_quotes(*read_staged(spark, awkward_dir), history=history))
+    # The quotes go to the blocks with the highest number; the other levels hold summaries.
+    levels = re.findall(r"- Exchange hashpartitioning\(id#\d+, _block(\d).*REPARTITION_BY_COL", plan)
+    assert levels.count(max(levels)) == 1
+    assert not re.search(r"Exchange hashpartitioning\(run_id#\w+, id#", plan)
+
+
 def test_top_assets_are_cut_before_the_shuffle(spark, awkward_dir):
     plan = final_plan(snapshots.top_assets_by_market_cap(spark, awkward_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)
