@@ -102,7 +102,7 @@ def _search_in_place(probes: DataFrame, marks: pa.Table, mark_type: DataType) ->
 
 
 def _search_by_hour(probes: DataFrame, marks: DataFrame) -> DataFrame:
-    """Ask an event's own hour and, on either side, the closest hour with a known mark."""
+    """Ask an event's own hour and, on a side that this may leave open, the closest with a known mark."""
     hour = F.floor(F.col("_at") / HOUR)
     marks = marks.withColumn("_hour", hour)
     distinct = probes.select("_at", "_run").distinct().withColumn("_hour", hour)
@@ -143,18 +143,33 @@ def _search_by_hour(probes: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def _with_hours_to_ask(probes: DataFrame, marks: DataFrame) -> DataFrame:
-    # Two numbers for each hour that has marks: at most 8,784 rows per year of history.
-    hours = marks.groupBy(F.col("_hour").alias("_at")).agg(F.min("_run").alias("_run"))
-    shared = marks.sparkSession.sparkContext.broadcast(hours.toArrow())
+    # A few numbers for each hour that has marks: at most 8,784 rows per year of history.
+    ends = {
+        "_first": F.min("_at"),
+        "_first_run": F.min_by("_run", "_at"),
+        "_last": F.max("_at"),
+        "_last_run": F.max_by("_run", "_at"),
+    }
+    names = list(ends)
+    hours = marks.groupBy("_hour").agg(*(ends[end].alias(end) for end in names), F.min("_run").alias("_run"))
+    shared = marks.sparkSession.sparkContext.broadcast(hours.withColumnRenamed("_hour", "_at").toArrow())
 
     @F.arrow_udf("array<long>")
-    def hours_to_ask(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def hours_to_ask(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         calendar = _Timeline(shared.value)
-        for own, runs in batches:
-            own, runs = own.to_numpy(), runs.to_numpy()
-            sides = calendar.last_before(own, runs), calendar.first_from(own + 1, runs)
+        for batch in batches:
+            own, times, runs = (column.to_numpy() for column in batch)
+            place = np.searchsorted(calendar.times, own).clip(max=len(calendar.times) - 1)
+            first, first_run, last, last_run = (calendar.marks[end].to_numpy()[place] for end in names)
+            marked = calendar.times[place] == own
+            has_earlier = marked & (first < times) & (first_run <= runs)
+            has_later = marked & (last >= times) & (last_run <= runs)
+            sides = (
+                np.where(has_earlier, -1, calendar.last_before(own, runs)),
+                np.where(has_later, -1, calendar.first_from(own + 1, runs)),
+            )
             asked = [own, *(np.where(side < 0, own, calendar.times[side]) for side in sides)]
             offsets = np.arange(0, 3 * len(own) + 1, 3, dtype=np.int32)
             yield pa.ListArray.from_arrays(offsets, np.column_stack(asked).ravel())
 
-    return probes.withColumn("_hour", F.explode(F.array_distinct(hours_to_ask("_hour", "_run"))))
+    return probes.withColumn("_hour", F.explode(F.array_distinct(hours_to_ask("_hour", "_at", "_run"))))

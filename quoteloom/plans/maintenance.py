@@ -17,38 +17,51 @@ from quoteloom.plans.warehouse import STORED_INPUTS, Warehouse
 from quoteloom.schemas import STORED_QUOTES
 from quoteloom.session import cut_lineage, side_by_side
 from quoteloom.sinks.compaction import compact, compact_all
-from quoteloom.sinks.table import Table
+from quoteloom.sinks.table import DAY, WRITE, Table, folders_of, in_folders
 from quoteloom.sources.inputs import read_input
 
+_RESTATED = {
+    "exchange_rate_date": "new_rate_date",
+    "exchange_rate": "new_rate",
+    CONVERTED_PRICE: "new_price_ars",
+}
+
 
 def restate_prices(warehouse: Warehouse, rates: DataFrame | None = None) -> DataFrame:
     """Reprice the facts for which a closer rate has become known; return what changed.
 
     ``rates`` default to the warehouse's own. Facts that do not record their rate are left alone.
+    Folders with such a fact are copied once and repriced on the way; the others stay as they are.
     """
     table = warehouse.fact_quotes
-    timeline = rate_timeline(warehouse.fact_fx.read() if rates is None else rates)
-    timed = table.read().dropna(subset=["last_updated", "exchange_rate_date"])
-    old = timed.withColumnsRenamed(
-        {"exchange_rate_date": "old_rate_date", "exchange_rate": "old_rate", CONVERTED_PRICE: "old_price_ars"}
+    timeline = rate_timeline(warehouse.fact_fx.read() if rates is None else rates).select(
+        F.col("exchange_rate_date").alias("new_rate_date"), F.col("exchange_rate").alias("new_rate")
     )
+    folders = table.folders()
+    rated = join_nearest(table.read_folders(folders, WRITE, DAY), timeline, "last_updated", "new_rate_date")
+    priced = rated.withColumn("new_price_ars", convert_price(F.col("current_price_usd"), F.col("new_rate")))
+    is_closer = F.col("last_updated").isNotNull() & (F.col("new_rate_date") != F.col("exchange_rate_date"))
     changed = cut_lineage(
-        join_nearest(old, timeline, "last_updated", "exchange_rate_date")
-        .where(F.col("exchange_rate_date") != F.col("old_rate_date"))
-        .withColumn(CONVERTED_PRICE, convert_price(F.col("current_price_usd"), F.col("exchange_rate")))
-    )
-    table.upsert(changed, ["run_id", "id"])
-    return changed.select(
-        "run_id",
-        "id",
-        "last_updated",
-        "old_rate_date",
-        F.col("exchange_rate_date").alias("new_rate_date"),
-        "old_rate",
-        F.col("exchange_rate").alias("new_rate"),
-        "old_price_ars",
-        F.col(CONVERTED_PRICE).alias("new_price_ars"),
+        priced.where(is_closer).select(
+            WRITE,
+            DAY,
+            "run_id",
+            "id",
+            "last_updated",
+            F.col("exchange_rate_date").alias("old_rate_date"),
+            "new_rate_date",
+            F.col("exchange_rate").alias("old_rate"),
+            "new_rate",
+            F.col(CONVERTED_PRICE).alias("old_price_ars"),
+            "new_price_ars",
+        )
     )
+    if stale := folders_of(changed, folders):
+        restated = priced.where(in_folders(stale)).withColumns(
+            {name: F.when(is_closer, F.col(new)).otherwise(F.col(name)) for name, new in _RESTATED.items()}
+        )
+        table.publish(add=table.write(restated).folders, remove=stale)
+    return changed.drop(WRITE, DAY)
 
 
 def dedupe_facts(warehouse: Warehouse) -> DataFrame:

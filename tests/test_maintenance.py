@@ -1,5 +1,6 @@
 """What the upkeep jobs leave in their tables, beyond the reports that they return."""
 
+from decimal import Decimal
 from functools import partial
 
 import pytest
@@ -15,7 +16,7 @@ from quoteloom.plans.staging import insert_new_assets, load_quote_staging, read_
 from quoteloom.plans.tiers import append_tier_facts
 from quoteloom.plans.warehouse import Warehouse
 from quoteloom.quality.quotes import quarantine
-from quoteloom.schemas import LATEST_QUOTES, STORED_QUOTES
+from quoteloom.schemas import FACT_FX, FACT_QUOTES, LATEST_QUOTES, STORED_QUOTES
 from quoteloom.sinks.compaction import compact
 from quoteloom.sources.inputs import read_input
 from tests.support import assert_rows, at, column_of, frame, rows_of, stated_rows
@@ -40,6 +41,29 @@ def test_restating_changes_only_the_rate_and_the_converted_price(spark, awkward_
     assert restate_prices(warehouse, rates).isEmpty()
 
 
+@pytest.mark.parametrize("broadcast_marks", [100, 0])
+def test_restating_copies_a_changed_day_in_one_write_and_leaves_the_rest(spark, monkeypatch, broadcast_marks):
+    nearest = partial(join_nearest, broadcast_marks=broadcast_marks)
+    monkeypatch.setattr("quoteloom.plans.maintenance.join_nearest", nearest)
+    old = {"exchange_rate_date": at(), "exchange_rate": Decimal(10), CONVERTED_PRICE: Decimal(20)}
+    new = {"exchange_rate_date": at(days=1), "exchange_rate": Decimal(11), CONVERTED_PRICE: Decimal(22)}
+    quotes = [(0, "a", at()), (1, "a", at(hours=23)), (1, "b", at(hours=12)), (1, "c", None)]
+    facts = [
+        old | dict(run_id=day, run_ts=at(days=day), id=name, last_updated=time, current_price_usd=Decimal(2))
+        for day, name, time in quotes
+    ]
+    pair = {"source_currency_id": "USD", "target_currency_id": "ARS"}
+    warehouse, rates = Warehouse(spark), frame(spark, FACT_FX, [pair | old, pair | new])
+    table = warehouse.fact_quotes
+    assert restate_prices(warehouse, rates).isEmpty()
+    table.append(frame(spark, FACT_QUOTES, facts))
+    before, quiet_day = rows_of(table.read().orderBy("run_id", "id")), table.folders(days=["2025-01-01"])
+    assert restate_prices(warehouse, rates).select("run_id", "id").collect() == [(1, "a")]
+    assert_rows(table.read(), [before[0], before[1] | new, *before[2:]])
+    assert table.folders(days=["2025-01-01"]) == quiet_day
+    assert len(table.folders(days=["2025-01-02"])) == 1
+
+
 def test_restating_a_loaded_warehouse_keeps_its_history(spark, awkward_dir, tmp_path):
     summarize_staged_runs(spark, awkward_dir, str(tmp_path))
     facts = Warehouse(spark, str(tmp_path)).fact_quotes
