@@ -9,6 +9,9 @@ from quoteloom.session import configure
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# A filter of keys has at most this many slots of 64 bits, however many keys there are.
+_FILTER_SLOTS = 2**18
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``documents``, ``labels`` or ``embeddings`` of a location."""
@@ -53,6 +56,29 @@ def look_up(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
     return keyed.join(table.withColumnRenamed(table.columns[0], name), name, "left").drop(name)
 
 
+def look_up_few(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
+    """Like ``look_up``, for wide rows of which many have no match in a table that grows with them.
+
+    Only a filter with one bit set for each of the table's keys is broadcast. Rows whose bit is not set have
+    no match and are not shuffled. All others are joined, so a crowded filter costs time and loses nothing.
+    """
+
+    def slot(value: str) -> Column:
+        return F.pmod(F.xxhash64(value), _FILTER_SLOTS)
+
+    def bit(value: str) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(value), 64))
+
+    known, *added = table.schema
+    own, bits = spare_name(rows, "own"), spare_name(rows, "bits")
+    slots = table.groupBy(slot(known.name).alias("slot")).agg(F.bit_or(bit(known.name)).alias(bits))
+    tested = look_up(rows.withColumn(own, key), slot(own), F.broadcast(slots)).drop(*table.columns[1:])
+    may_match = F.zeroifnull(bits).bitwiseAND(bit(own)) != 0
+    joined = look_up(tested.where(may_match), F.col(own), table.hint("merge"))
+    nulls = {field.name: F.lit(None) for field in added}
+    return joined.union(tested.where(~may_match).withColumns(nulls)).drop(own, bits)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The ``text`` and ``label`` of at most ``max_examples`` documents, chosen by a hash of their id.
 

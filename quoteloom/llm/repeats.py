@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quoteloom.functions.arrays import let
 from quoteloom.llm.batches import map_groups, map_rows
 from quoteloom.llm.characters import combined, runs
-from quoteloom.llm.corpus import look_up, text_bytes, text_key
+from quoteloom.llm.corpus import look_up_few, text_bytes, text_key
 from quoteloom.llm.suffix_array import common_prefixes, suffix_array
 from quoteloom.llm.workspace import Workspace, stored
 from quoteloom.operators.joins import join_summary
@@ -53,7 +53,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 2**18)
         spans = _repeated_spans(texts, length, anchor_lengths, shard_bytes, work)
         listed = F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("removed")
         removed = stored(spans.groupBy("unit").agg(listed), "repeated-spans")
-    marked = look_up(docs, text_key(), removed).withColumn("removed", F.coalesce("removed", F.array()))
+    marked = look_up_few(docs, text_key(), removed).withColumn("removed", F.coalesce("removed", F.array()))
     return marked.withColumn("kept_bytes", let(text_bytes(), lambda data: _without(data, F.col("removed"))))
 
 

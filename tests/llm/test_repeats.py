@@ -10,7 +10,7 @@ from quoteloom.llm import repeats
 from quoteloom.llm.repeats import remove_repeats
 from quoteloom.llm.suffix_array import common_prefixes, suffix_array
 from tests.llm.support import by_id, corpus, odd_corpus, odd_rows, passed_through, prose
-from tests.support import rows_of
+from tests.support import rows_of, rows_shuffled, settings
 
 
 @pytest.mark.parametrize("alphabet", [b"a", b"ab", b"\x00\x01\xff", b"zzzzzzzzya", bytes(range(256))])
@@ -74,5 +74,19 @@ def test_a_passage_in_most_documents_is_cut_again_and_loses_nothing(spark, monke
     assert anchor_lengths == [16, 48, 50]
 
 
+@pytest.mark.parametrize("slots, most_texts", [(2**18, 100), (1, 500)], ids=["roomy", "crowded"])
+def test_texts_that_lose_nothing_are_not_shuffled_to_meet_the_spans(spark, monkeypatch, slots, most_texts):
+    monkeypatch.setattr("quoteloom.llm.corpus._FILTER_SLOTS", slots)
+    rng = random.Random(3)
+    texts = [rng.randbytes(40).hex() + "a passage that is shared " * 2 * (at < 100) for at in range(500)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = remove_repeats(corpus(spark, texts), 50)
+        rows = [row.asDict(recursive=True) for row in result.collect()]
+    assert sorted(row["doc_id"] for row in rows) == list(range(500))
+    assert_equals_counting_every_window(rows, 50)
+    span_rows = filter_rows = 100
+    assert rows_shuffled(result) <= most_texts + span_rows + filter_rows
+
+
 def test_no_documents(spark):
     assert remove_repeats(corpus(spark, [])).collect() == []

@@ -77,11 +77,20 @@ def column_of(result: DataFrame) -> list:
 
 def rows_scanned(collected: DataFrame) -> int:
     """How many rows the file scans of an already collected result delivered."""
+    return _plan_total(collected, "Scan parquet", "numOutputRows")
+
+
+def rows_shuffled(collected: DataFrame) -> int:
+    """How many rows the shuffles of an already collected result wrote."""
+    return _plan_total(collected, "Exchange", "shuffleRecordsWritten")
+
+
+def _plan_total(collected: DataFrame, node_name: str, metric: str) -> int:
     rows, nodes = 0, [collected._jdf.queryExecution().executedPlan().executedPlan()]
     while nodes:
         node = nodes.pop()
-        if node.nodeName().startswith("Scan parquet"):
-            rows += node.metrics().apply("numOutputRows").value()
+        if node.nodeName().startswith(node_name):
+            rows += node.metrics().apply(metric).value()
         elif node.nodeName().endswith("QueryStage"):
             nodes.append(node.plan())
         nodes += map(node.children().apply, range(node.children().size()))
