@@ -28,14 +28,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all repeated strings of 400 bytes go, with a digest of the rest."""
+    """What each document loses when all repeated strings of 400 bytes go, with a digest of the rest.
+
+    ``n_passage_words`` counts its words in repeated passages of over 50 words, whether they go or stay.
+    """
     n_bytes = F.length(text_bytes()).cast("long")
-    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+    in_passages = F.aggregate("passages", F.lit(0), lambda total, one: total + one["stop"] - one["start"])
+    return remove_repeats(read_table(spark, data_dir, "documents"), passage_words=51).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        in_passages.cast("long").alias("n_passage_words"),
     )
 
 

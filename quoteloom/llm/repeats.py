@@ -8,9 +8,12 @@ not sorted, and equal pieces are sorted once, with their number of copies.
 
 A common line can give one anchor more pieces than a shard holds. Those pieces are cut again with
 longer anchors, and at last with the whole window as its own anchor, which only equal windows share.
+
+Windows of words are cut and sharded in the same way, with a 64-bit hash of each word in place of a byte.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import xxhash
@@ -31,9 +34,25 @@ _PIECE_WINDOWS = 1024
 # Long texts are hashed this many windows at a time.
 _BLOCK_WINDOWS = 2**16
 _POSITION_MASK = np.uint64(2**24 - 1)
+_IS_BLANK = bytes(bytes([byte]).isspace() for byte in range(256))
+
+
+class _Windows(NamedTuple):
+    """Runs of ``length`` symbols, which are bytes or words.
+
+    ``edges`` gives the byte at which each symbol of a text starts, then the text's end. ``ranks`` sorts
+    the suffixes of some symbols and numbers them alike where their first ``length`` symbols are equal.
+    """
+
+    length: int
+    symbols: Callable[[bytes], np.ndarray]
+    edges: Callable[[bytes], Sequence[int]]
+    ranks: Callable[[np.ndarray, int], np.ndarray]
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 2**18) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, shard_bytes: int = 2**18, passage_words: int | None = None
+) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts anywhere else.
 
     Adds ``removed``, the maximal removed runs as ``start`` and exclusive ``stop`` in UTF-8 bytes, and
@@ -41,28 +60,46 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 2**18)
     documents, may overlap and may lie in one document. No occurrence is spared: a text of ``length``
     bytes or more that stands on two rows goes from both. Shorter texts always stay, and a null one is empty.
 
+    A passage of short words, or one that is wrapped anew, can repeat without sharing that many bytes.
+    With ``passage_words``, a second search adds ``passages``: the maximal runs covered by that many words in
+    a row that also start anywhere else, whatever white space parts them. Their ``start`` and ``stop`` count
+    words. They are only reported, and change nothing about what is removed.
+
     One row comes back for each row, whatever its id and however long its text, so no rows give none.
     Input columns stay, except those named like a result.
     """
     if length < 2:
         raise ValueError("length must be at least 2")
+    if passage_words is not None and passage_words < 2:
+        raise ValueError("passage_words must be at least 2")
+    found = _spans_by_text(docs, _Windows(length, _bytes, _byte_edges, _byte_ranks), shard_bytes, "removed")
+    if passage_words:
+        in_words = _Windows(passage_words, _word_hashes, _word_edges, _word_ranks)
+        passages = _spans_by_text(docs, in_words, shard_bytes, "passages")
+        found = stored(found.join(passages, "unit", "full"), "repeated-spans")
+    marked = look_up_few(docs, text_key(), found)
+    marked = marked.withColumns({name: F.coalesce(name, F.array()) for name in found.columns[1:]})
+    return marked.withColumn("kept_bytes", let(text_bytes(), lambda data: _without(data, F.col("removed"))))
+
+
+def _spans_by_text(docs: DataFrame, windows: _Windows, shard_bytes: int, name: str) -> DataFrame:
+    """The key of each text that holds a repeated window, and its spans in the column ``name``."""
+    length = windows.length
     anchor_lengths = sorted({max(1, length // 3), length - length // 25, length})
     long_enough = docs.where(F.octet_length("text") >= length)
     texts = long_enough.select(text_key().alias("unit"), F.lit(1).alias("copies"), text_bytes().alias("data"))
     with Workspace(docs.sparkSession, "repeats") as work:
-        spans = _repeated_spans(texts, length, anchor_lengths, shard_bytes, work)
-        listed = F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("removed")
-        removed = stored(spans.groupBy("unit").agg(listed), "repeated-spans")
-    marked = look_up_few(docs, text_key(), removed).withColumn("removed", F.coalesce("removed", F.array()))
-    return marked.withColumn("kept_bytes", let(text_bytes(), lambda data: _without(data, F.col("removed"))))
+        spans = _repeated_spans(texts, windows, anchor_lengths, shard_bytes, work)
+        listed = F.sort_array(F.collect_list(F.struct("start", "stop"))).alias(name)
+        return stored(spans.groupBy("unit").agg(listed), "repeated-spans")
 
 
 def _repeated_spans(
-    units: DataFrame, length: int, anchor_lengths: Sequence[int], shard_bytes: int, work: Workspace
+    units: DataFrame, windows: _Windows, anchor_lengths: Sequence[int], shard_bytes: int, work: Workspace
 ) -> DataFrame:
     """The maximal spans that repeated windows cover in each ``unit``: a text, or a piece cut again."""
     anchor_length, *longer = anchor_lengths
-    places = work.store(_places(units, length, anchor_length))
+    places = work.store(_places(units, windows, anchor_length))
     shared = places.groupBy("anchor").agg(F.sum(F.col("copies") + F.col("recurs").cast("int")).alias("seen"))
     places = work.store(join_summary(places, shared.where("seen > 1"), ["anchor"], "left_semi"))
     pieces = work.store(_distinct_pieces(units, places))
@@ -70,33 +107,39 @@ def _repeated_spans(
     crowded = F.col("anchor_bytes") > shard_bytes
     if longer and not pieces.where(crowded).isEmpty():
         cut_again = pieces.where(crowded).select("unit", "copies", "data")
-        found = work.store(_repeated_spans(cut_again, length, longer, shard_bytes, work))
-        found = found.union(_sorted_shards(pieces.where(~crowded), length, shard_bytes))
+        found = work.store(_repeated_spans(cut_again, windows, longer, shard_bytes, work))
+        found = found.union(_sorted_shards(pieces.where(~crowded), windows, shard_bytes))
     else:
-        found = _sorted_shards(pieces, length, shard_bytes)
+        found = _sorted_shards(pieces, windows, shard_bytes)
     everywhere = places.join(found.withColumnRenamed("unit", "piece"), "piece")
-    shifted = ((F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop"))
+    shifted = ((F.col("position") + F.col(end)).alias(end) for end in ("start", "stop"))
     return _merged(everywhere.select("unit", *shifted))
 
 
-def _places(units: DataFrame, length: int, anchor_length: int) -> DataFrame:
-    """Where each piece lies, with its anchor and a 128-bit fingerprint in place of its bytes."""
+def _places(units: DataFrame, windows: _Windows, anchor_length: int) -> DataFrame:
+    """Where each piece lies, with its anchor and a 128-bit fingerprint in place of its symbols.
+
+    ``position`` counts symbols; ``offset`` and ``size`` count bytes.
+    """
+    length = windows.length
 
     def cut_pieces(rows: Iterator[tuple]) -> Iterator[tuple]:
         for unit, copies, data in rows:
-            for base in range(0, len(data) - length + 1, _BLOCK_WINDOWS):
-                block = data[base : base + _BLOCK_WINDOWS + length - 1]
+            symbols, edges = windows.symbols(data), windows.edges(data)
+            for base in range(0, len(symbols) - length + 1, _BLOCK_WINDOWS):
+                block = symbols[base : base + _BLOCK_WINDOWS + length - 1]
                 for start, stop, anchor, recurs in _pieces_of(block, length, anchor_length):
                     piece = xxhash.xxh3_128_digest(block[start:stop])
-                    yield unit, copies, base + start, stop - start, anchor, recurs, piece
+                    offset, end = edges[base + start], edges[base + stop]
+                    yield unit, copies, base + start, offset, end - offset, anchor, recurs, piece
 
-    schema = "unit binary, copies long, offset int, size int, anchor long, recurs boolean, piece binary"
-    return map_rows(units, cut_pieces, schema)
+    place = "unit binary, copies long, position int, offset int, size int"
+    return map_rows(units, cut_pieces, f"{place}, anchor long, recurs boolean, piece binary")
 
 
-def _pieces_of(data: bytes, length: int, anchor_length: int) -> Iterator[tuple[int, int, int, bool]]:
+def _pieces_of(symbols: np.ndarray, length: int, anchor_length: int) -> Iterator[tuple[int, int, int, bool]]:
     """Start, stop and anchor of each piece, and whether the anchor recurs inside it."""
-    hashes = _sliding(np.frombuffer(data, np.uint8).astype(np.uint64), anchor_length, combined)
+    hashes = _sliding(symbols.astype(np.uint64), anchor_length, combined)
     placed = hashes & ~_POSITION_MASK | np.arange(len(hashes), dtype=np.uint64)
     chosen = (_sliding(placed, length - anchor_length + 1, np.minimum) & _POSITION_MASK).view(np.int64)
     anchors = hashes.view(np.int64)[chosen]
@@ -119,11 +162,11 @@ def _sliding(values: np.ndarray, width: int, merge: Callable) -> np.ndarray:
 
 def _distinct_pieces(units: DataFrame, places: DataFrame) -> DataFrame:
     """Each piece once as a new ``unit``, with its bytes and those of all pieces under its anchor."""
-    pieces = places.groupBy("anchor", "piece", "size").agg(
-        F.sum("copies").alias("copies"), F.min(F.struct("unit", "offset")).alias("source")
+    pieces = places.groupBy("anchor", "piece").agg(
+        F.sum("copies").alias("copies"), F.min(F.struct("unit", "offset", "size")).alias("source")
     )
-    loads = pieces.groupBy("anchor").agg(F.sum("size").alias("anchor_bytes"))
-    order = F.struct("anchor", "anchor_bytes", "piece", "copies", "source.offset", "size")
+    loads = pieces.groupBy("anchor").agg(F.sum("source.size").alias("anchor_bytes"))
+    order = F.struct("anchor", "anchor_bytes", "piece", "copies", "source.offset", "source.size")
     weighed = join_summary(pieces, loads, ["anchor"])
     orders = weighed.groupBy("source.unit").agg(F.collect_list(order).alias("cuts"))
 
@@ -138,40 +181,73 @@ def _distinct_pieces(units: DataFrame, places: DataFrame) -> DataFrame:
     return cut.select("anchor", "anchor_bytes", F.col("piece").alias("unit"), "copies", "data")
 
 
-def _sorted_shards(pieces: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+def _sorted_shards(pieces: DataFrame, windows: _Windows, shard_bytes: int) -> DataFrame:
     def sort_suffixes(anchors: Iterator[list[tuple]]) -> Iterator[tuple]:
         shard, size = [], 0
         for members in anchors:
             shard += members
             size += sum(len(data) for *_, data in members)
             if size >= shard_bytes:
-                yield from _repeats_in(shard, length)
+                yield from _repeats_in(shard, windows)
                 shard, size = [], 0
         if shard:
-            yield from _repeats_in(shard, length)
+            yield from _repeats_in(shard, windows)
 
     rows = pieces.select("anchor", "unit", "copies", "data")
     return map_groups(rows, ["anchor"], sort_suffixes, "unit binary, start int, stop int")
 
 
-def _repeats_in(shard: list[tuple], length: int) -> Iterator[tuple]:
-    """Neighbouring suffixes that share ``length`` bytes start the same window; count its copies."""
-    _, units, copies, pieces = zip(*shard)
-    text = np.frombuffer(b"\xff".join([*pieces, b""]), np.uint8)
+def _repeats_in(shard: list[tuple], windows: _Windows) -> Iterator[tuple]:
+    """Suffixes of equal rank start the same window; count its copies."""
+    _, units, copies, data = zip(*shard)
+    length, pieces = windows.length, [windows.symbols(piece) for piece in data]
     sizes = np.array([len(piece) + 1 for piece in pieces])
+    text = np.insert(np.concatenate(pieces), np.cumsum(sizes - 1), 0xFF)
     ends = np.cumsum(sizes)
     fits = np.repeat(ends, sizes) - np.arange(len(text)) > length
-    suffixes = suffix_array(text)
-    windows = np.empty_like(suffixes)
-    windows[suffixes] = np.cumsum(common_prefixes(text, suffixes) < length)
-    occurrences = np.bincount(windows, np.repeat(copies, sizes) * fits)
-    firsts, afters = runs(fits & (occurrences[windows] > 1))
+    ranks = windows.ranks(text, length)
+    occurrences = np.bincount(ranks, np.repeat(copies, sizes) * fits)
+    firsts, afters = runs(fits & (occurrences[ranks] > 1))
     owners = np.searchsorted(ends, firsts, side="right")
     origins = (ends - sizes)[owners]
     starts, stops = firsts - origins, afters - 1 + length - origins
     return zip([units[owner] for owner in owners], starts.tolist(), stops.tolist())
 
 
+def _bytes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8)
+
+
+def _byte_edges(data: bytes) -> Sequence[int]:
+    return range(len(data) + 1)
+
+
+def _byte_ranks(text: np.ndarray, length: int) -> np.ndarray:
+    """A new rank starts where neighbours in the suffix array share fewer than ``length`` bytes."""
+    suffixes = suffix_array(text)
+    ranks = np.empty_like(suffixes)
+    ranks[suffixes] = np.cumsum(common_prefixes(text, suffixes) < length)
+    return ranks
+
+
+def _word_hashes(data: bytes) -> np.ndarray:
+    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, data.split())), "<u8")
+
+
+def _word_edges(data: bytes) -> Sequence[int]:
+    blank = np.frombuffer((b" " + data).translate(_IS_BLANK), bool)
+    return [*np.flatnonzero(blank[:-1] > blank[1:]).tolist(), len(data)]
+
+
+def _word_ranks(text: np.ndarray, length: int) -> np.ndarray:
+    """Words are too many for a bucket each, so their suffixes are sorted by doubling the compared prefix."""
+
+    def ranked(values: np.ndarray) -> np.ndarray:
+        return np.unique(values, return_inverse=True)[1]
+
+    return _sliding(ranked(np.pad(text, (0, length - 1))), length, lambda one, two: ranked(one << 32 | two))
+
+
 def _merged(spans: DataFrame) -> DataFrame:
     """Each unit's spans, with those that touch or overlap joined."""
     in_order = Window.partitionBy("unit").orderBy("start", "stop")

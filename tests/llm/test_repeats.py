@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from quoteloom.llm import repeats
+from quoteloom.llm.queries import repeated_passages
 from quoteloom.llm.repeats import remove_repeats
 from quoteloom.llm.suffix_array import common_prefixes, suffix_array
 from tests.llm.support import by_id, corpus, odd_corpus, odd_rows, passed_through, prose
@@ -88,5 +89,55 @@ def test_texts_that_lose_nothing_are_not_shuffled_to_meet_the_spans(spark, monke
     assert rows_shuffled(result) <= most_texts + span_rows + filter_rows
 
 
+def assert_equals_counting_every_passage(rows: list[dict], length: int) -> None:
+    texts = [tuple((row["text"] or "").encode().split()) for row in rows]
+    counts = Counter(text[at : at + length] for text in texts for at in range(len(text) - length + 1))
+    for row, text in zip(rows, texts):
+        starts = [at for at in range(len(text) - length + 1) if counts[text[at : at + length]] > 1]
+        covered = {at + step for at in starts for step in range(length)}
+        found = [list(run) for inside, run in groupby(range(len(text)), covered.__contains__) if inside]
+        assert row["passages"] == [{"start": run[0], "stop": run[-1] + 1} for run in found]
+
+
+def test_a_passage_of_over_fifty_short_words_is_counted_and_stays(spark, tmp_path):
+    over, just = (" ".join(f"{mark}{at}" for at in range(size)) for mark, size in (("a", 51), ("b", 50)))
+    texts = [f"one {over} two", over.replace(" ", "\r\n"), f"one {just} two", f"three {just} four", None]
+    corpus(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = rows_of(repeated_passages(spark, str(tmp_path)).orderBy("doc_id"))
+    assert [row["n_passage_words"] for row in rows] == [51, 51, 0, 0, 0]
+    assert [row["n_removed"] for row in rows] == [0] * 5
+
+
+def test_passages_at_boundaries_and_in_odd_rows(spark):
+    words = [f"é{at}" for at in range(70_000)]
+    planted = [
+        " ".join(words),
+        "\t" + " \x0b\x0c".join(words[65_500:65_600]) + "\n",
+        "\u00a0".join(words[:60]),
+        " ".join(words[100:130]),
+        " ".join(words[130:160]),
+        " ".join("a" * 51),
+        " ".join("b" * 52),
+        *[" ".join("c" * 51)] * 2,
+    ]
+    rows = passed_through(remove_repeats(odd_corpus(spark, enumerate(planted)), passage_words=51), "removed")
+    assert len(rows) == len(odd_rows()) + len(planted)
+    assert_equals_counting_every_passage(rows, 51)
+    assert_equals_counting_every_window(rows, 400)
+    assert [len(by_id(rows)[at]["passages"]) for at in range(9)] == [1, 1, 0, 0, 0, 0, 1, 1, 1]
+
+
+def test_a_common_passage_is_found_however_it_is_spaced(spark):
+    rng, passage = random.Random(4), prose("passage", 40).split()
+
+    def noise() -> list[str]:
+        return rng.choices("abé", k=rng.randint(0, 30))
+
+    worded = [noise() + passage[: rng.choice([15, 28, 40])] + noise() for _ in range(150)]
+    texts = ["".join(word + rng.choice([" ", "\n", "  "]) for word in words) for words in worded]
+    rows = rows_of(remove_repeats(corpus(spark, texts), shard_bytes=300, passage_words=25))
+    assert_equals_counting_every_passage(rows, 25)
+
+
 def test_no_documents(spark):
     assert remove_repeats(corpus(spark, [])).collect() == []
