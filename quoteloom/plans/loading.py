@@ -59,16 +59,23 @@ def summary_steps(warehouse: Warehouse, runs: RunRange = ALL_RUNS) -> Steps:
         history = price_history(warehouse, staged, runs)
         return facts.write(quote_facts(staged, warehouse.fact_fx.read(), history, runs))
 
-    new_assets, quote_draft, tier_draft, finished_draft = side_by_side(
+    def draft_tiers_and_finished_runs() -> tuple[Draft, Draft]:
+        totals = draft_tier_facts(warehouse, staged)
+        # Every staged run has tier totals, in a few rows however many quotes it has.
+        run_ids = tiers.read_folders(totals.folders).select("run_id").distinct()
+        return totals, finished.write(without_runs(run_ids, finished.read(runs)))
+
+    new_assets, quote_draft, (tier_draft, finished_draft) = side_by_side(
         warehouse.spark,
         lambda: add_assets(warehouse, staged),
         draft_quote_facts,
-        lambda: draft_tier_facts(warehouse, staged),
-        lambda: finished.write(without_runs(staged.select("run_id").distinct(), finished.read(runs))),
+        draft_tiers_and_finished_runs,
     )
     yield "dim_asset", new_assets
     if quote_draft:
-        yield "fact_quotes", facts.replace_runs(quote_draft, runs=staged, source=source)
+        # The staged runs are only looked up if any of them can have facts already.
+        replaced = staged if facts.folders(runs) else None
+        yield "fact_quotes", facts.replace_runs(quote_draft, runs=replaced, source=source)
     yield "fact_cap_tiers", tiers.replace_runs(tier_draft)
     finished.publish(add=finished_draft.folders)
     staging.purge(runs)
@@ -86,7 +93,8 @@ def load_steps(warehouse: Warehouse, quotes: DataFrame, rates: DataFrame) -> Ste
     if runs:
         unrated = without_runs(rates, warehouse.fact_fx.read(runs))
         unstaged = without_runs(without_runs(rates, finished.read(runs)), staging.read(runs))
-        waiting = RunRange.of(only_runs(quotes.where(runs.condition()), unstaged))
+        all_new = not finished.folders(runs) and not staging.folders(runs)
+        waiting = runs if all_new else RunRange.of(only_runs(quotes.where(runs.condition()), unstaged))
         quotes = quotes.where(waiting.condition()) if waiting else quotes.limit(0)
     yield from _intake_steps(warehouse, unrated, staging_rows(quotes, unstaged))
     yield from summary_steps(warehouse)

@@ -10,6 +10,7 @@ from quoteloom.plans.maintenance import compact_warehouse
 from quoteloom.plans.rates import valid_rates
 from quoteloom.plans.warehouse import Warehouse
 from quoteloom.schemas import RAW_QUOTES, RAW_RATES, schema_of
+from quoteloom.session import cut_lineage
 from quoteloom.sources.inputs import read_inputs
 from quoteloom.streaming.inbox import replay_in_order
 from quoteloom.streaming.job import StreamJob, both_feeds, split_feeds
@@ -31,7 +32,9 @@ class MarketCollection(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         quotes, rates = split_feeds(batch)
-        run_steps(load_steps(self.warehouse, normalize_snapshots(quotes), valid_rates(rates)))
+        # No filter reaches the files behind a batch, so each use of the rates would read all quotes again.
+        cleaned_rates = cut_lineage(valid_rates(rates))
+        run_steps(load_steps(self.warehouse, normalize_snapshots(quotes), cleaned_rates))
 
     def compact(self) -> None:
         compact_warehouse(self.warehouse)

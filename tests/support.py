@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -75,6 +76,17 @@ def column_of(result: DataFrame) -> list:
     return result.toArrow().column(0).to_pylist()
 
 
+def counted(rows: DataFrame, total: Accumulator) -> DataFrame:
+    """The same rows, which add their number to ``total`` each time that they are read."""
+
+    def count(batches):
+        for batch in batches:
+            total.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 def rows_scanned(collected: DataFrame) -> int:
     """How many rows the file scans of an already collected result delivered."""
     return _plan_total(collected, "Scan parquet", "numOutputRows")

@@ -20,9 +20,11 @@ from quoteloom.plans.warehouse import STAR_TABLES, Warehouse
 from quoteloom.runs import RunRange
 from quoteloom.schemas import MARKET_PAGES, RAW_QUOTES, RAW_RATES, TEXT_QUOTES
 from quoteloom.sinks.table import Table
-from quoteloom.sources.inputs import read_input
+from quoteloom.sources.inputs import read_input, read_inputs
+from quoteloom.streaming.collection import MarketCollection
+from quoteloom.streaming.job import both_feeds
 from tests import plain_rules as plain
-from tests.support import assert_rows, at, column_of, frame, input_rows, write_tables
+from tests.support import assert_rows, at, column_of, counted, frame, input_rows, iso, write_tables
 
 # Run, selling rate, time of the rate. The rate of run 5 prices the wrong currency.
 RATES = [
@@ -165,6 +167,48 @@ def test_summarizing_singly_equals_all_at_once_and_keeps_other_runs_staged(spark
     assert_fully_loaded(warehouse)
 
 
+def test_a_streamed_batch_is_read_once_for_its_rates_and_once_for_its_quotes(spark, inputs):
+    job = MarketCollection(spark)
+    landed = both_feeds(*read_inputs(spark, inputs, "market_quotes", "fx_quotes"))
+    for batch_id, runs in enumerate((RunRange(1, 2), RunRange(3, 5))):
+        batch, read = landed.where(runs.condition()), spark.sparkContext.accumulator(0)
+        job.update(counted(batch, read), batch_id)
+        assert read.value == 2 * batch.count()
+    assert_fully_loaded(job.warehouse)
+
+
+def test_new_staged_runs_are_not_read_just_to_list_them(spark, inputs, monkeypatch):
+    warehouse, read = Warehouse(spark), spark.sparkContext.accumulator(0)
+    run_steps(load_steps(warehouse, *read_cleaned(spark, inputs)), stop_after="stg_quotes")
+    run_steps(summary_steps(warehouse, RunRange(1, 1)))
+    staged = warehouse.stg_quotes.read()
+    monkeypatch.setattr(warehouse.stg_quotes, "read", lambda runs: counted(staged, read))
+    run_steps(summary_steps(warehouse))
+    # For assets, tiers, day sizes, prices and the facts' other columns.
+    assert read.value == 5 * staged.count()
+    assert_fully_loaded(warehouse)
+
+
+def test_streamed_batches_may_be_odd_empty_or_repeated(spark):
+    job = MarketCollection(spark)
+    rate = {"moneda": "USD", "venta": 10.0, "fecha_actualizacion": iso(at())}
+    # Run 2 has no id, 3 repeats one, 4 has no quote, 5 has two rates and 6 has none.
+    rates = [run(run_id) | rate for run_id in (1, 2, 3, 4, 5, 5, 7)] + [rate]
+    quoted = (1, "a"), (2, None), (3, "a"), (3, "a"), (3, ""), (5, "a"), (6, "a"), (7, "a")
+    quotes = [run(run_id) | {"id": asset} for run_id, asset in quoted] + [{"id": "a"}]
+    quotes = [quote | {"quote_id": n, "current_price": float(n)} for n, quote in enumerate(quotes, 1)]
+    landed = both_feeds(frame(spark, RAW_QUOTES, quotes), frame(spark, RAW_RATES, rates))
+    batches = "run_id = 1", "false", "run_id BETWEEN 2 AND 6 OR run_id IS NULL", "run_id > 1"
+    for batch_id, condition in enumerate(batches):
+        job.update(landed.where(condition), batch_id)
+
+    facts = job.result().select("run_id", "id", CHANGE, CONVERTED_PRICE).collect()
+    assert sorted(facts) == [(1, "a", None, 10), (3, "", None, 50), (3, "a", 2, 30), (7, "a", 5, 80)]
+    assert sorted(column_of(job.warehouse.finished_runs.read())) == [1, 2, 3, 7]
+    assert sorted(column_of(job.warehouse.fact_cap_tiers.read())) == [1, 2, 3, 7]
+    assert job.warehouse.stg_quotes.is_empty()
+
+
 def test_a_reset_warehouse_loads_like_a_new_one(spark, inputs, awkward_dir):
     warehouse = Warehouse(spark).take_over(awkward_dir, "fact_quotes", "fact_fx", "dim_asset", "dim_currency")
     stored = warehouse.fact_quotes.read().collect()
