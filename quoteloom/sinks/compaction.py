@@ -1,9 +1,8 @@
 """Merging the small files that frequent writes leave in a table."""
 
-from pyspark.sql import Row
-from pyspark.sql import functions as F
+from collections import Counter, defaultdict
 
-from quoteloom.sinks.table import DAY, Folder, Table, TableGroup
+from quoteloom.sinks.table import Folder, Table, TableGroup
 
 SMALL_FILE_BYTES = 16 * 2**20
 
@@ -14,16 +13,16 @@ def compact(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> int:
     A table without days is treated as one. The new files replace the old in a single step, and
     only if every day still has the same number of rows.
     """
-    expected = {
-        day: size.rows
+    days = {
+        day
         for day, size in _day_sizes(table, table.folders()).items()
-        if size.files > 1 and size.bytes < size.files * small_file_bytes
+        if size["files"] > 1 and size["bytes"] < size["files"] * small_file_bytes
     }
-    if not expected:
+    if not days:
         return 0
-    stale = table.folders(days=expected)
+    stale = table.folders(days=days)
     draft = table.write(table.clustered(table.read_folders(stale)))
-    if {day: size.rows for day, size in _day_sizes(table, draft.folders).items()} != expected:
+    if (draft.day_rows or table.day_rows(draft.folders)) != table.day_rows(stale):
         raise RuntimeError(f"compacting {table.location} changed row counts; the old files stay")
     table.publish(add=draft.folders, remove=stale)
     return draft.rows
@@ -34,15 +33,10 @@ def compact_all(group: TableGroup) -> dict[str, int]:
     return {name: compact(table) for name, table in group.tables.items()}
 
 
-def _day_sizes(table: Table, folders: list[Folder]) -> dict[str | None, Row]:
-    """The ``files``, ``rows`` and ``bytes`` of each day in the folders."""
-    if not folders:
-        return {}
-    days = (
-        table.read_folders(folders, DAY, "_metadata.file_path", "_metadata.file_size")
-        .groupBy(DAY, "file_path", "file_size")
-        .count()
-        .groupBy(DAY)
-        .agg(F.count("*").alias("files"), F.sum("count").alias("rows"), F.sum("file_size").alias("bytes"))
-    )
-    return {size[DAY]: size for size in days.collect()}
+def _day_sizes(table: Table, folders: list[Folder]) -> dict[str | None, Counter]:
+    """The ``files`` and ``bytes`` of each day in the folders."""
+    days = defaultdict(Counter)
+    for folder in folders:
+        sizes = table.file_sizes(folder)
+        days[folder.day].update(files=len(sizes), bytes=sum(sizes))
+    return days

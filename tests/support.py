@@ -89,7 +89,7 @@ def counted(rows: DataFrame, total: Accumulator) -> DataFrame:
 
 def rows_scanned(collected: DataFrame) -> int:
     """How many rows the file scans of an already collected result delivered."""
-    return _plan_total(collected, "Scan parquet", "numOutputRows")
+    return sum(_plan_total(collected, scan, "numOutputRows") for scan in ("Scan parquet", "BatchScan"))
 
 
 def rows_shuffled(collected: DataFrame) -> int:

@@ -4,6 +4,7 @@ from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 
 from quoteloom.runs import RunRange
 from quoteloom.schemas import RAW_QUOTES, RUN, TEXT, schema_of
+from quoteloom.session import configure
 from quoteloom.sinks.compaction import compact
 from quoteloom.sinks.csv_export import export_csv
 from quoteloom.sinks.database import Database, embedded_database
 from quoteloom.sinks.table import Table
-from tests.support import assert_rows, at, column_of, frame
+from tests.support import assert_rows, at, column_of, frame, rows_scanned
 
 NOTES = schema_of(RUN, note=TEXT)
 PUBLISHED = "run_id long, quote_id long, name string, price decimal(38,18), time timestamp_ntz"
@@ -127,6 +129,78 @@ def test_compaction_that_loses_rows_is_not_published(table, notes, monkeypatch):
     assert stored(table) == ["11a", "12a"]
 
 
+@pytest.mark.parametrize(
+    "damage",
+    [
+        lambda rows: rows.where("run_id < 0"),
+        lambda rows: rows.where("run_id < 20"),
+        lambda rows: rows.where("run_id != 11").union(rows.where("run_id = 21")),
+    ],
+    ids=["all lost", "one day lost", "same total"],
+)
+def test_compaction_checks_the_rows_of_each_day(table, notes, monkeypatch, damage):
+    table.append(notes("11a", "21a"))
+    table.append(notes("12a", "22a"))
+    monkeypatch.setattr(table, "clustered", damage)
+    with pytest.raises(RuntimeError, match="row counts"):
+        compact(table)
+    assert stored(table) == ["11a", "12a", "21a", "22a"]
+
+
+@pytest.mark.parametrize("day_of, footers", [("run_ts", [2, 2, 2, 4]), (None, [1, 2])])
+def test_run_ranges_and_row_counts_cost_one_footer_per_file(spark, tmp_path, monkeypatch, day_of, footers):
+    table = Table(spark, str(tmp_path), NOTES, day_of)
+    rows = frame(spark, NOTES, [(run, at(days=run // 50), "a") for run in range(100)]).coalesce(1)
+    collected, collect = [], type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda result: collected.append(result) or collect(result))
+    table.append(rows)
+    table.append(rows)
+    assert compact(table) == 200
+    assert sorted(map(rows_scanned, collected)) == footers
+
+
+@pytest.mark.parametrize("order", [list, reversed], ids=["run first", "struct first"])
+def test_each_day_has_its_own_runs_whatever_the_layout_of_its_files(spark, tmp_path, order):
+    columns = order(["id AS run_id", "timestamp_seconds(id * 86.4) AS run_ts", "(-id, -id, -id) AS nested"])
+    session = configure(spark.newSession())
+    session.conf.set("parquet.block.size", "1024")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    rows = session.range(2000, numPartitions=3).selectExpr(*columns)
+    table = Table(session, str(tmp_path), rows.schema, day_of="run_ts")
+    table.append(rows)
+    assert all(pq.read_metadata(file).num_row_groups > 1 for file in tmp_path.rglob("*.parquet"))
+    assert table.day_rows(table.folders()) == {"1970-01-01": 1000, "1970-01-02": 1000}
+    assert [folder.runs for folder in table.folders()] == [(0, 999), (1000, 1999)]
+
+
+def test_reading_footers_leaves_the_session_as_it_was(spark, table, notes):
+    before = spark.conf.getAll
+    table.append(notes("11a", "12a", "21a"))
+    assert table.day_rows(table.folders()) == {"2025-01-02": 2, "2025-01-03": 1}
+    assert spark.conf.getAll == before
+    assert spark.sparkContext.emptyRDD().toDF(NOTES).sparkSession.conf.getAll == before
+
+
+def test_compaction_opens_no_file_of_a_day_that_it_leaves_alone(table, notes):
+    table.append(notes("11a", "21a"))
+    table.append(notes("12a"))
+    (file,) = Path(table.location).glob("*/folder_day=2025-01-03/*.parquet")
+    # This damage is made up for the test, so that opening the file would fail.
+    file.write_bytes(b"not Parquet")
+    assert compact(table, small_file_bytes=10) == 0
+    assert compact(table) == 2
+
+
+def test_compaction_keeps_null_runs_null_texts_and_repeated_rows(spark, table):
+    assert compact(table) == 0
+    odd = [(None, at(days=0), "a"), (None, at(days=1), ""), (0, at(days=1), None), (7, at(days=2), "a")]
+    for _ in range(2):
+        table.append(frame(spark, NOTES, odd))
+    assert compact(table) == 8
+    assert_rows(table.read(), [dict(zip(NOTES.names, row)) for row in odd * 2])
+    assert [folder.runs for folder in table.folders()] == [None, (0, 0), (7, 7)]
+
+
 def test_every_csv_file_starts_with_a_byte_order_mark_and_the_header(spark, tmp_path):
     quotes = [{"run_id": day, "run_ts": at(days=day), "name": "ñ"} for day in (0, 0, 1)]
     assert export_csv(frame(spark, RAW_QUOTES, quotes), str(tmp_path / "out"))
