@@ -28,7 +28,8 @@ def export_csv(snapshots: DataFrame, location: str, currency: str = "usd") -> bo
 
     Nested columns become JSON text. Without any rows nothing is written and the result is False.
     """
-    if snapshots.isEmpty():
+    # Unlike isEmpty, which starts a task on every partition, take stops once it has found a row.
+    if not snapshots.select().take(1):
         return False
     flat = {"currency": F.lit(currency), "export_day": F.to_date("run_ts")}
     for field in snapshots.schema:

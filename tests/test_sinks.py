@@ -8,13 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from quoteloom.runs import RunRange
 from quoteloom.schemas import RAW_QUOTES, RUN, TEXT, schema_of
 from quoteloom.session import configure
 from quoteloom.sinks.compaction import compact
-from quoteloom.sinks.csv_export import export_csv
+from quoteloom.sinks.csv_export import export_csv, read_csv_export
 from quoteloom.sinks.database import Database, embedded_database
 from quoteloom.sinks.table import Table
 from tests.support import assert_rows, at, column_of, frame, rows_scanned
@@ -215,6 +216,22 @@ def test_an_empty_export_writes_nothing(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_an_export_stops_looking_for_rows_at_the_first_partition_with_one(spark, tmp_path):
+    first_read = Observation()
+    rows = spark.range(8, numPartitions=8).selectExpr("id AS run_id", "timestamp_seconds(id) AS run_ts")
+    assert export_csv(rows.observe(first_read, F.count("*").alias("rows")), str(tmp_path / "out"))
+    assert first_read.get == {"rows": 1}
+
+
+def test_odd_rows_behind_empty_partitions_are_exported(spark, tmp_path):
+    odd = [(None, None, None), (1, at(), "a"), (1, at(), "a")]
+    rows = spark.createDataFrame(spark.sparkContext.parallelize([], 6), NOTES).union(frame(spark, NOTES, odd))
+    assert not export_csv(rows.where("run_id > 1"), str(tmp_path / "out"))
+    assert export_csv(rows, str(tmp_path / "out"))
+    exported = read_csv_export(spark, str(tmp_path / "out"), NOTES).select(NOTES.names)
+    assert_rows(exported, [dict(zip(NOTES.names, row)) for row in odd])
+
+
 def published(run_id: int, quote_id: int, name: str | None) -> dict:
     price, time = Decimal("-99999999999999999999.000000000000000001"), datetime(2025, 3, 9, 2, 30, 0, 1)
     return {"run_id": run_id, "quote_id": quote_id, "name": name, "price": price, "time": time}
